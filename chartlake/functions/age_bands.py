@@ -50,6 +50,6 @@ def band_id(age: Column) -> Column:
 def band_labels(identifier: Column) -> dict[str, Column]:
     """The name and description of the band with that id."""
     return {
-        label: F.element_at(F.lit([getattr(band, label) for band in AGE_BANDS]), identifier)
+        label: F.get(F.lit([getattr(band, label) for band in AGE_BANDS]), identifier - 1)
         for label in BAND_COLUMNS[1:]
     }

@@ -15,7 +15,7 @@ from chartlake.concurrency import map_concurrently
 from chartlake.entities import BATCH, ENTITIES, EVENTS, PATIENTS, REGISTERS, Entity
 from chartlake.models import intermediate, marts, staging
 from chartlake.quality.checks import CheckResults, Suite, run_checks
-from chartlake.quality.suites import model_suite, staging_suite
+from chartlake.quality.suites import warehouse_suite
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from chartlake.workspace import new_folder
@@ -121,12 +121,11 @@ class Warehouse:
         reported and remove no rows.
         """
         self.load_all(full)
-        stored_marts = [name for name, mart in MARTS.items() if mart.stored]
         steps = [
             self.store_age_bands,
             *(partial(self.load_dimension, entity, full) for entity in REGISTERS),
-            *(partial(self.store_mart, name) for name in stored_marts),
-            partial(self.check, {**staging_suite(), **model_suite()}),
+            self.store_marts,
+            partial(self.check, warehouse_suite()),
         ]
         *_, results = map_concurrently(self.spark, lambda step: step(), steps)
         self.register_views()
@@ -169,9 +168,10 @@ class Warehouse:
         """Store the age bands and return them."""
         return self.table(AGE_BAND_MODEL).replace(intermediate.age_band_table(self.spark))
 
-    def store_mart(self, name: str) -> None:
-        """Rebuild one of the stored ``MARTS``."""
-        self.table(name).replace(self._derive(name))
+    def store_marts(self) -> None:
+        """Rebuild those of the ``MARTS`` that are tables."""
+        names = [name for name, mart in MARTS.items() if mart.stored]
+        map_concurrently(self.spark, lambda n: self.table(n).replace(self._derive(n)), names)
 
     def check(self, suite: Suite) -> CheckResults:
         """Run checks on the models and store the report as ``check_results``."""

@@ -76,6 +76,11 @@ def model_suite() -> Suite:
     }
 
 
+def warehouse_suite() -> Suite:
+    """All checks that follow a refresh."""
+    return {**staging_suite(), **model_suite()}
+
+
 def blank_text_suite() -> Suite:
     """A stricter reading of the required texts, under which an empty one is missing too."""
     return {

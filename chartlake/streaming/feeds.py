@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chartlake.entities import BATCH, MEDICATIONS
 from chartlake.functions.text import class_label, non_blank
 from chartlake.models.staging import stage
 
-MAX_DELIVERY_GAP_HOURS = 744
+MAX_DELIVERY_GAP = timedelta(days=31)
 
 
 def new_prescriptions(medications: DataFrame) -> DataFrame:
@@ -26,27 +28,37 @@ def diagnoses_with_encounters(conditions: DataFrame, encounters: DataFrame) -> D
     Each raw stream must arrive in batch order; either may run ahead. Repeats are dropped before
     the join, and all state expires once the slower stream has moved past it.
     """
-
-    def distinct_in_order(rows: DataFrame, time: str) -> DataFrame:
-        # The delay keeps a batch open while its rows arrive in more than one increment.
-        return rows.withColumnRenamed(BATCH, time).withWatermark(time, "1 second").dropDuplicates()
-
-    diagnoses = distinct_in_order(
-        conditions.where(non_blank("encounter")).selectExpr(
-            "encounter AS encounter_id", "code AS condition_code", BATCH
-        ),
-        "condition_ingested_at",
+    diagnoses = _distinct_in_batch_order(
+        conditions.selectExpr("encounter AS encounter_id", "code AS condition_code", BATCH),
+        key="encounter_id",
+        time="condition_ingested_at",
     )
-    visits = distinct_in_order(
-        encounters.where(non_blank("id")).select(
-            "id", BATCH, class_label("encounterclass").alias("encounter_class")
-        ),
-        "encounter_ingested_at",
+    visits = _distinct_in_batch_order(
+        encounters.select("id", BATCH, class_label("encounterclass").alias("encounter_class")),
+        key="id",
+        time="encounter_ingested_at",
     )
-    gap = f"INTERVAL {MAX_DELIVERY_GAP_HOURS} HOURS"
+    # Spark learns when state expires from an interval, but adds intervals in the session's time
+    # zone. So the interval has a day to spare, and the exact limit is stated in microseconds.
+    reach = f"INTERVAL {MAX_DELIVERY_GAP.days + 1} DAYS"
     matching = F.expr(
         f"""encounter_id = id
-            AND condition_ingested_at >= encounter_ingested_at - {gap}
-            AND condition_ingested_at <= encounter_ingested_at + {gap}"""
+            AND condition_ingested_at >= encounter_ingested_at - {reach}
+            AND condition_ingested_at <= encounter_ingested_at + {reach}
+            AND abs(unix_micros(condition_ingested_at) - unix_micros(encounter_ingested_at))
+                <= {MAX_DELIVERY_GAP // timedelta(microseconds=1)}"""
     )
     return diagnoses.join(visits, matching).drop("id")
+
+
+def _distinct_in_batch_order(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The distinct rows with a non-blank ``key``, with their batch as the event time ``time``.
+
+    The watermark's short delay keeps a batch open while it arrives in several increments. Key and
+    time are made non-nullable outright: Spark would infer that only in increments in which this
+    stream has rows, and then refuse to resume because the schema of the state has changed.
+    """
+    defaults = {key: F.lit(""), BATCH: F.timestamp_seconds(F.lit(0))}
+    filled = rows.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
+    timed = filled.where(non_blank(key)).withColumnRenamed(BATCH, time)
+    return timed.withWatermark(time, "1 second").dropDuplicates()

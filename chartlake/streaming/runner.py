@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_start_lock = threading.Lock()
 
 
 def read_raw_stream(
@@ -35,7 +37,7 @@ def read_raw_stream(
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process everything that has arrived since the progress saved in ``progress_dir``."""
     writer = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True)
-    with _stream_defaults(spark):
+    with _start_lock, _stream_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()
