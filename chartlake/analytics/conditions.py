@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.age_bands import band_id
+from chartlake.functions.age_bands import band_id, has_band
 from chartlake.functions.text import non_blank
 from chartlake.functions.times import age_in_years, month_start
 from chartlake.operators.itemsets import frequent_itemsets
@@ -31,14 +31,16 @@ def county_prevalence(patients: DataFrame, conditions: DataFrame, day: date) ->
 
 
 def standardized_prevalence(patients: DataFrame, conditions: DataFrame, day: date) -> DataFrame:
-    """Each state's prevalence: as it is, and as it would be with the age structure of all states."""
+    """Each state's prevalence, as it is and as it would be with the age structure of all."""
     stratum = ["state", "band"]
     population = (
         _living(patients, day)
-        .select("patient_id", "state", band_id(age_in_years("birth_date", F.lit(day))).alias("band"))
-        .where("band IS NOT NULL")
+        .withColumn("age", age_in_years("birth_date", F.lit(day)))
+        .where(has_band(F.col("age")))
+        .select("patient_id", "state", band_id(F.col("age")).alias("band"))
     )
     sizes = population.groupBy(*stratum).agg(F.count("*").alias("people"))
+    # One row per age band, so it may pass through one task and be broadcast.
     standard = (
         sizes.groupBy("band")
         .agg(F.sum("people").alias("people"))
@@ -89,7 +91,8 @@ def survival_curves(patients: DataFrame, conditions: DataFrame, day: date) -> Da
     return (
         exits.withColumn("at_risk", F.sum("exits").over(curve.orderBy(F.desc("days_from_onset"))))
         .where("deaths > 0")
-        .select("condition_code", "days_from_onset", "at_risk", "deaths", survival.alias("survival"))
+        .select("condition_code", "days_from_onset", "at_risk", "deaths")
+        .withColumn("survival", survival)
     )
 
 
@@ -107,12 +110,13 @@ def comorbidities(conditions: DataFrame, min_patients: int = MIN_PATIENTS) -> Da
 def frequent_combinations(
     conditions: DataFrame, min_patients: int = MIN_PATIENTS, min_percent: int = 1, max_size: int = 4
 ) -> DataFrame:
-    """The sets of two or more conditions that enough patients, in number and share, have in full."""
+    """The sets of two or more conditions that enough patients, in number and share, have."""
     diagnoses, patient_count = _diagnoses(conditions)
     min_count = max(min_patients, (patient_count * min_percent + 99) // 100)
     _, *levels = frequent_itemsets(diagnoses, min_count, max_size)
     sets = (level.select(F.array(*level.columns[:-1]), "basket_count") for level in levels)
-    return reduce(DataFrame.union, sets).toDF("condition_codes", "patient_count").select(
+    counted = reduce(DataFrame.union, sets).toDF("condition_codes", "patient_count")
+    return counted.select(
         "condition_codes",
         F.size("condition_codes").alias("set_size"),
         "patient_count",
@@ -130,7 +134,8 @@ def _case_counts(
 ) -> DataFrame:
     """The ``case_count`` of each group and condition: its patients who have it on ``day``."""
     has_ended = F.coalesce(F.col("stop_date") <= day, F.lit(False))
-    active = conditions.where(non_blank("condition_code") & (F.col("start_date") <= day) & ~has_ended)
+    has_begun = F.col("start_date") <= day
+    active = conditions.where(non_blank("condition_code") & has_begun & ~has_ended)
     cases = skew_join(
         active.select("patient_id", "condition_code").distinct(), population, ["patient_id"]
     )

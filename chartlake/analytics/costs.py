@@ -69,10 +69,12 @@ def concentration(encounters: DataFrame) -> DataFrame:
             F.min("cost").alias("min_cost"),
         )
     )
+    # These windows have no partitions, but see at most a hundred rows.
     so_far = Window.orderBy("cost_percentile")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total = F.sum("total_cost")
-    return percentiles.withColumn("cumulative_share", _share(total.over(so_far), total.over(overall)))
+    share = _share(total.over(so_far), total.over(overall))
+    return percentiles.withColumn("cumulative_share", share)
 
 
 def estimated_percentiles(encounters: DataFrame) -> DataFrame:

@@ -37,14 +37,10 @@ def paper_clusters(patients: DataFrame) -> DataFrame:
         .agg(F.min("a").alias("b"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return with_clusters(known, skew_join(held, first_holders, ["paper", "number"]))
-
-
-def with_clusters(patients: DataFrame, links: DataFrame) -> DataFrame:
-    """Each patient with the smallest id and the size of the cluster that ``links`` put it in."""
+    links = skew_join(held, first_holders, ["paper", "number"])
     linked = connected_components(links).toDF("patient_id", "cluster_id")
     sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = patients.join(linked, "patient_id", "left").selectExpr(
+    members = known.join(linked, "patient_id", "left").selectExpr(
         "patient_id", "coalesce(cluster_id, patient_id) AS cluster_id"
     )
     return skew_join(members, sizes, ["cluster_id"], "left").fillna({"cluster_size": 1})

@@ -18,8 +18,9 @@ _ADDRESS = ("address", "city", "state", "county", "zip")
 
 def age_structure(patients: DataFrame, bands: DataFrame, day: date) -> DataFrame:
     """Each age band with the number of patients, living or not, who are that old on ``day``."""
-    band = band_id(age_in_years("birth_date", F.lit(day))).alias("age_group_id")
-    counts = patients.groupBy(band).agg(F.count("*").alias("patient_count"))
+    aged = patients.select(age_in_years("birth_date", F.lit(day)).alias("age"))
+    band = band_id(F.col("age")).alias("age_group_id")
+    counts = aged.groupBy(band).agg(F.count("*").alias("patient_count"))
     return bands.join(counts, "age_group_id", "left").fillna({"patient_count": 0})
 
 

@@ -1,4 +1,8 @@
-"""The reports, computed straight from the raw tables in a data folder."""
+"""The reports, computed straight from the raw tables in a data folder.
+
+Where a report reads its input more than once, the few columns it needs are materialized first, so
+that versions are resolved and text is parsed only once.
+"""
 
 from __future__ import annotations
 
@@ -27,14 +31,14 @@ from chartlake.entities import (
     PATIENTS,
     PROVIDERS,
 )
-from chartlake.functions.times import hours_between
+from chartlake.functions.age_bands import BAND_COLUMNS
 from chartlake.models import marts
 from chartlake.models.marts import VISIT_SERIES
 from chartlake.models.records import Records
 from chartlake.plans.warehouse import Warehouse
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
-from chartlake.workspace import new_folder
+from chartlake.workspace import materialize, new_folder
 
 REPORTING_DAY = date(2024, 12, 31)
 
@@ -45,7 +49,7 @@ _SUPPLY = ("patient_id", "medication_code", "start_date", "stop_date")
 
 def encounter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the period that the encounter table covers."""
-    return inspection.covered_period(Records.at(spark, data_dir).banded(ENCOUNTERS))
+    return inspection.covered_period(Records.at(spark, data_dir).model(ENCOUNTERS, "start_date"))
 
 
 def organization_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +70,8 @@ def raw_patient_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_months_preview(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Preview the monthly encounter mart: its most recent rows."""
-    records = Records.at(spark, data_dir)
-    mart = marts.monthly_encounters(records.banded(ENCOUNTERS, "encounter_class", "total_claim_cost"))
+    columns = ("encounter_class", "start_date", "total_claim_cost")
+    mart = marts.monthly_encounters(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return mart.orderBy(F.desc("encounter_month_timestamp"), "encounter_class").limit(count)
 
 
@@ -83,38 +87,42 @@ def encounter_medication_lookup(
 def encounter_review_sample(spark: SparkSession, data_dir: str, per_class: int = 100) -> DataFrame:
     """Draw encounters of each class for checking by hand."""
     columns = ("encounter_id", "encounter_class", "patient_id", "start_at")
-    encounters = Records.at(spark, data_dir).current(ENCOUNTERS, *columns)
+    encounters = materialize(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
     return inspection.class_sample(encounters, per_class)
 
 
 def earliest_past_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each encounter which earlier one its readmission gap is measured from."""
     columns = ("encounter_id", *_STAY, "encounter_code", "encounter_description")
-    return readmissions.gap_origins(Records.at(spark, data_dir).banded(ENCOUNTERS, *columns))
+    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    return readmissions.gap_origins(encounters)
 
 
 def previous_encounter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each encounter's gap to the patient's previous one of the same site and class."""
     columns = ("encounter_id", *VISIT_SERIES, "start_at")
-    return readmissions.gaps_to_previous(Records.at(spark, data_dir).banded(ENCOUNTERS, *columns))
+    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    return readmissions.gaps_to_previous(encounters)
 
 
 def readmissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the readmission mart per encounter class."""
-    encounters = Records.at(spark, data_dir).banded(ENCOUNTERS, *VISIT_SERIES, "start_at")
+    columns = (*VISIT_SERIES, "start_at", "start_date")
+    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.totals_by_class(marts.daily_readmissions(marts.encounter_fact(encounters)))
 
 
 def early_return_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List encounters outside routine care that follow the first of their kind within days."""
     columns = ("encounter_id", *_STAY, "total_claim_cost")
-    encounters = Records.at(spark, data_dir).banded(ENCOUNTERS, *columns)
+    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.early_returns(marts.encounter_fact(encounters))
 
 
 def inpatient_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sites by the share of stays followed by an admission within 30 days of discharge."""
-    return readmissions.inpatient_rates(Records.at(spark, data_dir).current(ENCOUNTERS, *_STAY))
+    encounters = Records.at(spark, data_dir).current(ENCOUNTERS, *_STAY)
+    return readmissions.inpatient_rates(materialize(stays.inpatient_stays(encounters)))
 
 
 def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,16 +132,15 @@ def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_of_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact typical and long encounter durations per class and age band."""
-    encounters = Records.at(spark, data_dir).banded(ENCOUNTERS, *_STAY)
-    hours = hours_between("start_at", "stop_at")
-    return stays.duration_percentiles(encounters.withColumn("encounter_duration_hours", hours))
+    columns = ("encounter_class", "age_group_id", "encounter_duration_hours")
+    return stays.duration_percentiles(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
 
 
 def monthly_volume_by_facility_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly visits, patients and claim cost by site, specialty and class."""
     records = Records.at(spark, data_dir)
     return volumes.by_facility_and_specialty(
-        records.banded(ENCOUNTERS, *VISIT_SERIES, "provider_id", "total_claim_cost"),
+        records.model(ENCOUNTERS, *VISIT_SERIES, "provider_id", "start_date", "total_claim_cost"),
         records.current(ORGANIZATIONS, "organization_id", "name"),
         records.current(PROVIDERS, "provider_id", "speciality"),
     )
@@ -143,7 +150,7 @@ def regional_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll up visits, patients and claim cost by county, state and country."""
     records = Records.at(spark, data_dir)
     return volumes.regional_rollup(
-        records.banded(ENCOUNTERS, "total_claim_cost"),
+        records.model(ENCOUNTERS, "patient_id", "start_date", "total_claim_cost"),
         records.current(PATIENTS, "patient_id", "state", "county"),
     )
 
@@ -178,7 +185,8 @@ def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_claim_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of claim cost per class and year."""
     columns = ("encounter_class", "start_date", "total_claim_cost")
-    return costs.estimated_percentiles(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
+    encounters = materialize(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
+    return costs.estimated_percentiles(encounters)
 
 
 def condition_prevalence_by_county(
@@ -226,13 +234,14 @@ def frequent_condition_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_medications(spark: SparkSession, data_dir: str, count: int = 200) -> DataFrame:
     """Rank the most dispensed medications."""
-    rows = Records.at(spark, data_dir).banded(MEDICATIONS, "medication_description", "dispenses")
+    rows = Records.at(spark, data_dir).model(MEDICATIONS, "medication_description", "dispenses")
     return medications.most_dispensed(rows, count)
 
 
 def top_medications_per_age_group(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the most dispensed medications in each age band."""
-    rows = Records.at(spark, data_dir).banded(MEDICATIONS, "medication_description", "dispenses")
+    columns = (*BAND_COLUMNS, "patient_id", "medication_description", "dispenses")
+    rows = Records.at(spark, data_dir).model(MEDICATIONS, *columns)
     return medications.most_dispensed_by_age(rows, count)
 
 
@@ -269,7 +278,7 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     records = Records.at(spark, data_dir)
     return patients.summaries(
         records.current(PATIENTS, "patient_id", "gender", "birth_date"),
-        records.current(ENCOUNTERS, "patient_id", "organization_id", "start_at", "total_claim_cost"),
+        records.current(ENCOUNTERS, *_STAY, "total_claim_cost"),
         records.current(CONDITIONS, *_DIAGNOSIS),
         records.current(MEDICATIONS, "patient_id", "medication_code", "total_cost"),
     )
@@ -290,7 +299,7 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def likely_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List pairs of patient ids with the same birth date and nearly the same name."""
     columns = ("patient_id", "birth_date", "first_name", "last_name")
-    return identity.namesakes(Records.at(spark, data_dir).current(PATIENTS, *columns))
+    return identity.namesakes(materialize(Records.at(spark, data_dir).current(PATIENTS, *columns)))
 
 
 def nearest_organization(spark: SparkSession, data_dir: str) -> DataFrame:

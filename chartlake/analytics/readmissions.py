@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.analytics.stays import inpatient_stays
 from chartlake.functions.text import non_blank
 from chartlake.functions.times import days_between, utc_date
 from chartlake.models.marts import READMISSION_DAYS, VISIT_SERIES
@@ -68,11 +67,11 @@ def early_returns(encounter_facts: DataFrame) -> DataFrame:
     )
 
 
-def inpatient_rates(encounters: DataFrame) -> DataFrame:
+def inpatient_rates(stays: DataFrame) -> DataFrame:
     """Per site and year of discharge: the share of stays followed by an admission anywhere."""
-    stays = inpatient_stays(encounters).where(non_blank("patient_id"))
+    known = stays.where(non_blank("patient_id"))
     flagged = with_event_within(
-        stays, ["patient_id"], "stop_at", "start_at", READMISSION_AFTER_DISCHARGE, "readmitted"
+        known, ["patient_id"], "stop_at", "start_at", READMISSION_AFTER_DISCHARGE, "readmitted"
     )
     year = F.year(utc_date("stop_at")).alias("discharge_year")
     return flagged.groupBy("organization_id", year).agg(

@@ -297,7 +297,8 @@ MEDICATION_EPISODES = over_models(
     GROUP BY patient_id, medication_code, episode""",
     days_taken=_DAYS_TAKEN,
     steps="""
-        SELECT *, day - lag(day) OVER (PARTITION BY patient_id, medication_code ORDER BY day) AS step
+        SELECT *,
+               day - lag(day) OVER (PARTITION BY patient_id, medication_code ORDER BY day) AS step
         FROM days_taken""",
 )
 
@@ -395,7 +396,8 @@ ORGANIZATION_REFERRAL_RANK = over_models(
     steps="""
         SELECT organization_id AS site, lag(organization_id) OVER (
                    PARTITION BY patient_id ORDER BY start_at, organization_id) AS sender
-        FROM encounters WHERE patient_id != '' AND organization_id != '' AND start_at IS NOT NULL""",
+        FROM encounters
+        WHERE patient_id != '' AND organization_id != '' AND start_at IS NOT NULL""",
     moves="SELECT sender, site, count(*) AS moved FROM steps WHERE sender != site GROUP BY ALL",
     sites="""
         SELECT site, count(*) OVER () AS n,

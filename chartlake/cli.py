@@ -18,7 +18,7 @@ from chartlake.plans.daily import run_daily
 from chartlake.plans.upkeep import repair_events
 from chartlake.plans.warehouse import Warehouse
 from chartlake.quality.checks import CheckResults, ChecksFailed
-from chartlake.quality.suites import warehouse_suite
+from chartlake.quality.suites import WAREHOUSE_SUITE
 from chartlake.session import build_session
 from chartlake.sources.deliveries import ARCHIVE_SCHEMA
 from chartlake.sources.raw import RawTables
@@ -37,7 +37,7 @@ _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder of the tables that the query reads"},
     "--entities": {"default": ENTITY_NAMES, "help": "expected entities, separated by commas"},
-    "--include-late": {"action": "store_true", "help": "also convert batches that were passed over"},
+    "--include-late": {"action": "store_true", "help": "also convert passed-over batches"},
     "--one-per-file": {"action": "store_true", "help": "a file is one bundle, not one per line"},
     "--full": {"action": "store_true", "help": "rebuild from all batches"},
     "--strict": {"action": "store_true", "help": "exit with 1 if a data check fails"},
@@ -89,7 +89,7 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run all data checks, and exit with 1 if any fails."""
-    _conclude(_warehouse(spark, args).check(warehouse_suite()), strict=True)
+    _conclude(_warehouse(spark, args).check(WAREHOUSE_SUITE), strict=True)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

@@ -47,6 +47,12 @@ def band_id(age: Column) -> Column:
     return choice
 
 
+def has_band(age: Column) -> Column:
+    """Whether some band holds ``age``; a cheaper filter than asking which."""
+    lowest, highest = min(b.min_age for b in AGE_BANDS), max(b.max_age for b in AGE_BANDS)
+    return (age > lowest) & (age <= highest)
+
+
 def band_labels(identifier: Column) -> dict[str, Column]:
     """The name and description of the band with that id."""
     return {

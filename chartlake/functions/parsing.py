@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 NUMBER_TYPE = "decimal(38,9)"
 
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_LOCAL_TIME = rf"{_DAY}[T ]{_CLOCK}(?:\.[0-9]{{1,6}})?"
-_ZONE = r"(?:Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
-
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_NUMBER = rf" *+{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,5}})? *+"
+# These patterns run on every value, so they state only shapes and never backtrack. Whether a day,
+# a clock time or a mantissa is possible is left to the cast.
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_FRACTION = r"(?:\.\d{1,6}+)?+"
+_ZONE = r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))"
+_NUMBER = r" *+[+-]?+[\d.]++(?:[eE][+-]?+0*\d{1,5})?+ *+"
 # Zero with any exponent, or an exponent so far below zero that the cast could not expand it.
-_VANISHING_NUMBER = rf" *+(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?|{_MANTISSA}[eE]-0*+[0-9]{{5}})[0-9]++ *+"
+_VANISHING_NUMBER = (
+    r" *+[+-]?+(?:(?:0++\.?+0*+|\.0++)[eE][+-]?+|(?:\d++\.?+\d*+|\.\d++)[eE]-0*+\d{5})\d++ *+"
+)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -35,8 +37,8 @@ def parse_date(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """A date, optionally with clock time, fraction and zone. Without a zone it is in UTC."""
     zoned = (
-        F.when(matches(text, _LOCAL_TIME + _ZONE), text)
-        .when(matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z")))
+        F.when(matches(text, f"{_DAY}[T ]{_CLOCK}(?:Z|{_FRACTION}{_ZONE})"), text)
+        .when(matches(text, f"{_DAY}[T ]{_CLOCK}{_FRACTION}"), F.concat(text, F.lit("Z")))
         .when(matches(text, _DAY), F.concat(text, F.lit("T00:00:00Z")))
     )
     return zoned.try_cast("timestamp")

@@ -21,9 +21,11 @@ def class_label(text: Column | str) -> Column:
     """Lower case with a capital at the start of each word: ``URGENT-care`` gives ``Urgent-Care``.
 
     ``initcap`` breaks words at spaces only, so it is lent a space after every other word break.
+    A single plain word, which is the usual case, is spared that detour.
     """
     spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"{_WORD_BREAK} ", "$1")
+    label = F.regexp_replace(F.initcap(spaced), f"{_WORD_BREAK} ", "$1")
+    return F.when(F.rlike(text, F.lit(r"\A[a-zA-Z]*+\z")), F.initcap(text)).otherwise(label)
 
 
 def description_type(description: Column) -> Column:
@@ -46,8 +48,9 @@ def _ends_in_parentheses(description: Column) -> Column:
 def surrogate_key(*values: Column) -> Column:
     """32 hexadecimal digits that are equal exactly when all values are, null being a value.
 
-    Each value is preceded by its length, so no text can imitate a separator or a null.
+    Values are quoted as in CSV and nulls are not, so no text can imitate a separator or a null.
     """
-    texts = [value.cast("string") for value in values]
-    parts = [F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]
-    return F.md5(F.concat(*parts))
+    quote = F.lit('"')
+    escaped = (F.replace(value.cast("string"), quote, F.lit('""')) for value in values)
+    quoted = (F.concat(quote, text, quote) for text in escaped)
+    return F.md5(F.concat_ws(",", *(F.coalesce(text, F.lit("")) for text in quoted)))

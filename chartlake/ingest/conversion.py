@@ -106,9 +106,12 @@ def _inspect(files: DataFrame, landing_dir: str) -> DataFrame:
     bytes_to_read = F.when(is_accepted, F.col("size")).otherwise(0).alias("size")
     wanted = files.select("path", "feed", BATCH, "entity", "verdict", bytes_to_read)
     status = (
-        F.when(~is_accepted, "unexpected").when(F.isnull("problem"), "converted").otherwise("failed")
+        F.when(~is_accepted, "unexpected")
+        .when(F.isnull("problem"), "converted")
+        .otherwise("failed")
     )
-    inspected = materialize(csv_files.inspect_files(wanted, landing_dir).withColumn("status", status))
+    described = csv_files.inspect_files(wanted, landing_dir)
+    inspected = materialize(described.withColumn("status", status))
     failed = inspected.where("status = 'failed'")
     log_findings(logger, "unreadable files", failed.select("path", "problem"))
     return inspected

@@ -14,7 +14,7 @@ from chartlake.functions.parsing import parse_stamp
 from chartlake.functions.times import format_stamp
 from chartlake.operators.joins import skew_join
 from chartlake.sources.deliveries import LEDGER_SCHEMA
-from chartlake.sources.literals import literal_table
+from chartlake.sources.literals import empty_table
 from chartlake.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def with_batch_state(batches: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("new")
     )
     joined = skew_join(batches, entered, ["feed", BATCH], "left")
-    return skew_join(joined, newest, ["feed"], "left").select(*batches.columns, state.alias("state"))
+    joined = skew_join(joined, newest, ["feed"], "left")
+    return joined.select(*batches.columns, state.alias("state"))
 
 
 def upsert_entries(entries: DataFrame, batches: DataFrame, run_time: datetime) -> DataFrame:
@@ -76,7 +77,7 @@ class Ledger:
     def entries(self) -> DataFrame:
         """All entries, valid or not. A ledger that was never written is empty."""
         if not self._table.exists():
-            return literal_table(self._table.spark, [], LEDGER_SCHEMA).limit(0)
+            return empty_table(self._table.spark, LEDGER_SCHEMA)
         return self._table.read().select("feed", BATCH, "transformed_at")
 
     def restore(self, entries: DataFrame) -> None:

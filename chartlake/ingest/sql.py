@@ -23,7 +23,8 @@ _LANDED = rf"""
         SELECT path, modified_at, parts[2] AS stamp, parts[1] AS feed,
                {_as_stamp("parts[2]")} AS ingested_at,
                lower(CASE WHEN contains(ltrim(parts[3], '.'), '.')
-                          THEN regexp_replace(parts[3], '\.[^.]*$', '') ELSE parts[3] END) AS entity,
+                          THEN regexp_replace(parts[3], '\.[^.]*$', '')
+                          ELSE parts[3] END) AS entity,
                CASE WHEN parts IS NULL THEN 'bad_path'
                     WHEN NOT ends_with(lower(parts[3]), '.csv') THEN 'not_csv'
                     WHEN ingested_at IS NULL THEN 'bad_stamp'
@@ -36,7 +37,8 @@ _LANDED = rf"""
         WHERE {_as_stamp("ingested_at")} IS NOT NULL AND {_as_stamp("transformed_at")} IS NOT NULL
         GROUP BY ALL)"""
 
-CLASSIFY_LANDING_FILES = f"{_LANDED} SELECT path, feed, ingested_at, entity, verdict FROM classified"
+CLASSIFY_LANDING_FILES = f"""{_LANDED}
+    SELECT path, feed, ingested_at, entity, verdict FROM classified"""
 
 LANDING_BATCH_STATUS = f"""{_LANDED}
     SELECT feed, ingested_at,

@@ -8,12 +8,22 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.learning.features import with_features
+from chartlake.learning.features import AGE, KIND_OF_VISIT, with_features
 from chartlake.operators.joins import skew_join
 from chartlake.workspace import materialize
 
+INPUTS = (
+    "encounter_id",
+    "organization_id",
+    "start_date",
+    "encounter_duration_hours",
+    "total_claim_cost",
+    AGE,
+    *KIND_OF_VISIT,
+)
+
 _NUMERIC_FEATURES = {
-    "age": "greatest(age_at_start, 0)",
+    "age": f"greatest({AGE}, 0)",
     "has_duration": "if(encounter_duration_hours > 0, 1, 0)",
     "log_duration": "if(encounter_duration_hours > 0, ln(encounter_duration_hours), 0)",
 }
@@ -28,16 +38,9 @@ def expected_costs(encounters: DataFrame, train_before: date) -> DataFrame:
     the typical claim and not the mean. Sites grow in number with the data, so their price levels
     are a table that is joined, not coefficients.
     """
-    needed = ["encounter_id", "organization_id", "start_date", "total_claim_cost"]
-    categorical = ["encounter_class", "encounter_code"]
-    claims = encounters.where("total_claim_cost > 0").selectExpr(
-        *needed,
-        *categorical,
-        "age_at_start",
-        "encounter_duration_hours",
-        "ln(total_claim_cost) AS label",
-    )
-    examples = with_features(materialize(claims), _NUMERIC_FEATURES, categorical)
+    positive = encounters.where("total_claim_cost > 0")
+    claims = positive.selectExpr(*INPUTS, "ln(total_claim_cost) AS label")
+    examples = with_features(materialize(claims), _NUMERIC_FEATURES, KIND_OF_VISIT)
     training = examples.where(F.col("start_date") < train_before)
     scored = examples.where(F.col("start_date") >= train_before)
 

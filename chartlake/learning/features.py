@@ -8,6 +8,9 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+AGE = "patient_age_at_encounter_start_years"
+KIND_OF_VISIT = ("encounter_class", "encounter_code")
+
 _HASH_SLOTS = 512
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.identity import PAPERS, paper_number
 from chartlake.functions.text import non_blank
+from chartlake.operators.graphs import connected_components
 from chartlake.operators.joins import skew_join
 from chartlake.workspace import materialize
 
@@ -53,12 +54,22 @@ BLOCKS = (
     ("first_name", "last_name", "zip_code"),
     ("first_name", "address"),
     ("last_name", "address"),
+    ("address", "zip_code"),
 )
 
 _PRIOR_PAIRS = 10
 _ITERATIONS = 50
 
 
+def with_persons(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Give pairs above ``threshold`` a ``person_id``: the smallest id that such pairs lead to."""
+    is_match = F.col("match_probability") > threshold
+    matches = pairs.where(is_match).selectExpr("patient_a AS a", "patient_b AS b")
+    persons = connected_components(matches).toDF("patient_b", "person_id")
+    joined = skew_join(pairs, persons, ["patient_b"], "left")
+    return joined.withColumn("person_id", F.when(is_match, F.col("person_id")))
+
+
 def match_probabilities(patients: DataFrame) -> DataFrame:
     """Candidate pairs of patient ids, with the ``match_probability`` that they are one person.
 
@@ -87,7 +98,8 @@ def _profiles(patients: DataFrame) -> DataFrame:
 
     def cleaned(field: str) -> Column:
         text = paper_number(field) if field in PAPERS else F.col(field).cast("string")
-        return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""), F.lit("")).alias(field)
+        bare = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
+        return F.nullif(bare, F.lit("")).alias(field)
 
     fields = [comparison.field for comparison in COMPARISONS] + ["zip_code"]
     return patients.where(non_blank("patient_id")).select("patient_id", *map(cleaned, fields))
@@ -99,13 +111,10 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     That connects a block of any size with two pairs per record. One more block deals the records
     into small random groups: its pairs are no candidates, but show the model what strangers are.
     """
-    keys = [
-        f"if({' OR '.join(f'{f} IS NULL' for f in block)}, NULL, xxhash64({', '.join(block)}))"
-        for block in BLOCKS
-    ]
-    random_group = f"pmod(xxhash64(patient_id), {profiles.count() + 1})"
+    random_group = f"string(pmod(xxhash64(patient_id), {profiles.count() + 1}))"
+    keys = [random_group, *(" || '|' || ".join(block) for block in BLOCKS)]
     members = profiles.selectExpr(
-        "patient_id", f"posexplode(array({random_group}, {', '.join(keys)})) AS (block, key)"
+        "patient_id", f"posexplode(array({', '.join(keys)})) AS (block, key)"
     ).where("key IS NOT NULL")
     ends = (
         members.groupBy("block", "key")

@@ -7,14 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.entities import CONDITIONS, ENCOUNTERS, PATIENTS
-from chartlake.functions.times import hours_between
 from chartlake.learning import claim_cost, forecast, matching, return_risk, segments
 from chartlake.models.records import Records
 
 HELD_OUT_YEAR = 2024
 
-_VISIT = ("encounter_id", "start_at", "encounter_class", "encounter_code")
-
 
 def return_visit_risk_model(
     spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
@@ -24,7 +21,7 @@ def return_visit_risk_model(
     Each December is left out, because the outcomes of its encounters reach into the next year.
     """
     return return_risk.return_risks(
-        Records.at(spark, data_dir).banded(ENCOUNTERS, *_VISIT),
+        Records.at(spark, data_dir).model(ENCOUNTERS, *return_risk.INPUTS),
         train_before=date(year - 1, 12, 1),
         score_from=date(year, 1, 1),
         score_through=date(year, 11, 30),
@@ -33,11 +30,8 @@ def return_visit_risk_model(
 
 def claim_cost_model(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
     """Give the claims from ``year`` on the cost that the earlier ones would lead one to expect."""
-    encounters = Records.at(spark, data_dir).banded(
-        ENCOUNTERS, *_VISIT, "stop_at", "organization_id", "total_claim_cost"
-    )
-    timed = encounters.withColumn("encounter_duration_hours", hours_between("start_at", "stop_at"))
-    return claim_cost.expected_costs(timed, train_before=date(year, 1, 1))
+    encounters = Records.at(spark, data_dir).model(ENCOUNTERS, *claim_cost.INPUTS)
+    return claim_cost.expected_costs(encounters, train_before=date(year, 1, 1))
 
 
 def patient_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -60,4 +54,5 @@ def monthly_volume_forecast(
 
 def probabilistic_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely two patient records are one person, from names, dates, homes and papers."""
-    return matching.match_probabilities(Records.at(spark, data_dir).current(PATIENTS))
+    patients = Records.at(spark, data_dir).current(PATIENTS)
+    return matching.with_persons(matching.match_probabilities(patients))

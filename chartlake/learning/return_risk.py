@@ -9,16 +9,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.learning.features import with_features
+from chartlake.learning.features import AGE, KIND_OF_VISIT, with_features
 from chartlake.operators.joins import skew_join
 from chartlake.operators.sequences import with_event_within
 from chartlake.workspace import materialize
 
+INPUTS = ("encounter_id", "patient_id", "start_at", "start_date", AGE, *KIND_OF_VISIT)
 RETURN_HORIZON = timedelta(days=30)
 
 _LOOKBACK_DAYS = (30, 365, 1095)
 _NUMERIC_FEATURES = {
-    "age": "greatest(age_at_start, 0)",
+    "age": f"greatest({AGE}, 0)",
     "is_first": "int(days_since_last IS NULL)",
     "recency": "log1p(coalesce(days_since_last, 0))",
     "history_length": "log1p(days_since_first)",
@@ -34,14 +35,12 @@ def return_risks(
     Each scored encounter has its ``risk`` and whether the patient really ``returned``. The risk
     rests on the encounter's class, code and age and on the patient's encounters of earlier days.
     """
-    needed = ["encounter_id", "patient_id", "start_at", "start_date", "age_at_start"]
-    categorical = ["encounter_class", "encounter_code"]
-    visits = materialize(encounters.select(*needed, *categorical))
+    visits = materialize(encounters.select(*INPUTS))
     labelled = with_event_within(
         visits, ["patient_id"], "start_at", "start_at", RETURN_HORIZON, "returned"
     )
     described = skew_join(labelled, _histories(visits), ["patient_id", "start_date"])
-    examples = with_features(materialize(described), _NUMERIC_FEATURES, categorical)
+    examples = with_features(materialize(described), _NUMERIC_FEATURES, KIND_OF_VISIT)
 
     training = examples.where(F.col("start_date") < train_before)
     training = training.withColumn("label", F.col("returned").cast("double"))
@@ -50,7 +49,7 @@ def return_risks(
     if base_rate in (None, 0.0, 1.0):
         risk = F.lit(0.5 if base_rate is None else base_rate)
     else:
-        model = LogisticRegression(regParam=0.003, maxIter=40, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=0.003, maxIter=20, tol=1e-4).fit(training)
         scored, risk = model.transform(scored), vector_to_array("probability")[1]
     return scored.select("encounter_id", "patient_id", "returned", risk.alias("risk"))
 

@@ -1,4 +1,4 @@
-"""The exact columns of the models' results in plain DuckDB SQL. The tests hold the jobs to these."""
+"""The exact columns of the results in plain DuckDB SQL. The tests hold the jobs to these."""
 
 from __future__ import annotations
 

@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import (
-    BATCH,
-    CONDITIONS,
-    ENCOUNTERS,
-    MEDICATIONS,
-    ORGANIZATIONS,
-    Entity,
-)
-from chartlake.functions.age_bands import AGE_BANDS, BAND_COLUMNS, band_id, band_labels
+from chartlake.entities import BATCH, CONDITIONS, ENCOUNTERS, MEDICATIONS, ORGANIZATIONS, Entity
+from chartlake.functions.age_bands import AGE_BANDS, band_id, band_labels, has_band
 from chartlake.functions.text import class_label, description_text, description_type
 from chartlake.functions.times import age_in_years, hours_between
-from chartlake.models.staging import current
+from chartlake.models.staging import current, staged_names
 from chartlake.operators.joins import skew_join
 from chartlake.sources.literals import literal_table
 
@@ -43,39 +37,35 @@ def register_model(raw: DataFrame, entity: Entity) -> DataFrame:
     return rows.drop("utilization") if entity is ORGANIZATIONS else rows
 
 
-def with_age_band(
-    events: DataFrame, patients: DataFrame, keep_unbanded: bool = False
+def event_model(
+    events: DataFrame,
+    patients: DataFrame,
+    entity: Entity,
+    columns: Sequence[str] = (),
+    keep_unbanded: bool = False,
 ) -> DataFrame:
-    """Add ``patient_known``, the ``birth_date``, the ``age_at_start`` of the event and its band.
+    """The encounter, diagnosis or prescription model of staged events, or some columns of it."""
+    model = _model_columns(entity)
+    banded = with_age_band(events, patients, keep_unbanded)
+    return banded.select(*(model[name] for name in columns or model))
+
+
+def with_age_band(events: DataFrame, patients: DataFrame, keep_unbanded: bool = False) -> DataFrame:
+    """Add ``patient_known``, the ``birth_date``, the ``age_at_start`` and its ``age_group_id``.
 
     An event has no band if its patient, birth date or start is unknown, or if the age is beyond
     all bands. It is dropped unless ``keep_unbanded`` is set.
     """
     births = patients.selectExpr("patient_id", "birth_date", "true AS patient_known")
-    banded = (
-        skew_join(events, births, ["patient_id"], "left" if keep_unbanded else "inner")
-        .withColumn("age_at_start", age_in_years("birth_date", "start_date"))
-        .withColumn("age_group_id", band_id(F.col("age_at_start")))
-        .withColumns(band_labels(F.col("age_group_id")))
-    )
-    return banded if keep_unbanded else banded.where(~is_unbanded())
+    banded = skew_join(events, births, ["patient_id"], "left" if keep_unbanded else "inner")
+    for name, value in _banding_steps():
+        banded = banded.withColumn(name, value)
+    return banded if keep_unbanded else banded.where(has_band(F.col("age_at_start")))
 
 
 def is_unbanded() -> Column:
     """Whether a row made with ``keep_unbanded`` has no age band."""
-    return F.col("age_group_id").isNull()
-
-
-def event_model(
-    events: DataFrame, patients: DataFrame, entity: Entity, keep_unbanded: bool = False
-) -> DataFrame:
-    """The encounter, diagnosis or prescription model of staged events, one row for each."""
-    columns = {
-        ENCOUNTERS: _encounter_columns,
-        CONDITIONS: _condition_columns,
-        MEDICATIONS: lambda: [*events.columns, *_medication_measures()],
-    }[entity]()
-    return with_age_band(events, patients, keep_unbanded).select(*columns, *BAND_COLUMNS)
+    return F.isnull("age_group_id")
 
 
 def age_column(entity: Entity, moment: Literal["start", "stop"]) -> str:
@@ -83,56 +73,67 @@ def age_column(entity: Entity, moment: Literal["start", "stop"]) -> str:
     return f"patient_age_at_{entity.name.removesuffix('s')}_{moment}_years"
 
 
-def _ages(entity: Entity) -> Sequence[Column]:
+@cache
+def _banding_steps() -> Sequence[tuple[str, Column]]:
     return (
-        F.col("age_at_start").alias(age_column(entity, "start")),
-        age_in_years("birth_date", "stop_date").alias(age_column(entity, "stop")),
+        ("age_at_start", age_in_years("birth_date", "start_date")),
+        ("age_group_id", band_id(F.col("age_at_start"))),
     )
 
 
-def _encounter_columns() -> Sequence[Column | str]:
-    hours = hours_between("start_at", "stop_at")
-    return (
-        "encounter_id",
-        "start_at",
-        "start_date",
-        "stop_at",
-        "stop_date",
-        *_ages(ENCOUNTERS),
-        hours.alias("encounter_duration_hours"),
-        (hours / 24).alias("encounter_duration_days"),
-        "patient_id",
-        "organization_id",
-        "provider_id",
-        "payer_id",
-        class_label("encounter_class").alias("encounter_class"),
-        "encounter_code",
-        "encounter_description",
-        "base_encounter_cost",
-        "total_claim_cost",
-        "payer_coverage",
-        "reason_code",
-        "reason_description",
-        BATCH,
-    )
+@cache
+def _model_columns(entity: Entity) -> dict[str, Column]:
+    """Each column of an event model, in table order, as an expression on the banded event."""
+    own_columns = {
+        ENCOUNTERS: _encounter_columns,
+        CONDITIONS: _condition_columns,
+        MEDICATIONS: _medication_columns,
+    }[entity]()
+    columns = own_columns | _unchanged("age_group_id") | band_labels(F.col("age_group_id"))
+    return {name: value.alias(name) for name, value in columns.items()}
 
 
-def _condition_columns() -> Sequence[Column | str]:
+def _encounter_columns() -> dict[str, Column]:
+    hours = hours_between("start_at", "stop_at")
+    return {
+        **_unchanged("encounter_id", "start_at", "start_date", "stop_at", "stop_date"),
+        **_ages(ENCOUNTERS),
+        "encounter_duration_hours": hours,
+        "encounter_duration_days": hours / 24,
+        **_unchanged("patient_id", "organization_id", "provider_id", "payer_id"),
+        "encounter_class": class_label("encounter_class"),
+        **_unchanged("encounter_code", "encounter_description"),
+        **_unchanged("base_encounter_cost", "total_claim_cost", "payer_coverage"),
+        **_unchanged("reason_code", "reason_description", BATCH),
+    }
+
+
+def _condition_columns() -> dict[str, Column]:
     description = F.col("condition_description")
-    return (
-        "patient_id",
-        "encounter_id",
-        "condition_code",
-        description_type(description).alias("condition_description_type"),
-        description_text(description).alias("condition_description"),
-        "start_date",
-        "stop_date",
-        BATCH,
-        *_ages(CONDITIONS),
-        (F.datediff("stop_date", "start_date") * 24.0).alias("condition_duration_hours"),
-    )
+    return {
+        **_unchanged("patient_id", "encounter_id", "condition_code"),
+        "condition_description_type": description_type(description),
+        "condition_description": description_text(description),
+        **_unchanged("start_date", "stop_date", BATCH),
+        **_ages(CONDITIONS),
+        "condition_duration_hours": F.datediff("stop_date", "start_date") * 24.0,
+    }
 
 
-def _medication_measures() -> Sequence[Column]:
-    hours = hours_between("start_at", "stop_at")
-    return (*_ages(MEDICATIONS), hours.alias("medication_duration_hours"))
+def _medication_columns() -> dict[str, Column]:
+    return {
+        **_unchanged(*staged_names(MEDICATIONS)),
+        **_ages(MEDICATIONS),
+        "medication_duration_hours": hours_between("start_at", "stop_at"),
+    }
+
+
+def _ages(entity: Entity) -> dict[str, Column]:
+    return {
+        age_column(entity, "start"): F.col("age_at_start"),
+        age_column(entity, "stop"): age_in_years("birth_date", "stop_date"),
+    }
+
+
+def _unchanged(*names: str) -> dict[str, Column]:
+    return {name: F.col(name) for name in names}

@@ -17,11 +17,12 @@ from chartlake.entities import (
     PROVIDERS,
     Entity,
 )
+from chartlake.functions.age_bands import BAND_COLUMNS
 from chartlake.models import intermediate, marts
 from chartlake.models.records import Records
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
-from chartlake.workspace import new_folder
+from chartlake.workspace import materialize, new_folder
 
 
 def stg_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +87,14 @@ def int_patient_medications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct diagnoses in use."""
-    conditions = Records.at(spark, data_dir).event_model(CONDITIONS)
+    conditions = Records.at(spark, data_dir).model(CONDITIONS)
     return _view("dim_conditions", marts.condition_dimension(conditions))
 
 
 def dim_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct products prescribed."""
     records = Records.at(spark, data_dir)
-    medications = records.banded(MEDICATIONS, "medication_code", "medication_description")
+    medications = records.model(MEDICATIONS, "medication_code", "medication_description")
     return _view("dim_medications", marts.medication_dimension(medications))
 
 
@@ -105,13 +106,14 @@ def dim_patients_restricted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each encounter the days since the patient's first one of the same site and class."""
-    encounters = Records.at(spark, data_dir).event_model(ENCOUNTERS)
+    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS))
     return _view("fact_patient_encounters", marts.encounter_fact(encounters))
 
 
 def fact_encounter_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count encounters and seven-day readmissions per class and day."""
-    encounters = Records.at(spark, data_dir).banded(ENCOUNTERS, *marts.VISIT_SERIES, "start_at")
+    columns = (*marts.VISIT_SERIES, "start_at", "start_date")
+    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     readmissions = marts.daily_readmissions(marts.encounter_fact(encounters))
     return _table("fact_encounter_readmissions", readmissions)
 
@@ -119,28 +121,28 @@ def fact_encounter_readmissions(spark: SparkSession, data_dir: str) -> DataFrame
 def fact_encounters_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly encounter volume and claim cost per class."""
     records = Records.at(spark, data_dir)
-    encounters = records.banded(ENCOUNTERS, "encounter_class", "total_claim_cost")
+    encounters = records.model(ENCOUNTERS, "encounter_class", "start_date", "total_claim_cost")
     return _table("fact_encounters_by_month", marts.monthly_encounters(encounters))
 
 
 def fact_patient_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each diagnosis the class of its encounter."""
     records = Records.at(spark, data_dir)
-    encounters = records.banded(ENCOUNTERS, "encounter_id", "encounter_class")
-    fact = marts.condition_fact(records.event_model(CONDITIONS), encounters)
+    encounters = records.model(ENCOUNTERS, "encounter_id", "encounter_class")
+    fact = marts.condition_fact(records.model(CONDITIONS), encounters)
     return _view("fact_patient_conditions", fact)
 
 
 def fact_patient_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current prescriptions with ages, duration and band, as the medication fact."""
-    return _view("fact_patient_medications", Records.at(spark, data_dir).event_model(MEDICATIONS))
+    return _view("fact_patient_medications", Records.at(spark, data_dir).model(MEDICATIONS))
 
 
 def fact_medications_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the dispenses per product, age band and start day."""
-    medications = Records.at(spark, data_dir).banded(
-        MEDICATIONS, "medication_code", "medication_description", "dispenses"
-    )
+    product = ("medication_code", "medication_description")
+    records = Records.at(spark, data_dir)
+    medications = records.model(MEDICATIONS, *product, *BAND_COLUMNS, "start_date", "dispenses")
     return _view("fact_medications_by_age_group", marts.dispenses_by_age_group(medications))
 
 
@@ -154,7 +156,7 @@ def _register(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return _table(entity.intermediate_model, Records.at(spark, data_dir).event_model(entity))
+    return _table(entity.intermediate_model, Records.at(spark, data_dir).model(entity))
 
 
 def _table(name: str, rows: DataFrame) -> DataFrame:

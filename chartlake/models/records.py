@@ -38,11 +38,12 @@ class Records:
         """The id and birth date of each current patient."""
         return self.current(PATIENTS, "patient_id", "birth_date")
 
-    def banded(self, entity: Entity, *columns: str) -> DataFrame:
-        """The rows of an event model, with the named staged columns, the age and the band."""
-        needed = dict.fromkeys((*columns, "patient_id", "start_date"))
-        return intermediate.with_age_band(self.current(entity, *needed), self.births())
-
-    def event_model(self, entity: Entity) -> DataFrame:
-        """The encounter, diagnosis or prescription model with all its columns."""
-        return intermediate.event_model(self.current(entity), self.births(), entity)
+    def model(self, entity: Entity, *columns: str) -> DataFrame:
+        """The encounter, diagnosis or prescription model: the current events with an age band."""
+        needed = [
+            name
+            for name in staging.staged_names(entity)
+            if not columns or name in columns or name.startswith(("patient_id", "start_", "stop_"))
+        ]
+        events = staging.current(self.raw.read(entity), entity, needed)
+        return intermediate.event_model(events, self.births(), entity, columns)

@@ -49,7 +49,8 @@ def seconds(start: str, stop: str) -> str:
 
 
 def _times(name: str) -> str:
-    return f"{name} AS {name}_at_string, {as_time(name)} AS {name}_at, {name}_at::date AS {name}_date"
+    return f"""{name} AS {name}_at_string, {as_time(name)} AS {name}_at,
+        {name}_at::date AS {name}_date"""
 
 
 def _numbers(*names: str) -> str:
@@ -151,8 +152,9 @@ def staged(entity: str, rows: str) -> str:
     typed = f"SELECT {_STAGED[entity]}, ingested_at FROM {rows}"
     if entity != "medications":
         return typed
-    parts = (f"coalesce(strlen({v}::text) || ':' || {v}::text, '-')" for v in _PRESCRIPTION_KEY)
-    return f"SELECT md5({' || '.join(parts)}) AS patient_medication_id, * FROM ({typed})"
+    quoted = """coalesce('"' || replace({}::text, '"', '""') || '"', '')"""
+    parts = ", ".join(map(quoted.format, _PRESCRIPTION_KEY))
+    return f"SELECT md5(concat_ws(',', {parts})) AS patient_medication_id, * FROM ({typed})"
 
 
 def enriched(entity: str, events: str, patients: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,23 @@ from chartlake.operators.versions import latest_per_key
 PARSERS = {Kind.NUMBER: parse_number, Kind.DATE: parse_date, Kind.TIME: parse_time}
 
 
-def stage(raw: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
+def stage(
+    raw: DataFrame, entity: Entity, columns: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """One staged row per raw row, with all staged columns or only the named ones.
 
-    Dates and times keep their text beside the typed value, so that checks can quote it.
+    Dates and times keep their text beside the typed value, so that checks can quote it. Columns of
+    ``raw`` named in ``keep`` are passed through.
     """
-    staged = staged_columns(entity)
-    return raw.select(*(staged[name] for name in columns or staged))
+    staged = _staged_columns(entity)
+    names = columns or list(staged)
+    typed = _with_values(raw, _fields_behind(entity, names))
+    return typed.select(*(staged[name] for name in names), *keep)
+
+
+def staged_names(entity: Entity) -> list[str]:
+    """The columns of the entity's staging model."""
+    return list(_staged_columns(entity))
 
 
 def with_record_key(raw: DataFrame, entity: Entity) -> tuple[DataFrame, list[str]]:
@@ -32,17 +42,13 @@ def with_record_key(raw: DataFrame, entity: Entity) -> tuple[DataFrame, list[str
     Text is its own key. For times and numbers the value counts and not its spelling, so a column
     with the value is added.
     """
-    sources = _sources(entity)
-    typed = [name for name in entity.key if sources[name].kind is not Kind.TEXT]
-    values = [staged_columns(entity)[name].alias(f"_key_{name}") for name in typed]
-    key = [f"_key_{name}" if name in typed else sources[name].raw for name in entity.key]
-    return raw.select("*", *values), key
+    fields = _fields_behind(entity, entity.key)
+    return _with_values(raw, fields), [_value_name(field) for field in fields]
 
 
 def current_raw(raw: DataFrame, entity: Entity) -> DataFrame:
     """The current raw row of each record: from the last batch, and there the greatest row."""
-    keyed, key = with_record_key(raw, entity)
-    return latest_per_key(keyed, key, [BATCH]).select(*raw.columns)
+    return latest_per_key(*with_record_key(raw, entity), [BATCH]).select(*raw.columns)
 
 
 def current(raw: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
@@ -50,44 +56,53 @@ def current(raw: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> Data
 
     Raw columns that cannot change the result are neither read nor shuffled.
     """
-    sources = _sources(entity)
-    needed = (sources[name].raw for name in (*(columns or sources), *entity.key) if name in sources)
-    deciding = raw.select(*entity.columns_through(*needed), BATCH)
-    return stage(current_raw(deciding, entity), entity, columns)
+    needed = _fields_behind(entity, [*columns, *entity.key]) if columns else entity.fields
+    deciding = raw.select(*entity.columns_through(*(field.raw for field in needed)), BATCH)
+    return stage(latest_per_key(*with_record_key(deciding, entity), [BATCH]), entity, columns)
+
+
+def _fields_behind(entity: Entity, names: Sequence[str]) -> list[Field]:
+    """The raw fields from which the named staged columns are made."""
+    wanted = {*names, *entity.key} if entity.surrogate_key in names else set(names)
+    return [field for field in entity.fields if wanted & _expand(field).keys()]
+
+
+def _with_values(raw: DataFrame, fields: Iterable[Field]) -> DataFrame:
+    """Add the typed values that ``raw`` does not carry yet, so that no text is parsed twice."""
+    present = raw.columns
+    values = [_parsed(field) for field in fields if _value_name(field) not in present]
+    return raw.select("*", *values) if values else raw
+
+
+def _value_name(field: Field) -> str:
+    return field.raw if field.kind is Kind.TEXT else f"_{field.raw}_value"
+
+
+@cache
+def _parsed(field: Field) -> Column:
+    return PARSERS[field.kind](F.col(field.raw)).alias(_value_name(field))
 
 
 @cache
-def staged_columns(entity: Entity) -> dict[str, Column]:
-    """Each staged column as an expression on the raw row, in table order."""
+def _staged_columns(entity: Entity) -> dict[str, Column]:
+    """Each staged column, in table order, as an expression on the raw row and its values."""
     columns = {name: value for field in entity.fields for name, value in _expand(field).items()}
     if entity.surrogate_key:
-        sources = _sources(entity)
-        parts = (
-            F.unix_micros(columns[name]) if sources[name].kind is Kind.TIME else columns[name]
-            for name in entity.key
-        )
+        parts = (F.unix_micros(columns[n]) if n.endswith("_at") else columns[n] for n in entity.key)
         columns = {entity.surrogate_key: surrogate_key(*parts)} | columns
     return {name: value.alias(name) for name, value in columns.items()} | {BATCH: F.col(BATCH)}
 
 
-def _sources(entity: Entity) -> dict[str, Field]:
-    """The raw field behind each staged column."""
-    return {name: field for field in entity.fields for name in _expand(field)}
-
-
 @cache
 def _expand(field: Field) -> dict[str, Column]:
     """The staged columns that one raw field gives."""
-    text = F.col(field.raw)
-    if field.kind is Kind.TEXT:
-        return {field.name: text}
-    value = PARSERS[field.kind](text)
-    if field.kind is Kind.NUMBER:
-        return {field.name: value}
+    text, value = F.col(field.raw), F.col(_value_name(field))
     if field.kind is Kind.DATE:
         return {f"{field.name}_date_string": text, f"{field.name}_date": value}
-    return {
-        f"{field.name}_at_string": text,
-        f"{field.name}_at": value,
-        f"{field.name}_date": utc_date(value),
-    }
+    if field.kind is Kind.TIME:
+        return {
+            f"{field.name}_at_string": text,
+            f"{field.name}_at": value,
+            f"{field.name}_date": utc_date(value),
+        }
+    return {field.name: value}

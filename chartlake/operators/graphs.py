@@ -55,8 +55,9 @@ def page_rank(
     ``nodes`` must not be null; ``edges`` has one row per ``source`` and ``target``, with
     a ``weight``. Nodes without outgoing edges share their score among all nodes.
 
-    That shared score travels through the graph itself, in a pool node that always holds the total
-    of those dead ends. An iteration is thus one join and one sum, with nothing collected between.
+    That shared score travels through the graph itself, in a pool node (null) that always holds the
+    total of those dead ends; the pool's edges also hand out the undamped part. An iteration is thus
+    one join and one sum, with nothing collected in between.
     """
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L)")
     degrees = materialize(
@@ -71,7 +72,8 @@ def page_rank(
 
     senders = degrees.selectExpr("node AS source", "weight_out")
     receivers = degrees.selectExpr("node AS target", "weight_out = 0 AS is_dead_end")
-    along_edges = skew_join(skew_join(edges, senders, ["source"]), receivers, ["target"]).selectExpr(
+    weighed = skew_join(skew_join(edges, senders, ["source"]), receivers, ["target"])
+    along_edges = weighed.selectExpr(
         "source",
         "explode(if(is_dead_end, array(target, NULL), array(target))) AS target",
         "weight / weight_out AS share",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import BROADCAST_BYTES, broadcast_if_small, skew_join
+from chartlake.operators.partitioning import spread
 from chartlake.workspace import materialize
 
 EARTH_RADIUS_KM = 6371
@@ -40,7 +41,8 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
         return points.select("point", no_site.alias("site"), F.expr("double(NULL) AS distance_km"))
 
     bits = _DROPPED_BITS[0]
-    search = _coarsen(_located(points), bits).withColumn("bound", F.lit(float("inf")))
+    located = _located(spread(points, "point"))
+    search = _coarsen(located, bits).withColumn("bound", F.lit(float("inf")))
     for level in _levels_to_visit(levels):
         children = cells.where(F.col("bits") == level.bits)
         if level.cells * _CELL_BYTES <= BROADCAST_BYTES:

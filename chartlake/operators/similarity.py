@@ -8,6 +8,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.partitioning import spread
+
 MAX_DISTANCE = 2
 
 _SEGMENTS = 5
@@ -22,13 +24,15 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     partner, hardly shifted. Texts are joined on those three, and only the matches are measured.
     The work thus follows the number of similar texts and not the square of the block's size.
     """
-    texts = rows.select(block, text).distinct()
+    texts = spread(rows.select(block, text).distinct(), text, block)
     alignments = _alignments()
     unedited = [each for each in alignments if each["growth"] == each["shift"] == 0]
     shorter = _signatures(texts, block, text, unedited).withColumnRenamed(text, "text_a")
     longer = _signatures(texts, block, text, alignments).withColumnRenamed(text, "text_b")
+    # Spark's size estimate misses that each text has many signatures, and would broadcast them.
     return (
-        shorter.join(longer, ["signature", block])
+        shorter.hint("merge")
+        .join(longer, ["signature", block])
         .where("length(text_a) < length(text_b) OR text_a < text_b")
         .select(block, "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_DISTANCE))

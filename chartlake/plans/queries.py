@@ -119,14 +119,14 @@ def late_batch_backfill(
     is_late = (F.col(BATCH) >= late_period[0]) & (F.col(BATCH) < late_period[1])
     table = StoredTable(spark, new_folder(spark, "current_encounters"), key=["id"])
     table.replace(staging.current_raw(raw.where(~is_late), ENCOUNTERS))
-    staged = staging.staged_columns(ENCOUNTERS)
-    return upkeep.merge_late_rows(table, raw.where(is_late)).select(
-        staged["encounter_id"], "action", BATCH, staged["start_at"], staged["total_claim_cost"]
-    )
+    outcome = upkeep.merge_late_rows(table, raw.where(is_late))
+    shown = [BATCH, "start_at", "total_claim_cost"]
+    staged = staging.stage(outcome, ENCOUNTERS, ["encounter_id", *shown], keep=["action"])
+    return staged.select("encounter_id", "action", *shown)
 
 
 def dropped_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the events that have no age band in quarantine tables, and list them with the reason."""
+    """Store the events without an age band in quarantine tables, and list them with the reason."""
     records, root = Records.at(spark, data_dir), new_folder(spark, "quarantine")
     births = records.births()
 
@@ -135,7 +135,7 @@ def dropped_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = StoredTable(spark, f"{root}/{entity.name}").replace(dropped)
         return stored.select(
             F.lit(entity.name).alias("entity"),
-            staging.staged_columns(entity)["encounter_id"],
+            F.col("id" if entity is ENCOUNTERS else "encounter").alias("encounter_id"),
             "code",
             F.col("patient").alias("patient_id"),
             F.col("start").alias("start_text"),

@@ -74,8 +74,8 @@ def unbanded_events(raw: DataFrame, patients: DataFrame, entity: Entity) -> Data
 
     They keep the raw schema, so they can be loaded again once the cause is put right.
     """
-    staged = staging.staged_columns(entity)
-    events = staging.current_raw(raw, entity).select("*", staged["patient_id"], staged["start_date"])
+    current = staging.current_raw(raw, entity)
+    events = staging.stage(current, entity, ["patient_id", "start_date"], keep=raw.columns)
     reason = (
         F.when(F.isnull("patient_known"), "unknown_patient")
         .when(F.isnull("birth_date"), "no_birth_date")

@@ -15,7 +15,7 @@ from chartlake.concurrency import map_concurrently
 from chartlake.entities import BATCH, ENTITIES, EVENTS, PATIENTS, REGISTERS, Entity
 from chartlake.models import intermediate, marts, staging
 from chartlake.quality.checks import CheckResults, Suite, run_checks
-from chartlake.quality.suites import warehouse_suite
+from chartlake.quality.suites import WAREHOUSE_SUITE
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from chartlake.workspace import new_folder
@@ -125,7 +125,7 @@ class Warehouse:
             self.store_age_bands,
             *(partial(self.load_dimension, entity, full) for entity in REGISTERS),
             self.store_marts,
-            partial(self.check, warehouse_suite()),
+            partial(self.check, WAREHOUSE_SUITE),
         ]
         *_, results = map_concurrently(self.spark, lambda step: step(), steps)
         self.register_views()
@@ -147,8 +147,8 @@ class Warehouse:
         raw = raw if full else newer_than_stored(raw, table)
         removing = remove_stale and not full and entity in EVENTS
         if entity in EVENTS:
-            patients = self.model(PATIENTS.intermediate_model)
-            rows = intermediate.event_model(staging.current(raw, entity), patients, entity, removing)
+            events, patients = staging.current(raw, entity), self.model(PATIENTS.intermediate_model)
+            rows = intermediate.event_model(events, patients, entity, keep_unbanded=removing)
         else:
             rows = intermediate.register_model(raw, entity)
         if full:
@@ -175,13 +175,11 @@ class Warehouse:
 
     def check(self, suite: Suite) -> CheckResults:
         """Run checks on the models and store the report as ``check_results``."""
-        models = {name: self.model(name) for name in suite}
-        return run_checks(models, suite, self.table("check_results"))
+        return run_checks(suite, self.model, self.table("check_results"))
 
     def register_views(self) -> None:
         """Expose every model to SQL under its name."""
-        for name in LAYERS:
-            self.model(name).createOrReplaceTempView(name)
+        map_concurrently(self.spark, lambda n: self.model(n).createOrReplaceTempView(n), LAYERS)
 
     def row_counts(self) -> DataFrame:
         """One row per model, with its layer and size."""

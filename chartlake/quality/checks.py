@@ -1,33 +1,31 @@
-"""Checks that any table can be put to, and a runner that needs one scan for all row checks."""
+"""Checks that any table can be put to. All row checks of a table share one scan."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chartlake.functions.parsing import matches
+from chartlake.concurrency import map_concurrently
 from chartlake.operators.versions import repeated_keys
 from chartlake.sources.literals import literal_table
 from chartlake.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-_LABELS = ("model", "kind", "column_name")
 
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class RowCheck:
-    """A check that each row passes or fails on its own."""
+    """A check that a row fails if the SQL condition ``fails`` holds for it."""
 
     kind: str
     column_name: str
-    fails: Column
+    fails: str
 
     def failures(self, rows: DataFrame) -> DataFrame:
         """The failing rows."""
@@ -55,18 +53,18 @@ Suite = Mapping[str, Sequence[Check]]
 
 def not_null(column: str) -> RowCheck:
     """The value is not null. An empty text passes."""
-    return RowCheck("not_null", column, F.isnull(column))
+    return RowCheck("not_null", column, f"`{column}` IS NULL")
 
 
 def not_blank(column: str) -> RowCheck:
     """The text is neither null nor empty. An empty CSV field is not null, so ids need this."""
-    return RowCheck("not_blank", column, F.coalesce(column, F.lit("")) == "")
+    return RowCheck("not_blank", column, f"coalesce(`{column}`, '') = ''")
 
 
 def has_format(column: str, pattern: str, optional: bool = False) -> RowCheck:
     """The whole text matches ``pattern``. Null passes, and so does an empty optional text."""
-    accepted = f"(?:{pattern})?" if optional else pattern
-    return RowCheck("format", column, ~matches(F.col(column), accepted))
+    whole = rf"\A(?:{pattern}){'?' if optional else ''}\z".replace("'", r"\x27")
+    return RowCheck("format", column, f"`{column}` NOT RLIKE r'{whole}'")
 
 
 def unique(column: str) -> KeyCheck:
@@ -80,54 +78,52 @@ def unique_combination(*columns: str, kind: str = "unique_combination") -> KeyCh
 
 
 def list_failures(
-    model: str, rows: DataFrame, checks: Sequence[Check], identify: Sequence[str] = ()
+    rows: DataFrame, checks: Sequence[Check], identify: Sequence[str] = ()
 ) -> DataFrame:
     """One row per failure: the check, the ``identify`` columns, ``bad_value`` and ``row_count``.
 
     The identifying columns must be part of the key of every key check.
     """
 
-    def labels(check: Check) -> list[Column]:
-        return [F.lit(check.kind), F.lit(check.column_name)]
+    def labels(check: Check) -> list[str]:
+        return [f"'{check.kind}'", f"'{check.column_name}'"]
 
     parts = [
-        check.failures(rows).select(*identify, *labels(check), F.lit(None), "row_count")
+        check.failures(rows).selectExpr(*labels(check), *identify, "string(NULL)", "row_count")
         for check in checks
         if isinstance(check, KeyCheck)
     ]
     if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        outcomes = [
-            value
+        outcomes = ", ".join(
+            ", ".join([*labels(check), f"string(`{check.column_name}`)", check.fails])
             for check in row_checks
-            for value in (*labels(check), F.expr(f"string(`{check.column_name}`)"), check.fails)
-        ]
-        stacked = F.stack(F.lit(len(row_checks)), *outcomes)
+        )
+        stacked = f"stack({len(row_checks)}, {outcomes}) AS (_kind, _column, _value, _failed)"
         parts.append(
-            rows.where(reduce(or_, (check.fails for check in row_checks)))
-            .select(*identify, stacked.alias("_kind", "_column", "_value", "_failed"), F.lit(1))
+            rows.where(" OR ".join(f"({check.fails})" for check in row_checks))
+            .selectExpr(*identify, stacked)
             .where("_failed")
-            .drop("_failed")
+            .selectExpr("_kind", "_column", *identify, "_value", "1L")
         )
-    failures = reduce(DataFrame.union, parts).toDF(*identify, *_LABELS[1:], "value", "rows")
-    return failures.withColumn("model", F.lit(model)).selectExpr(
-        *_LABELS, *identify, "string(value) AS bad_value", "bigint(rows) AS row_count"
-    )
+    columns = ("kind", "column_name", *identify, "bad_value", "row_count")
+    return reduce(DataFrame.union, (part.toDF(*columns) for part in parts))
 
 
-def count_failures(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
-    """One row per check, passing ones too, with its number of ``failures``."""
-    listed = [list_failures(name, models[name], checks) for name, checks in suite.items()]
-    found = reduce(DataFrame.union, listed).selectExpr(*_LABELS, "1L AS failures")
-    all_checks = literal_table(
-        found.sparkSession,
-        (
-            {"model": name, "kind": check.kind, "column_name": check.column_name, "failures": 0}
-            for name, checks in suite.items()
-            for check in checks
-        ),
-        "model string, kind string, column_name string, failures long",
-    )
-    return found.union(all_checks).groupBy(*_LABELS).agg(F.sum("failures").alias("failures"))
+class Outcome(NamedTuple):
+    """How often one check of one model failed."""
+
+    model: str
+    kind: str
+    column_name: str
+    failures: int
+
+
+def count_failures(model: str, rows: DataFrame, checks: Sequence[Check]) -> list[Outcome]:
+    """The outcome of each check, passing ones too."""
+    counts = list_failures(rows, checks).groupBy("kind", "column_name").count().collect()
+    found = {(kind, column_name): failures for kind, column_name, failures in counts}
+    labels = ((check.kind, check.column_name) for check in checks)
+    return [Outcome(model, *label, found.get(label, 0)) for label in labels]
 
 
 class ChecksFailed(Exception):
@@ -136,14 +132,14 @@ class ChecksFailed(Exception):
 
 @dataclass(frozen=True)
 class CheckResults:
-    """The stored report of a run of checks, and those of its rows that have failures."""
+    """The stored report of a run of checks, and the outcomes that have failures."""
 
     report: DataFrame
-    failed: list[Row]
+    failed: list[Outcome]
 
     def summary(self) -> str:
         """The failed checks in one line."""
-        return "; ".join(f"{r.model}.{r.column_name} {r.kind}: {r.failures}" for r in self.failed)
+        return "; ".join(f"{o.model}.{o.column_name} {o.kind}: {o.failures}" for o in self.failed)
 
     def raise_if_failed(self) -> None:
         """Raise ``ChecksFailed`` unless every check passed."""
@@ -151,10 +147,19 @@ class CheckResults:
             raise ChecksFailed(self.summary())
 
 
-def run_checks(models: Mapping[str, DataFrame], suite: Suite, table: StoredTable) -> CheckResults:
-    """Run every check, store the report in ``table``, and log an error if any has failures."""
-    report = table.replace(count_failures(models, suite))
-    results = CheckResults(report, sorted(report.where("failures > 0").collect()))
+def run_checks(suite: Suite, read: Callable[[str], DataFrame], table: StoredTable) -> CheckResults:
+    """Check each model that ``read`` supplies, store the report, and log failures as an error."""
+
+    def check_model(name: str) -> list[Outcome]:
+        return count_failures(name, read(name), suite[name])
+
+    outcomes = sorted(chain(*map_concurrently(table.spark, check_model, suite)))
+    report = literal_table(
+        table.spark,
+        map(Outcome._asdict, outcomes),
+        "model string, kind string, column_name string, failures long",
+    )
+    results = CheckResults(table.replace(report), [each for each in outcomes if each.failures])
     if results.failed:
         logger.error("%d checks failed: %s", len(results.failed), results.summary())
     return results

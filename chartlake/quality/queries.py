@@ -11,7 +11,7 @@ from chartlake.entities import BATCH, CONDITIONS, ENTITIES, MEDICATIONS
 from chartlake.models.records import Records
 from chartlake.plans.warehouse import Warehouse
 from chartlake.quality import audits, profiles, suites
-from chartlake.quality.checks import CheckResults, Suite, list_failures
+from chartlake.quality.checks import Suite, list_failures
 from chartlake.sources.raw import RawTables
 
 
@@ -20,12 +20,12 @@ def staging_check_report(spark: SparkSession, data_dir: str, strict: bool = Fals
 
     Failures are logged as an error once all checks have run; with ``strict`` they also raise.
     """
-    return _report(Warehouse.temporary(spark, data_dir), suites.staging_suite(), strict)
+    return _report(Warehouse.temporary(spark, data_dir), suites.STAGING_SUITE, strict)
 
 
 def blank_text_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count required ids, codes and names that are empty, which the null checks let through."""
-    return _report(Warehouse.temporary(spark, data_dir), suites.blank_text_suite(), strict)
+    return _report(Warehouse.temporary(spark, data_dir), suites.BLANK_TEXT_SUITE, strict)
 
 
 def model_check_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -35,19 +35,16 @@ def model_check_report(spark: SparkSession, data_dir: str, strict: bool = False)
     """
     warehouse = Warehouse.temporary(spark, data_dir)
     warehouse.load_all(full=True)
-    return _report(warehouse, suites.model_suite(), strict)
+    return _report(warehouse, suites.MODEL_SUITE, strict)
 
 
 def staging_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what fails the staging checks, by record and batch, so that sites can correct it."""
     records = Records.at(spark, data_dir)
     lists = (
-        list_failures(
-            entity.staging_model,
-            records.staged(entity),
-            suites.staging_checks(entity),
-            identify=(entity.key[0], BATCH),
-        ).withColumnRenamed(entity.key[0], "record_id")
+        list_failures(records.staged(entity), suites.staging_checks(entity), (entity.key[0], BATCH))
+        .withColumnRenamed(entity.key[0], "record_id")
+        .select(F.lit(entity.staging_model).alias("model"), "*")
         for entity in ENTITIES
     )
     return reduce(DataFrame.union, lists)
@@ -89,7 +86,7 @@ def standard_code_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(warehouse: Warehouse, suite: Suite, strict: bool) -> DataFrame:
-    results: CheckResults = warehouse.check(suite)
+    results = warehouse.check(suite)
     if strict:
         results.raise_if_failed()
     return results.report

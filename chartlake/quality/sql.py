@@ -51,7 +51,8 @@ def _staging_failures() -> Iterable[tuple[str, str, str, str]]:
                 {record}, NULL::text, 1 FROM {model} WHERE {column} IS NULL"""
         for column, form in _FORMS.get(entity, {}).items():
             yield model, "format", column, f"""
-                {record}, {column}, 1 FROM {model} WHERE NOT regexp_full_match({column}, '{form}')"""
+                {record}, {column}, 1 FROM {model}
+                WHERE NOT regexp_full_match({column}, '{form}')"""
 
 
 def _model_failures() -> Iterable[tuple[str, str, str, str]]:
@@ -72,7 +73,8 @@ def _model_failures() -> Iterable[tuple[str, str, str, str]]:
     for model, column in ids.items():
         rows = model.removeprefix("int_") if model.removeprefix("int_") in _KEYS else model
         yield model, "not_null", column, f"FROM {rows} WHERE {column} IS NULL"
-        yield model, "unique", column, f"SELECT 1 FROM {rows} GROUP BY {column} HAVING count({column}) > 1"
+        repeated = f"SELECT 1 FROM {rows} GROUP BY {column} HAVING count({column}) > 1"
+        yield model, "unique", column, repeated
     for model, columns in required.items():
         for column in columns:
             yield model, "not_null", column, f"FROM {model} WHERE {column} IS NULL"
@@ -84,7 +86,8 @@ def _model_failures() -> Iterable[tuple[str, str, str, str]]:
 
 def _labelled(checks: Iterable[tuple[str, str, str, str]], columns: str) -> str:
     return _union(
-        f"SELECT '{model}' AS model, '{kind}' AS kind, '{name}' AS column_name, {columns} FROM ({rows})"
+        f"""SELECT '{model}' AS model, '{kind}' AS kind, '{name}' AS column_name, {columns}
+            FROM ({rows})"""
         for model, kind, name, rows in checks
     )
 

@@ -63,31 +63,25 @@ def intermediate_checks(entity: Entity) -> list[Check]:
     return checks
 
 
-def staging_suite() -> Suite:
-    """The checks of the six staging models."""
-    return {entity.staging_model: staging_checks(entity) for entity in ENTITIES}
-
-
-def model_suite() -> Suite:
-    """The checks of the six intermediate models and the encounter fact."""
-    required = ("encounter_id", "patient_id", "start_at", "start_date", BATCH)
-    return {entity.intermediate_model: intermediate_checks(entity) for entity in ENTITIES} | {
-        "fact_patient_encounters": [unique("encounter_id"), *map(not_null, required)]
-    }
-
-
-def warehouse_suite() -> Suite:
-    """All checks that follow a refresh."""
-    return {**staging_suite(), **model_suite()}
-
+STAGING_SUITE: Suite = {entity.staging_model: staging_checks(entity) for entity in ENTITIES}
+
+MODEL_SUITE: Suite = {
+    **{entity.intermediate_model: intermediate_checks(entity) for entity in ENTITIES},
+    "fact_patient_encounters": [
+        unique("encounter_id"),
+        *map(not_null, ("encounter_id", "patient_id", "start_at", "start_date", BATCH)),
+    ],
+}
 
-def blank_text_suite() -> Suite:
-    """A stricter reading of the required texts, under which an empty one is missing too."""
-    return {
-        entity.staging_model: [
-            not_blank(field.name)
-            for field in entity.fields
-            if field.kind is Kind.TEXT and field.name in _REQUIRED[entity]
-        ]
-        for entity in ENTITIES
-    }
+# All checks that follow a refresh.
+WAREHOUSE_SUITE: Suite = {**STAGING_SUITE, **MODEL_SUITE}
+
+# A stricter reading of the required texts, under which an empty one is missing too.
+BLANK_TEXT_SUITE: Suite = {
+    entity.staging_model: [
+        not_blank(field.name)
+        for field in entity.fields
+        if field.kind is Kind.TEXT and field.name in _REQUIRED[entity]
+    ]
+    for entity in ENTITIES
+}

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.parsing import matches
-from chartlake.sources.files import read_ranges, spread
+from chartlake.operators.partitioning import spread
+from chartlake.sources.files import read_ranges
 
 PIECE_BYTES = 16 << 20
 _MIN_TASK_BYTES = 4 << 20
@@ -78,22 +79,21 @@ def read_records(
 
     A column that the header lacks is null; a field that a short record lacks is empty.
     """
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name))
-    wanted = pieces.select(
+    wanted = pieces.withColumn("names", F.lit(list(columns))).selectExpr(
         *dict.fromkeys((*keep, "path", "start", "end", "has_header")),
-        positions.cast("array<int>").alias("positions"),
+        "size(header) AS width",
+        "transform(names, name -> int(nullif(array_position(header, name), 0) - 1)) AS positions",
     )
-    records = (
+    padded = "if(size(fields) < width, concat(fields, array_repeat('', width)), fields)"
+    values = (f"get(padded, get(positions, {n})) AS `{name}`" for n, name in enumerate(columns))
+    return (
         read_ranges(wanted, root)
         .select("*", F.posexplode(_records(F.col("content"))).alias("number", "record"))
         .where("number > 0 OR NOT has_header")
-        .select(*keep, "positions", _fields(F.col("record")).alias("fields"))
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("padded", F.expr(padded))
+        .selectExpr(*keep, *values)
     )
-    values = (
-        f"if(positions[{n}] > 0, coalesce(get(fields, positions[{n}] - 1), ''), NULL) AS `{column}`"
-        for n, column in enumerate(columns)
-    )
-    return records.selectExpr(*keep, *values)
 
 
 def _records(content: Column) -> Column:

@@ -37,7 +37,8 @@ _NAMES = """array<struct<use: string, text: string, family: string, given: array
     prefix: array<string>, suffix: array<string>>>"""
 
 # A resource stays JSON text until its type is known, since types give one name different shapes.
-_BUNDLE = "resourceType string, timestamp string, entry array<struct<fullUrl: string, resource: string>>"
+_BUNDLE = """resourceType string, timestamp string,
+    entry array<struct<fullUrl: string, resource: string>>"""
 
 # The parts of each type of resource that are read.
 _RESOURCES = {

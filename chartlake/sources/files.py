@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.operators.partitioning import spread
 from chartlake.sources.folders import Folder
+from chartlake.sources.literals import literal_table
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+_ENTRY_SCHEMA = "path string, size long"
 _BYTES_PER_BATCH = 16 << 20
 # Path segments that would lead out of a folder, and the names they are stored under.
 _ESCAPES = {".": "%2E", "..": "%2E%2E"}
@@ -76,13 +79,6 @@ class TaskFolder:
         return "/".join([self._root, *segments])
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out to all cores. They are small, but each stands for much work."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *columns)
-
-
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The relative ``path`` and ``size`` of every file; subfolders are listed in parallel."""
     uri = Folder(spark, root).uri
@@ -97,9 +93,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                     if found := list(folder.entries(path, recursive)):
                         yield pa.record_batch(list(zip(*found)), schema)
 
-        return entries.mapInArrow(task, "path string, size long")
+        return entries.mapInArrow(task, _ENTRY_SCHEMA)
 
-    top = spark.range(1, numPartitions=1).selectExpr("nullif('', id || '') path", "bigint(null) size")
+    top = literal_table(spark, [{"path": ""}], _ENTRY_SCHEMA)
     return open_folders(spread(open_folders(top, False), "path"), True).where("size IS NOT NULL")
 
 

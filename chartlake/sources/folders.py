@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -46,5 +50,15 @@ class Folder:
         ):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """The name of a new subfolder that Spark's readers ignore; it is removed afterwards."""
+        name = f"_scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._inside(name))
+        try:
+            yield name
+        finally:
+            self._system.delete(self._inside(name), True)
+
     def _inside(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -15,3 +15,8 @@ def literal_table(
     """A table of constants. Unlike ``createDataFrame``, reading it starts no Python worker."""
     array = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(array))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from the plans it is part of."""
+    return literal_table(spark, [], schema).limit(0)

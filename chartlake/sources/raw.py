@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -77,11 +76,11 @@ class RawTables:
         if present:
             known = F.split(F.lit(",".join(present)), ",").cast("array<timestamp>")
             batches = batches.where(~F.array_contains(known, F.col(BATCH)))
-        incoming = f"_incoming-{uuid.uuid4().hex}"
-        incoming_path = f"{self.path(entity)}/{incoming}"
-        _write_partitions(batches.hint("rebalance", BATCH), incoming_path)
-        for partition in _partitions(Folder(self.spark, incoming_path)):
-            table.rename(f"{incoming}/{partition}", partition)
+        with table.scratch() as incoming:
+            incoming_path = f"{self.path(entity)}/{incoming}"
+            _write_partitions(batches.hint("rebalance", BATCH), incoming_path)
+            for partition in _partitions(Folder(self.spark, incoming_path)):
+                table.rename(f"{incoming}/{partition}", partition)
 
 
 def _partitions(table: Folder) -> list[str]:

@@ -9,7 +9,7 @@ from chartlake.entities import BATCH
 from chartlake.ingest.conversion import REPORT_SCHEMA, convert_files
 from chartlake.ingest.discovery import batch_files
 from chartlake.sources.folders import Folder
-from chartlake.sources.literals import literal_table
+from chartlake.sources.literals import empty_table
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from chartlake.streaming.runner import catch_up
@@ -42,7 +42,7 @@ def convert_arriving_files(
         log.merge(convert_files(increment, landing_dir, raw))
 
     catch_up(spark, batch_files(files).writeStream.foreachBatch(convert), f"{root}/progress")
-    return log.read() if log.exists() else literal_table(spark, [], REPORT_SCHEMA)
+    return log.read() if log.exists() else empty_table(spark, REPORT_SCHEMA)
 
 
 def converted_totals(report: DataFrame) -> DataFrame:

@@ -11,15 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartlake.entities import Entity
 
-# Applied to a stream unless the session sets them. RocksDB keeps state off the heap, so it can
-# outgrow memory, and with its change log a commit uploads only what changed. No job here emits
-# rows when a watermark moves, so there is no need for batches without data.
+# Applied to a stream unless the session sets them.
 _STREAM_DEFAULTS = {
+    # State lies off the heap, so it can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job here emits rows merely because a watermark has moved.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A file stream would otherwise start one task per new file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 _start_lock = threading.Lock()
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from chartlake.entities import Entity
 from chartlake.models import intermediate, staging
+from chartlake.sources.literals import empty_table
 from chartlake.sources.stored import StoredTable
 from chartlake.streaming.runner import catch_up
+from chartlake.workspace import materialize
 
 
 def upsert_register(versions: DataFrame, entity: Entity, root: str) -> StoredTable:
@@ -24,14 +26,20 @@ def upsert_register(versions: DataFrame, entity: Entity, root: str) -> StoredTab
     return table
 
 
-def upsert_events(versions: DataFrame, patients: DataFrame, entity: Entity, root: str) -> StoredTable:
+def upsert_events(
+    versions: DataFrame, patients: DataFrame, entity: Entity, root: str
+) -> StoredTable:
     """Enrich a raw stream of events and merge it into the table in ``root``.
 
     An event whose current version has no age band is removed.
     """
     table = StoredTable(versions.sparkSession, f"{root}/table", entity.merge_key)
 
-    def merge(events: DataFrame) -> None:
+    def merge(winners: DataFrame) -> None:
+        # A stateful stream's session has adaptive execution off, which the join with the patients
+        # needs for hot ones. A union belongs to the session of its first part, here the caller's.
+        in_own_session = empty_table(table.spark, winners.schema.toDDL()).union(winners)
+        events = materialize(in_own_session)
         rows = intermediate.event_model(events, patients, entity, keep_unbanded=True)
         table.merge(rows, remove_if=intermediate.is_unbanded())
 

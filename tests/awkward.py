@@ -21,7 +21,8 @@ DATES = ["2020-01-31", "2020-02-01", "2021-02-01", "2023-12-31", "2024-12-31", "
 BAD_DATES = ["2020", "2021-02-30", "0000-01-01", "2020-1-1", "2020-01-01\n", "2020-01-01T00:00:00Z"]
 BIRTHS = ["1980-05-31"] * 8 + ["2019-02-01", "2023-03-31", "2024-06-15", "1904-03-01", "2011-03-09"]
 BIRTHS += ["1903-01-01", "1582-10-10", "0001-01-01", "3023-03-01"]
-BAD_TIMES = ["2024-03-10T24:00:00Z", "2024-03-10T10:00Z", "2024-03-10T10:00:00+14:01", "2024-03-10Z"]
+BAD_TIMES = ["2024-03-10T24:00:00Z", "2024-03-10T10:00Z", "2024-03-10T10:00:00+14:01"]
+BAD_TIMES += ["2024-03-10Z"]
 CLASSES = ["inpatient"] * 5 + ["INPATIENT", "inpatient ", "ambulatory", "emergency", "urgent-care"]
 CLASSES += ["o'neil=x`y_z", "éa\tb  c/d"]
 DESCRIPTIONS = ["Foo (bar) baz (disorder)", "Foo (disorder)", "Foo (x) y", "Foo ()", "Foo", "(a)"]
@@ -83,7 +84,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
         {"path": path, "modified_at": chance.choice(BATCHES), "content": _csv(chance, path)}
         for path in dict.fromkeys(paths + ODD_PATHS)
     ]
-    entries = [("north", STAMPS[1]), ("north", STAMPS[1]), (FEEDS[1], STAMPS[0]), ("gone", STAMPS[2])]
+    entries = [("north", STAMPS[1])] * 2 + [(FEEDS[1], STAMPS[0]), ("gone", STAMPS[2])]
     entries += [("west", stamp) for stamp in BAD_STAMPS + BLANKS]
     tables["batch_ledger"] = [
         {"feed": feed, BATCH: stamp, "transformed_at": f"202{5 + n % 2}-06-01T00:00:00Z"}
@@ -97,7 +98,7 @@ def make_records(chance: random.Random, entity: Entity, count: int) -> list[dict
     """Records of one entity; a fifth are an earlier one sent again with one field redrawn."""
     records: list[dict] = []
     for _ in range(count):
-        record = {field.raw: _value(chance, entity, field.raw, field.kind) for field in entity.fields}
+        record = {f.raw: _value(chance, entity, f.raw, f.kind) for f in entity.fields}
         if records and chance.random() < 0.2:
             redrawn = chance.choice(entity.columns)
             record = chance.choice(records) | {redrawn: record[redrawn]}
@@ -176,7 +177,8 @@ def _archives(chance: random.Random) -> list[dict]:
         names += chance.sample(["redo/patients.csv", "Patients.CSV", "patients.json", ".notes"], 2)
         return zipped({"csv/": ""} | {name: _csv(chance, name, 40) for name in names})
 
-    contents = [archive() for _ in range(9)] + [None, b"", b"no archive", archive()[:-30], zipped({})]
+    contents = [archive() for _ in range(9)]
+    contents += [None, b"", b"no archive", archive()[:-30], zipped({})]
     return [
         {
             "archive_id": number,

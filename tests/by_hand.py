@@ -95,8 +95,9 @@ def land(archives: list[dict]) -> tuple[list[tuple], dict[str, bytes]]:
             continue
         folder = f"{archive['feed']}/{archive['fetched_at']:%Y-%m-%dT%H:%M:%SZ}"
         for number, (name, content) in enumerate(members, 1):
-            row = [archive["archive_id"], number, name, entity_of(name), "skipped", None, len(content)]
-            if entity_of(name) in ENTITY_NAMES:
+            entity = entity_of(name)
+            row = [archive["archive_id"], number, name, entity, "skipped", None, len(content)]
+            if entity in ENTITY_NAMES:
                 target = f"{folder}/{posixpath.basename(name)}"
                 if target in writers:
                     writers[target][4] = "overwritten"

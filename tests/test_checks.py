@@ -24,8 +24,8 @@ def test_a_check_returns_what_fails_it(spark, make_check, failures):
     rows = spark.createDataFrame([(value,) for value in VALUES], "day string").coalesce(1)
     check = make_check("day")
     assert sorted_rows(check.failures(rows)) == in_order(failures)
-    report = checks.count_failures({"days": rows}, {"days": [check]})
-    assert sorted_rows(report) == [("days", check.kind, check.column_name, len(failures))]
+    outcomes = checks.count_failures("days", rows, [check])
+    assert outcomes == [("days", check.kind, check.column_name, len(failures))]
 
 
 def test_failures_are_signalled_after_all_checks_ran(spark, awkward_dir, caplog):

@@ -16,12 +16,13 @@ COLUMNS = ["a", "b", "absent"]
 def read(spark, folder: str, piece_bytes: int = csv_files.PIECE_BYTES):
     """Each file's problem and row count, and all records."""
     inspected = csv_files.inspect_files(list_files(spark, folder), folder, piece_bytes)
-    records = csv_files.read_records(csv_files.readable_pieces(inspected), folder, COLUMNS, ["path"])
+    pieces = csv_files.readable_pieces(inspected)
+    records = csv_files.read_records(pieces, folder, COLUMNS, ["path"])
     return {row.path: row for row in inspected.collect()}, sorted_rows(records)
 
 
 def test_values_stay_as_written(spark, tmp_path):
-    content = '﻿"B",x,A,b\r\nNA,1, 007 \n\n"x,""y""\r\nz",,back\\slash"\r\n""\nlone\rcr'
+    content = '\ufeff"B",x,A,b\r\nNA,1, 007 \n\n"x,""y""\r\nz",,back\\slash"\r\n""\nlone\rcr'
     _, records = read(spark, write_folder(tmp_path, {"f.csv": content}))
     values = [(" 007 ", "NA"), ('back\\slash"', 'x,"y"\r\nz'), ("", ""), ("", "lone\rcr")]
     assert records == in_order(("f.csv", *pair, None) for pair in values)
@@ -30,7 +31,7 @@ def test_values_stay_as_written(spark, tmp_path):
 def test_unreadable_files_give_a_reason_and_no_records(spark, tmp_path):
     files = {
         "not_utf8": b"a,b\n1,\xff\n",
-        "no_header": "﻿\n\r\n",
+        "no_header": "\ufeff\n\r\n",
         "open_quote": 'a,b\n1,2\n3,"cut ""',
         "wide_record": "a,b\n1,2\n1,2,\n",
     }
@@ -51,7 +52,7 @@ def test_very_long_fields(spark, tmp_path):
 def test_random_files_read_alike_however_they_are_cut(spark, tmp_path, piece_bytes):
     chance = random.Random(piece_bytes)
     atoms = ["x", "é", ",", '"', '""', "\n", "\n", "\r\n", "\r", ',"p\nq\n\nr"', '\n"\n"']
-    headers = ["a,b,c,d,e\n", '﻿"a\n",b,a,,\r\n', "\n\n\r\n\n\n\n\n\nb,c,d,a\n", ""]
+    headers = ["a,b,c,d,e\n", '\ufeff"a\n",b,a,,\r\n', "\n\n\r\n\n\n\n\n\nb,c,d,a\n", ""]
     files = {
         str(n): chance.choice(headers) + "".join(chance.choices(atoms, k=chance.randrange(40)))
         for n in range(250)

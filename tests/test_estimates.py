@@ -21,12 +21,13 @@ def select(statement: str, data_dir: str) -> list[tuple]:
 
 
 def test_the_sample_has_up_to_100_current_encounters_of_each_class(spark, data_dir):
-    current = select("SELECT encounter_id, encounter_class, patient_id, start_at FROM encounters", data_dir)
+    columns = "encounter_id, encounter_class, patient_id, start_at"
+    current = select(f"SELECT {columns} FROM encounters", data_dir)
     sizes = Counter(row[1] for row in current)
     drawn = sorted_rows(queries.encounter_review_sample(spark, data_dir))
     assert len(set(drawn)) == len(drawn)
     assert set(drawn) <= {(*row, sizes[row[1]]) for row in current}
-    assert Counter(row[1] for row in drawn) == {name: min(size, 100) for name, size in sizes.items()}
+    assert Counter(row[1] for row in drawn) == {name: min(n, 100) for name, n in sizes.items()}
 
 
 def test_a_draw_is_uniform_and_independent_of_row_order(spark):

@@ -91,15 +91,18 @@ EXPECTED = {
     "|encounterclass=inpatient|code=7|description=Admission|total_claim_cost=1200.5",
     "medications": "code=9|description=Tablet|dispenses=3|totalcost=9999|start=2024-01-30",
     "organizations": "id=o1|name=Clinic|phone=555-0100",
-    "patients": "id=p1|birthdate=1980-05-31|deathdate=2024-02-01|ssn=999-00-0001|prefix=Dr.|first=Jo"
-    "|last=Doe|maiden=Old|gender=F|address=1 Elm Row, Unit 2|zip=01234|lat=42.25|lon=-71.5",
+    "patients": "id=p1|birthdate=1980-05-31|deathdate=2024-02-01|ssn=999-00-0001|prefix=Dr."
+    "|first=Jo|last=Doe|maiden=Old|gender=F|address=1 Elm Row, Unit 2|zip=01234|lat=42.25|lon=-71.5",
     "providers": "id=d1|organization=o1|name=Sam Roe|speciality=General Practice",
 }
 
 
 @pytest.mark.parametrize("one_per_file", [False, True])
 def test_a_bundle_becomes_six_records_once(spark, tmp_path, caplog, one_per_file):
-    entries = [{"fullUrl": f"urn:uuid:{n}", "resource": r | {"id": n}} for n, r in RESOURCES.items()]
+    entries = [
+        {"fullUrl": f"urn:uuid:{name}", "resource": resource | {"id": name}}
+        for name, resource in RESOURCES.items()
+    ]
     bundle = {"resourceType": "Bundle", "timestamp": "2024-03-01T03:00:00+01:00", "entry": entries}
     files = {
         "sound.json": json.dumps(bundle, indent=2 if one_per_file else None),

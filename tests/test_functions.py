@@ -27,11 +27,13 @@ def test_dates_are_exact_and_real(check):
     good = ["2024-02-29", "0001-01-01", "9999-12-31", "1582-10-10"]
     bad = ["2020", "2023-02-29", "0000-01-01", "2020-1-1", " 2020-01-01", "2020-01-01\n", "", None]
     bad += ["2020-01-01T00:00:00Z", "٢٠٢٠-01-01"]
-    check(lambda x: parsing.parse_date(x).cast("string"), dict(zip(good, good)) | dict.fromkeys(bad))
+    cases = dict(zip(good, good)) | dict.fromkeys(bad)
+    check(lambda x: parsing.parse_date(x).cast("string"), cases)
 
 
 def test_times_are_read_in_utc(check):
-    bad = ["2024-03-10T24:00:00Z", "2024-03-10T23:59:60Z", "2024-03-10T10:00Z", "2024-03-10Z", "2024"]
+    bad = ["2024-03-10T24:00:00Z", "2024-03-10T23:59:60Z", "2024-03-10T10:00Z", "2024-03-10Z"]
+    bad += ["2024-03-10T10:60:00", "2024-13-01T00:00:00Z", "2024-03-00", "0000-01-01", "2024"]
     bad += ["2024-03-10T10:00:00+14:01", "2024-03-10T10:00:00.1234567", "2024-02-30T10:00:00Z"]
     bad += ["2024-03-10t10:00:00z", "2024-03-10T10:00:00 Z", "2024-03-10T10:00:00Z\n", "", None]
     cases = {
@@ -56,7 +58,7 @@ def test_batch_stamps_have_one_form(check):
 
 def test_numbers_at_the_edges(check):
     bad = ["", "NaN", "Infinity", "1,204.50", "$5", "1d", "0x1", ".", "1e", "\t1", "1\n", "١", None]
-    bad += ["1e29", "9" * 29 + ".9999999995", "1e999999999999"]
+    bad += ["1e29", "9" * 29 + ".9999999995", "1e999999999999", "1.2.3", "..", "1.2.3e-9999999"]
     cases = {
         " 1.50 ": Decimal("1.5"),
         "+.5e1": Decimal(5),
@@ -138,7 +140,7 @@ def test_descriptions_split_into_type_and_text(check):
 
 
 def test_surrogate_keys_tell_all_value_pairs_apart(spark):
-    values = [None, "", "-", "a", "a-", "-a", "1:a", "0:"]
+    values = [None, "", ",", "a", "a,", ",a", '"', '""', '","', '",']
     pairs = spark.createDataFrame([(a, b) for a in values for b in values], "a string, b string")
     keys = {row[0] for row in pairs.select(text.surrogate_key(pairs.a, pairs.b)).collect()}
     assert len(keys) == len(values) ** 2

@@ -55,7 +55,7 @@ def expected_conversions(data_dir):
     entries = [
         (entry["feed"], by_hand.parse_stamp(entry["ingested_at"]))
         for entry in read_table(data_dir, "batch_ledger")
-        if by_hand.parse_stamp(entry["ingested_at"]) and by_hand.parse_stamp(entry["transformed_at"])
+        if all(by_hand.parse_stamp(entry[stamp]) for stamp in ("ingested_at", "transformed_at"))
     ]
     recorded = {(file.feed, file.batch) for file in convertible(data_dir)}
     for file in landed(data_dir):
@@ -90,7 +90,7 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, data_dirs, query, expect
     map_concurrently(spark, compare, data_dirs)
 
 
-def test_members_land_byte_for_byte_and_a_rerun_leaves_the_same(spark, awkward_dir, tmp_path, caplog):
+def test_members_land_byte_for_byte_on_every_run(spark, awkward_dir, tmp_path, caplog):
     _, files = by_hand.land(read_table(awkward_dir, "source_archives"))
     for _ in range(2):
         land_archives(read_source_archives(spark, awkward_dir), str(tmp_path))

@@ -52,9 +52,7 @@ def test_risk_ranks_returns_above_other_encounters(spark, sample_dir):
 
 
 def test_risk_does_not_depend_on_later_encounters(spark, sample_dir):
-    encounters = Records.at(spark, sample_dir).banded(
-        ENCOUNTERS, "encounter_id", "start_at", "encounter_class", "encounter_code"
-    )
+    encounters = Records.at(spark, sample_dir).model(ENCOUNTERS, *return_risk.INPUTS)
     days = (date(2023, 12, 1), date(2024, 1, 1), date(2024, 1, 31))
     with_future, without = (
         return_risk.return_risks(rows, *days).toPandas().sort_values("encounter_id").risk
@@ -69,7 +67,8 @@ def test_expected_cost_beats_the_median(spark, sample_dir):
         """SELECT median(total_claim_cost::double) FROM int_patient_encounters
            WHERE total_claim_cost > 0 AND year(start_at) < 2024"""
     )
-    median, cost = run_sql(training, sample_dir)[0][0].as_py(), scored.total_claim_cost.astype(float)
+    median = run_sql(training, sample_dir)[0][0].as_py()
+    cost = scored.total_claim_cost.astype(float)
     assert (cost - scored.expected_cost).abs().mean() <= 0.5 * (cost - median).abs().mean()
 
 
@@ -98,17 +97,18 @@ def test_the_forecast_does_not_see_its_year(spark, sample_dir):
 
 
 def test_matching_without_papers_finds_the_people_that_papers_link(spark, large_dir):
-    patients = Records.at(spark, large_dir).current(PATIENTS)
-    people = paper_clusters(patients).toPandas()
-    pairs = people.merge(people, on="cluster_id").query("patient_id_x < patient_id_y")
-    linked = set(zip(pairs.patient_id_x, pairs.patient_id_y))
+    def same_person(members: pd.DataFrame) -> set[tuple]:
+        pairs = members.merge(members, on="person_id").query("patient_id_x < patient_id_y")
+        return set(zip(pairs.patient_id_x, pairs.patient_id_y))
 
-    def matches(rows) -> set[tuple]:
-        scored: pd.DataFrame = matching.match_probabilities(rows).toPandas()
-        likely = scored[scored.match_probability > 0.5]
-        return set(zip(likely.patient_a, likely.patient_b))
+    patients = Records.at(spark, large_dir).current(PATIENTS)
+    by_papers = paper_clusters(patients).withColumnRenamed("cluster_id", "person_id")
+    linked = same_person(by_papers.toPandas())
 
-    blind = matches(patients.withColumns(dict.fromkeys(PAPERS, F.lit(""))))
+    paperless = patients.withColumns(dict.fromkeys(PAPERS, F.lit("")))
+    matches = matching.with_persons(matching.match_probabilities(paperless)).dropna().toPandas()
+    members = matches.melt("person_id", ["patient_a", "patient_b"], value_name="patient_id")
+    blind = same_person(members)
     assert len(linked) > 100
     assert len(blind & linked) >= 0.9 * len(linked)
     assert len(blind & linked) >= 0.8 * len(blind)

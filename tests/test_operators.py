@@ -39,7 +39,8 @@ def test_upserting_twice_equals_upserting_once(spark):
 
 @pytest.mark.parametrize("hours", [5, -5])
 def test_events_within_a_horizon(spark, chance, hours):
-    rows = [(chance.choice(["hot", "hot", "a", "b", None]), chance.randint(-300, 300)) for _ in range(200)]
+    keys = chance.choices(["hot", "hot", "a", "b", None], k=200)
+    rows = [(key, chance.randint(-300, 300)) for key in keys]
     frame = spark.createDataFrame(rows, "k string, hour int")
     timed = frame.withColumn("t", F.timestamp_seconds(frame.hour * 3600))
     flagged = sequences.with_event_within(timed, ["k"], "t", "t", timedelta(hours=hours), "found")
@@ -57,7 +58,10 @@ def test_totals_are_carried_across_slices(spark, chance):
         frame, ["k"], frame.n, F.floor(frame.n / 7), total=(F.sum, "n"), previous=(F.max, "n")
     )
     earlier = {(key, n): [m for k, m in rows if k == key and m < n] for key, n in rows}
-    expected = [(*row, sum(ns) if ns else None, max(ns, default=None)) for row, ns in earlier.items()]
+    expected = [
+        (*row, sum(numbers), max(numbers)) if numbers else (*row, None, None)
+        for row, numbers in earlier.items()
+    ]
     assert sorted_rows(result) == in_order(expected)
 
 
@@ -73,9 +77,12 @@ def test_intervals_merge_across_gaps_up_to_the_limit(spark):
 
 
 def test_exact_percentiles(spark, chance):
-    values = [chance.choice([0.0, 5.0, chance.uniform(-9, 1e6), chance.random()]) for _ in range(333)]
+    values = [
+        chance.choice([0.0, 5.0, chance.uniform(-1e5, 1e6), chance.random()]) for _ in range(333)
+    ]
     frame = spark.createDataFrame([(None, value) for value in values], "k string, v double")
-    (row,) = ranking.exact_distribution(frame, ["k"], "v", {"low": 1, "mid": 50, "top": 90}).collect()
+    percents = {"low": 1, "mid": 50, "top": 90}
+    (row,) = ranking.exact_distribution(frame, ["k"], "v", percents).collect()
     expected = [sorted(values)[math.ceil(333 * percent / 100) - 1] for percent in (1, 50, 90)]
     assert [row.low, row.mid, row.top] == expected
     assert row["mean"] == pytest.approx(np.mean(values))
@@ -111,7 +118,8 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, chance):
     edges = list(zip(chain, chain[1:])) + [(400, leaf) for leaf in range(200, 400)]
     edges += [(500, 501), (501, 502), (502, 500), (502, 501), (600, 600)]
     found = graphs.connected_components(spark.createDataFrame(edges, "a int, b int"))
-    expected = [(n, low) for low, end in ((0, 100), (200, 401), (500, 503)) for n in range(low + 1, end)]
+    components = (range(100), range(200, 401), range(500, 503))
+    expected = [(node, nodes[0]) for nodes in components for node in nodes[1:]]
     assert sorted_rows(found) == in_order(expected)
 
 
@@ -133,7 +141,8 @@ def test_page_rank_agrees_with_the_power_method(spark, chance):
 
 
 def test_nearest_sites_in_towns_at_poles_and_across_the_date_line(spark, chance):
-    centres = [(40, -44, 1e-2), (40.3, -44, 1e-6), (89.5, 0, 0.5), (0, 179.9, 0.1), (0, -179.9, 0.1)]
+    centres = [(40, -44, 1e-2), (40.3, -44, 1e-6), (89.5, 0, 0.5)]
+    centres += [(0, 179.9, 0.1), (0, -179.9, 0.1)]
 
     def places(count: int, areas: list[tuple]) -> list[tuple]:
         return [
@@ -176,6 +185,7 @@ def test_near_texts_are_all_found(spark, chance):
                 edited = edited[:at] + new + edited[at + chance.randint(0, 1) :]
             texts.add(edited)
     frame = spark.createDataFrame([(1, text) for text in texts] * 2, "block int, text string")
-    found = [(*sorted(row[1:3]), row.distance) for row in near_texts(frame, "block", "text").collect()]
+    pairs = near_texts(frame, "block", "text").collect()
+    found = [(*sorted([pair.text_a, pair.text_b]), pair.distance) for pair in pairs]
     measured = ((a, b, distance(a, b)) for a in texts for b in texts if a <= b)
     assert sorted(found) == sorted(pair for pair in measured if pair[2] <= 2)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the rows of its statement: on sample, awkward and no data."""
+"""Every query that SQL can state gives those rows: on sample data, awkward data and none."""
 
 from importlib import import_module
 

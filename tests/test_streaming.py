@@ -16,7 +16,7 @@ from tests.tables import write_folder
 
 @pytest.fixture
 def newest_first(spark, awkward_dir, tmp_path):
-    """A function that streams an awkward table backwards in time, and then its oldest rows again."""
+    """A function that streams an awkward table backwards in time, then its oldest rows again."""
 
     def stream(entity):
         periods = replay.periods(RawTables(spark, awkward_dir).read(entity))
@@ -36,7 +36,8 @@ def test_a_late_old_patient_version_never_wins(newest_first, awkward_dir, tmp_pa
 
 
 def test_a_removed_encounter_is_not_brought_back(spark, newest_first, awkward_dir, tmp_path):
-    job = (newest_first(ENCOUNTERS), Records.at(spark, awkward_dir).births(), ENCOUNTERS, str(tmp_path))
+    births = Records.at(spark, awkward_dir).births()
+    job = (newest_first(ENCOUNTERS), births, ENCOUNTERS, str(tmp_path))
     with stop_at(StoredTable, "merge", call=2):
         upserts.upsert_events(*job)
     expected = run_sql(sql.STREAM_ENCOUNTER_ENRICHMENT, awkward_dir)

@@ -83,7 +83,7 @@ def test_a_repair_gives_the_full_build_and_a_second_finds_nothing(spark, merged)
     def repair(entity):
         actions = {row.action for row in upkeep.repair_events(merged, entity).collect()}
         assert actions == {"insert", "update", "delete"}
-        rebuilt = Records(merged.raw).event_model(entity)
+        rebuilt = Records(merged.raw).model(entity)
         assert_same_rows(merged.model(entity.intermediate_model), rebuilt)
         assert upkeep.repair_events(merged, entity).isEmpty()
 
@@ -139,6 +139,6 @@ def test_every_current_event_is_modelled_or_quarantined_whole(spark, awkward_dir
     records = Records.at(spark, awkward_dir)
     raw = records.raw.read(entity)
     dropped = sorted_rows(upkeep.unbanded_events(raw, records.births(), entity))
-    assert len(dropped) + records.event_model(entity).count() == records.current(entity).count()
+    assert len(dropped) + records.model(entity).count() == records.current(entity).count()
     assert {row[:-1] for row in dropped} <= set(sorted_rows(raw))
     assert len({row[-1] for row in dropped}) == 4
