@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.entities import BATCH
 from chartlake.ingest.conversion import REPORT_SCHEMA, convert_files
 from chartlake.ingest.discovery import batch_files
+from chartlake.session import default_settings
 from chartlake.sources.folders import Folder
 from chartlake.sources.literals import empty_table
 from chartlake.sources.raw import RawTables
@@ -15,6 +16,7 @@ from chartlake.sources.stored import StoredTable
 from chartlake.streaming.runner import catch_up
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # By default a file stream ignores files a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -29,19 +31,14 @@ def convert_arriving_files(
     """
     spark = raw.spark
     log = StoredTable(spark, f"{root}/converted_files", key=["path"])
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    prefix = f"{Folder(spark, landing_dir).path}/"
-    files = reader.load(landing_dir).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"), F.col("length").alias("size")
-    )
 
     def convert(increment: DataFrame, _: int) -> None:
         log.merge(convert_files(increment, landing_dir, raw))
 
-    catch_up(spark, batch_files(files).writeStream.foreachBatch(convert), f"{root}/progress")
+    # A file stream would otherwise start one task per new file just to look up its size.
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        files = batch_files(_arriving_files(spark, landing_dir, files_per_increment))
+        catch_up(spark, files.writeStream.foreachBatch(convert), f"{root}/progress")
     return log.read() if log.exists() else empty_table(spark, REPORT_SCHEMA)
 
 
@@ -52,3 +49,13 @@ def converted_totals(report: DataFrame) -> DataFrame:
         .groupBy("entity", BATCH)
         .agg(F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"))
     )
+
+
+def _arriving_files(spark: SparkSession, folder: str, per_increment: int | None) -> DataFrame:
+    """A stream of the relative ``path`` and ``size`` of the files in a folder."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    if per_increment:
+        reader = reader.option("maxFilesPerTrigger", per_increment)
+    prefix = f"{Folder(spark, folder).path}/"
+    return reader.load(folder).selectExpr(f"substr(path, {len(prefix) + 1}) path", "length size")

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartlake.entities import Entity
+from chartlake.session import default_settings
 
-# Applied to a stream unless the session sets them.
+# Applied unless the session sets them. A stream copies the settings when it starts.
 _STREAM_DEFAULTS = {
     # State lies off the heap, so it can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,8 +20,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here emits rows merely because a watermark has moved.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A file stream would otherwise start one task per new file just to look up its size.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 _start_lock = threading.Lock()
 
@@ -40,7 +37,7 @@ def read_raw_stream(
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process everything that has arrived since the progress saved in ``progress_dir``."""
     writer = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True)
-    with _start_lock, _stream_defaults(spark):
+    with _start_lock, default_settings(spark, _STREAM_DEFAULTS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -53,16 +50,3 @@ def append_to_table(stream: DataFrame, root: str) -> DataFrame:
     spark, path = stream.sparkSession, f"{root}/table"
     catch_up(spark, stream.writeStream.format("parquet").option("path", path), f"{root}/progress")
     return spark.read.schema(stream.schema).parquet(path)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are needed only until then."""
-    unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

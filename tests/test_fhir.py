@@ -92,7 +92,8 @@ EXPECTED = {
     "medications": "code=9|description=Tablet|dispenses=3|totalcost=9999|start=2024-01-30",
     "organizations": "id=o1|name=Clinic|phone=555-0100",
     "patients": "id=p1|birthdate=1980-05-31|deathdate=2024-02-01|ssn=999-00-0001|prefix=Dr."
-    "|first=Jo|last=Doe|maiden=Old|gender=F|address=1 Elm Row, Unit 2|zip=01234|lat=42.25|lon=-71.5",
+    "|first=Jo|last=Doe|maiden=Old|gender=F|address=1 Elm Row, Unit 2"
+    "|zip=01234|lat=42.25|lon=-71.5",
     "providers": "id=d1|organization=o1|name=Sam Roe|speciality=General Practice",
 }
 
