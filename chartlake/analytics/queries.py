@@ -1,6 +1,6 @@
 """The reports, computed straight from the raw tables in a data folder.
 
-Where a report reads its input more than once, the few columns it needs are materialized first, so
+Where a report reads its input more than once, the few columns it needs are set aside first, so
 that versions are resolved and text is parsed only once.
 """
 
@@ -38,7 +38,7 @@ from chartlake.models.records import Records
 from chartlake.plans.warehouse import Warehouse
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
-from chartlake.workspace import materialize, new_folder
+from chartlake.workspace import new_folder, set_aside
 
 REPORTING_DAY = date(2024, 12, 31)
 
@@ -87,42 +87,42 @@ def encounter_medication_lookup(
 def encounter_review_sample(spark: SparkSession, data_dir: str, per_class: int = 100) -> DataFrame:
     """Draw encounters of each class for checking by hand."""
     columns = ("encounter_id", "encounter_class", "patient_id", "start_at")
-    encounters = materialize(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
     return inspection.class_sample(encounters, per_class)
 
 
 def earliest_past_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each encounter which earlier one its readmission gap is measured from."""
     columns = ("encounter_id", *_STAY, "encounter_code", "encounter_description")
-    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.gap_origins(encounters)
 
 
 def previous_encounter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each encounter's gap to the patient's previous one of the same site and class."""
     columns = ("encounter_id", *VISIT_SERIES, "start_at")
-    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.gaps_to_previous(encounters)
 
 
 def readmissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the readmission mart per encounter class."""
     columns = (*VISIT_SERIES, "start_at", "start_date")
-    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.totals_by_class(marts.daily_readmissions(marts.encounter_fact(encounters)))
 
 
 def early_return_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List encounters outside routine care that follow the first of their kind within days."""
     columns = ("encounter_id", *_STAY, "total_claim_cost")
-    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.early_returns(marts.encounter_fact(encounters))
 
 
 def inpatient_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sites by the share of stays followed by an admission within 30 days of discharge."""
     encounters = Records.at(spark, data_dir).current(ENCOUNTERS, *_STAY)
-    return readmissions.inpatient_rates(materialize(stays.inpatient_stays(encounters)))
+    return readmissions.inpatient_rates(set_aside(stays.inpatient_stays(encounters)))
 
 
 def daily_inpatient_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +139,9 @@ def length_of_stay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_volume_by_facility_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly visits, patients and claim cost by site, specialty and class."""
     records = Records.at(spark, data_dir)
+    columns = ("encounter_id", *VISIT_SERIES, "provider_id", "start_date", "total_claim_cost")
     return volumes.by_facility_and_specialty(
-        records.model(ENCOUNTERS, *VISIT_SERIES, "provider_id", "start_date", "total_claim_cost"),
+        set_aside(records.model(ENCOUNTERS, *columns)),
         records.current(ORGANIZATIONS, "organization_id", "name"),
         records.current(PROVIDERS, "provider_id", "speciality"),
     )
@@ -185,7 +186,7 @@ def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_claim_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of claim cost per class and year."""
     columns = ("encounter_class", "start_date", "total_claim_cost")
-    encounters = materialize(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
     return costs.estimated_percentiles(encounters)
 
 
@@ -299,7 +300,7 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def likely_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List pairs of patient ids with the same birth date and nearly the same name."""
     columns = ("patient_id", "birth_date", "first_name", "last_name")
-    return identity.namesakes(materialize(Records.at(spark, data_dir).current(PATIENTS, *columns)))
+    return identity.namesakes(set_aside(Records.at(spark, data_dir).current(PATIENTS, *columns)))
 
 
 def nearest_organization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def gap_origins(encounters: DataFrame) -> DataFrame:
         "stop_at",
         *(F.col(f"past.{c}").alias(f"past_{c}") for c in ("encounter_id", "start_at", "stop_at")),
         days_between("past.start_at", "start_at").alias("days_between_encounters"),
-    ).orderBy(F.desc("patient_id"), "start_at")
+    ).orderBy(F.desc("patient_id"), "start_at", "encounter_id")
 
 
 def gaps_to_previous(encounters: DataFrame) -> DataFrame:

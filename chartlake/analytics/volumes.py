@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.text import non_blank
 from chartlake.functions.times import month_start
-from chartlake.operators.joins import skew_join
+from chartlake.operators.joins import salted_lookup, skew_join
 
 # 2 ** 13 registers give a standard error of about 1.1%.
 _SKETCH_PRECISION = 13
@@ -20,7 +20,7 @@ def by_facility_and_specialty(
     specialties = providers.select("provider_id", "speciality")
     group = ["organization_id", "speciality", "encounter_class", "month_start"]
     totals = (
-        skew_join(encounters, specialties, ["provider_id"], "left")
+        salted_lookup(encounters, specialties, ["provider_id"], "left", spread_by="encounter_id")
         .withColumn("month_start", month_start("start_date"))
         .groupBy(*group)
         .agg(

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.catalog import all_queries
-from chartlake.entities import ENTITY_NAMES, EVENTS
+from chartlake.entities import ENTITY_NAMES
 from chartlake.ingest.bundles import ingest_bundles, read_bundles
 from chartlake.ingest.conversion import convert_new_batches
 from chartlake.ingest.landing import land_archives
 from chartlake.ingest.ledger import Ledger
 from chartlake.plans.daily import run_daily
-from chartlake.plans.upkeep import repair_events
+from chartlake.plans.upkeep import repair_warehouse
 from chartlake.plans.warehouse import Warehouse
 from chartlake.quality.checks import CheckResults, ChecksFailed
 from chartlake.quality.suites import WAREHOUSE_SUITE
@@ -38,6 +39,7 @@ _OPTIONS = {
     "data": {"help": "folder of the tables that the query reads"},
     "--entities": {"default": ENTITY_NAMES, "help": "expected entities, separated by commas"},
     "--include-late": {"action": "store_true", "help": "also convert passed-over batches"},
+    "--batch": {"type": datetime.fromisoformat, "help": "batch time, as 2024-07-01T02:00:00Z"},
     "--one-per-file": {"action": "store_true", "help": "a file is one bundle, not one per line"},
     "--full": {"action": "store_true", "help": "rebuild from all batches"},
     "--strict": {"action": "store_true", "help": "exit with 1 if a data check fails"},
@@ -71,7 +73,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def fhir(spark: SparkSession, args: Namespace) -> None:
     """Flatten FHIR bundles into the raw tables."""
-    ingest_bundles(read_bundles(spark, args.bundles, args.one_per_file), RawTables(spark, args.raw))
+    bundles = read_bundles(spark, args.bundles, args.one_per_file)
+    ingest_bundles(bundles, RawTables(spark, args.raw), args.batch)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -80,11 +83,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Restate the stored events that late or corrected patients have left wrong."""
-    warehouse = _warehouse(spark, args)
-    for entity in EVENTS:
-        print(f"{entity.name}: {repair_events(warehouse, entity).count()} repaired")
-    warehouse.store_marts()
+    """Take in late batches, and restate what late or corrected patients have left wrong."""
+    for entity, repairs in repair_warehouse(_warehouse(spark, args)).items():
+        print(f"{entity}: {repairs.count()} repaired")
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +111,7 @@ _COMMANDS = {
     land: ("archives", "landing", "--entities"),
     convert: ("landing", "raw", "ledger", "--entities", "--include-late"),
     watch: ("landing", "raw", "progress"),
-    fhir: ("bundles", "raw", "--one-per-file"),
+    fhir: ("bundles", "raw", "--batch", "--one-per-file"),
     refresh: ("raw", "warehouse", "--full", "--strict"),
     repair: ("raw", "warehouse"),
     check: ("raw", "warehouse"),

@@ -219,15 +219,24 @@ ENTITIES = REGISTERS + EVENTS
 ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)
 
 
-def entities_named(names: str | Iterable[str]) -> tuple[Entity, ...]:
-    """The entities in a list or comma-separated text; case and surrounding spaces don't matter.
+def expected_names(names: str | Iterable[str]) -> list[str]:
+    """The names in a list or comma-separated text, trimmed and in lower case.
 
     An empty list is refused, because a job that expects nothing would silently skip everything.
     """
     listed = names.split(",") if isinstance(names, str) else names
-    wanted = {name.strip().lower() for name in listed} - {""}
-    if not wanted:
+    if not (wanted := {name.strip().lower() for name in listed} - {""}):
         raise ValueError("at least one expected entity is required")
-    if unknown := wanted.difference(ENTITY_NAMES):
-        raise ValueError(f"unknown entities {sorted(unknown)}; choose from {list(ENTITY_NAMES)}")
-    return tuple(entity for entity in ENTITIES if entity.name in wanted)
+    return sorted(wanted)
+
+
+def entity_named(name: str) -> Entity:
+    """The entity of that name."""
+    if name not in ENTITY_NAMES:
+        raise ValueError(f"unknown entity {name!r}; choose from {', '.join(ENTITY_NAMES)}")
+    return ENTITIES[ENTITY_NAMES.index(name)]
+
+
+def text_entity(name: str, columns: Iterable[str]) -> Entity:
+    """An entity that is only kept as a raw table: no model reads it, so it has no types or key."""
+    return Entity(name, tuple(map(_text, columns)), key=())

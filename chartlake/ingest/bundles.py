@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,15 @@ def read_bundles(spark: SparkSession, path: str, one_per_file: bool = False) ->
     return texts.toDF("bundle").where("bundle != ''")
 
 
-def ingest_bundles(bundles: DataFrame, raw: RawTables) -> DataFrame:
-    """Flatten bundles into the six raw tables, and return each record there as JSON.
+def ingest_bundles(bundles: DataFrame, raw: RawTables, batch: datetime | None = None) -> None:
+    """Flatten bundles into the six raw tables, as one ``batch`` or else by their timestamps.
 
-    Bundles with one timestamp are one batch, and a batch that a table already has is skipped, so
-    loading again adds nothing. The bundles are taken apart once, into a table partitioned by type
-    of resource, from which each entity reads only its own.
+    A batch that a table already has is skipped, so loading again adds nothing. The bundles are
+    taken apart once, into a table partitioned by type of resource, from which each entity reads
+    only its own.
     """
     spark, path = raw.spark, new_folder(raw.spark, "fhir_entries")
-    split = fhir.bundle_entries(bundles)
+    split = fhir.bundle_entries(bundles, batch)
     split.write.parquet(path, partitionBy="type")
     entries = spark.read.schema(split.schema).parquet(path)
 
@@ -40,6 +41,9 @@ def ingest_bundles(bundles: DataFrame, raw: RawTables) -> DataFrame:
     log_findings(logger, "texts that are no bundles, by MD5", unreadable.select("bundle_id"))
     map_concurrently(spark, lambda e: raw.publish(e, fhir.flatten(entries, e)), ENTITIES)
 
+
+def records_as_json(raw: RawTables) -> DataFrame:
+    """The records of all six tables in one list, to look over what a load has produced."""
     records = (
         raw.read(entity).select(F.lit(entity.name), BATCH, F.to_json(F.struct(*entity.columns)))
         for entity in ENTITIES

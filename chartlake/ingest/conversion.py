@@ -5,12 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.concurrency import map_concurrently
-from chartlake.entities import BATCH, ENTITY_NAMES, Entity, entities_named
+from chartlake.entities import (
+    BATCH,
+    ENTITY_NAMES,
+    Entity,
+    entity_named,
+    expected_names,
+    text_entity,
+)
 from chartlake.findings import log_findings
 from chartlake.ingest.discovery import batch_files, missing_entities
 from chartlake.ingest.ledger import Ledger, with_batch_state
@@ -45,11 +53,13 @@ def convert_new_batches(
 ) -> DataFrame:
     """Convert each feed's batches that are newer than its ledger entries, and enter them.
 
-    With ``include_late``, batches that were passed over are converted as well. Returns the report
-    of ``convert_files`` with ``batch_recorded``: a batch is entered once any of its files converts.
+    No ``expected`` entities means the usual six. With ``include_late``, passed-over batches are
+    converted as well. Returns the report of ``convert_files`` with ``batch_recorded``: a batch is
+    entered once any of its files converts.
+
     The ledger is written last, so a run that stops is simply run again.
     """
-    names = [entity.name for entity in entities_named(expected)]
+    names = expected_names(expected or ENTITY_NAMES)
     states = ["new", "passed_over"] if include_late else ["new"]
     landed = batch_files(list_files(raw.spark, landing_dir), names)
     pending = with_batch_state(landed, ledger.entries()).where(F.col("state").isin(states))
@@ -79,27 +89,37 @@ def convert_files(files: DataFrame, landing_dir: str, raw: RawTables) -> DataFra
         F.min(F.unix_seconds(BATCH)).alias("oldest"),
         F.max(F.unix_seconds(BATCH)).alias("newest"),
     )
-
-    def append(workload: Row) -> None:
-        (entity,) = entities_named(workload.entity)
-        oldest, newest = (F.timestamp_seconds(F.lit(workload[end])) for end in ("oldest", "newest"))
-        written = raw.sources(entity).where(F.col(BATCH).between(oldest, newest))
-        pieces = (
-            csv_files.readable_pieces(converted.where(F.col("entity") == entity.name))
-            .withColumn(SOURCE, F.concat_ws("@", "path", "start"))
-            .join(written.select(SOURCE).distinct(), SOURCE, "left_anti")
-        )
-        pieces = csv_files.group_into_tasks(pieces, workload.total_bytes, BATCH)
-        records = csv_files.read_records(pieces, landing_dir, entity.columns, [SOURCE, BATCH])
-        raw.append(entity, records.select(*entity.columns, SOURCE, BATCH))
-
     raw.create()
-    map_concurrently(raw.spark, append, workloads.take(len(ENTITY_NAMES)))
+    map_concurrently(raw.spark, partial(_append, converted, landing_dir, raw), workloads.collect())
     row_count = F.when(F.col("status") == "converted", F.col("row_count")).alias("row_count")
     problem = F.when(F.col("status") == "failed", F.col("problem")).alias("problem")
     return inspected.select("path", "feed", BATCH, "entity", "status", row_count, problem)
 
 
+def _append(converted: DataFrame, landing_dir: str, raw: RawTables, workload: Row) -> None:
+    """Write those pieces of one entity's files that its table does not have yet."""
+    files = converted.where(F.col("entity") == workload.entity)
+    entity = _entity_of(files, workload.entity)
+    raw.create([entity])
+    oldest, newest = (F.timestamp_seconds(F.lit(workload[end])) for end in ("oldest", "newest"))
+    written = raw.sources(entity).where(F.col(BATCH).between(oldest, newest))
+    pieces = (
+        csv_files.readable_pieces(files)
+        .withColumn(SOURCE, F.concat_ws("@", "path", "start"))
+        .join(written.select(SOURCE).distinct(), SOURCE, "left_anti")
+    )
+    pieces = csv_files.group_into_tasks(pieces, workload.total_bytes, BATCH)
+    raw.append(entity, csv_files.read_records(pieces, landing_dir, entity.columns, [SOURCE, BATCH]))
+
+
+def _entity_of(files: DataFrame, name: str) -> Entity:
+    """A declared entity, or else one with every named column that its files' headers have."""
+    if name in ENTITY_NAMES:
+        return entity_named(name)
+    header_names = files.select(F.explode("header")).distinct().collect()
+    return text_entity(name, sorted({row[0] for row in header_names} - {"", SOURCE, BATCH}))
+
+
 def _inspect(files: DataFrame, landing_dir: str) -> DataFrame:
     """Inspect classified files once, which also fixes the list that later steps work from."""
     is_accepted = F.col("verdict") == "accepted"

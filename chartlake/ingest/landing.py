@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENTITY_NAMES, entities_named
+from chartlake.entities import ENTITY_NAMES, expected_names
 from chartlake.findings import log_findings
 from chartlake.functions.parsing import matches
 from chartlake.functions.paths import THREE_SEGMENTS, entity_name, landing_path
@@ -30,7 +30,7 @@ def land_archives(
     with the same target. The winner is settled before anything is written, so tasks never compete
     for a path and a rerun leaves the same files. A ``failed`` archive lands nothing.
     """
-    names = [entity.name for entity in entities_named(expected)]
+    names = expected_names(expected)
     entity = entity_name("member_name")
     target = F.when(entity.isin(names), landing_path("feed", "fetched_at", "member_name"))
     members = materialize(

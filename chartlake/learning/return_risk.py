@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartlake.learning.features import AGE, KIND_OF_VISIT, with_features
 from chartlake.operators.joins import skew_join
 from chartlake.operators.sequences import with_event_within
-from chartlake.workspace import materialize
+from chartlake.workspace import materialize, set_aside
 
 INPUTS = ("encounter_id", "patient_id", "start_at", "start_date", AGE, *KIND_OF_VISIT)
 RETURN_HORIZON = timedelta(days=30)
@@ -35,7 +35,7 @@ def return_risks(
     Each scored encounter has its ``risk`` and whether the patient really ``returned``. The risk
     rests on the encounter's class, code and age and on the patient's encounters of earlier days.
     """
-    visits = materialize(encounters.select(*INPUTS))
+    visits = set_aside(encounters.select(*INPUTS))
     labelled = with_event_within(
         visits, ["patient_id"], "start_at", "start_at", RETURN_HORIZON, "returned"
     )

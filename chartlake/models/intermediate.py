@@ -13,10 +13,13 @@ from chartlake.entities import BATCH, CONDITIONS, ENCOUNTERS, MEDICATIONS, ORGAN
 from chartlake.functions.age_bands import AGE_BANDS, band_id, band_labels, has_band
 from chartlake.functions.text import class_label, description_text, description_type
 from chartlake.functions.times import age_in_years, hours_between
-from chartlake.models.staging import current, staged_names
-from chartlake.operators.joins import skew_join
+from chartlake.models.staging import current, stage, staged_names
+from chartlake.operators.joins import salted_lookup
 from chartlake.sources.literals import literal_table
 
+_LINKS = ("patient_id", "encounter_id")
+_ALWAYS_STAGED = (*_LINKS, "start_at", "start_date", "stop_at", "stop_date")
+
 
 def age_band_table(spark: SparkSession) -> DataFrame:
     """The age bands as a table, for dashboards and SQL to join with."""
@@ -38,26 +41,49 @@ def register_model(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def event_model(
-    events: DataFrame,
+    raw: DataFrame,
     patients: DataFrame,
     entity: Entity,
     columns: Sequence[str] = (),
     keep_unbanded: bool = False,
 ) -> DataFrame:
-    """The encounter, diagnosis or prescription model of staged events, or some columns of it."""
+    """The current encounters, diagnoses or prescriptions with ages, durations and age band.
+
+    Naming the ``columns`` needed keeps the shuffle narrow.
+    """
+    needed = [
+        name
+        for name in staged_names(entity)
+        if not columns or name in columns or name in _ALWAYS_STAGED
+    ]
+    events, delivered = current(raw, entity, needed), stage(raw, entity, _LINKS)
+    banded = with_age_band(events, patients, keep_unbanded, delivered)
+    return as_model(banded, entity, columns)
+
+
+def as_model(banded: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
+    """Staged events that have been through ``with_age_band``, in the columns of their model."""
     model = _model_columns(entity)
-    banded = with_age_band(events, patients, keep_unbanded)
     return banded.select(*(model[name] for name in columns or model))
 
 
-def with_age_band(events: DataFrame, patients: DataFrame, keep_unbanded: bool = False) -> DataFrame:
+def with_age_band(
+    events: DataFrame,
+    patients: DataFrame,
+    keep_unbanded: bool = False,
+    delivered: DataFrame | None = None,
+) -> DataFrame:
     """Add ``patient_known``, the ``birth_date``, the ``age_at_start`` and its ``age_group_id``.
 
     An event has no band if its patient, birth date or start is unknown, or if the age is beyond
     all bands. It is dropped unless ``keep_unbanded`` is set.
+
+    A placeholder for unidentified people can hold a large share of all events, so the join is
+    salted. Such patients are looked for in ``delivered``, if that is cheaper to scan.
     """
     births = patients.selectExpr("patient_id", "birth_date", "true AS patient_known")
-    banded = skew_join(events, births, ["patient_id"], "left" if keep_unbanded else "inner")
+    how = "left" if keep_unbanded else "inner"
+    banded = salted_lookup(events, births, ["patient_id"], how, "encounter_id", delivered)
     for name, value in _banding_steps():
         banded = banded.withColumn(name, value)
     return banded if keep_unbanded else banded.where(has_band(F.col("age_at_start")))

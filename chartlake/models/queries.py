@@ -22,7 +22,7 @@ from chartlake.models import intermediate, marts
 from chartlake.models.records import Records
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
-from chartlake.workspace import materialize, new_folder
+from chartlake.workspace import new_folder, set_aside
 
 
 def stg_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +106,14 @@ def dim_patients_restricted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each encounter the days since the patient's first one of the same site and class."""
-    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS))
     return _view("fact_patient_encounters", marts.encounter_fact(encounters))
 
 
 def fact_encounter_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count encounters and seven-day readmissions per class and day."""
     columns = (*marts.VISIT_SERIES, "start_at", "start_date")
-    encounters = materialize(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     readmissions = marts.daily_readmissions(marts.encounter_fact(encounters))
     return _table("fact_encounter_readmissions", readmissions)
 

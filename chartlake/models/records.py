@@ -40,10 +40,4 @@ class Records:
 
     def model(self, entity: Entity, *columns: str) -> DataFrame:
         """The encounter, diagnosis or prescription model: the current events with an age band."""
-        needed = [
-            name
-            for name in staging.staged_names(entity)
-            if not columns or name in columns or name.startswith(("patient_id", "start_", "stop_"))
-        ]
-        events = staging.current(self.raw.read(entity), entity, needed)
-        return intermediate.event_model(events, self.births(), entity, columns)
+        return intermediate.event_model(self.raw.read(entity), self.births(), entity, columns)

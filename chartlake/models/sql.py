@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from chartlake.entities import entities_named
+from chartlake.entities import entity_named
 
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
@@ -140,7 +140,7 @@ _ENRICHED = {
 
 def current(entity: str, rows: str, per: str = "") -> str:
     """SQL for the current raw row of each record in ``rows``, optionally ``per`` more columns."""
-    ties = ", ".join(f"{column} DESC NULLS LAST" for column in entities_named(entity)[0].columns)
+    ties = ", ".join(f"{column} DESC NULLS LAST" for column in entity_named(entity).columns)
     return f"""
         FROM {rows} QUALIFY row_number() OVER (
             PARTITION BY {RECORD_KEYS[entity]} {per and ", " + per}

@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.partitioning import task_count
+
 BROADCAST_BYTES = 32 << 20
+
+_SALTED_KEYS = 16
+_MAX_SALTS = 4096
+_ESTIMATE_FROM_ONE_IN = 64
 _ROWS_PER_SALT = 256
 
 
@@ -37,6 +43,44 @@ def skew_join(
     return joined.drop("_route", "_other_route", *renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: str,
+    estimate_from: DataFrame | None = None,
+) -> DataFrame:
+    """``skew_join`` with a table that has one row per key, for keys that are expected to be hot.
+
+    A table within Spark's broadcast threshold is broadcast. Otherwise the rows of the most frequent
+    keys are dealt out to all tasks by the column ``spread_by``, and only the table rows of those
+    keys are copied. That goes by row counts, whereas adaptive execution goes by bytes, of which the
+    similar rows of one key have few once compressed.
+
+    The frequent keys are found in a subquery on ``estimate_from``, by default ``rows``, which
+    should be cheap to scan. The estimate affects the balance only, never the result.
+    """
+    if _within_broadcast_threshold(table):
+        return skew_join(rows, F.broadcast(table), on, how)
+
+    source = rows if estimate_from is None else estimate_from
+    frequent = (
+        source.where(f"pmod(xxhash64(`{spread_by}`), {_ESTIMATE_FROM_ONE_IN}) = 0")
+        .groupBy(F.hash(*on).alias("key"))
+        .count()
+        .orderBy(F.desc("count"), "key")
+        .limit(_SALTED_KEYS)
+    )
+    is_hot = F.array_contains(frequent.agg(F.collect_list("key")).scalar(), F.hash(*on))
+    salts = F.when(is_hot, min(4 * task_count(rows.sparkSession), _MAX_SALTS)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(spread_by), salts), F.lit(0)))
+    copied = table.withColumn("_salts", salts).selectExpr(
+        "*", "explode(sequence(0, _salts - 1)) AS _salt"
+    )
+    return skew_join(dealt, copied, [*on, "_salt"], how).drop("_salt", "_salts")
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure rows that are already materialized, and mark them for broadcast only if they fit."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -58,3 +102,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], salts: str
     dealt = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.col(salts)))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(salts) - 1)))
     return dealt.join(copied.drop(salts), [*on, "_salt"]).drop("_salt")
+
+
+def _within_broadcast_threshold(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

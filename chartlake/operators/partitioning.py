@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide step should have: as configured, and at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -11,6 +17,4 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     For small rows that each stand for much work, which adaptive execution would pack into a few
     tasks because it goes by their size.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_date
-from chartlake.operators.joins import skew_join
+from chartlake.operators.joins import salted_lookup, skew_join
 
 Aggregate = Callable[[str], Column]
 
@@ -58,7 +58,7 @@ def accumulate_earlier(
 def with_earliest_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
     """Add the key's first time where it is strictly earlier. A null in the key matches nothing."""
     firsts = rows.groupBy(*key).agg(F.min(time).alias(name))
-    joined = skew_join(rows, firsts, key, "left")
+    joined = salted_lookup(rows, firsts, key, "left", spread_by=time)
     return joined.withColumn(name, F.when(F.col(name) < F.col(time), F.col(name)))
 
 
@@ -67,7 +67,7 @@ def with_earliest_row(
 ) -> DataFrame:
     """As ``with_earliest_time``, but add a struct of the time and ``columns``, which break ties."""
     firsts = rows.groupBy(*key).agg(F.min(F.struct(time, *columns)).alias(name))
-    joined = skew_join(rows, firsts, key, "left")
+    joined = salted_lookup(rows, firsts, key, "left", spread_by=time)
     return joined.withColumn(name, F.when(F.col(name)[time] < F.col(time), F.col(name)))
 
 

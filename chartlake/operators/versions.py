@@ -49,3 +49,26 @@ def reconcile(
     return both.groupBy(*key).agg(
         F.max(F.when(F.col("_stored"), version)).alias("before"), F.max(version).alias("after")
     )
+
+
+def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two tables that are unique by key. Null equals null.
+
+    Each has both rows as the structs ``stored`` and ``rebuilt``, and the ``action`` that turns the
+    first into the second: ``insert``, ``update`` or ``delete``.
+    """
+    same_key = " AND ".join(f"stored.`{column}` <=> rebuilt.`{column}`" for column in key)
+    action = (
+        F.when(F.isnull("stored"), "insert").when(F.isnull("rebuilt"), "delete").otherwise("update")
+    )
+    return (
+        stored.selectExpr("struct(*) AS stored")
+        .join(rebuilt.selectExpr("struct(*) AS rebuilt"), F.expr(same_key), "full")
+        .where("NOT stored <=> rebuilt")
+        .select(
+            *(F.coalesce(f"stored.{column}", f"rebuilt.{column}").alias(column) for column in key),
+            action.alias("action"),
+            "stored",
+            "rebuilt",
+        )
+    )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chartlake.entities import ENTITY_NAMES, entities_named
+from chartlake.entities import ENTITY_NAMES, expected_names
 from chartlake.ingest.conversion import convert_new_batches
 from chartlake.ingest.landing import land_archives
 from chartlake.ingest.ledger import Ledger
@@ -36,7 +36,7 @@ def run_daily(
     a run that stopped anywhere is completed by running it again.
     """
     spark = archives.sparkSession
-    names = [entity.name for entity in entities_named(expected)]
+    names = expected_names(expected)
     landing_dir, raw = f"{root}/landing", RawTables(spark, f"{root}/raw")
     members = land_archives(archives, landing_dir, names)
     files = convert_new_batches(landing_dir, raw, Ledger(spark, f"{root}/ledger"), names)

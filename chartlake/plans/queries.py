@@ -24,7 +24,7 @@ from chartlake.entities import (
     PROVIDERS,
     Entity,
 )
-from chartlake.models import staging
+from chartlake.models import intermediate, staging
 from chartlake.models.records import Records
 from chartlake.plans import upkeep
 from chartlake.plans.daily import run_daily
@@ -108,7 +108,15 @@ def repair_merged_encounters(
     for run in (warehouse.before(cutoff), warehouse):
         run.load(PATIENTS)
         run.load(ENCOUNTERS)
-    return upkeep.repair_events(warehouse, ENCOUNTERS)
+    age = intermediate.age_column(ENCOUNTERS, "start")
+    return upkeep.repair_table(warehouse, ENCOUNTERS).selectExpr(
+        "encounter_id",
+        "action",
+        f"stored.{BATCH} AS stored_ingested_at",
+        f"stored.{age} AS stored_age_years",
+        f"rebuilt.{BATCH} AS rebuilt_ingested_at",
+        f"rebuilt.{age} AS rebuilt_age_years",
+    )
 
 
 def late_batch_backfill(

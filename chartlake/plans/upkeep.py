@@ -5,51 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import BATCH, PATIENTS, Entity
+from chartlake.entities import BATCH, ENTITIES, REGISTERS, Entity
 from chartlake.models import intermediate, staging
-from chartlake.operators.versions import reconcile
+from chartlake.operators.versions import differences, reconcile
 from chartlake.plans.warehouse import Warehouse
 from chartlake.sources.stored import StoredTable
 from chartlake.workspace import materialize
 
 
-def repair_events(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    """Make a merged event table equal to a full build, and return what had to be done.
+def repair_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make every stored model equal to a full build; returns each entity's ``repair_table``."""
+    repairs = {entity.name: repair_table(warehouse, entity) for entity in ENTITIES}
+    for entity in REGISTERS:
+        warehouse.load_dimension(entity, full=True)
+    warehouse.store_marts()
+    return repairs
 
-    Events whose patient arrived late are inserted, ages from a since corrected birth date are
-    updated, and versions whose successor has no age band are deleted. Only these are written.
-    """
-    table = warehouse.table(entity.intermediate_model)
-    events = staging.current(warehouse.raw.read(entity), entity)
-    rebuilt = intermediate.event_model(events, warehouse.model(PATIENTS.intermediate_model), entity)
-    age = intermediate.age_column(entity, "start")
 
-    def side(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
-        return rows.select(F.struct(*columns).alias(name))
+def repair_table(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """Make a merged intermediate table equal to a full build, writing only what differs.
 
-    same_key = " AND ".join(f"stored.{column} <=> rebuilt.{column}" for column in table.key)
-    action = f"""
-        CASE WHEN stored IS NULL THEN 'insert'
-             WHEN rebuilt IS NULL THEN 'delete'
-             WHEN stored.{BATCH} != rebuilt.{BATCH} OR stored.{age} != rebuilt.{age} THEN 'update'
-        END"""
-    differences = materialize(
-        side(table.read(), "stored", [*table.key, BATCH, age])
-        .join(side(rebuilt, "rebuilt", rebuilt.columns), F.expr(same_key), "full")
-        .withColumn("action", F.expr(action))
-        .where("action IS NOT NULL")
-        .withColumns({key: F.coalesce(f"stored.{key}", f"rebuilt.{key}") for key in table.key})
-    )
+    That takes in late batches and the events of late patients, restates ages after a corrected
+    birth date, and drops versions whose successor has no age band. Returns each such key with its
+    ``action`` and, as structs, the ``stored`` and the ``rebuilt`` row.
+    """
+    table = warehouse.table(entity.intermediate_model)
+    rebuilt = warehouse.build(entity, warehouse.raw.read(entity))
+    found = materialize(differences(table.read(), rebuilt, table.key))
     columns = (column if column in table.key else f"rebuilt.{column}" for column in rebuilt.columns)
-    table.merge(differences.select(*columns), remove_if=F.isnull(BATCH))
-    return differences.selectExpr(
-        *table.key,
-        "action",
-        f"stored.{BATCH} AS stored_ingested_at",
-        f"stored.{age} AS stored_age_years",
-        f"rebuilt.{BATCH} AS rebuilt_ingested_at",
-        f"rebuilt.{age} AS rebuilt_age_years",
-    )
+    if not found.isEmpty():
+        table.merge(found.select(*columns), remove_if=F.isnull(BATCH))
+    return found
 
 
 def merge_late_rows(table: StoredTable, late: DataFrame) -> DataFrame:
@@ -74,16 +60,17 @@ def unbanded_events(raw: DataFrame, patients: DataFrame, entity: Entity) -> Data
 
     They keep the raw schema, so they can be loaded again once the cause is put right.
     """
-    current = staging.current_raw(raw, entity)
-    events = staging.stage(current, entity, ["patient_id", "start_date"], keep=raw.columns)
+    needed = ["patient_id", "encounter_id", "start_date"]
+    events = staging.stage(staging.current_raw(raw, entity), entity, needed, keep=raw.columns)
     reason = (
         F.when(F.isnull("patient_known"), "unknown_patient")
         .when(F.isnull("birth_date"), "no_birth_date")
         .when(F.isnull("start_date"), "no_start")
         .otherwise("age_out_of_range")
     )
+    delivered = staging.stage(raw, entity)
     return (
-        intermediate.with_age_band(events, patients, keep_unbanded=True)
+        intermediate.with_age_band(events, patients, keep_unbanded=True, delivered=delivered)
         .where(intermediate.is_unbanded())
         .select(*raw.columns, reason.alias("reason"))
     )

@@ -142,27 +142,27 @@ class Warehouse:
         Stored events keep the ages they were loaded with. When the new version of an event has no
         age band, the stored version stays, unless ``remove_stale`` is set.
         """
-        table = self.table(entity.intermediate_model)
-        raw = self.raw.read(entity)
-        raw = raw if full else newer_than_stored(raw, table)
-        removing = remove_stale and not full and entity in EVENTS
-        if entity in EVENTS:
-            events, patients = staging.current(raw, entity), self.model(PATIENTS.intermediate_model)
-            rows = intermediate.event_model(events, patients, entity, keep_unbanded=removing)
-        else:
-            rows = intermediate.register_model(raw, entity)
-        if full:
-            table.replace(rows)
-        else:
-            table.merge(rows, remove_if=intermediate.is_unbanded() if removing else None)
+        table, raw = self.table(entity.intermediate_model), self.raw.read(entity)
+        if full or not table.exists():
+            table.replace(self.build(entity, raw))
+        elif not (new_rows := newer_than_stored(raw, table)).isEmpty():
+            stale = intermediate.is_unbanded() if remove_stale and entity in EVENTS else None
+            table.merge(self.build(entity, new_rows, keep_unbanded=remove_stale), remove_if=stale)
 
     def load_dimension(self, entity: Entity, full: bool = False) -> None:
         """Merge the newer rows of an intermediate table into its dimension."""
         table, rows = self.table(DIMENSIONS[entity]), self.model(entity.intermediate_model)
-        if full:
+        if full or not table.exists():
             table.replace(rows)
-        else:
-            table.merge(newer_than_stored(rows, table))
+        elif not (new_rows := newer_than_stored(rows, table)).isEmpty():
+            table.merge(new_rows)
+
+    def build(self, entity: Entity, raw: DataFrame, keep_unbanded: bool = False) -> DataFrame:
+        """The intermediate model of some raw rows; events take their ages from stored patients."""
+        if entity in REGISTERS:
+            return intermediate.register_model(raw, entity)
+        patients = self.model(PATIENTS.intermediate_model)
+        return intermediate.event_model(raw, patients, entity, keep_unbanded=keep_unbanded)
 
     def store_age_bands(self) -> DataFrame:
         """Store the age bands and return them."""

@@ -19,7 +19,6 @@ from chartlake.entities import (
 )
 from chartlake.functions.text import non_blank
 from chartlake.models.records import Records
-from chartlake.operators.joins import skew_join
 from chartlake.operators.versions import repeated_keys
 from chartlake.sources.literals import literal_table
 
@@ -39,7 +38,10 @@ _TARGETS = {
 
 
 def foreign_key_report(records: Records) -> DataFrame:
-    """Per foreign key: how many current rows leave it blank, point nowhere, or came too early."""
+    """Per foreign key: how many current rows leave it blank, point nowhere, or came too early.
+
+    Rows are counted per id and batch before the join, so a much-used id weighs no more than others.
+    """
     every_key = literal_table(
         records.raw.spark,
         (
@@ -60,13 +62,15 @@ def foreign_key_report(records: Records) -> DataFrame:
         .groupBy("column_name", "id")
         .agg(F.min(BATCH).alias("first_seen"))
     )
+    counted = links.union(every_key).groupBy("entity", "column_name", "id", BATCH)
     by_id = (
-        skew_join(links.union(every_key), targets, ["column_name", "id"], "left")
+        counted.agg(F.sum("rows").alias("rows"))
+        .join(targets, ["column_name", "id"], "left")
         .groupBy("entity", "column_name", "id")
         .agg(
             F.sum("rows").alias("rows"),
             F.expr("id != '' AND count(first_seen) = 0").alias("is_orphan"),
-            F.count_if(F.col("first_seen") > F.col(BATCH)).alias("early"),
+            F.expr(f"sum(if(first_seen > {BATCH}, rows, 0))").alias("early"),
         )
     )
     return by_id.groupBy("entity", "column_name").agg(

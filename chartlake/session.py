@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "3",
     # The JVM does not compile longer methods, so generating them would only slow a stage down.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh generates several hundred classes, most of them the same on each run or increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.parsing import matches
 from chartlake.operators.partitioning import spread
+from chartlake.operators.sequences import accumulate_earlier
 from chartlake.sources.files import read_ranges
 
 PIECE_BYTES = 16 << 20
 _MIN_TASK_BYTES = 4 << 20
 _MAX_TASK_BYTES = 256 << 20
+_SLICES_PER_GROUP = 256
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
@@ -64,12 +66,24 @@ def readable_pieces(inspected: DataFrame) -> DataFrame:
     return pieces.drop("pieces", "piece_number", "piece")
 
 
-def group_into_tasks(pieces: DataFrame, total_bytes: int, *order_by: str) -> DataFrame:
-    """Size the tasks that will read the pieces, keeping neighbours by ``order_by`` together."""
+def group_into_tasks(pieces: DataFrame, total_bytes: int, *together: str) -> DataFrame:
+    """Pack the pieces into tasks of equal bytes, those that agree on ``together`` side by side.
+
+    The records then need no shuffle to end up in few, well-sized files per partition.
+    """
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    tasks = max(1, math.ceil(total_bytes / task_bytes))
-    return pieces.repartitionByRange(tasks, *order_by, "path", "start")
+    if total_bytes <= task_bytes:
+        return pieces.repartition(1)
+    placed = accumulate_earlier(
+        pieces.withColumn("bytes", F.expr("end - start")),
+        key=[],
+        order=F.struct("path", "start"),
+        slice_of=F.struct(*together, F.pmod(F.hash("path", "start"), F.lit(_SLICES_PER_GROUP))),
+        bytes_before=(F.sum, "bytes"),
+    )
+    task = F.expr(f"int(coalesce(bytes_before, 0) / {task_bytes})")
+    return placed.repartitionById(math.ceil(total_bytes / task_bytes), task).select(*pieces.columns)
 
 
 def read_records(
@@ -85,7 +99,7 @@ def read_records(
         "transform(names, name -> int(nullif(array_position(header, name), 0) - 1)) AS positions",
     )
     padded = "if(size(fields) < width, concat(fields, array_repeat('', width)), fields)"
-    values = (f"get(padded, get(positions, {n})) AS `{name}`" for n, name in enumerate(columns))
+    values = (f"get(padded, get(positions, {n}))" for n in range(len(columns)))
     return (
         read_ranges(wanted, root)
         .select("*", F.posexplode(_records(F.col("content"))).alias("number", "record"))
@@ -93,6 +107,7 @@ def read_records(
         .withColumn("fields", _fields(F.col("record")))
         .withColumn("padded", F.expr(padded))
         .selectExpr(*keep, *values)
+        .toDF(*keep, *columns)
     )
 
 
@@ -115,7 +130,9 @@ def _fields(record: Column) -> Column:
 
 
 def _field_count(record: Column) -> Column:
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
+    with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
 
 
 def _leaves_quote_open(text: Column) -> Column:

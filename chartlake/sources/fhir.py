@@ -6,6 +6,8 @@ null, like any field that an extract lacks.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,15 +77,16 @@ ENCOUNTER_CLASSES = {
 UNREADABLE = "unreadable"
 
 
-def bundle_entries(bundles: DataFrame) -> DataFrame:
+def bundle_entries(bundles: DataFrame, batch: datetime | None = None) -> DataFrame:
     """One row per resource of each JSON text in the column ``bundle``, with its ``type``.
 
-    The bundle's timestamp is the batch. A text that is no bundle or has no timestamp gives one row
-    of the type ``UNREADABLE``; resources of types that no entity draws on are left out.
+    Without a ``batch``, each bundle's timestamp is its batch. A text that is no bundle or has no
+    batch gives one row of the type ``UNREADABLE``. Types that no entity draws on are left out.
     """
+    batch_time = parse_time(F.col("bundle.timestamp")) if batch is None else F.lit(batch)
     parsed = bundles.select(
         F.md5("bundle").alias("bundle_id"), F.from_json("bundle", _BUNDLE).alias("bundle")
-    ).withColumn(BATCH, parse_time(F.col("bundle.timestamp")))
+    ).withColumn(BATCH, batch_time)
     readable = f"bundle.resourceType <=> 'Bundle' AND {BATCH} IS NOT NULL"
     entries = parsed.selectExpr(
         "bundle_id", BATCH, f"{readable} AS readable", "bundle.entry"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from urllib.parse import unquote
@@ -14,7 +15,7 @@ from chartlake.functions.times import format_instant
 from chartlake.sources.folders import Folder
 
 # Beside the delivered columns, appended records name the piece of a file they came from.
-SOURCE = "source"
+SOURCE = "_source"
 
 _PARTITION_PREFIX = f"{BATCH}="
 
@@ -46,9 +47,9 @@ class RawTables:
             return rows
         return rows.where(F.col(BATCH) < self.ingested_before)
 
-    def create(self) -> None:
-        """Make all six tables exist, so that an entity nobody has delivered reads as empty."""
-        for entity in ENTITIES:
+    def create(self, entities: Iterable[Entity] = ENTITIES) -> None:
+        """Make the tables exist, so that an entity nobody has delivered reads as empty."""
+        for entity in entities:
             Folder(self.spark, self.path(entity)).create()
 
     def register_views(self) -> None:

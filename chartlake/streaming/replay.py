@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,12 @@ INCREMENTS = 3
 def replay_unordered(
     rows: DataFrame, entity: Entity, inbox: str, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Deal raw rows out to files in ``inbox``, and stream them with no regard to their batches."""
+    """Cut raw rows into files in ``inbox``, and stream those with no regard to their batches."""
     spark = rows.sparkSession
-    files_per_increment = spark.sparkContext.defaultParallelism
-    rows.repartition(increments * files_per_increment).write.parquet(inbox)
-    return read_raw_stream(spark, inbox, entity, files_per_increment)
+    rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    files = len(spark.read.schema(entity.schema).parquet(inbox).inputFiles())
+    return read_raw_stream(spark, inbox, entity, math.ceil(files / increments))
 
 
 def periods(rows: DataFrame, count: int = INCREMENTS) -> list[DataFrame]:

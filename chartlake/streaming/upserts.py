@@ -40,8 +40,8 @@ def upsert_events(
         # needs for hot ones. A union belongs to the session of its first part, here the caller's.
         in_own_session = empty_table(table.spark, winners.schema.toDDL()).union(winners)
         events = materialize(in_own_session)
-        rows = intermediate.event_model(events, patients, entity, keep_unbanded=True)
-        table.merge(rows, remove_if=intermediate.is_unbanded())
+        banded = intermediate.with_age_band(events, patients, keep_unbanded=True)
+        table.merge(intermediate.as_model(banded, entity), remove_if=intermediate.is_unbanded())
 
     _for_each_update(staging.current(versions, entity), merge, root)
     return table

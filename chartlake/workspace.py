@@ -26,6 +26,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but as a Parquet table, for many rows that are read more than once.
+
+    They take less room, each reader scans only its own columns, and Spark knows their true size.
+    """
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which the context is pointed at too."""
     context = spark.sparkContext

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from chartlake.catalog import AREAS, all_queries
+
+QUERIES = all_queries()
+STATEMENTS = {
+    name.lower(): statement
+    for area in AREAS
+    for name, statement in vars(import_module(f"chartlake.{area}.sql")).items()
+    if name.lower() in QUERIES
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in this process, with each table of the folder as a view."""

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartlake.sources import csv_files
 from chartlake.sources.files import list_files, write_files
@@ -68,6 +69,20 @@ def test_random_files_read_alike_however_they_are_cut(spark, tmp_path, piece_byt
     )
 
 
+def test_pieces_are_packed_into_tasks_of_equal_bytes(spark):
+    pieces = spark.range(4000).selectExpr(
+        "if(id < 400, 'giant', string(id)) AS path",
+        "id % 3 AS batch",
+        "id * 1000000 AS start",
+        "start + if(id < 400, 1000000, 100) AS end",
+    )
+    packed = csv_files.group_into_tasks(pieces, 400_360_000, "batch")
+    tasks = packed.groupBy(F.spark_partition_id()).agg(F.expr("sum(end - start) AS bytes"))
+    loads = [task.bytes for task in tasks.collect()]
+    assert sum(loads) == 400_360_000
+    assert len(loads) > 1 and max(loads) - min(loads) <= 2_000_000
+
+
 def test_paths_cannot_lead_out_of_their_folder(spark, tmp_path):
     paths = ["../escape.csv", "./_hidden/.name", "a b/100%/c:d.csv.gz"]
     files = spark.createDataFrame([(path, "é") for path in paths], "path string, content string")

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from chartlake.ingest.bundles import ingest_bundles, read_bundles
+from chartlake.cli import main
+from chartlake.ingest.bundles import ingest_bundles, read_bundles, records_as_json
 from chartlake.sources.raw import RawTables
 from tests.comparison import sorted_rows
 from tests.tables import utc, write_folder
@@ -112,8 +113,10 @@ def test_a_bundle_becomes_six_records_once(spark, tmp_path, caplog, one_per_file
         "hollow.json": json.dumps(bundle | {"entry": []}),
     }
     bundles = read_bundles(spark, write_folder(tmp_path / "in", files), one_per_file)
+    raw = RawTables(spark, str(tmp_path / "raw"))
     for _ in range(2):
-        records = sorted_rows(ingest_bundles(bundles, RawTables(spark, str(tmp_path / "raw"))))
+        ingest_bundles(bundles, raw)
+        records = sorted_rows(records_as_json(raw))
         found = [
             (entity, "|".join(map("=".join, json.loads(record).items())))
             for entity, _, record in records
@@ -121,3 +124,11 @@ def test_a_bundle_becomes_six_records_once(spark, tmp_path, caplog, one_per_file
         assert found == list(EXPECTED.items())
         assert {batch for _, batch, _ in records} == {utc("2024-03-01 02:00").replace(tzinfo=None)}
     assert "no bundles" in caplog.text
+
+
+def test_undated_bundles_load_as_the_batch_that_is_named(spark, tmp_path):
+    bundle = {"resourceType": "Bundle", "entry": [{"resource": RESOURCES["o1"]}]}
+    folder, raw = write_folder(tmp_path / "in", {"a.json": json.dumps(bundle)}), f"{tmp_path}/raw"
+    assert main(["fhir", folder, raw, "--batch", "2024-07-01T02:00:00Z"], spark) == 0
+    ((entity, batch, _),) = sorted_rows(records_as_json(RawTables(spark, raw)))
+    assert (entity, str(batch)) == ("organizations", "2024-07-01 02:00:00")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartlake.entities import ENCOUNTERS, PATIENTS, entities_named
+from chartlake.entities import entity_named, expected_names
 from chartlake.functions import parsing, paths, text, times
 from chartlake.functions.age_bands import band_id, band_labels
 
@@ -162,10 +162,15 @@ def test_entity_names(check):
 
 
 def test_expected_entities_are_trimmed_and_lower_cased():
-    assert entities_named(" Encounters ,PATIENTS,") == (PATIENTS, ENCOUNTERS)
+    assert expected_names("PATIENTS, Encounters ,") == ["encounters", "patients"]
 
 
-@pytest.mark.parametrize("names", ["", " , ", [], ["patients", "invoices"]])
-def test_empty_or_unknown_entities_are_refused(names):
-    with pytest.raises(ValueError):
-        entities_named(names)
+@pytest.mark.parametrize("names", ["", " , ", []])
+def test_an_empty_list_of_entities_is_refused(names):
+    with pytest.raises(ValueError, match="at least one"):
+        expected_names(names)
+
+
+def test_an_entity_without_a_schema_is_refused():
+    with pytest.raises(ValueError, match="invoices"):
+        entity_named("invoices")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from chartlake.concurrency import map_concurrently
-from chartlake.entities import ENCOUNTERS, ENTITIES, ENTITY_NAMES, PATIENTS, entities_named
+from chartlake.entities import ENCOUNTERS, ENTITIES, ENTITY_NAMES, PATIENTS, entity_named
 from chartlake.ingest import queries
 from chartlake.ingest.conversion import convert_new_batches
 from chartlake.ingest.landing import land_archives, restore_landing_folder
@@ -44,7 +44,7 @@ def expected_patients(data_dir):
 
 def expected_drift(data_dir):
     for file in convertible(data_dir):
-        schema = entities_named(file.entity)[0].columns
+        schema = entity_named(file.entity).columns
         header = list(dict.fromkeys(name.lower() for name in file.records[0]))
         missing, extra = sorted({*schema} - {*header}), sorted({*header} - {*schema})
         reordered = [n for n in header if n in schema] != [n for n in schema if n in header]
@@ -155,3 +155,17 @@ def test_a_late_batch_is_converted_only_on_request(tmp_path, storage):
     assert deliver(FEBRUARY) == [FEBRUARY]
     assert deliver(JANUARY, MARCH) == [FEBRUARY, MARCH]
     assert deliver(include_late=True) == [JANUARY, FEBRUARY, MARCH]
+
+
+def test_another_expected_entity_keeps_the_columns_of_its_headers(spark, tmp_path, storage):
+    files = {
+        f"{JANUARY}/Observations.csv": "Code,VALUE (mg.)\n7,0.50\n",
+        f"{FEBRUARY}/observations.csv": "source,code\nlab,8\n",
+        f"{FEBRUARY}/patients.csv": "id\n1\n",
+    }
+    write_folder(tmp_path / "landing", files)
+    report = convert_new_batches(*storage, expected="observations")
+    assert Counter(row.status for row in report.collect()) == {"converted": 2, "unexpected": 1}
+    table = spark.read.parquet(f"{tmp_path}/raw/raw_observations.parquet")
+    rows = sorted_rows(table.select("code", "source", "`value (mg.)`"))
+    assert rows == [("7", None, "0.50"), ("8", "lab", None)]

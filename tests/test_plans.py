@@ -1,19 +1,23 @@
 """What the physical plans must look like for the jobs to hold up on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartlake.analytics import queries
 from chartlake.entities import PATIENTS
 from chartlake.models import intermediate, marts
 from chartlake.models.records import Records
+from chartlake.operators.joins import skew_join
 from chartlake.plans.queries import CUTOFF
 from chartlake.plans.warehouse import Warehouse, newer_than_stored
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from chartlake.streaming.queries import stream_encounter_enrichment
+from tests.comparison import QUERIES, STATEMENTS, assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -42,9 +46,10 @@ def as_if_large(configure):
     )
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_patient_with_a_third_of_all_encounters_is_split_in_every_join(spark, final_plan):
-    encounters = spark.range(60_000, numPartitions=8).selectExpr(
+@pytest.fixture
+def encounters(spark) -> DataFrame:
+    """Encounters of which one patient has a third."""
+    return spark.range(60_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS encounter_id",
         "string(if(id % 3 = 0, 0, id % 5000)) AS patient_id",
         "'site' AS organization_id",
@@ -52,30 +57,60 @@ def test_a_patient_with_a_third_of_all_encounters_is_split_in_every_join(spark,
         "timestamp_seconds(1.6e9 + id * 999) AS start_at",
         "date(start_at) AS start_date",
     )
-    patients = encounters.select("patient_id").distinct()
-    banded = intermediate.with_age_band(
-        encounters, patients.selectExpr("*", "date_from_unix_date(int(patient_id)) AS birth_date")
+
+
+@pytest.fixture
+def patients(encounters) -> DataFrame:
+    """The patients of those encounters, already grouped by their id."""
+    known = encounters.select("patient_id").distinct()
+    return known.selectExpr("*", "date_from_unix_date(int(patient_id)) AS birth_date")
+
+
+def test_a_hot_patient_is_salted_even_without_adaptive_execution(encounters, patients, configure):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+        }
     )
-    per_patient = banded.groupBy("patient_id").agg({"encounter_id": "max"})
-    for rows in (per_patient, marts.encounter_fact(encounters)):
-        assert set(re.findall(r"\w+Join\S*", final_plan(rows))) == {"SortMergeJoin(skew=true)"}
+    banded = intermediate.with_age_band(encounters, patients)
+    for rows in (banded, marts.encounter_fact(encounters)):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+        assert len(tasks) == 60_000
+        assert max(Counter(tasks).values()) < 2 * 60_000 / 32
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_join_between_two_groupings_can_still_be_split(encounters, patients, final_plan):
+    joined = skew_join(encounters, patients, ["patient_id"])
+    per_patient = joined.groupBy("patient_id").agg(F.max("encounter_id"), F.max("birth_date"))
+    assert "SortMergeJoin(skew=true)" in final_plan(per_patient)
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "query",
+    "name",
     [
-        queries.previous_encounter_gaps,
-        queries.inpatient_readmission_rates,
-        queries.length_of_stay_percentiles,
-        queries.likely_duplicate_patients,
-        queries.medications_by_condition,
-        queries.nearest_organization,
+        "fact_patient_encounters",
+        "int_patient_medications",
+        "dropped_event_quarantine",
+        "earliest_past_encounter",
+        "previous_encounter_gaps",
+        "inpatient_readmission_rates",
+        "length_of_stay_percentiles",
+        "monthly_volume_by_facility_specialty",
+        "likely_duplicate_patients",
+        "medications_by_condition",
+        "nearest_organization",
     ],
 )
-def test_no_nested_loop_and_no_single_task(spark, awkward_dir, final_plan, query):
-    plan = final_plan(query(spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
+def test_without_broadcasts_the_rows_are_the_same_and_no_step_is_one_task(
+    spark, awkward_dir, final_plan, name
+):
+    rows = QUERIES[name](spark, awkward_dir)
+    assert_same_rows(rows, run_sql(STATEMENTS[name], awkward_dir))
+    assert not re.search("CartesianProduct|NestedLoop|SinglePartition", final_plan(rows))
 
 
 def test_versions_are_reduced_before_the_shuffle_and_read_narrowly(spark, sample_dir, final_plan):

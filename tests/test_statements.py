@@ -1,20 +1,9 @@
 """Every query that SQL can state gives those rows: on sample data, awkward data and none."""
 
-from importlib import import_module
-
 import pytest
 
-from chartlake.catalog import AREAS, all_queries
 from chartlake.concurrency import map_concurrently
-from tests.comparison import assert_same_rows, run_sql
-
-QUERIES = all_queries()
-STATEMENTS = {
-    name.lower(): statement
-    for area in AREAS
-    for name, statement in vars(import_module(f"chartlake.{area}.sql")).items()
-    if name.lower() in QUERIES
-}
+from tests.comparison import QUERIES, STATEMENTS, assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

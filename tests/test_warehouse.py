@@ -3,7 +3,7 @@
 import pytest
 
 from chartlake.concurrency import map_concurrently
-from chartlake.entities import BATCH, ENCOUNTERS, ENTITY_NAMES, EVENTS, PATIENTS, entities_named
+from chartlake.entities import BATCH, ENCOUNTERS, ENTITIES, EVENTS, PATIENTS, entity_named
 from chartlake.ingest.ledger import Ledger
 from chartlake.models import sql as model_sql
 from chartlake.models.records import Records
@@ -14,7 +14,7 @@ from chartlake.sources.deliveries import read_source_archives
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from tests import by_hand
-from tests.comparison import assert_same_rows, run_sql, sorted_rows
+from tests.comparison import STATEMENTS, assert_same_rows, run_sql, sorted_rows
 from tests.stops import stop_at
 from tests.tables import read_folder, read_table, utc, write_tables
 
@@ -27,9 +27,9 @@ MONTHLY_MART_OF_TWO_LOADS = f"""
 def convert_archives_by_hand(data_dir: str, folder) -> str:
     """A data folder whose raw tables hold the records of another folder's archives."""
     _, files = by_hand.land(read_table(data_dir, "source_archives"))
-    rows = {f"raw_{name}": [] for name in ENTITY_NAMES}
+    rows = {f"raw_{entity.name}": [] for entity in ENTITIES}
     for file in by_hand.batch_files({path: content.decode() for path, content in files.items()}):
-        columns = entities_named(file.entity)[0].columns
+        columns = entity_named(file.entity).columns
         for values in by_hand.project(file.records, columns) if file.records else []:
             rows[f"raw_{file.entity}"].append(dict(zip(columns, values)) | {BATCH: file.batch})
     return write_tables(folder, **rows)
@@ -46,14 +46,13 @@ def test_the_daily_job_ends_in_the_mart_worked_out_by_hand(spark, data_dirs, tmp
 
 def test_the_daily_job_completes_after_stops_and_then_changes_nothing(spark, awkward_dir, tmp_path):
     archives, root = read_source_archives(spark, awkward_dir), str(tmp_path / "root")
-    for owner, method, call in ((Ledger, "record", 1), (StoredTable, "merge", 5)):
+    for owner, method, call in ((Ledger, "record", 1), (StoredTable, "replace", 5)):
         with stop_at(owner, method, call):
             run_daily(archives, root)
     converted = convert_archives_by_hand(awkward_dir, tmp_path / "by_hand")
 
     def compare(name):
-        statement = getattr(model_sql, name.upper(), None) or getattr(sql, name.upper())
-        assert_same_rows(spark.table(name), run_sql(statement, converted))
+        assert_same_rows(spark.table(name), run_sql(STATEMENTS[name], converted))
 
     for _ in range(2):
         run = run_daily(archives, root)
@@ -76,20 +75,32 @@ def test_loading_again_changes_no_row_and_touches_no_file(merged, tmp_path):
     before, files = [sorted_rows(merged.model(name)) for name in names], read_folder(tmp_path)
     merged.load_all()
     assert [sorted_rows(merged.model(name)) for name in names] == before
-    assert files.items() <= read_folder(tmp_path).items()
+    assert files == read_folder(tmp_path)
 
 
 def test_a_repair_gives_the_full_build_and_a_second_finds_nothing(spark, merged):
     def repair(entity):
-        actions = {row.action for row in upkeep.repair_events(merged, entity).collect()}
+        actions = {row.action for row in upkeep.repair_table(merged, entity).collect()}
         assert actions == {"insert", "update", "delete"}
         rebuilt = Records(merged.raw).model(entity)
         assert_same_rows(merged.model(entity.intermediate_model), rebuilt)
-        assert upkeep.repair_events(merged, entity).isEmpty()
+        assert upkeep.repair_table(merged, entity).isEmpty()
 
     map_concurrently(spark, repair, EVENTS)
 
 
+def test_a_repair_takes_in_batches_that_arrived_after_newer_ones(spark, awkward_dir, tmp_path):
+    history, raw = RawTables(spark, awkward_dir), RawTables(spark, f"{tmp_path}/raw")
+    warehouse = Warehouse(raw, f"{tmp_path}/warehouse")
+    for delivered in ("month(ingested_at) > 5", "true"):
+        for entity in ENTITIES:
+            raw.publish(entity, history.read(entity).where(delivered))
+        warehouse.load_all()
+    assert not upkeep.repair_warehouse(warehouse)["patients"].isEmpty()
+    for name in ("dim_patients", "int_patient_medications", "fact_encounters_by_month"):
+        assert_same_rows(warehouse.model(name), run_sql(STATEMENTS[name], awkward_dir))
+
+
 def test_a_full_load_restates_what_merging_left(merged, awkward_dir):
     merged.load(ENCOUNTERS, full=True)
     expected = run_sql(model_sql.INT_PATIENT_ENCOUNTERS, awkward_dir)
