@@ -315,7 +315,8 @@ def nearest_organization(spark: SparkSession, data_dir: str) -> DataFrame:
 def organization_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank care sites by their weight in the network of patients moving between sites."""
     columns = ("patient_id", "organization_id", "start_at")
-    return network.referral_ranks(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).current(ENCOUNTERS, *columns))
+    return network.referral_ranks(encounters)
 
 
 def _residents_and_diagnoses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -51,6 +51,7 @@ def surrogate_key(*values: Column) -> Column:
     Values are quoted as in CSV and nulls are not, so no text can imitate a separator or a null.
     """
     quote = F.lit('"')
-    escaped = (F.replace(value.cast("string"), quote, F.lit('""')) for value in values)
+    # A plain cast would spell small decimals differently depending on the session's ANSI mode.
+    escaped = (F.replace(value.try_cast("string"), quote, F.lit('""')) for value in values)
     quoted = (F.concat(quote, text, quote) for text in escaped)
     return F.md5(F.concat_ws(",", *(F.coalesce(text, F.lit("")) for text in quoted)))

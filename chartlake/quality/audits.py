@@ -63,23 +63,19 @@ def foreign_key_report(records: Records) -> DataFrame:
         .agg(F.min(BATCH).alias("first_seen"))
     )
     counted = links.union(every_key).groupBy("entity", "column_name", "id", BATCH)
-    by_id = (
+    return (
         counted.agg(F.sum("rows").alias("rows"))
         .join(targets, ["column_name", "id"], "left")
-        .groupBy("entity", "column_name", "id")
+        .withColumn("orphan", F.expr("if(id != '' AND first_seen IS NULL, id, NULL)"))
+        .groupBy("entity", "column_name")
         .agg(
-            F.sum("rows").alias("rows"),
-            F.expr("id != '' AND count(first_seen) = 0").alias("is_orphan"),
-            F.expr(f"sum(if(first_seen > {BATCH}, rows, 0))").alias("early"),
+            F.sum("rows").alias("row_count"),
+            F.expr("sum(if(id != '', 0, rows))").alias("blank_count"),
+            F.expr("sum(if(orphan IS NULL, 0, rows))").alias("orphan_count"),
+            F.count_distinct("orphan").alias("orphan_ids"),
+            F.expr(f"sum(if(first_seen > {BATCH}, rows, 0))").alias("early_count"),
         )
     )
-    return by_id.groupBy("entity", "column_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.expr("sum(if(id != '', 0, rows))").alias("blank_count"),
-        F.expr("sum(if(is_orphan, rows, 0))").alias("orphan_count"),
-        F.count_if("is_orphan").alias("orphan_ids"),
-        F.sum("early").alias("early_count"),
-    )
 
 
 def _links(records: Records, entity: Entity) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.entities import BATCH, Entity, Kind
@@ -32,44 +32,54 @@ def column_profile(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
     Values are counted first, so each distinct text is measured and parsed once.
     """
-    cells = reduce(DataFrame.union, (_cells(raw, entity) for entity, raw in tables.items()))
-    every_column = literal_table(
-        cells.sparkSession,
-        (
-            {"entity": entity.name, "column_name": field.raw, "kind": field.kind.value, "rows": 0}
-            for entity in tables
-            for field in entity.fields
-        ),
-        "entity string, column_name string, kind string, value string, rows long",
+    fields = [(entity, field) for entity in tables for field in entity.fields]
+    cells = reduce(
+        DataFrame.union,
+        (_cells(raw, e, fields.index((e, e.fields[0]))) for e, raw in tables.items()),
     )
-    column = ("entity", "column_name", "kind")
-    values = cells.union(every_column).groupBy(*column, "value").agg(F.sum("rows").alias("rows"))
+    values = cells.groupBy("field", "value").agg(F.count("*").alias("rows"))
 
-    value, kind = F.col("value"), F.col("kind")
+    def is_of(kind: Kind) -> Column:
+        return F.col("field").isin([n for n, (_, field) in enumerate(fields) if field.kind is kind])
+
+    value = F.col("value")
     unparsed = F.coalesce(
-        *(F.when(kind == each.value, parse(value).isNull()) for each, parse in PARSERS.items())
+        *(F.when(is_of(kind), parse(value).isNull()) for kind, parse in PARSERS.items())
     )
-    unparsed_rows = F.sum(F.when(unparsed & (value != ""), F.col("rows")).otherwise(0))
-    profile = values.groupBy(*column).agg(
+    measured = values.groupBy("field").agg(
         F.sum("rows").alias("row_count"),
-        F.expr("sum(if(value IS NULL, rows, 0))").alias("null_count"),
-        F.expr("sum(if(value = '', rows, 0))").alias("empty_count"),
+        F.expr("sum(rows) FILTER (WHERE value IS NULL)").alias("null_count"),
+        F.expr("sum(rows) FILTER (WHERE value = '')").alias("empty_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.length(value)).alias("max_length"),
-        F.when(kind != Kind.TEXT.value, unparsed_rows).alias("unparsed_count"),
+        F.sum(F.when(unparsed & (value != ""), F.col("rows"))).alias("unparsed_count"),
     )
-    return profile.drop("kind")
-
 
-def _cells(raw: DataFrame, entity: Entity) -> DataFrame:
-    cells = ", ".join(f"'{f.raw}', '{f.kind.value}', `{f.raw}`" for f in entity.fields)
-    return raw.selectExpr(
-        f"'{entity.name}' AS entity",
-        f"stack({len(entity.fields)}, {cells}) AS (column_name, kind, value)",
-        "1L AS rows",
+    labels = literal_table(
+        cells.sparkSession,
+        (
+            {"field": n, "entity": entity.name, "column_name": field.raw, "kind": field.kind.value}
+            for n, (entity, field) in enumerate(fields)
+        ),
+        "field int, entity string, column_name string, kind string",
+    )
+    counts = ("row_count", "null_count", "empty_count", "distinct_count")
+    return labels.join(measured, "field", "left").selectExpr(
+        "entity",
+        "column_name",
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
+        "max_length",
+        f"if(kind = '{Kind.TEXT.value}', NULL, coalesce(unparsed_count, 0)) AS unparsed_count",
     )
 
 
+def _cells(raw: DataFrame, entity: Entity, first_field: int) -> DataFrame:
+    """One row per ``value``, with its column as a number, which is cheaper to group by."""
+    columns = ", ".join(f"`{column}`" for column in entity.columns)
+    cells = raw.selectExpr(f"posexplode(array({columns})) AS (position, value)")
+    return cells.selectExpr(f"position + {first_field} AS field", "value")
+
+
 def batch_changes(raw: DataFrame, entity: Entity) -> DataFrame:
     """Per batch: its rows, and how many of its records were new, changed or merely sent again.
 

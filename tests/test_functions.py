@@ -1,5 +1,6 @@
 """The column expressions, value by value."""
 
+import hashlib
 import random
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -147,6 +148,13 @@ def test_surrogate_keys_tell_all_value_pairs_apart(spark):
     assert all(len(key) == 32 for key in keys)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_surrogate_key_is_the_same_in_every_session(check, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    expected = hashlib.md5(b'"0.000000000"').hexdigest()
+    check(lambda x: text.surrogate_key(parsing.parse_number(x)), {"0": expected, "-0.0": expected})
+
+
 def test_entity_names(check):
     cases = {
         "/path/to/Patients.csv": "patients",
