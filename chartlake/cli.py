@@ -23,6 +23,7 @@ from chartlake.quality.suites import WAREHOUSE_SUITE
 from chartlake.session import build_session
 from chartlake.sources.deliveries import ARCHIVE_SCHEMA
 from chartlake.sources.raw import RawTables
+from chartlake.streaming.jobs import JOBS
 from chartlake.streaming.landing import convert_arriving_files
 
 _OPTIONS = {
@@ -31,7 +32,8 @@ _OPTIONS = {
     "landing": {"help": "landing folder, laid out as feed/batch stamp/file"},
     "raw": {"help": "folder of the raw tables"},
     "ledger": {"help": "folder of the ledger of converted batches"},
-    "progress": {"help": "folder in which the stream keeps its progress"},
+    "progress": {"help": "folder in which the stream keeps its progress and its tables"},
+    "job": {"choices": list(JOBS)},
     "warehouse": {"help": "folder of the stored models"},
     "root": {"help": "folder that holds landing, raw, ledger and warehouse"},
     "statement": {"help": "a Spark SQL statement"},
@@ -93,6 +95,11 @@ def check(spark: SparkSession, args: Namespace) -> None:
     _conclude(_warehouse(spark, args).check(WAREHOUSE_SUITE), strict=True)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on what the raw tables have gained since its last run."""
+    JOBS[args.job](RawTables(spark, args.raw), args.progress)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the raw tables and the models."""
     warehouse = _warehouse(spark, args)
@@ -115,6 +122,7 @@ _COMMANDS = {
     refresh: ("raw", "warehouse", "--full", "--strict"),
     repair: ("raw", "warehouse"),
     check: ("raw", "warehouse"),
+    stream: ("job", "raw", "progress"),
     sql: ("raw", "warehouse", "statement", "--output"),
     query: ("name", "data", "--output"),
 }

@@ -25,7 +25,7 @@ from chartlake.ingest.ledger import Ledger, with_batch_state
 from chartlake.sources import csv_files
 from chartlake.sources.files import list_files
 from chartlake.sources.raw import SOURCE, RawTables
-from chartlake.workspace import materialize
+from chartlake.workspace import set_aside
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +131,7 @@ def _inspect(files: DataFrame, landing_dir: str) -> DataFrame:
         .otherwise("failed")
     )
     described = csv_files.inspect_files(wanted, landing_dir)
-    inspected = materialize(described.withColumn("status", status))
+    inspected = set_aside(described.withColumn("status", status))
     failed = inspected.where("status = 'failed'")
     log_findings(logger, "unreadable files", failed.select("path", "problem"))
     return inspected

@@ -89,7 +89,7 @@ def match_probabilities(patients: DataFrame) -> DataFrame:
         "patient_b",
         F.filter(fields, lambda _, n: F.get("levels", n) == EQUAL).alias("equal_fields"),
         F.log2(odds).alias("match_weight"),
-        (odds / (1 + odds)).alias("match_probability"),
+        (1 - 1 / (1 + odds)).alias("match_probability"),
     )
 
 

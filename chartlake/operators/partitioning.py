@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: as configured, and at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
     return max(spark.sparkContext.defaultParallelism, configured)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +73,19 @@ def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Da
             "rebuilt",
         )
     )
+
+
+def distinct_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
+    """Each row of a stream the first time it is seen, optionally under a (column, delay) watermark.
+
+    Streaming deduplication has no partial step, so all copies of a row would travel to one task.
+    Here every task first drops the copies among the rows it has at hand.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(thin_out, rows.schema.toNullable())
+    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,21 +103,24 @@ def read_records(
     values = (f"get(padded, get(positions, {n}))" for n in range(len(columns)))
     return (
         read_ranges(wanted, root)
-        .select("*", F.posexplode(_records(F.col("content"))).alias("number", "record"))
+        .select("*", F.posexplode(_records("content")).alias("number", "record"))
         .where("number > 0 OR NOT has_header")
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", _fields("record"))
         .withColumn("padded", F.expr(padded))
         .selectExpr(*keep, *values)
         .toDF(*keep, *columns)
     )
 
 
-def _records(content: Column) -> Column:
+def _records(content: str) -> Column:
     """The texts of the records. One that leaves a quote open runs to the end."""
-    return F.regexp_extract_all(content.cast("string"), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.col(content).cast("string"), F.lit(_RECORD), 0)
 
 
-def _fields(record: Column) -> Column:
+@cache
+def _fields(column: str) -> Column:
+    """The unquoted fields of the record in a column."""
+    record = F.col(column)
     quoted = rf'(?s)\A"({_IN_QUOTES})"(.*)'
 
     def unquote(field: Column) -> Column:
@@ -144,7 +148,7 @@ def _inspect_pieces(pieces: DataFrame, file_columns: Sequence[str]) -> DataFrame
         *file_columns,
         F.struct("start", "end").alias("piece"),
         F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"),
-        _records(F.col("content")).alias("records"),
+        _records("content").alias("records"),
     )
     measured = parsed.select(
         *file_columns,
@@ -159,7 +163,7 @@ def _inspect_pieces(pieces: DataFrame, file_columns: Sequence[str]) -> DataFrame
         F.bool_and("is_utf8").alias("is_utf8"),
         F.sort_array(F.collect_list("piece")).alias("pieces"),
         (F.sum("record_count") - 1).alias("row_count"),
-        F.min_by("first_record", "piece.start").alias("header"),
+        F.lower(F.min_by("first_record", "piece.start")).alias("header"),
         F.max("width").alias("width"),
         F.bool_or("is_open").alias("is_open"),
     )
@@ -169,7 +173,7 @@ def _inspect_pieces(pieces: DataFrame, file_columns: Sequence[str]) -> DataFrame
              WHEN is_open THEN 'open_quote'
              WHEN width > size(header) THEN 'wide_record'
         END AS problem"""
-    return files.withColumn("header", _fields(F.lower("header"))).select(
+    return files.withColumn("header", _fields("header")).select(
         *file_columns, "header", "row_count", "pieces", F.expr(problem)
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartlake.entities import BATCH, MEDICATIONS
 from chartlake.functions.text import class_label, non_blank
 from chartlake.models.staging import stage
+from chartlake.operators.versions import distinct_stream
 
 MAX_DELIVERY_GAP = timedelta(days=31)
 
@@ -19,7 +20,7 @@ def new_prescriptions(medications: DataFrame) -> DataFrame:
 
     Sites send their whole history again and again, so there is no watermark: no key is forgotten.
     """
-    return stage(medications, MEDICATIONS, MEDICATIONS.key).dropDuplicates()
+    return distinct_stream(stage(medications, MEDICATIONS, MEDICATIONS.key))
 
 
 def diagnoses_with_encounters(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -54,11 +55,7 @@ def diagnoses_with_encounters(conditions: DataFrame, encounters: DataFrame) -> D
 def _distinct_in_batch_order(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The distinct rows with a non-blank ``key``, with their batch as the event time ``time``.
 
-    The watermark's short delay keeps a batch open while it arrives in several increments. Key and
-    time are made non-nullable outright: Spark would infer that only in increments in which this
-    stream has rows, and then refuse to resume because the schema of the state has changed.
+    The watermark's short delay keeps a batch open while it arrives in several increments.
     """
-    defaults = {key: F.lit(""), BATCH: F.timestamp_seconds(F.lit(0))}
-    filled = rows.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
-    timed = filled.where(non_blank(key)).withColumnRenamed(BATCH, time)
-    return timed.withWatermark(time, "1 second").dropDuplicates()
+    timed = rows.where(non_blank(key)).withColumnRenamed(BATCH, time)
+    return distinct_stream(timed, watermark=(time, "1 second"))

@@ -11,8 +11,8 @@ from chartlake.ingest.landing import restore_landing_folder
 from chartlake.models.records import Records
 from chartlake.sources.deliveries import read_landing_files
 from chartlake.sources.raw import RawTables
-from chartlake.streaming import alerts, feeds, landing, replay, upserts, volumes
-from chartlake.streaming.runner import append_to_table, read_raw_stream
+from chartlake.streaming import alerts, feeds, jobs, landing, replay, upserts, volumes
+from chartlake.streaming.runner import append_to_table
 from chartlake.workspace import new_folder, set_aside
 
 
@@ -65,8 +65,7 @@ def stream_condition_encounter_join(spark: SparkSession, data_dir: str) -> DataF
     for delivery in zip(*(replay.periods(history.read(entity)) for entity in entities)):
         for entity, rows in zip(entities, delivery):
             rows.write.parquet(inbox.path(entity), mode="append")
-        streams = (read_raw_stream(spark, inbox.path(entity), entity) for entity in entities)
-        matches = append_to_table(feeds.diagnoses_with_encounters(*streams), root)
+        matches = jobs.matched_diagnoses(inbox, root)
     return matches
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartlake.entities import Entity
+from chartlake.operators.partitioning import task_count
 from chartlake.session import default_settings
 
 # Applied unless the session sets them. A stream copies the settings when it starts.
@@ -37,7 +38,9 @@ def read_raw_stream(
 def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process everything that has arrived since the progress saved in ``progress_dir``."""
     writer = writer.option("checkpointLocation", progress_dir).trigger(availableNow=True)
-    with _start_lock, default_settings(spark, _STREAM_DEFAULTS):
+    # State partitions are never coalesced, so Spark's default of 200 suits no particular cluster.
+    defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    with _start_lock, default_settings(spark, defaults):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -22,7 +22,7 @@ from chartlake.workspace import materialize
 def upsert_register(versions: DataFrame, entity: Entity, root: str) -> StoredTable:
     """Merge a raw stream of patients, organizations or providers into the table in ``root``."""
     table = StoredTable(versions.sparkSession, f"{root}/table", entity.merge_key)
-    _for_each_update(intermediate.register_model(versions, entity), table.merge, root)
+    _keep_current(table, intermediate.register_model(versions, entity), table.merge, root)
     return table
 
 
@@ -43,10 +43,15 @@ def upsert_events(
         banded = intermediate.with_age_band(events, patients, keep_unbanded=True)
         table.merge(intermediate.as_model(banded, entity), remove_if=intermediate.is_unbanded())
 
-    _for_each_update(staging.current(versions, entity), merge, root)
+    _keep_current(table, staging.current(versions, entity), merge, root)
     return table
 
 
-def _for_each_update(winners: DataFrame, merge: Callable[[DataFrame], None], root: str) -> None:
+def _keep_current(
+    table: StoredTable, winners: DataFrame, merge: Callable[[DataFrame], None], root: str
+) -> None:
+    """Merge each increment's winners. If nothing has ever arrived, the table is created empty."""
     writer = winners.writeStream.outputMode("update").foreachBatch(lambda rows, _: merge(rows))
     catch_up(winners.sparkSession, writer, f"{root}/progress")
+    if not table.exists():
+        merge(empty_table(table.spark, winners.schema.toDDL()))

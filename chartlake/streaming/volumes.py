@@ -10,6 +10,7 @@ from chartlake.functions.parsing import parse_number, parse_time
 from chartlake.functions.text import class_label
 from chartlake.functions.times import month_start, utc_date
 from chartlake.operators.versions import reconcile
+from chartlake.sources.literals import empty_table
 from chartlake.sources.stored import StoredTable
 from chartlake.streaming.runner import catch_up
 from chartlake.workspace import materialize
@@ -43,6 +44,8 @@ def maintain_monthly_volume(encounters: DataFrame, root: str) -> DataFrame:
 
     deciding = encounters.select(*ENCOUNTERS.columns_through("total_claim_cost"), BATCH)
     catch_up(spark, deciding.writeStream.foreachBatch(apply), f"{root}/progress")
+    if not totals.exists():
+        apply(empty_table(spark, deciding.schema.toDDL()), number=-1)
     return totals.read().selectExpr(
         *_GROUP, "encounter_count", "if(costed_count > 0, total_claim_cost, NULL) total_claim_cost"
     )

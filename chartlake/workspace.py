@@ -29,7 +29,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def set_aside(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but as a Parquet table, for many rows that are read more than once.
 
-    They take less room, each reader scans only its own columns, and Spark knows their true size.
+    They take less room, and each reader scans only its own columns. Spark also learns their true
+    size, whereas a checkpoint keeps the old estimate, by which it might wrongly be broadcast.
     """
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)

@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from chartlake.entities import CONDITIONS, ENCOUNTERS, MEDICATIONS, PATIENTS
+from chartlake.concurrency import map_concurrently
+from chartlake.entities import CONDITIONS, ENCOUNTERS, ENTITIES, MEDICATIONS, PATIENTS
 from chartlake.models.records import Records
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
-from chartlake.streaming import alerts, feeds, landing, replay, sql, upserts, volumes
+from chartlake.streaming import alerts, feeds, jobs, landing, replay, sql, upserts, volumes
 from chartlake.streaming.runner import append_to_table, read_raw_stream
 from tests.comparison import assert_same_rows, run_sql, sorted_rows
 from tests.stops import stop_at
-from tests.tables import write_folder
+from tests.tables import utc, write_folder
 
 
 @pytest.fixture
@@ -81,11 +82,35 @@ def test_either_stream_may_run_wholly_ahead(spark, awkward_dir, tmp_path, config
     for entity in order:
         for part in (early, f"NOT {early}"):
             history.read(entity).where(part).write.parquet(inbox.path(entity), mode="append")
-            streams = (read_raw_stream(spark, inbox.path(e), e) for e in (CONDITIONS, ENCOUNTERS))
-            matches = append_to_table(feeds.diagnoses_with_encounters(*streams), str(tmp_path))
+            matches = jobs.matched_diagnoses(inbox, str(tmp_path))
     assert_same_rows(matches, run_sql(sql.STREAM_CONDITION_ENCOUNTER_JOIN, awkward_dir))
 
 
+def test_the_jobs_follow_partitioned_raw_tables_from_empty_to_full(spark, awkward_dir, tmp_path):
+    statements = {
+        jobs.patients: sql.STREAM_PATIENT_UPSERT,
+        jobs.encounters: sql.STREAM_ENCOUNTER_ENRICHMENT,
+        jobs.monthly_volume: sql.STREAM_MONTHLY_VOLUME,
+        jobs.readmission_alerts: sql.STREAM_READMISSION_ALERTS,
+        jobs.new_prescriptions: sql.STREAM_NEW_PRESCRIPTIONS,
+        jobs.matched_diagnoses: sql.STREAM_CONDITION_ENCOUNTER_JOIN,
+    }
+    history, raw = RawTables(spark, awkward_dir), RawTables(spark, f"{tmp_path}/raw")
+
+    def run_all():
+        return map_concurrently(spark, lambda f: f(raw, f"{tmp_path}/{f.__name__}"), statements)
+
+    raw.create()
+    assert all(table.isEmpty() for table in run_all())
+    raw.publish(PATIENTS, history.read(PATIENTS))
+    for delivered in (history.before(utc("2024-04-01")), history):
+        for entity in ENTITIES:
+            raw.publish(entity, delivered.read(entity))
+        tables = run_all()
+    for table, statement in zip(tables, statements.values()):
+        assert_same_rows(table, run_sql(statement, awkward_dir))
+
+
 def test_landed_files_convert_once_even_if_late_or_interrupted(spark, tmp_path):
     raw = RawTables(spark, f"{tmp_path}/raw")
     job = (f"{tmp_path}/landing", raw, f"{tmp_path}/job")
