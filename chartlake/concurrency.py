@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,14 +14,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``job`` for each item in a thread of its own and return the results in order.
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs in threads and return their results in order.
 
     The threads inherit the caller's job group, so cancelling it cancels them. If a job fails, the
     others still finish before its error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``run_concurrently`` one job for each item."""
+    return run_concurrently(spark, *(partial(job, item) for item in items))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.analytics.volumes import site_months
@@ -23,6 +23,7 @@ def forecast_year(encounters: DataFrame, year: int, history_years: int = 5) -> D
     """
     length = history_years * _MONTHS
     first_month = F.make_date(F.lit(year - history_years), F.lit(1), F.lit(1))
+    # The column t numbers the months from the first of the history.
     counts = materialize(
         site_months(encounters)
         .withColumn("t", F.months_between("month_start", first_month).cast("int"))
@@ -31,27 +32,8 @@ def forecast_year(encounters: DataFrame, year: int, history_years: int = 5) -> D
     history = counts.where(F.col("t") < length)
     season, common_growth = _common_pattern(history, length)
     season_of_month = F.element_at(F.lit(season), F.col("t") % _MONTHS + 1)
-
-    # Least squares from the site's first year on; months without visits add nothing to the sums.
-    adjusted = F.col("encounter_count") / season_of_month
-    trends = (
-        history.groupBy("organization_id")
-        .agg(
-            F.sum(adjusted).alias("visits"),
-            F.sum(adjusted * F.col("t")).alias("moment"),
-            F.expr(f"{length} - min(t - t % {_MONTHS})").alias("months"),
-        )
-        .selectExpr(
-            "organization_id",
-            "visits / months AS level",
-            f"{length} - (months + 1) / 2 AS middle",
-            "(moment / visits - middle) * 12 / (months * months - 1) AS own_growth",
-            f"visits / (visits + {_PRIOR_VISITS}) * months / {length} AS trust",
-        )
-    )
-    growth = F.expr("trust * own_growth") + F.expr("1 - trust") * common_growth
-    forecast = F.col("level") * (1 + growth * F.expr("t - middle")) * season_of_month
-    forecasts = trends.withColumn("t", F.explode(F.lit(list(range(length, length + _MONTHS)))))
+    trends = _site_trends(history, length, season_of_month, common_growth)
+    forecast = F.expr("level * (1 + growth * (t - middle))") * season_of_month
 
     observed = (
         counts.where(F.col("t") >= length - _MONTHS)
@@ -61,7 +43,8 @@ def forecast_year(encounters: DataFrame, year: int, history_years: int = 5) -> D
             F.expr(f"sum(if(year(month_start) < {year}, encounter_count, 0)) AS prior_year_count"),
         )
     )
-    return forecasts.join(observed, ["organization_id", "t"], "left").select(
+    months = trends.withColumn("t", F.explode(F.lit(list(range(length, length + _MONTHS)))))
+    return months.join(observed, ["organization_id", "t"], "left").select(
         "organization_id",
         F.add_months(first_month, F.col("t")).alias("month_start"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("actual_count", "prior_year_count")),
@@ -69,6 +52,31 @@ def forecast_year(encounters: DataFrame, year: int, history_years: int = 5) -> D
     )
 
 
+def _site_trends(
+    history: DataFrame, length: int, season_of_month: Column, common_growth: float
+) -> DataFrame:
+    """Each site's ``level`` in the ``middle`` of its history, and its relative monthly ``growth``.
+
+    This is least squares over the months from the site's first year on. Months without visits add
+    nothing to the sums, so they need no rows.
+    """
+    adjusted = F.col("encounter_count") / season_of_month
+    sums = history.groupBy("organization_id").agg(
+        F.sum(adjusted).alias("visits"),
+        F.sum(adjusted * F.col("t")).alias("moment"),
+        F.expr(f"{length} - min(t - t % {_MONTHS})").alias("months"),
+    )
+    return sums.selectExpr(
+        "organization_id",
+        "visits / months AS level",
+        f"{length} - (months + 1) / 2 AS middle",
+        "(months * months - 1) / 12 AS variance_of_time",
+        "(moment / visits - middle) / variance_of_time AS own_growth",
+        f"visits / (visits + {_PRIOR_VISITS}) * months / {length} AS trust",
+        f"trust * own_growth + (1 - trust) * {common_growth}D AS growth",
+    )
+
+
 def _common_pattern(history: DataFrame, length: int) -> tuple[list[float], float]:
     """The twelve seasonal factors and the relative monthly growth of all sites together."""
     totals = np.zeros(length)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chartlake.operators.joins import skew_join
 from chartlake.operators.sequences import accumulate_earlier
 
-# Values share a slice when they differ by less than about one part in this many.
+# Values share a slice when they differ by less than about one part in this many. That makes some
+# 1,200 slices per power of ten, however many rows there are.
 _SLICE_RESOLUTION = 512
 
 

@@ -29,7 +29,8 @@ def accumulate_earlier(
 
     ``order`` must be unique within a key, ``slice_of`` must never decrease along it, and the
     aggregates must accept their own results as input, as ``sum``, ``min`` and ``max`` do. Every
-    slice is then scanned on its own, behind one carry row that sums up the slices before it.
+    slice is then scanned on its own, behind one carry row that sums up the slices before it. Only
+    those carry rows, one per slice, meet in a task; without a key, they do so in a single one.
     """
     sliced = rows.withColumns(
         {"_slice": slice_of, "_order": order, "_is_row": F.lit(True)}

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chartlake.concurrency import run_concurrently
 from chartlake.entities import ENTITY_NAMES, expected_names
 from chartlake.ingest.conversion import convert_new_batches
 from chartlake.ingest.landing import land_archives
@@ -32,8 +34,9 @@ def run_daily(
     """Land ``archives``, convert the new batches, refresh every model and run the checks.
 
     ``root`` holds the folders ``landing``, ``raw``, ``ledger`` and ``warehouse``. Failed archives,
-    files and checks are reported and stop nothing. Every stage can be repeated without effect, so
-    a run that stopped anywhere is completed by running it again.
+    files and checks stop nothing; they are logged, and kept in the warehouse's ``landed_members``,
+    ``converted_files`` and ``check_results``. Every stage can be repeated without effect, so a run
+    that stopped anywhere is completed by running it again.
     """
     spark = archives.sparkSession
     names = expected_names(expected)
@@ -41,4 +44,10 @@ def run_daily(
     members = land_archives(archives, landing_dir, names)
     files = convert_new_batches(landing_dir, raw, Ledger(spark, f"{root}/ledger"), names)
     warehouse = Warehouse(raw, f"{root}/warehouse")
-    return DailyRun(warehouse, members, files, warehouse.refresh())
+    outcomes = run_concurrently(
+        spark,
+        partial(warehouse.table("landed_members").replace, members),
+        partial(warehouse.table("converted_files").replace, files),
+        warehouse.refresh,
+    )
+    return DailyRun(warehouse, *outcomes)

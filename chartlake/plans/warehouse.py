@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.concurrency import map_concurrently
+from chartlake.concurrency import map_concurrently, run_concurrently
 from chartlake.entities import BATCH, ENTITIES, EVENTS, PATIENTS, REGISTERS, Entity
 from chartlake.models import intermediate, marts, staging
 from chartlake.quality.checks import CheckResults, Suite, run_checks
@@ -121,13 +121,13 @@ class Warehouse:
         reported and remove no rows.
         """
         self.load_all(full)
-        steps = [
+        *_, results = run_concurrently(
+            self.spark,
             self.store_age_bands,
             *(partial(self.load_dimension, entity, full) for entity in REGISTERS),
             self.store_marts,
             partial(self.check, WAREHOUSE_SUITE),
-        ]
-        *_, results = map_concurrently(self.spark, lambda step: step(), steps)
+        )
         self.register_views()
         return results
 

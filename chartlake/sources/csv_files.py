@@ -27,6 +27,8 @@ _MIN_TASK_BYTES = 4 << 20
 _MAX_TASK_BYTES = 256 << 20
 _SLICES_PER_GROUP = 256
 
+# A quote opens a quoted field only at the start of a field; elsewhere it is plain text. All repeats
+# are possessive, so matching takes linear time and no stack however long a field is.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _PLAIN_TEXT = r'[^"\r\n]++|\r(?!\n)|(?<=[^,\n])"'
@@ -184,7 +186,32 @@ def _cut_into_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame
     Whether a line break ends a record depends on all quotes before it. So each block of a large
     file is scanned, in parallel, for both cases: that it begins outside quotes or inside. A block
     either keeps that state, flips it, or ends the same way regardless, and a window over these few
-    facts per block settles how each one really begins. Small files are not opened here.
+    facts per block settles how each one really begins.
+    """
+    in_order = Window.partitionBy("path").orderBy("block")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True)
+    ends_open = (F.coalesce(settled.over(in_order), F.lit(0)) + F.col("flips")) % 2 == 1
+    cuts = (
+        _scan_blocks(files, root, piece_bytes)
+        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(in_order))
+        .withColumn("ends_open", ends_open)
+        .withColumn("begins_open", F.lag("ends_open", 1, False).over(in_order))
+        .withColumn("never_closes", F.last("ends_open").over(whole_file))
+        .withColumn("start", F.expr("if(begins_open, cut_if_open, cut_if_closed)"))
+        .where("start IS NOT NULL")
+    )
+    # A quote that never closes would make the whole rest of its file one piece. The block in which
+    # it opens is enough to find the file unreadable.
+    last_end = F.expr(f"if(never_closes, block + {piece_bytes}, size)")
+    end = F.coalesce(F.lead("start").over(in_order), last_end)
+    return cuts.select(*files.columns, "start", end.alias("end"))
+
+
+def _scan_blocks(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    """For both ways in which a block may begin: where its first record starts, and how it ends.
+
+    A file of one block is given an empty range, so it is not opened.
     """
     blocks = files.withColumn(
         "start", F.expr(f"explode(sequence(0, greatest(size - 1, 0), {piece_bytes}))")
@@ -194,7 +221,7 @@ def _cut_into_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame
     text = F.decode("content", "ISO-8859-1")
     reopened = F.concat(F.lit('"'), text)
     rest_of_record = F.regexp_substr(reopened, F.lit(rf"\A{_CLOSED_RECORD}\r?\n"))
-    scanned = read_ranges(spread(blocks, "path", "start"), root).select(
+    return read_ranges(spread(blocks, "path", "start"), root).select(
         *files.columns,
         F.col("start").alias("block"),
         F.col("content_start").alias("cut_if_closed"),
@@ -202,16 +229,3 @@ def _cut_into_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame
         _leaves_quote_open(text).alias("opens"),
         _leaves_quote_open(reopened).alias("stays_open"),
     )
-
-    in_order = Window.partitionBy("path").orderBy("block")
-    settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True)
-    ends_open = (F.coalesce(settled.over(in_order), F.lit(0)) + F.col("flips")) % 2 == 1
-    cuts = (
-        scanned.withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(in_order))
-        .withColumn("ends_open", ends_open)
-        .withColumn("begins_open", F.lag("ends_open", 1, False).over(in_order))
-        .withColumn("start", F.expr("if(begins_open, cut_if_open, cut_if_closed)"))
-        .where("start IS NOT NULL")
-    )
-    end = F.coalesce(F.lead("start").over(in_order), "size")
-    return cuts.select(*files.columns, "start", end.alias("end"))

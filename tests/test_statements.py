@@ -1,14 +1,30 @@
 """Every query that SQL can state gives those rows: on sample data, awkward data and none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from chartlake.concurrency import map_concurrently
 from tests.comparison import QUERIES, STATEMENTS, assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_gives_the_rows_of_its_statement(spark, data_dirs, name):
-    def compare(data_dir):
-        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The pending rows of each selected query and its statement, for each data folder.
+
+    On so little data a query spends its time being planned, so several are run at once.
+    """
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
 
-    map_concurrently(spark, compare, data_dirs)
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: [pool.submit(run, name, folder) for folder in data_dirs] for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_gives_the_rows_of_its_statement(results, name):
+    for pending in results[name]:
+        assert_same_rows(*pending.result())
