@@ -57,15 +57,21 @@ def concentration(encounters: DataFrame) -> DataFrame:
         "least(last_rank, cost_percentile * group_size div 100)"
         " - greatest(first_rank - 1, (cost_percentile - 1) * group_size div 100)"
     )
+    # Spark would cut cost * patients to six places, but is exact on whole parts and on fractions.
+    whole, fraction = (
+        f"CAST({part} * patients AS {NUMBER_TYPE})"
+        for part in ("CAST(cost - cost % 1 AS decimal(29,0))", "(cost % 1)")
+    )
     percentiles = (
         value_ranks(costs, [], "cost", descending=True)
         .selectExpr("*", f"explode(sequence({first}, {last})) AS cost_percentile")
         .withColumn("patients", F.expr(overlap))
         .where("patients > 0")
+        .selectExpr("*", f"stack(2, patients, {whole}, 0L, {fraction}) AS (counted, amount)")
         .groupBy("cost_percentile")
         .agg(
-            F.sum("patients").alias("patient_count"),
-            F.sum(_times(F.col("cost"), F.col("patients"))).alias("total_cost"),
+            F.sum("counted").alias("patient_count"),
+            F.sum("amount").alias("total_cost"),
             F.min("cost").alias("min_cost"),
         )
     )
@@ -113,12 +119,3 @@ def estimated_percentiles(encounters: DataFrame) -> DataFrame:
 def _share(part: Column, whole: Column) -> Column:
     """A ratio of amounts, null if the whole is 0. Dividing decimals would keep six places."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
-def _times(amount: Column, count: Column) -> Column:
-    """An amount times a count, in types narrow enough for Spark to keep all nine places.
-
-    Only an amount of more than 16 whole digits is multiplied to six places.
-    """
-    exact = amount.try_cast("decimal(25,9)") * count.try_cast("decimal(12,0)")
-    return F.coalesce(exact, (amount * count).cast(NUMBER_TYPE))

@@ -79,8 +79,11 @@ class TaskFolder:
         return "/".join([self._root, *segments])
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative ``path`` and ``size`` of every file; subfolders are listed in parallel."""
+def list_files(spark: SparkSession, root: str, top_level: str = "") -> DataFrame:
+    """The relative ``path`` and ``size`` of every file; subfolders are listed in parallel.
+
+    Only those entries of ``root`` are opened in whose name the pattern ``top_level`` is found.
+    """
     uri = Folder(spark, root).uri
     schema = pa.schema({"path": pa.string(), "size": pa.int64()})
 
@@ -88,15 +91,16 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         def task(batches: Batches) -> Batches:
             folder = TaskFolder(uri)
             for batch in batches:
-                yield batch.filter(batch["size"].is_valid())
+                yield batch.filter(batch["size"].is_valid()).cast(schema)
                 for path in batch.filter(batch["size"].is_null())["path"].to_pylist():
                     if found := list(folder.entries(path, recursive)):
                         yield pa.record_batch(list(zip(*found)), schema)
 
         return entries.mapInArrow(task, _ENTRY_SCHEMA)
 
-    top = literal_table(spark, [{"path": ""}], _ENTRY_SCHEMA)
-    return open_folders(spread(open_folders(top, False), "path"), True).where("size IS NOT NULL")
+    top = open_folders(literal_table(spark, [{"path": ""}], _ENTRY_SCHEMA), recursive=False)
+    wanted = top.where(F.col("path").rlike(top_level))
+    return open_folders(spread(wanted, "path"), recursive=True).where("size IS NOT NULL")
 
 
 def read_ranges(ranges: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from chartlake.entities import BATCH
 from chartlake.ingest.conversion import REPORT_SCHEMA, convert_files
 from chartlake.ingest.discovery import batch_files
 from chartlake.session import default_settings
+from chartlake.sources.files import list_files
 from chartlake.sources.folders import Folder
 from chartlake.sources.literals import empty_table
 from chartlake.sources.raw import RawTables
@@ -19,6 +20,8 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # By default a file stream ignores files a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
+# Feeds whose folders a file stream skips. Those named "." and ".." are stored escaped, and seen.
+_HIDDEN_FEED = r"\A(?!\.\.?\z)[._]"
 
 
 def convert_arriving_files(
@@ -32,14 +35,22 @@ def convert_arriving_files(
     spark = raw.spark
     log = StoredTable(spark, f"{root}/converted_files", key=["path"])
 
-    def convert(increment: DataFrame, _: int) -> None:
-        log.merge(convert_files(increment, landing_dir, raw))
+    def convert(new_files: DataFrame) -> None:
+        log.merge(convert_files(new_files, landing_dir, raw))
+
+    def report() -> DataFrame:
+        return log.read() if log.exists() else empty_table(spark, REPORT_SCHEMA)
 
     # A file stream would otherwise start one task per new file just to look up its size.
     with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
         files = batch_files(_arriving_files(spark, landing_dir, files_per_increment))
-        catch_up(spark, files.writeStream.foreachBatch(convert), f"{root}/progress")
-    return log.read() if log.exists() else empty_table(spark, REPORT_SCHEMA)
+        writer = files.writeStream.foreachBatch(lambda increment, _: convert(increment))
+        catch_up(spark, writer, f"{root}/progress")
+
+    unstreamed = batch_files(list_files(spark, landing_dir, top_level=_HIDDEN_FEED))
+    if not unstreamed.isEmpty():
+        convert(unstreamed.join(report(), "path", "left_anti"))
+    return report()
 
 
 def converted_totals(report: DataFrame) -> DataFrame:

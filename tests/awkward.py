@@ -15,7 +15,7 @@ BLANKS = [None, ""]
 TEXTS = ["a", "A", "a ", "NA", "null", "007", 'say "hi", twice', "two\nlines", "back\\slash", "é"]
 TEXTS += ["\uffee", "\U0001f3e5", "cr\r\nlf"]
 NUMBERS = ["1", "1.0", " 1 ", "+2", "-3.5", "0", "1e2", ".5", "5.", "12.345678912", "0.0000000005"]
-NUMBERS += ["1234567890.1234567895", "-0.0000000015", "250", "250"]
+NUMBERS += ["1234567890.1234567895", "-0.0000000015", "250", "250", "12345678901234567.000000001"]
 BAD_NUMBERS = ["NaN", "1,5", "$5", "1e40", "\t1", "1\n", "١", "."]
 DATES = ["2020-01-31", "2020-02-01", "2021-02-01", "2023-12-31", "2024-12-31", "2025-01-01"]
 BAD_DATES = ["2020", "2021-02-30", "0000-01-01", "2020-1-1", "2020-01-01\n", "2020-01-01T00:00:00Z"]
@@ -59,6 +59,8 @@ ODD_PATHS = [
     *(f"west/{STAMPS[2]}/{name}" for name in (".csv", "..csv", ".patients.csv", "_x.csv", "a.")),
     *(f"west/{STAMPS[2]}/{name}" for name in ("patients", "patients.old.csv", "patients.csv\n")),
     *(f"north/{stamp}/patients.csv" for stamp in BAD_STAMPS),
+    *(f"{feed}/{STAMPS[0]}/providers.csv" for feed in ("_a", ".b", "..", "c:d", "e=f", "g*")),
+    f"west/{STAMPS[2]}/a:b.csv",
 ]
 FEEDS = ["north", "South 100%", "wést[1]", "west"]
 

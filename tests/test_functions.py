@@ -121,6 +121,7 @@ def test_class_labels(check):
         " a  b\tc- d--e ": " A  B\tC- D--E ",
         "o'neil=x`y": "O'neil=x`y",
         "1st été x": "1st Été x",
+        "a\u00a0b\u2013c\x0bd": "A\u00a0b\u2013c\x0bD",
         "": "",
         None: None,
     }
