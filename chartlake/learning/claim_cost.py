@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.learning.features import AGE, KIND_OF_VISIT, with_features
+from chartlake.learning.features import AGE, KIND_OF_VISIT, feature_stages
 from chartlake.operators.joins import skew_join
 from chartlake.workspace import materialize
 
@@ -31,30 +33,48 @@ _NUMERIC_FEATURES = {
 _PRIOR_CLAIMS = 5
 
 
-def expected_costs(encounters: DataFrame, train_before: date) -> DataFrame:
-    """Learn from the positive claims before a day, and give later ones their ``expected_cost``.
+@dataclass(frozen=True)
+class CostModel:
+    """A model that is linear in the logarithm of the cost, since prices multiply.
 
-    Prices multiply, so the model is linear in the logarithm of the cost; turned back, it predicts
-    the typical claim and not the mean. Sites grow in number with the data, so their price levels
-    are a table that is joined, not coefficients.
+    Turned back, it predicts the typical claim and not the mean, and never more than the dearest
+    claim it has seen. Sites grow in number with the data, so their price levels are a table that is
+    joined, not coefficients. If all claims cost the same there is nothing to fit.
     """
-    positive = encounters.where("total_claim_cost > 0")
-    claims = positive.selectExpr(*INPUTS, "ln(total_claim_cost) AS label")
-    examples = with_features(materialize(claims), _NUMERIC_FEATURES, KIND_OF_VISIT)
-    training = examples.where(F.col("start_date") < train_before)
-    scored = examples.where(F.col("start_date") >= train_before)
-
-    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        expected = F.lit(0.0) if lowest is None else F.exp(F.lit(lowest))
-    else:
-        model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-        price_levels = (
-            model.transform(training)
-            .groupBy("organization_id")
-            .agg(F.expr(f"sum(label - prediction) / (count(*) + {_PRIOR_CLAIMS}) AS price_level"))
-        )
-        scored = skew_join(model.transform(scored), price_levels, ["organization_id"], "left")
-        log_cost = F.expr("prediction + coalesce(price_level, 0)")
-        expected = F.exp(F.least(log_cost, F.lit(highest)))
-    return scored.select("encounter_id", "total_claim_cost", expected.alias("expected_cost"))
+
+    dearest: float
+    pipeline: PipelineModel | None = None
+    price_levels: DataFrame | None = None
+
+    @classmethod
+    def fit(cls, claims: DataFrame) -> CostModel:
+        """Learn from encounters with a positive cost."""
+        examples = claims.withColumn("label", F.ln("total_claim_cost"))
+        dearest, varies = examples.selectExpr(
+            "coalesce(double(max(total_claim_cost)), 0)", "min(label) < max(label)"
+        ).first()
+        if not varies:
+            return cls(dearest)
+        regression = LinearRegression(solver="normal", regParam=0.001)
+        stages = [*feature_stages(_NUMERIC_FEATURES, KIND_OF_VISIT), regression]
+        pipeline = Pipeline(stages=stages).fit(examples)
+        level = F.expr(f"sum(label - prediction) / (count(*) + {_PRIOR_CLAIMS}) AS price_level")
+        price_levels = pipeline.transform(examples).groupBy("organization_id").agg(level)
+        return cls(dearest, pipeline, price_levels)
+
+    def score(self, encounters: DataFrame) -> DataFrame:
+        """Add each encounter's ``expected_cost``. Its own costs are not looked at."""
+        if self.pipeline is None:
+            return encounters.withColumn("expected_cost", F.lit(self.dearest))
+        predicted = self.pipeline.transform(encounters)
+        priced = skew_join(predicted, self.price_levels, ["organization_id"], "left")
+        expected = F.expr(f"least(exp(prediction + coalesce(price_level, 0)), {self.dearest}D)")
+        return priced.select(*encounters.columns, expected.alias("expected_cost"))
+
+
+def expected_costs(encounters: DataFrame, train_before: date) -> DataFrame:
+    """Learn from the positive claims before a day, and give later ones their ``expected_cost``."""
+    claims = materialize(encounters.where("total_claim_cost > 0").select(*INPUTS))
+    model = CostModel.fit(claims.where(F.col("start_date") < train_before))
+    scored = model.score(claims.where(F.col("start_date") >= train_before))
+    return scored.select("encounter_id", "total_claim_cost", "expected_cost")

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml import Transformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 
 AGE = "patient_age_at_encounter_start_years"
 KIND_OF_VISIT = ("encounter_class", "encounter_code")
@@ -14,15 +13,15 @@ KIND_OF_VISIT = ("encounter_class", "encounter_code")
 _HASH_SLOTS = 512
 
 
-def with_features(
-    rows: DataFrame, numeric: Mapping[str, str], categorical: Sequence[str]
-) -> DataFrame:
-    """Add ``features`` from named SQL expressions and categorical columns.
+def feature_stages(numeric: Mapping[str, str], categorical: Sequence[str]) -> list[Transformer]:
+    """Pipeline stages that add ``features`` from named SQL expressions and categorical columns.
 
     Categories are hashed, so no vocabulary has to be gathered and an unseen or null one is no
     special case.
     """
-    measured = rows.withColumns({name: F.expr(term) for name, term in numeric.items()})
-    hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(categorical), outputCol="hashed")
-    assembler = VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(measured)).drop(*numeric, "hashed")
+    terms = ", ".join(f"{term} AS {name}" for name, term in numeric.items())
+    return [
+        SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
+        FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=list(categorical), outputCol="hashed"),
+        VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features"),
+    ]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.learning.features import AGE, KIND_OF_VISIT, with_features
+from chartlake.learning.features import AGE, KIND_OF_VISIT, feature_stages
 from chartlake.operators.joins import skew_join
 from chartlake.operators.sequences import with_event_within
 from chartlake.workspace import materialize, set_aside
@@ -27,31 +29,48 @@ _NUMERIC_FEATURES = {
 }
 
 
+@dataclass(frozen=True)
+class RiskModel:
+    """A fitted logistic regression, or only the base rate if training saw one outcome or none."""
+
+    base_rate: float
+    pipeline: PipelineModel | None = None
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> RiskModel:
+        """Learn from rows of ``labelled_examples``."""
+        base_rate = examples.agg(F.avg("label")).first()[0]
+        if base_rate in (None, 0.0, 1.0):
+            return cls(0.5 if base_rate is None else base_rate)
+        regression = LogisticRegression(regParam=0.003, maxIter=20, tol=1e-4)
+        stages = [*feature_stages(_NUMERIC_FEATURES, KIND_OF_VISIT), regression]
+        return cls(base_rate, Pipeline(stages=stages).fit(examples))
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add each example's ``risk``."""
+        if self.pipeline is None:
+            return examples.withColumn("risk", F.lit(self.base_rate))
+        risk = vector_to_array("probability")[1].alias("risk")
+        return self.pipeline.transform(examples).select(*examples.columns, risk)
+
+
 def return_risks(
     encounters: DataFrame, train_before: date, score_from: date, score_through: date
 ) -> DataFrame:
-    """Fit a logistic regression on the early encounters, and score those of a later period.
+    """Learn from the early encounters; give those of a later period their outcome and risk."""
+    examples = labelled_examples(encounters)
+    model = RiskModel.fit(examples.where(F.col("start_date") < train_before))
+    scored = model.score(examples.where(F.col("start_date").between(score_from, score_through)))
+    return scored.select("encounter_id", "patient_id", "returned", "risk")
 
-    Each scored encounter has its ``risk`` and whether the patient really ``returned``. The risk
-    rests on the encounter's class, code and age and on the patient's encounters of earlier days.
-    """
+
+def labelled_examples(encounters: DataFrame) -> DataFrame:
+    """Each encounter with what was known when it began, and whether the patient ``returned``."""
     visits = set_aside(encounters.select(*INPUTS))
     labelled = with_event_within(
         visits, ["patient_id"], "start_at", "start_at", RETURN_HORIZON, "returned"
-    )
-    described = skew_join(labelled, _histories(visits), ["patient_id", "start_date"])
-    examples = with_features(materialize(described), _NUMERIC_FEATURES, KIND_OF_VISIT)
-
-    training = examples.where(F.col("start_date") < train_before)
-    training = training.withColumn("label", F.col("returned").cast("double"))
-    scored = examples.where(F.col("start_date").between(score_from, score_through))
-    base_rate = training.agg(F.avg("label")).first()[0]
-    if base_rate in (None, 0.0, 1.0):
-        risk = F.lit(0.5 if base_rate is None else base_rate)
-    else:
-        model = LogisticRegression(regParam=0.003, maxIter=20, tol=1e-4).fit(training)
-        scored, risk = model.transform(scored), vector_to_array("probability")[1]
-    return scored.select("encounter_id", "patient_id", "returned", risk.alias("risk"))
+    ).withColumn("label", F.col("returned").cast("double"))
+    return materialize(skew_join(labelled, _histories(visits), ["patient_id", "start_date"]))
 
 
 def _histories(visits: DataFrame) -> DataFrame:

@@ -87,5 +87,7 @@ def distinct_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
+    # A declared schema also keeps that of the state fixed. Inferred nullability would differ in an
+    # increment that brings this stream no rows, and Spark would then refuse to resume.
     thinned = rows.mapInArrow(thin_out, rows.schema.toNullable())
     return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()

@@ -36,8 +36,8 @@ def upsert_events(
     table = StoredTable(versions.sparkSession, f"{root}/table", entity.merge_key)
 
     def merge(winners: DataFrame) -> None:
-        # A stateful stream's session has adaptive execution off, which the join with the patients
-        # needs for hot ones. A union belongs to the session of its first part, here the caller's.
+        # A stateful stream's session has adaptive execution off, but the joins that follow rely on
+        # it. A union belongs to the session of its first part, here the caller's.
         in_own_session = empty_table(table.spark, winners.schema.toDDL()).union(winners)
         events = materialize(in_own_session)
         banded = intermediate.with_age_band(events, patients, keep_unbanded=True)

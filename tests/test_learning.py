@@ -1,17 +1,19 @@
 """The fitted models: exact labels, held-out accuracy, and no use of what they must not see."""
 
 import os
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from chartlake.analytics.identity import PAPERS, paper_clusters
 from chartlake.concurrency import map_concurrently
 from chartlake.entities import ENCOUNTERS, PATIENTS
-from chartlake.learning import forecast, matching, queries, return_risk, segments, sql
+from chartlake.learning import claim_cost, forecast, matching, queries, return_risk, segments, sql
 from chartlake.models.records import Records
 from chartlake.models.sql import over_models
 from tests.comparison import assert_same_rows, run_sql
@@ -72,6 +74,15 @@ def test_expected_cost_beats_the_median(spark, sample_dir):
     assert (cost - scored.expected_cost).abs().mean() <= 0.5 * (cost - median).abs().mean()
 
 
+def test_a_saved_cost_model_scores_encounters_that_have_no_cost_yet(spark, awkward_dir, tmp_path):
+    encounters = Records.at(spark, awkward_dir).model(ENCOUNTERS, *claim_cost.INPUTS)
+    model = claim_cost.CostModel.fit(encounters.where("total_claim_cost > 0"))
+    model.pipeline.save(f"{tmp_path}/model")
+    loaded = replace(model, pipeline=PipelineModel.load(f"{tmp_path}/model"))
+    unbilled = encounters.drop("total_claim_cost")
+    assert_same_rows(loaded.score(unbilled), model.score(encounters).drop("total_claim_cost"))
+
+
 def test_segments_explain_most_of_the_variance(spark, sample_dir):
     patients = queries.patient_segments(spark, sample_dir).toPandas()
     logs = np.log1p(patients[list(segments.MEASURES)].astype(float))
