@@ -14,6 +14,7 @@ import shutil
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _ENTRY_SCHEMA = "path string, size long"
 _BYTES_PER_BATCH = 16 << 20
+_WRITE_BUFFER_BYTES = 1 << 16
 # Path segments that would lead out of a folder, and the names they are stored under.
 _ESCAPES = {".": "%2E", "..": "%2E%2E"}
 _UNESCAPES = {escaped: segment for segment, escaped in _ESCAPES.items()}
@@ -57,21 +59,31 @@ class TaskFolder:
         """The offset and bytes of the lines that begin at ``start`` or later and before ``end``."""
         if start >= end:
             return start, b""
-        with io.BufferedReader(self._system.open_input_file(self._full(path))) as file:
+        with self.open(path) as file:
             if start:
                 file.seek(start - 1)
                 start += len(file.readline()) - 1
             lines = file.read(end - start - 1) + file.readline() if start < end else b""
         return start, lines if start else lines.removeprefix(codecs.BOM_UTF8)
 
+    def open(self, path: str) -> BinaryIO:
+        """A file for reading, at any position."""
+        return io.BufferedReader(self._system.open_input_file(self._full(path)))
+
     def write(self, path: str, content: BinaryIO) -> None:
-        """Write a file so that it appears whole or not at all, even if the task is retried."""
+        """``create`` a file with this content."""
+        with self.create(path) as file:
+            shutil.copyfileobj(content, file)
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[BinaryIO]:
+        """A file for writing, which appears whole or not at all, even if the task is retried."""
         target = self._full(path)
         folder = posixpath.dirname(target)
         partial = f"{folder}/.{uuid.uuid4().hex}.partial"
         self._system.create_dir(folder)
-        with self._system.open_output_stream(partial, compression=None) as file:
-            shutil.copyfileobj(content, file)
+        with self._system.open_output_stream(partial, None, _WRITE_BUFFER_BYTES) as file:
+            yield file
         self._system.move(partial, target)
 
     def _full(self, path: str) -> str:

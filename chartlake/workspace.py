@@ -7,11 +7,17 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -32,9 +38,20 @@ def set_aside(rows: DataFrame) -> DataFrame:
     They take less room, and each reader scans only its own columns. Spark also learns their true
     size, whereas a checkpoint keeps the old estimate, by which it might wrongly be broadcast.
     """
-    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "rows")
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``set_aside`` whose tables are removed when the block ends."""
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.scratch() as scratch:
+        yield lambda rows: _written(rows, f"{shared.path}/{scratch}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -49,7 +66,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def _single_machine_folder(master: str) -> str:
     """A temporary folder that lasts as long as this process. Only local mode can share one."""
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="chartlake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
