@@ -27,6 +27,8 @@ _BLOCK_BYTES = 4096
 # Compression level and shortest match: a quick attempt, and a thorough one for close calls.
 _QUICK, _THOROUGH = (3, 4), (19, 3)
 _CLOSE_CALL_BYTES = 16
+# Zstandard looks for no match in a block's last bytes, and stores a block as it is if it gains little.
+_PADDING = b" " * 32
 
 _VERDICT_TYPE = "best_lang string, score double, margin double"
 
@@ -105,7 +107,8 @@ class _Classifier:
         return pa.array(rows, pa.struct(fields))
 
     def _verdict(self, text: bytes) -> tuple[str, float, float]:
-        blocks = [text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES)]
+        starts = range(0, len(text), _BLOCK_BYTES)
+        blocks = [text[start : start + _BLOCK_BYTES] + _PADDING for start in starts]
         for compressors in (self._quick, self._thorough):
             sizes = [sum(len(each.compress(block)) for block in blocks) for each in compressors]
             best, second, *_ = sorted([*sizes, np.inf])
@@ -125,7 +128,10 @@ def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCom
 
 
 def _spelled(texts: pa.Array) -> Iterator[bytes]:
-    """Each text as its lower-case runs of letters, with one space around each."""
+    """Each text as its different lower-case runs of letters, with one space around each.
+
+    A repeated word would match itself under every dictionary, and only add noise.
+    """
     for start, end in chunk_bounds(texts):
         for text in plain_text(texts[start:end], digits=False).cast(pa.binary()).to_pylist():
-            yield b" ".join([b"", *text.split(), b""])
+            yield b" ".join([b"", *dict.fromkeys(text.split()), b""])
