@@ -46,11 +46,9 @@ def similar_groups(
         "id", F.explode("buckets").alias("bucket")
     )
     collisions = store(_collisions(members))
-    is_crowded = F.col("rank") > _HANDFUL
-    pairs = collisions.where(~is_crowded).select("id", F.explode("earlier").alias("other_id"))
-    pairs = store(pairs.distinct())
-    crowd = having(members, collisions.where(is_crowded).select("bucket"))
-    crowd = store(crowd.select("id").distinct())
+    crowded = collisions.where(F.col("rank") > _HANDFUL).select("bucket")
+    crowd = store(having(members, crowded).select("id").distinct())
+    pairs = store(_direct_pairs(collisions, crowd))
 
     involved = pairs.selectExpr("explode(array(id, other_id)) AS id").union(crowd).distinct()
     sets = store(shingles_of(store(involved)))
@@ -87,6 +85,15 @@ def _collisions(members: DataFrame) -> DataFrame:
     return shared.withColumn("earlier", F.array_remove("earlier", F.col("id")))
 
 
+def _direct_pairs(collisions: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The colliding pairs, except those within the crowd, which the prefix filter sees to."""
+    pairs = collisions.select("id", F.explode("earlier").alias("other_id")).distinct()
+    marks = broadcast_if_small(crowd.withColumn("is_in_crowd", F.lit(True)))
+    for side, mark in (("id", "ours"), ("other_id", "theirs")):
+        pairs = skew_join(pairs, marks.toDF(side, mark), [side], "left")
+    return pairs.where("ours IS NULL OR theirs IS NULL").select("id", "other_id")
+
+
 def _rare_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Those shingles of each set that could be the rarest one it shares with a similar set.
 
