@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.text import non_blank
 from chartlake.operators.graphs import connected_components
 from chartlake.operators.joins import skew_join
-from chartlake.operators.similarity import near_texts
+from chartlake.operators.similarity import bearer_pairs, near_texts
 
 PAPERS = ("social_security_number", "drivers_license", "passport_number")
 # What sites enter when they do not know the social security number.
@@ -51,13 +51,5 @@ def namesakes(patients: DataFrame) -> DataFrame:
     named = patients.where(
         non_blank("patient_id", "first_name", "last_name") & F.isnotnull("birth_date")
     ).selectExpr("patient_id", "birth_date", "lower(first_name || ' ' || last_name) AS name")
-    pairs = near_texts(named, "birth_date", "name")
-    for side in "ab":
-        bearers = named.toDF(f"id_{side}", "birth_date", f"text_{side}")
-        pairs = skew_join(bearers, pairs, ["birth_date", f"text_{side}"])
-    return pairs.where("distance > 0 OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS patient_a",
-        "greatest(id_a, id_b) AS patient_b",
-        "birth_date",
-        "distance AS name_distance",
-    )
+    pairs = bearer_pairs(near_texts(named, "birth_date", "name"), named)
+    return pairs.toDF("patient_a", "patient_b", "birth_date", "name_distance")

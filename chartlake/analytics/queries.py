@@ -107,7 +107,7 @@ def previous_encounter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmissions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the readmission mart per encounter class."""
-    columns = (*VISIT_SERIES, "start_at", "start_date")
+    columns = (*marts.VISIT, "start_date")
     encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
     return readmissions.totals_by_class(marts.daily_readmissions(marts.encounter_fact(encounters)))
 
@@ -121,7 +121,7 @@ def early_return_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inpatient_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sites by the share of stays followed by an admission within 30 days of discharge."""
-    encounters = Records.at(spark, data_dir).current(ENCOUNTERS, *_STAY)
+    encounters = Records.at(spark, data_dir).current(ENCOUNTERS, "encounter_id", *_STAY)
     return readmissions.inpatient_rates(set_aside(stays.inpatient_stays(encounters)))
 
 

@@ -20,7 +20,7 @@ def by_facility_and_specialty(
     specialties = providers.select("provider_id", "speciality")
     group = ["organization_id", "speciality", "encounter_class", "month_start"]
     totals = (
-        salted_lookup(encounters, specialties, ["provider_id"], "left", spread_by="encounter_id")
+        salted_lookup(encounters, specialties, ["provider_id"], "left", ["encounter_id"])
         .withColumn("month_start", month_start("start_date"))
         .groupBy(*group)
         .agg(

@@ -9,7 +9,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import BATCH, CONDITIONS, ENCOUNTERS, MEDICATIONS, ORGANIZATIONS, Entity
+from chartlake.entities import (
+    BATCH,
+    CONDITIONS,
+    ENCOUNTERS,
+    EVENTS,
+    MEDICATIONS,
+    ORGANIZATIONS,
+    Entity,
+)
 from chartlake.functions.age_bands import AGE_BANDS, band_id, band_labels, has_band
 from chartlake.functions.text import class_label, description_text, description_type
 from chartlake.functions.times import age_in_years, hours_between
@@ -17,8 +25,8 @@ from chartlake.models.staging import current, stage, staged_names
 from chartlake.operators.joins import salted_lookup
 from chartlake.sources.literals import literal_table
 
-_LINKS = ("patient_id", "encounter_id")
-_ALWAYS_STAGED = (*_LINKS, "start_at", "start_date", "stop_at", "stop_date")
+_ALWAYS_STAGED = ("patient_id", "start_at", "start_date", "stop_at", "stop_date")
+_EVENT_KEYS = {column for entity in EVENTS for column in entity.key}
 
 
 def age_band_table(spark: SparkSession) -> DataFrame:
@@ -54,9 +62,9 @@ def event_model(
     needed = [
         name
         for name in staged_names(entity)
-        if not columns or name in columns or name in _ALWAYS_STAGED
+        if not columns or name in (*columns, *entity.key, *_ALWAYS_STAGED)
     ]
-    events, delivered = current(raw, entity, needed), stage(raw, entity, _LINKS)
+    events, delivered = current(raw, entity, needed), stage(raw, entity, needed)
     banded = with_age_band(events, patients, keep_unbanded, delivered)
     return as_model(banded, entity, columns)
 
@@ -79,11 +87,12 @@ def with_age_band(
     all bands. It is dropped unless ``keep_unbanded`` is set.
 
     A placeholder for unidentified people can hold a large share of all events, so the join is
-    salted. Such patients are looked for in ``delivered``, if that is cheaper to scan.
+    salted by the events' keys. Such patients are looked for in ``delivered``, if that is cheaper.
     """
     births = patients.selectExpr("patient_id", "birth_date", "true AS patient_known")
     how = "left" if keep_unbanded else "inner"
-    banded = salted_lookup(events, births, ["patient_id"], how, "encounter_id", delivered)
+    event_key = [column for column in events.columns if column in _EVENT_KEYS]
+    banded = salted_lookup(events, births, ["patient_id"], how, event_key, delivered)
     for name, value in _banding_steps():
         banded = banded.withColumn(name, value)
     return banded if keep_unbanded else banded.where(has_band(F.col("age_at_start")))

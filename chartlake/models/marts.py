@@ -15,17 +15,23 @@ from chartlake.operators.sequences import with_earliest_time, with_previous_time
 
 # Encounters are returns to one another only if they agree on these columns.
 VISIT_SERIES = ("patient_id", "organization_id", "encounter_class")
+VISIT = ("encounter_id", *VISIT_SERIES, "start_at")
 READMISSION_DAYS = 7
 
-# Patient columns that name a person or their home.
+# Patient columns that name a person, or a place of theirs smaller than a county.
 DIRECT_IDENTIFIERS = (
     "social_security_number",
     "drivers_license",
     "passport_number",
+    "prefix",
     "first_name",
     "last_name",
+    "suffix",
     "maiden_name",
+    "birthplace",
     "address",
+    "city",
+    "zip_code",
     "lat",
     "lon",
 )
@@ -49,15 +55,21 @@ def medication_dimension(medications: DataFrame) -> DataFrame:
 
 
 def encounter_fact(
-    encounters: DataFrame, since: Literal["earliest", "previous"] = "earliest"
+    encounters: DataFrame,
+    since: Literal["earliest", "previous"] = "earliest",
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Each encounter with the days since an earlier one of the same patient, site and class.
 
     The marts measure from the earliest such encounter. With ``since="previous"`` the gap is to
-    the most recent one.
+    the most recent one. ``visits`` may give the ``VISIT`` columns of the encounters more cheaply.
     """
-    with_past_time = {"earliest": with_earliest_time, "previous": with_previous_time}[since]
-    return with_past_time(encounters, VISIT_SERIES, "start_at", "past_start_at").select(
+    if since == "earliest":
+        visits = (encounters if visits is None else visits).select(*VISIT)
+        paired = with_earliest_time(encounters, VISIT_SERIES, "start_at", "past_start_at", visits)
+    else:
+        paired = with_previous_time(encounters, VISIT_SERIES, "start_at", "past_start_at")
+    return paired.select(
         *encounters.columns,
         days_between("past_start_at", "start_at").alias("days_between_encounters"),
         F.lit(1).alias("past_encounter_number"),

@@ -106,14 +106,14 @@ def dim_patients_restricted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each encounter the days since the patient's first one of the same site and class."""
-    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS))
-    return _view("fact_patient_encounters", marts.encounter_fact(encounters))
+    records = Records.at(spark, data_dir)
+    encounters, visits = records.model(ENCOUNTERS), records.model(ENCOUNTERS, *marts.VISIT)
+    return _view("fact_patient_encounters", marts.encounter_fact(encounters, visits=visits))
 
 
 def fact_encounter_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count encounters and seven-day readmissions per class and day."""
-    columns = (*marts.VISIT_SERIES, "start_at", "start_date")
-    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *columns))
+    encounters = set_aside(Records.at(spark, data_dir).model(ENCOUNTERS, *marts.VISIT, "start_date"))
     readmissions = marts.daily_readmissions(marts.encounter_fact(encounters))
     return _table("fact_encounter_readmissions", readmissions)
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.partitioning import task_count
+from chartlake.operators.partitioning import spread, task_count
 
 BROADCAST_BYTES = 32 << 20
 
@@ -15,6 +16,7 @@ _SALTED_KEYS = 16
 _MAX_SALTS = 4096
 _ESTIMATE_FROM_ONE_IN = 64
 _ROWS_PER_SALT = 256
+_ROWS_PER_STRIP = 64
 
 
 def skew_join(
@@ -48,13 +50,13 @@ def salted_lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str,
-    spread_by: str,
+    spread_by: Sequence[str],
     estimate_from: DataFrame | None = None,
 ) -> DataFrame:
     """``skew_join`` with a table that has one row per key, for keys that are expected to be hot.
 
-    A table within Spark's broadcast threshold is broadcast. Otherwise the rows of the most frequent
-    keys are dealt out to all tasks by the column ``spread_by``, and only the table rows of those
+    A table within the broadcast threshold is left to Spark. Otherwise the rows of the most frequent
+    keys are dealt out to all tasks by the columns ``spread_by``, and only the table rows of those
     keys are copied. That goes by row counts, whereas adaptive execution goes by bytes, of which the
     similar rows of one key have few once compressed.
 
@@ -62,11 +64,11 @@ def salted_lookup(
     should be cheap to scan. The estimate affects the balance only, never the result.
     """
     if _within_broadcast_threshold(table):
-        return skew_join(rows, F.broadcast(table), on, how)
+        return skew_join(rows, table, on, how)
 
     source = rows if estimate_from is None else estimate_from
     frequent = (
-        source.where(f"pmod(xxhash64(`{spread_by}`), {_ESTIMATE_FROM_ONE_IN}) = 0")
+        source.where(F.xxhash64(*spread_by) % _ESTIMATE_FROM_ONE_IN == 0)
         .groupBy(F.hash(*on).alias("key"))
         .count()
         .orderBy(F.desc("count"), "key")
@@ -74,7 +76,7 @@ def salted_lookup(
     )
     is_hot = F.array_contains(frequent.agg(F.collect_list("key")).scalar(), F.hash(*on))
     salts = F.when(is_hot, min(4 * task_count(rows.sparkSession), _MAX_SALTS)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(spread_by), salts), F.lit(0)))
+    dealt = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(*spread_by), salts), F.lit(0)))
     copied = table.withColumn("_salts", salts).selectExpr(
         "*", "explode(sequence(0, _salts - 1)) AS _salt"
     )
@@ -104,6 +106,30 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], salts: str
     return dealt.join(copied.drop(salts), [*on, "_salt"]).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner many-to-many join for keys that may have very many rows on both sides.
+
+    Each side of a key is cut into strips, and every pair of strips is a cell of its own. The cells
+    are dealt out to all tasks, however few bytes the inputs have.
+    """
+    most = 4 * math.isqrt(task_count(left.sparkSession)) + 4
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    down, across = (
+        F.least(F.ceil(F.count_if(F.col("_is_left") == side) / _ROWS_PER_STRIP), F.lit(most))
+        for side in (True, False)
+    )
+    grids = sides.groupBy(*on).agg(down.alias("_down"), across.alias("_across"))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = skew_join(rows, grids.where("_down * _across > 0"), on)
+        dealt = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return spread(copied, *on, "_down", "_across")
+
+    cells = in_cells(left, "_down", "_across"), in_cells(right, "_across", "_down")
+    return DataFrame.join(*cells, [*on, "_down", "_across"]).drop("_down", "_across")
+
+
 def _within_broadcast_threshold(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -1,7 +1,8 @@
 """Looking backwards and forwards along the ordered rows of a key.
 
 A window partitioned by the key would sort all rows of a hot key in one task. These operators use
-aggregates and slices of the order instead.
+aggregates and slices of the order instead, and deal a hot key's rows out by their content. Rows
+that agree in key and time should therefore carry an id.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_date
-from chartlake.operators.joins import salted_lookup, skew_join
+from chartlake.operators.joins import salted_lookup
 
 Aggregate = Callable[[str], Column]
 
@@ -56,10 +57,16 @@ def accumulate_earlier(
     return scanned.where("_is_row").drop("_slice", "_order", "_is_row")
 
 
-def with_earliest_time(rows: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add the key's first time where it is strictly earlier. A null in the key matches nothing."""
-    firsts = rows.groupBy(*key).agg(F.min(time).alias(name))
-    joined = salted_lookup(rows, firsts, key, "left", spread_by=time)
+def with_earliest_time(
+    rows: DataFrame, key: Sequence[str], time: str, name: str, narrow: DataFrame | None = None
+) -> DataFrame:
+    """Add the key's first time where it is strictly earlier. A null in the key matches nothing.
+
+    ``narrow`` may give the same rows more cheaply: their key, time and what tells them apart.
+    """
+    narrow = rows if narrow is None else narrow
+    firsts = narrow.groupBy(*key).agg(F.min(time).alias(name))
+    joined = salted_lookup(rows, firsts, key, "left", narrow.columns, narrow)
     return joined.withColumn(name, F.when(F.col(name) < F.col(time), F.col(name)))
 
 
@@ -68,7 +75,7 @@ def with_earliest_row(
 ) -> DataFrame:
     """As ``with_earliest_time``, but add a struct of the time and ``columns``, which break ties."""
     firsts = rows.groupBy(*key).agg(F.min(F.struct(time, *columns)).alias(name))
-    joined = salted_lookup(rows, firsts, key, "left", spread_by=time)
+    joined = salted_lookup(rows, firsts, key, "left", spread_by=[time, *columns])
     return joined.withColumn(name, F.when(F.col(name)[time] < F.col(time), F.col(name)))
 
 
@@ -76,7 +83,8 @@ def with_previous_time(rows: DataFrame, key: Sequence[str], time: str, name: str
     """Add the key's greatest strictly earlier time. A null in the key matches nothing."""
     times = rows.select(*key, time).distinct()
     previous = accumulate_earlier(times, key, F.col(time), utc_date(time), **{name: (F.max, time)})
-    return skew_join(rows, previous.where(F.col(name).isNotNull()), [*key, time], "left")
+    known = previous.where(F.col(name).isNotNull())
+    return salted_lookup(rows, known, [*key, time], "left", spread_by=rows.columns)
 
 
 def with_event_within(
@@ -104,5 +112,5 @@ def with_event_within(
     )
     placed = rows.withColumn("_at", F.unix_micros(origin) * direction).withColumn("_period", period)
     found = F.expr(f"coalesce(_last_here > _at OR _first_ahead <= _at + {length}, false)")
-    joined = skew_join(placed, bounds, [*key, "_period"], "left")
+    joined = salted_lookup(placed, bounds, [*key, "_period"], "left", spread_by=rows.columns)
     return joined.select(*rows.columns, found.alias(name))

@@ -8,7 +8,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.joins import grid_join, skew_join
 from chartlake.operators.partitioning import spread
+from chartlake.workspace import materialize
 
 MAX_DISTANCE = 2
 
@@ -42,6 +44,20 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     )
 
 
+def bearer_pairs(text_pairs: DataFrame, bearers: DataFrame) -> DataFrame:
+    """Turn a result of ``near_texts`` into the pairs of rows (id, block, text) that bear its texts.
+
+    Returns each pair once, as ``id_a`` and the greater ``id_b``, with its block and ``distance``.
+    Thousands may bear one placeholder, so their pairs are made by all tasks together.
+    """
+    block, bearers = bearers.columns[1], materialize(bearers)
+    half = skew_join(bearers.toDF("id_a", block, "text_a"), text_pairs, [block, "text_a"])
+    whole = grid_join(materialize(half), bearers.toDF("id_b", block, "text_b"), [block, "text_b"])
+    return whole.where("distance > 0 OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", block, "distance"
+    )
+
+
 def _alignments() -> list[dict[str, int]]:
     """The ways in which two edits can turn a text into one that is at least as long.
 

@@ -60,7 +60,7 @@ def unbanded_events(raw: DataFrame, patients: DataFrame, entity: Entity) -> Data
 
     They keep the raw schema, so they can be loaded again once the cause is put right.
     """
-    needed = ["patient_id", "encounter_id", "start_date"]
+    needed = ["patient_id", "start_date", *(name for name in entity.key if name not in raw.columns)]
     events = staging.stage(staging.current_raw(raw, entity), entity, needed, keep=raw.columns)
     reason = (
         F.when(F.isnull("patient_known"), "unknown_patient")
