@@ -18,6 +18,7 @@ from chartlake.analytics.identity import PAPERS, paper_number
 from chartlake.functions.text import non_blank
 from chartlake.operators.graphs import connected_components
 from chartlake.operators.joins import skew_join
+from chartlake.operators.similarity import bearer_pairs, near_texts
 from chartlake.workspace import materialize
 
 DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
@@ -43,18 +44,26 @@ COMPARISONS = (
     Comparison("passport_number", 0, (0.5, 0.001, 0.001)),
 )
 
-# Records are compared only if they agree on all fields of one of these blocks.
-BLOCKS = (
-    *((paper,) for paper in PAPERS),
-    ("birth_date", "last_name"),
-    ("birth_date", "first_name"),
-    ("birth_date", "address"),
-    ("birth_date", "zip_code"),
-    ("birth_date", "first_name", "last_name"),
-    ("first_name", "last_name", "zip_code"),
-    ("first_name", "address"),
-    ("last_name", "address"),
-    ("address", "zip_code"),
+
+class Rule(NamedTuple):
+    """Selects the pairs that agree in ``equal`` and whose ``near`` is at most two edits apart."""
+
+    equal: tuple[str, ...]
+    near: str = "''"
+
+
+# Every pair of records that any of these rules selects is scored, however many that are.
+RULES = (
+    *(Rule((paper,)) for paper in PAPERS),
+    Rule(("birth_date", "last_name")),
+    Rule(("birth_date", "first_name")),
+    Rule(("birth_date", "address")),
+    Rule(("first_name", "last_name", "zip_code")),
+    Rule(("first_name", "address")),
+    Rule(("last_name", "address")),
+    Rule(("birth_date",), near="first_name || ' ' || last_name"),
+    Rule(("birth_date", "zip_code"), near="first_name"),
+    Rule(("address", "zip_code"), near="first_name"),
 )
 
 _PRIOR_PAIRS = 10
@@ -73,7 +82,8 @@ def with_persons(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
 def match_probabilities(patients: DataFrame) -> DataFrame:
     """Candidate pairs of patient ids, with the ``match_probability`` that they are one person.
 
-    ``match_weight`` is the same as binary log odds, and ``equal_fields`` tells a clerk why.
+    ``match_weight`` is the same as binary log odds, and ``equal_fields`` tells a clerk why. Records
+    that agree in every field are paired with the first of them, which stands for all in other pairs.
     """
     profiles = materialize(_profiles(patients))
     compared = materialize(_compare(_candidates(profiles), profiles))
@@ -106,30 +116,32 @@ def _profiles(patients: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pair each record with the first and the last id of every block it is in.
+    """The pairs that the ``RULES`` select, which depend on the records' fields and not their ids.
 
-    That connects a block of any size with two pairs per record. One more block deals the records
-    into small random groups: its pairs are no candidates, but show the model what strangers are.
+    One more rule deals the records into small random groups: its pairs are no candidates, but show
+    the model what strangers are.
     """
-    random_group = f"string(pmod(xxhash64(patient_id), {profiles.count() + 1}))"
-    keys = [random_group, *(" || '|' || ".join(block) for block in BLOCKS)]
-    members = profiles.selectExpr(
-        "patient_id", f"posexplode(array({', '.join(keys)})) AS (block, key)"
-    ).where("key IS NOT NULL")
-    ends = (
-        members.groupBy("block", "key")
-        .agg(F.min("patient_id").alias("first_id"), F.max("patient_id").alias("last_id"))
-        .where("first_id < last_id")
-    )
-    return (
-        skew_join(members, ends, ["block", "key"])
-        .selectExpr(
-            "block", "stack(2, first_id, patient_id, patient_id, last_id) AS (patient_a, patient_b)"
-        )
-        .where("patient_a < patient_b")
-        .groupBy("patient_a", "patient_b")
-        .agg(F.expr("max(block) > 0 AS is_candidate"))
+    fields = profiles.drop("patient_id").columns
+    firsts = materialize(profiles.groupBy(*fields).agg(F.min("patient_id").alias("first_id")))
+    random_group = Rule((f"pmod(xxhash64({', '.join(fields)}), {firsts.count() + 1})",))
+    bar = " || '|' || "
+    places = (
+        f"struct({bar.join([str(number), *equal])} AS block, {near} AS text)"
+        for number, (equal, near) in enumerate([random_group, *RULES])
     )
+    members = firsts.selectExpr("first_id", f"inline(array({', '.join(places)}))").dropna()
+    is_candidate = ~F.col("block").startswith("0|")
+
+    blocks = members.groupBy("block").count().where("count > 1")
+    shared = materialize(skew_join(members, blocks.select("block"), ["block"], "left_semi"))
+    whole_blocks = shared.where("text = ''").selectExpr("block", "text", "text AS same", "0")
+    texts = near_texts(shared.where("text != ''"), "block", "text").union(whole_blocks.distinct())
+    selected = bearer_pairs(texts, shared).groupBy("id_a", "id_b").agg(F.bool_or(is_candidate))
+
+    twins = skew_join(profiles, firsts, fields, nulls_match=True).where("first_id < patient_id")
+    twins = skew_join(twins, members.where(is_candidate).select("first_id"), ["first_id"], "left_semi")
+    pairs = selected.union(twins.select("first_id", "patient_id", F.lit(True)))
+    return pairs.toDF("patient_a", "patient_b", "is_candidate")
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -43,9 +43,17 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples_root() -> str:
+    """The folder with the sample tables at all scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_root) -> str:
     """The sample tables, with about eight thousand encounter rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

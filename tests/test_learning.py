@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 
 from chartlake.analytics.identity import PAPERS, paper_clusters
 from chartlake.concurrency import map_concurrently
-from chartlake.entities import ENCOUNTERS, PATIENTS
+from chartlake.entities import BATCH, ENCOUNTERS, PATIENTS
 from chartlake.learning import claim_cost, forecast, matching, queries, return_risk, segments, sql
 from chartlake.models.records import Records
 from chartlake.models.sql import over_models
 from tests.comparison import assert_same_rows, run_sql
+from tests.tables import utc, write_tables
 
 
 @pytest.fixture(scope="module")
-def large_dir() -> str:
+def large_dir(samples_root) -> str:
     """Enough patients for some hundred of them to have several ids."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples_root, "sf0.1")
 
 
 @pytest.mark.parametrize(
@@ -125,6 +126,28 @@ def test_matching_without_papers_finds_the_people_that_papers_link(spark, large_
     assert len(blind & linked) >= 0.8 * len(blind)
 
 
+def test_a_duplicate_within_a_household_is_found_whatever_the_ids(spark, tmp_path):
+    # The family is made up for the test.
+    family = [
+        ("Alice", "1950-02-02"),
+        ("Jonathan", "1980-05-11"),
+        ("Jonathon", "1980-05-17"),
+        ("Zoe", "2010-09-30"),
+        ("Zoe", "2010-09-30"),
+    ]
+    home = {"last": "Miller", "address": "1 Elm Row", "zip": "01234", BATCH: utc("2024-01-01")}
+
+    def matches(ids: str) -> dict:
+        rows = [home | dict(id=i, first=name, birthdate=born) for i, (name, born) in zip(ids, family)]
+        data_dir = write_tables(tmp_path / ids, raw_patients=rows)
+        pairs = queries.probabilistic_patient_matching(spark, data_dir).dropna().collect()
+        return {frozenset(map(ids.index, pair[:2])): round(pair.match_weight, 6) for pair in pairs}
+
+    in_order, relabelled = map_concurrently(spark, matches, ["abcde", "ceadb"])
+    assert in_order == relabelled
+    assert set(in_order) == {frozenset({1, 2}), frozenset({3, 4})}
+
+
 def test_matching_copes_with_awkward_and_missing_records(spark, awkward_dir, empty_dir):
     pairs = queries.probabilistic_patient_matching(spark, awkward_dir).toPandas()
     assert len(pairs) and not pairs.duplicated(["patient_a", "patient_b"]).any()
