@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,10 @@ from chartlake.ingest.bundles import ingest_bundles, read_bundles
 from chartlake.ingest.conversion import convert_new_batches
 from chartlake.ingest.landing import land_archives
 from chartlake.ingest.ledger import Ledger
+from chartlake.models.records import Records
 from chartlake.plans.daily import run_daily
+from chartlake.plans.dictionary import publish_dictionary
+from chartlake.plans.research import export_extract
 from chartlake.plans.upkeep import repair_warehouse
 from chartlake.plans.warehouse import Warehouse
 from chartlake.quality.checks import CheckResults, ChecksFailed
@@ -36,10 +40,14 @@ _OPTIONS = {
     "job": {"choices": list(JOBS)},
     "warehouse": {"help": "folder of the stored models"},
     "root": {"help": "folder that holds landing, raw, ledger and warehouse"},
+    "destination": {"help": "folder of the released tables"},
+    "secret_file": {"type": Path, "help": "file with the secret from which tokens are derived"},
+    "-k": {"type": int, "default": 5, "help": "patients who must share a profile to show it"},
     "statement": {"help": "a Spark SQL statement"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data": {"help": "folder of the tables that the query reads"},
     "--entities": {"default": ENTITY_NAMES, "help": "expected entities, separated by commas"},
+    "--log": {"help": "folder of the report by which landed archives are not opened again"},
     "--include-late": {"action": "store_true", "help": "also convert passed-over batches"},
     "--batch": {"type": datetime.fromisoformat, "help": "batch time, as 2024-07-01T02:00:00Z"},
     "--one-per-file": {"action": "store_true", "help": "a file is one bundle, not one per line"},
@@ -59,24 +67,25 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Unpack archives into the landing folder."""
-    _show_statuses(land_archives(_archives(spark, args), args.landing, args.entities))
+    _show_statuses(land_archives(_archives(spark, args), args.landing, args.entities, args.log))
 
 
 def convert(spark: SparkSession, args: Namespace) -> None:
-    """Convert the landed batches that are new by the ledger."""
+    """Convert the landed batches that are new by the ledger; with --entities '' of any entity."""
     raw, ledger = RawTables(spark, args.raw), Ledger(spark, args.ledger)
     _show_statuses(convert_new_batches(args.landing, raw, ledger, args.entities, args.include_late))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Convert every landed file that has not been seen yet, as a stream."""
-    _show_statuses(convert_arriving_files(args.landing, RawTables(spark, args.raw), args.progress))
+    raw = RawTables(spark, args.raw)
+    _show_statuses(convert_arriving_files(args.landing, raw, args.progress, args.entities))
 
 
 def fhir(spark: SparkSession, args: Namespace) -> None:
     """Flatten FHIR bundles into the raw tables."""
-    bundles = read_bundles(spark, args.bundles, args.one_per_file)
-    ingest_bundles(bundles, RawTables(spark, args.raw), args.batch)
+    bundles = read_bundles(spark, args.bundles, args.one_per_file, args.batch)
+    ingest_bundles(bundles, RawTables(spark, args.raw))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +104,17 @@ def check(spark: SparkSession, args: Namespace) -> None:
     _conclude(_warehouse(spark, args).check(WAREHOUSE_SUITE), strict=True)
 
 
+def document(spark: SparkSession, args: Namespace) -> None:
+    """Store the dictionary of all model columns, and the models' lineage, in the warehouse."""
+    _deliver(publish_dictionary(_warehouse(spark, args)), args.output)
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Write a research extract under pseudonyms."""
+    secret = args.secret_file.read_text().strip()
+    export_extract(Records.at(spark, args.raw), args.destination, secret, args.k)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on what the raw tables have gained since its last run."""
     JOBS[args.job](RawTables(spark, args.raw), args.progress)
@@ -115,13 +135,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS = {
     daily: ("archives", "root", "--entities", "--strict"),
-    land: ("archives", "landing", "--entities"),
+    land: ("archives", "landing", "--entities", "--log"),
     convert: ("landing", "raw", "ledger", "--entities", "--include-late"),
-    watch: ("landing", "raw", "progress"),
+    watch: ("landing", "raw", "progress", "--entities"),
     fhir: ("bundles", "raw", "--batch", "--one-per-file"),
     refresh: ("raw", "warehouse", "--full", "--strict"),
     repair: ("raw", "warehouse"),
     check: ("raw", "warehouse"),
+    document: ("raw", "warehouse", "--output"),
+    release: ("raw", "destination", "secret_file", "-k"),
     stream: ("job", "raw", "progress"),
     sql: ("raw", "warehouse", "statement", "--output"),
     query: ("name", "data", "--output"),

@@ -220,14 +220,9 @@ ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)
 
 
 def expected_names(names: str | Iterable[str]) -> list[str]:
-    """The names in a list or comma-separated text, trimmed and in lower case.
-
-    An empty list is refused, because a job that expects nothing would silently skip everything.
-    """
+    """The names in a list or comma-separated text, trimmed and in lower case."""
     listed = names.split(",") if isinstance(names, str) else names
-    if not (wanted := {name.strip().lower() for name in listed} - {""}):
-        raise ValueError("at least one expected entity is required")
-    return sorted(wanted)
+    return sorted({name.strip().lower() for name in listed} - {""})
 
 
 def entity_named(name: str) -> Entity:

@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-_EXAMPLES = 5
+from chartlake.workspace import new_folder
 
+logger = logging.getLogger(__name__)
 
-def log_findings(logger: logging.Logger, what: str, findings: DataFrame) -> None:
-    """Warn with a few examples if there are findings. The full list stays in the job's report."""
-    examples = [row[0] for row in findings.select(F.to_json(F.struct("*"))).take(_EXAMPLES + 1)]
-    if examples:
-        more = " and more" if len(examples) > _EXAMPLES else ""
-        logger.warning("%s: %s%s", what, ", ".join(examples[:_EXAMPLES]), more)
+
+@dataclass(frozen=True)
+class Findings:
+    """A folder with one Parquet table per kind of finding, to which every run adds its own."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Findings:
+        """Findings in the session's shared folder, for a job that has no storage of its own."""
+        return cls(spark, new_folder(spark, "findings"))
+
+    def report(self, kind: str, rows: DataFrame) -> None:
+        """Store all the rows, if there are any, and warn with their number and place."""
+        if count := rows.count():
+            rows.write.parquet(self._path(kind), mode="append")
+            logger.warning("%d %s, listed in %s", count, kind, self._path(kind))
+
+    def read(self, kind: str) -> DataFrame:
+        """Every finding of a kind that has been reported, once."""
+        return self.spark.read.parquet(self._path(kind)).distinct()
+
+    def _path(self, kind: str) -> str:
+        return f"{self.root}/{kind.replace(' ', '_')}"

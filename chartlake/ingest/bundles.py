@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 from functools import reduce
 
@@ -10,36 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.concurrency import map_concurrently
-from chartlake.entities import BATCH, ENTITIES
-from chartlake.findings import log_findings
-from chartlake.sources import fhir
-from chartlake.sources.raw import RawTables
-from chartlake.workspace import new_folder
+from chartlake.entities import BATCH, ENTITIES, Entity
+from chartlake.sources.fhir import ENTRY_KEY, UNREADABLE, bundle_entries, resolve_links
+from chartlake.sources.fhir_mapping import RESOURCES, flatten
+from chartlake.sources.raw import SOURCE, RawTables
+from chartlake.workspace import working_tables
 
-logger = logging.getLogger(__name__)
+UNREADABLE_BUNDLES = "unreadable bundles"
 
 
-def read_bundles(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
-    """The JSON texts of a folder of bundles: one per line, or else one per file."""
+def read_bundles(
+    spark: SparkSession, path: str, one_per_file: bool = False, batch: datetime | None = None
+) -> DataFrame:
+    """A folder of bundles, one per line or else one per file, as ``ingest_bundles`` takes them."""
     texts = spark.read.text(path, wholetext=one_per_file, recursiveFileLookup=True)
-    return texts.toDF("bundle").where("bundle != ''")
+    return texts.where("value != ''").select(
+        F.col("_metadata.file_path").alias("bundle_id"),
+        F.lit(batch).cast("timestamp").alias("fetched_at"),
+        F.col("value").alias("content"),
+    )
 
 
-def ingest_bundles(bundles: DataFrame, raw: RawTables, batch: datetime | None = None) -> None:
-    """Flatten bundles into the six raw tables, as one ``batch`` or else by their timestamps.
+def ingest_bundles(bundles: DataFrame, raw: RawTables) -> None:
+    """Flatten bundles (``bundle_id``, ``fetched_at``, ``content``) into the six raw tables.
 
-    A batch that a table already has is skipped, so loading again adds nothing. The bundles are
-    taken apart once, into a table partitioned by type of resource, from which each entity reads
-    only its own.
+    The batch is ``fetched_at``, or where that is null the bundle's timestamp. Every record names
+    its bundle by id and digest, so loading a bundle again adds nothing, while other bundles and
+    files of the same batch are added beside it. Unreadable bundles are listed among the findings.
     """
-    spark, path = raw.spark, new_folder(raw.spark, "fhir_entries")
-    split = fhir.bundle_entries(bundles, batch)
-    split.write.parquet(path, partitionBy="type")
-    entries = spark.read.schema(split.schema).parquet(path)
-
-    unreadable = entries.where(F.col("type") == fhir.UNREADABLE)
-    log_findings(logger, "texts that are no bundles, by MD5", unreadable.select("bundle_id"))
-    map_concurrently(spark, lambda e: raw.publish(e, fhir.flatten(entries, e)), ENTITIES)
+    source = F.concat_ws("#", F.col("bundle_id").cast("string"), F.md5("content"))
+    named = bundles.select(source.alias(SOURCE), F.col("fetched_at").alias(BATCH), "content")
+    with working_tables(raw.spark) as store:
+        entries = store(bundle_entries(named))
+        unreadable = entries.where(F.col("type").eqNullSafe(UNREADABLE) & F.isnull("position"))
+        raw.findings.report(UNREADABLE_BUNDLES, unreadable.select(F.col(SOURCE).alias("bundle")))
+        used = entries.where(F.col("type").isin(*RESOURCES)).select(*ENTRY_KEY, BATCH, "type", "resource")
+        resolved = store(used.join(resolve_links(entries), ENTRY_KEY, "left").sortWithinPartitions("type"))
+
+        def load(entity: Entity) -> None:
+            raw.append(entity, flatten(raw.not_yet_in(entity, resolved), entity))
+
+        map_concurrently(raw.spark, load, ENTITIES)
 
 
 def records_as_json(raw: RawTables) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import partial
@@ -10,38 +9,32 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.concurrency import map_concurrently
-from chartlake.entities import (
-    BATCH,
-    ENTITY_NAMES,
-    Entity,
-    entity_named,
-    expected_names,
-    text_entity,
-)
-from chartlake.findings import log_findings
+from chartlake.concurrency import run_concurrently
+from chartlake.entities import BATCH, ENTITY_NAMES, Entity, expected_names, text_entity
+from chartlake.findings import Findings
 from chartlake.ingest.discovery import batch_files, missing_entities
 from chartlake.ingest.ledger import Ledger, with_batch_state
 from chartlake.sources import csv_files
 from chartlake.sources.files import list_files
-from chartlake.sources.raw import SOURCE, RawTables
+from chartlake.sources.raw import SOURCE, RawTables, stored_name
 from chartlake.workspace import set_aside
 
-logger = logging.getLogger(__name__)
-
 REPORT_SCHEMA = (
     f"path string, feed string, {BATCH} timestamp, entity string, status string, row_count long,"
     " problem string"
 )
+UNREADABLE_FILES = "unreadable files"
+INCOMPLETE_BATCHES = "batches that lack entities"
 
 
-def read_landed(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFrame:
+def read_landed(
+    spark: SparkSession, landing_dir: str, entity: Entity, findings: Findings | None = None
+) -> DataFrame:
     """The records of all readable files of one entity, as text, with their path and batch."""
     files = batch_files(list_files(spark, landing_dir)).where(F.col("entity") == entity.name)
     inspected = _inspect(files, landing_dir)
-    total_bytes = inspected.agg(F.sum("size")).first()[0] or 0
-    pieces = csv_files.group_into_tasks(csv_files.readable_pieces(inspected), total_bytes)
-    return csv_files.read_records(pieces, landing_dir, entity.columns, keep=["path", BATCH])
+    _report_unreadable(inspected, findings or Findings.temporary(spark))
+    return csv_files.read_records(inspected, entity.columns, keep=["path", BATCH])
 
 
 def convert_new_batches(
@@ -53,13 +46,14 @@ def convert_new_batches(
 ) -> DataFrame:
     """Convert each feed's batches that are newer than its ledger entries, and enter them.
 
-    No ``expected`` entities means the usual six. With ``include_late``, passed-over batches are
+    No ``expected`` entities means every entity. With ``include_late``, passed-over batches are
     converted as well. Returns the report of ``convert_files`` with ``batch_recorded``: a batch is
-    entered once any of its files converts.
+    entered once any of its files converts. Batches that lack an expected entity are listed among
+    the raw tables' findings.
 
     The ledger is written last, so a run that stops is simply run again.
     """
-    names = expected_names(expected or ENTITY_NAMES)
+    names = expected_names(expected)
     states = ["new", "passed_over"] if include_late else ["new"]
     landed = batch_files(list_files(raw.spark, landing_dir), names)
     pending = with_batch_state(landed, ledger.entries()).where(F.col("state").isin(states))
@@ -68,7 +62,8 @@ def convert_new_batches(
     batches = report.groupBy("feed", BATCH).agg(
         F.bool_or(F.col("status") == "converted").alias("batch_recorded"), missing_entities(names)
     )
-    log_findings(logger, "batches that lack entities", batches.where("missing_entities != ''"))
+    incomplete = batches.where("missing_entities != ''").drop("batch_recorded")
+    raw.findings.report(INCOMPLETE_BATCHES, incomplete)
     ledger.record(batches.where("batch_recorded"), datetime.now(UTC))
     return report.join(batches, ["feed", BATCH]).select(*report.columns, "batch_recorded")
 
@@ -76,62 +71,43 @@ def convert_new_batches(
 def convert_files(files: DataFrame, landing_dir: str, raw: RawTables) -> DataFrame:
     """Append the records of classified batch files to the raw tables, and report on each file.
 
-    A file is ``converted``, ``unexpected``, or has ``failed`` with a ``problem``; a failed file
-    writes nothing and stops no other.
-
-    Converting again adds nothing twice. Every record names the piece of the file it came from, and
-    all records of a piece share one Parquet file, so a piece is either wholly there or absent.
+    A file is ``converted`` with every column that it has, is ``unexpected``, or has ``failed`` with
+    a ``problem``. A failed file writes nothing, stops no other, and is listed among the findings.
+    Every record names its file, so converting again adds nothing twice.
     """
     inspected = _inspect(files, landing_dir)
-    converted = inspected.where("status = 'converted'")
-    workloads = converted.groupBy("entity").agg(
-        F.sum("size").alias("total_bytes"),
-        F.min(F.unix_seconds(BATCH)).alias("oldest"),
-        F.max(F.unix_seconds(BATCH)).alias("newest"),
-    )
+    filled = inspected.where("status = 'converted' AND row_count > 0")
+    names = filled.select("entity", F.explode("header").alias("name")).distinct()
+    tables = names.groupBy("entity").agg(F.sort_array(F.collect_list("name")).alias("columns"))
     raw.create()
-    map_concurrently(raw.spark, partial(_append, converted, landing_dir, raw), workloads.collect())
-    row_count = F.when(F.col("status") == "converted", F.col("row_count")).alias("row_count")
-    problem = F.when(F.col("status") == "failed", F.col("problem")).alias("problem")
-    return inspected.select("path", "feed", BATCH, "entity", "status", row_count, problem)
-
-
-def _append(converted: DataFrame, landing_dir: str, raw: RawTables, workload: Row) -> None:
-    """Write those pieces of one entity's files that its table does not have yet."""
-    files = converted.where(F.col("entity") == workload.entity)
-    entity = _entity_of(files, workload.entity)
-    raw.create([entity])
-    oldest, newest = (F.timestamp_seconds(F.lit(workload[end])) for end in ("oldest", "newest"))
-    written = raw.sources(entity).where(F.col(BATCH).between(oldest, newest))
-    pieces = (
-        csv_files.readable_pieces(files)
-        .withColumn(SOURCE, F.concat_ws("@", "path", "start"))
-        .join(written.select(SOURCE).distinct(), SOURCE, "left_anti")
+    run_concurrently(
+        raw.spark,
+        partial(_report_unreadable, inspected, raw.findings),
+        *(partial(_append, filled, raw, table) for table in tables.collect()),
     )
-    pieces = csv_files.group_into_tasks(pieces, workload.total_bytes, BATCH)
-    raw.append(entity, csv_files.read_records(pieces, landing_dir, entity.columns, [SOURCE, BATCH]))
+    return inspected.select("path", "feed", BATCH, "entity", "status", "row_count", "problem")
 
 
-def _entity_of(files: DataFrame, name: str) -> Entity:
-    """A declared entity, or else one with every named column that its files' headers have."""
-    if name in ENTITY_NAMES:
-        return entity_named(name)
-    header_names = files.select(F.explode("header")).distinct().collect()
-    return text_entity(name, sorted({row[0] for row in header_names} - {"", SOURCE, BATCH}))
+def _append(inspected: DataFrame, raw: RawTables, table: Row) -> None:
+    """Write those files of one entity that its table does not have yet."""
+    entity = text_entity(table.entity, table.columns)
+    files = inspected.where(F.col("entity") == entity.name).withColumn(SOURCE, F.col("path"))
+    records = csv_files.read_records(raw.not_yet_in(entity, files), entity.columns, [SOURCE, BATCH])
+    raw.append(entity, records.toDF(SOURCE, BATCH, *map(stored_name, entity.columns)))
 
 
 def _inspect(files: DataFrame, landing_dir: str) -> DataFrame:
     """Inspect classified files once, which also fixes the list that later steps work from."""
     is_accepted = F.col("verdict") == "accepted"
-    bytes_to_read = F.when(is_accepted, F.col("size")).otherwise(0).alias("size")
-    wanted = files.select("path", "feed", BATCH, "entity", "verdict", bytes_to_read)
+    listed = files.select("path", "feed", BATCH, "entity", "verdict")
     status = (
         F.when(~is_accepted, "unexpected")
         .when(F.isnull("problem"), "converted")
         .otherwise("failed")
     )
-    described = csv_files.inspect_files(wanted, landing_dir)
-    inspected = set_aside(described.withColumn("status", status))
-    failed = inspected.where("status = 'failed'")
-    log_findings(logger, "unreadable files", failed.select("path", "problem"))
-    return inspected
+    inspected = csv_files.inspect_files(listed, landing_dir, only_if=is_accepted)
+    return set_aside(inspected.withColumn("status", status).hint("rebalance"))
+
+
+def _report_unreadable(inspected: DataFrame, findings: Findings) -> None:
+    findings.report(UNREADABLE_FILES, inspected.where("status = 'failed'").select("path", "problem"))

@@ -18,7 +18,7 @@ def classify_files(files: DataFrame, expected: Sequence[str] = ENTITY_NAMES) ->
     """Add the ``feed``, ``ingested_at`` and ``entity`` that each ``path`` names, and a ``verdict``.
 
     The verdict is ``accepted``, or the first reason to ignore the file: ``bad_path``, ``not_csv``,
-    ``bad_stamp`` or ``unexpected``.
+    ``bad_stamp`` or ``unexpected``. Without ``expected`` entities, every entity is accepted.
     """
     path = F.when(matches(F.col("path"), THREE_SEGMENTS), F.col("path"))
     routed = files.withColumns(
@@ -32,7 +32,7 @@ def classify_files(files: DataFrame, expected: Sequence[str] = ENTITY_NAMES) ->
         F.when(F.isnull("feed"), "bad_path")
         .when(~F.col("path").rlike(r"(?i)\.csv\z"), "not_csv")
         .when(F.isnull(BATCH), "bad_stamp")
-        .when(~F.col("entity").isin(*expected), "unexpected")
+        .when(F.lit(bool(expected)) & ~F.col("entity").isin(*expected), "unexpected")
         .otherwise("accepted")
     )
     return routed.withColumn("verdict", verdict)

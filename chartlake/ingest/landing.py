@@ -2,43 +2,111 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.entities import ENTITY_NAMES, expected_names
-from chartlake.findings import log_findings
+from chartlake.findings import Findings
 from chartlake.functions.parsing import matches
 from chartlake.functions.paths import THREE_SEGMENTS, entity_name, landing_path
 from chartlake.operators.joins import skew_join
-from chartlake.sources.archives import FAILED_ARCHIVE, extract_members, list_members
-from chartlake.sources.files import write_files
+from chartlake.sources.archives import EMPTY_ARCHIVE, FAILED_ARCHIVE, unpack_members
+from chartlake.sources.files import move_files, write_files
 from chartlake.sources.folders import Folder
-from chartlake.workspace import materialize
+from chartlake.sources.stored import StoredTable
+from chartlake.workspace import materialize, new_folder
 
-logger = logging.getLogger(__name__)
+_IDS_PER_BROADCAST = 2_000_000
 
 
 def land_archives(
-    archives: DataFrame, landing_dir: str, expected: str | Iterable[str] = ENTITY_NAMES
+    archives: DataFrame,
+    landing_dir: str,
+    expected: str | Iterable[str] = ENTITY_NAMES,
+    log_dir: str | None = None,
 ) -> DataFrame:
     """Land the expected entities' files at ``feed/batch stamp/base name``; report on each member.
 
     A member is ``landed``, ``skipped`` as another entity, or ``overwritten`` by a later member
-    with the same target. The winner is settled before anything is written, so tasks never compete
-    for a path and a rerun leaves the same files. A ``failed`` archive lands nothing.
+    with the same target. The winner is settled before any file is put in place, so tasks never
+    compete for a path and a rerun leaves the same files. A ``failed`` archive lands nothing.
+
+    The report is kept in ``log_dir``, and archives that it already has are not opened again. It is
+    written last, so a run that stops is simply run again.
+    """
+    spark, names = archives.sparkSession, expected_names(expected)
+    if not names:
+        raise ValueError("at least one expected entity is required")
+    log = StoredTable(spark, log_dir or new_folder(spark, "landed_members"))
+    earlier = log.read() if log.exists() else None
+    new = archives if earlier is None else _not_yet_landed(archives, earlier, names)
+
+    if new is not None:
+        with Folder(spark, landing_dir).scratch() as scratch:
+            members = materialize(_unpacked(new, archives, names, f"{landing_dir}/{scratch}"))
+            report = materialize(_settled(members, earlier))
+            unpacked_at = F.format_string(f"{scratch}/%d-%d", "archive_id", "member_number")
+            winners = report.where("is_new AND status = 'landed'")
+            move_files(winners.select(unpacked_at, "target_path"), landing_dir)
+        findings = Findings(spark, f"{log.path}/findings")
+        failed = members.where(F.col("member_number") == FAILED_ARCHIVE)
+        skipped = members.where("member_name IS NOT NULL AND target_path IS NULL")
+        findings.report("archives that cannot be unpacked", failed.select("archive_id", "feed"))
+        findings.report("skipped members", skipped.select("archive_id", "member_name"))
+        log.replace(report.drop("is_new"))
+    return log.read().where(F.col("member_number") != EMPTY_ARCHIVE)
+
+
+def restore_landing_folder(files: DataFrame, landing_dir: str) -> None:
+    """Turn a table of landed files (``path``, ``content``) back into a folder.
+
+    Files outside ``feed/batch/name`` belong to no batch and are left out.
+    """
+    Folder(files.sparkSession, landing_dir).create()
+    write_files(files.where(matches(F.col("path"), THREE_SEGMENTS)), landing_dir)
+
+
+def _not_yet_landed(
+    archives: DataFrame, earlier: DataFrame, names: Sequence[str]
+) -> DataFrame | None:
+    """The archives that are new, or have a skipped member that is now expected; None if none.
+
+    The range of their ids reaches the scan. The ids are broadcast, in parts of a bounded size, so
+    that no content is ever shuffled.
     """
-    names = expected_names(expected)
+    is_missed = F.expr("status = 'skipped'") & F.col("entity").isin(names)
+    done = earlier.groupBy("archive_id").agg(F.count_if(is_missed).alias("missed")).where("missed = 0")
+    ids = materialize(archives.select("archive_id").join(done, "archive_id", "left_anti"))
+    count, first, last = ids.selectExpr("count(*)", "min(archive_id)", "max(archive_id)").first()
+    if not count:
+        return None
+    in_range = archives.where(F.col("archive_id").between(first, last))
+    parts = math.ceil(count / _IDS_PER_BROADCAST)
+    some_ids = (ids.where(f"pmod(hash(archive_id), {parts}) = {part}") for part in range(parts))
+    found = (in_range.join(F.broadcast(some), "archive_id", "left_semi") for some in some_ids)
+    return reduce(DataFrame.union, found)
+
+
+def _unpacked(new: DataFrame, archives: DataFrame, names: Sequence[str], folder: str) -> DataFrame:
+    """The members of the new archives, with their ``entity`` and ``target_path``."""
     entity = entity_name("member_name")
     target = F.when(entity.isin(names), landing_path("feed", "fetched_at", "member_name"))
-    members = materialize(
-        list_members(archives)
-        .join(archives.select("archive_id", "feed", "fetched_at"), "archive_id")
-        .withColumns({"entity": entity, "target_path": target})
+    return (
+        unpack_members(new, names, folder)
+        .join(archives.select("archive_id", "feed", "fetched_at"), "archive_id", "left")
+        .withColumns({"entity": entity, "target_path": target, "is_new": F.lit(True)})
     )
 
+
+def _settled(members: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The new and the earlier members together, each with its ``status``."""
+    if earlier is not None:
+        others = earlier.join(members, "archive_id", "left_anti")
+        members = members.unionByName(others, allowMissingColumns=True)
     place = F.struct("archive_id", "member_number")
     winners = members.groupBy("target_path").agg(F.max(place).alias("winner"))
     status = (
@@ -47,7 +115,7 @@ def land_archives(
         .when(place == F.col("winner"), "landed")
         .otherwise("overwritten")
     )
-    report = skew_join(members, winners, ["target_path"], "left").select(
+    return skew_join(members, winners, ["target_path"], "left").select(
         "archive_id",
         "member_number",
         "member_name",
@@ -55,20 +123,5 @@ def land_archives(
         status.alias("status"),
         "target_path",
         "size_bytes",
+        "is_new",
     )
-
-    extract_members(archives, report.where("status = 'landed'"), landing_dir)
-    failed = members.where(F.col("member_number") == FAILED_ARCHIVE)
-    skipped = members.where("member_name IS NOT NULL AND target_path IS NULL")
-    log_findings(logger, "archives that cannot be unpacked", failed.select("archive_id", "feed"))
-    log_findings(logger, "skipped members", skipped.select("archive_id", "member_name"))
-    return report
-
-
-def restore_landing_folder(files: DataFrame, landing_dir: str) -> None:
-    """Turn a table of landed files (``path``, ``content``) back into a folder.
-
-    Files outside ``feed/batch/name`` belong to no batch and are left out.
-    """
-    Folder(files.sparkSession, landing_dir).create()
-    write_files(files.where(matches(F.col("path"), THREE_SEGMENTS)), landing_dir)

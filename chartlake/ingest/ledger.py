@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.entities import BATCH
-from chartlake.findings import log_findings
+from chartlake.findings import Findings
 from chartlake.functions.parsing import parse_stamp
 from chartlake.functions.times import format_stamp
 from chartlake.operators.joins import skew_join
@@ -17,7 +16,7 @@ from chartlake.sources.deliveries import LEDGER_SCHEMA
 from chartlake.sources.literals import empty_table
 from chartlake.sources.stored import StoredTable
 
-logger = logging.getLogger(__name__)
+INVALID_ENTRIES = "invalid ledger entries"
 
 
 def is_valid_entry() -> Column:
@@ -72,6 +71,7 @@ class Ledger:
     """A stored ledger. A stop leaves either the old or the new one whole."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.findings = Findings(spark, f"{path}/findings")
         self._table = StoredTable(spark, path)
 
     def entries(self) -> DataFrame:
@@ -85,7 +85,10 @@ class Ledger:
         self._table.replace(entries)
 
     def record(self, batches: DataFrame, run_time: datetime) -> DataFrame:
-        """Enter ``batches`` as ``upsert_entries`` does, and return the ledger as stored."""
+        """Enter ``batches`` as ``upsert_entries`` does, and return the ledger as stored.
+
+        The invalid entries that this drops are kept among the ledger's ``findings``.
+        """
         entries = self.entries()
-        log_findings(logger, "dropping invalid ledger entries", entries.where(~is_valid_entry()))
+        self.findings.report(INVALID_ENTRIES, entries.where(~is_valid_entry()))
         return self._table.replace(upsert_entries(entries, batches, run_time))

@@ -9,17 +9,24 @@ from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.concurrency import map_concurrently
-from chartlake.entities import ENTITIES, PATIENTS
-from chartlake.ingest import conversion, discovery, landing
+from chartlake.entities import BATCH, ENTITIES, PATIENTS
+from chartlake.ingest import bundles, conversion, discovery, landing
 from chartlake.ingest.ledger import Ledger
-from chartlake.quality.profiles import batch_totals
-from chartlake.sources.deliveries import read_batch_ledger, read_landing_files, read_source_archives
+from chartlake.quality.profiles import batch_totals, delivered_columns
+from chartlake.sources.deliveries import (
+    read_batch_ledger,
+    read_fhir_bundles,
+    read_landing_files,
+    read_source_archives,
+)
 from chartlake.sources.raw import RawTables
 from chartlake.workspace import new_folder
 
 RECONVERSION_TIME = datetime(2025, 1, 2, tzinfo=UTC)
+SECOND_RUN_FROM = datetime(2024, 11, 1, tzinfo=UTC)
 
 
 def land_source_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +68,28 @@ def convert_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("problem")
 
 
+def convert_undeclared_data(
+    spark: SparkSession, data_dir: str, cutoff: datetime = SECOND_RUN_FROM
+) -> DataFrame:
+    """Convert every entity with whatever columns it has, and describe the columns that read back.
+
+    The batches before ``cutoff`` are converted first, so the tables gain columns in the second run.
+    """
+    files, root = discovery.batch_files(read_landing_files(spark, data_dir)), new_folder(spark, "lake")
+    raw, ledger = RawTables(spark, f"{root}/raw"), Ledger(spark, f"{root}/ledger")
+    for arrives in (F.col(BATCH) < cutoff, F.col(BATCH) >= cutoff):
+        landing.restore_landing_folder(files.where(arrives), f"{root}/landing")
+        conversion.convert_new_batches(f"{root}/landing", raw, ledger, expected=[])
+    return delivered_columns(raw)
+
+
+def ingest_fhir_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the fetched FHIR bundles into the six raw tables, and list the records as JSON."""
+    raw = RawTables(spark, new_folder(spark, "raw"))
+    bundles.ingest_bundles(read_fhir_bundles(spark, data_dir), raw)
+    return bundles.records_as_json(raw)
+
+
 def batch_ledger_upsert(
     spark: SparkSession, data_dir: str, run_time: datetime = RECONVERSION_TIME
 ) -> DataFrame:

@@ -27,12 +27,6 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``incoming``, plus the stored rows whose key it does not have. Null equals null."""
-    kept = skew_join(stored, incoming.select(*key), key, "left_anti", nulls_match=True)
-    return kept.unionByName(incoming)
-
-
 def reconcile(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
@@ -75,8 +69,8 @@ def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Da
     )
 
 
-def distinct_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each row of a stream the first time it is seen, optionally under a (column, delay) watermark.
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each row of a stream the first time it is seen.
 
     Streaming deduplication has no partial step, so all copies of a row would travel to one task.
     Here every task first drops the copies among the rows it has at hand.
@@ -89,5 +83,4 @@ def distinct_stream(rows: DataFrame, watermark: tuple[str, str] | None = None) -
 
     # A declared schema also keeps that of the state fixed. Inferred nullability would differ in an
     # increment that brings this stream no rows, and Spark would then refuse to resume.
-    thinned = rows.mapInArrow(thin_out, rows.schema.toNullable())
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()

@@ -33,21 +33,19 @@ def run_daily(
 ) -> DailyRun:
     """Land ``archives``, convert the new batches, refresh every model and run the checks.
 
-    ``root`` holds the folders ``landing``, ``raw``, ``ledger`` and ``warehouse``. Failed archives,
-    files and checks stop nothing; they are logged, and kept in the warehouse's ``landed_members``,
-    ``converted_files`` and ``check_results``. Every stage can be repeated without effect, so a run
-    that stopped anywhere is completed by running it again.
+    ``root`` holds the folders ``landing``, ``landed_members``, ``raw``, ``ledger`` and ``warehouse``.
+    Only archives and batches that earlier runs have not seen are opened. Failed archives, files and
+    checks stop nothing; they are logged, and kept in ``landed_members``, the raw tables' findings
+    and the warehouse's ``check_results``. Every stage can be repeated without effect, so a run that
+    stopped anywhere is completed by running it again.
     """
     spark = archives.sparkSession
     names = expected_names(expected)
     landing_dir, raw = f"{root}/landing", RawTables(spark, f"{root}/raw")
-    members = land_archives(archives, landing_dir, names)
+    members = land_archives(archives, landing_dir, names, f"{root}/landed_members")
     files = convert_new_batches(landing_dir, raw, Ledger(spark, f"{root}/ledger"), names)
     warehouse = Warehouse(raw, f"{root}/warehouse")
     outcomes = run_concurrently(
-        spark,
-        partial(warehouse.table("landed_members").replace, members),
-        partial(warehouse.table("converted_files").replace, files),
-        warehouse.refresh,
+        spark, partial(warehouse.table("converted_files").replace, files), warehouse.refresh
     )
-    return DailyRun(warehouse, *outcomes)
+    return DailyRun(warehouse, members, *outcomes)

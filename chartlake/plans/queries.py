@@ -26,8 +26,10 @@ from chartlake.entities import (
 )
 from chartlake.models import intermediate, staging
 from chartlake.models.records import Records
-from chartlake.plans import upkeep
+from chartlake.operators.joins import skew_join
+from chartlake.plans import research, upkeep
 from chartlake.plans.daily import run_daily
+from chartlake.plans.dictionary import publish_dictionary
 from chartlake.plans.warehouse import DIMENSIONS, Warehouse
 from chartlake.quality.suites import intermediate_checks
 from chartlake.sources.deliveries import read_source_archives
@@ -37,6 +39,8 @@ from chartlake.workspace import new_folder
 
 CUTOFF = datetime(2024, 7, 1, tzinfo=UTC)
 LATE_PERIOD = (datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 4, 1, tzinfo=UTC))
+# Known to everyone, so it serves only for trying the extract out on invented records.
+SAMPLE_SECRET = "not a secret"
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -56,6 +60,25 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.row_counts()
 
 
+def publish_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model, and describe each column with its type, sources and number of nulls."""
+    warehouse = Warehouse.temporary(spark, data_dir)
+    warehouse.refresh(full=True)
+    return publish_dictionary(warehouse)
+
+
+def export_research_extract(
+    spark: SparkSession, data_dir: str, secret: str = SAMPLE_SECRET, k: int = 5
+) -> DataFrame:
+    """Release the records under pseudonyms, and list each event with its patient's profile."""
+    destination = new_folder(spark, "research")
+    extract = research.export_extract(Records.at(spark, data_dir), destination, secret, k)
+    events = (rows.withColumn("entity", F.lit(name)) for name, rows in extract.events.items())
+    return skew_join(reduce(DataFrame.union, events), extract.patients, ["patient_token"]).select(
+        "entity", "patient_token", "encounter_token", *research.PROFILE, "code", "start_year"
+    )
+
+
 def dim_patients(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Keep the patient dimension current by merging the latest version of each patient."""
     return _merged_dimension(Warehouse.temporary(spark, data_dir), PATIENTS, cutoff)

@@ -137,3 +137,19 @@ BUILD_WAREHOUSE = over_models(
         for model, rows in layer_models.items()
     )
 )
+
+RESEARCH_EVENTS_WITHOUT_TOKENS = over_models(
+    """SELECT entity, if(peers >= 5, gender, NULL) AS gender, if(peers >= 5, state, NULL) AS state,
+              if(peers >= 5, decade, NULL)::int AS birth_decade, code,
+              year(start_date)::int AS start_year
+       FROM all_events JOIN released USING (patient_id)""",
+    released="""
+        SELECT patient_id, gender, state, year(birth_date) // 10 * 10 AS decade,
+               count(*) OVER (PARTITION BY gender, state, year(birth_date) // 10) AS peers
+        FROM patients WHERE patient_id != '' AND birth_date IS NOT NULL""",
+    all_events=" UNION ALL ".join(
+        f"SELECT '{kind}s' AS entity, patient_id, {kind}_code AS code, start_date"
+        f" FROM int_patient_{kind}s"
+        for kind in ("encounter", "condition", "medication")
+    ),
+)

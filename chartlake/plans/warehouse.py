@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chartlake.concurrency import map_concurrently, run_concurrently
 from chartlake.entities import BATCH, ENTITIES, EVENTS, PATIENTS, REGISTERS, Entity
 from chartlake.models import intermediate, marts, staging
+from chartlake.models.descriptions import described
 from chartlake.quality.checks import CheckResults, Suite, run_checks
 from chartlake.quality.suites import WAREHOUSE_SUITE
 from chartlake.sources.raw import RawTables
@@ -59,6 +60,19 @@ LAYERS = {
     **dict.fromkeys([*DIMENSIONS.values(), *MARTS], "mart"),
 }
 
+# The models and raw tables that each model is directly built from.
+INPUTS = {
+    **{entity.staging_model: (f"raw_{entity.name}",) for entity in ENTITIES},
+    AGE_BAND_MODEL: (),
+    **{entity.intermediate_model: (entity.staging_model,) for entity in REGISTERS},
+    **{
+        event.intermediate_model: (event.staging_model, PATIENTS.intermediate_model, AGE_BAND_MODEL)
+        for event in EVENTS
+    },
+    **{name: (entity.intermediate_model,) for entity, name in DIMENSIONS.items()},
+    **{name: mart.inputs for name, mart in MARTS.items()},
+}
+
 _STAGED = {entity.staging_model: entity for entity in ENTITIES}
 _MERGE_KEYS = {
     **{entity.intermediate_model: entity.merge_key for entity in ENTITIES},
@@ -71,7 +85,7 @@ def newer_than_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
 
     The limit is a literal, so Spark skips the older partitions without opening them.
     """
-    newest = table.greatest(F.unix_micros(BATCH))
+    newest = table.high_water_mark()
     return rows if newest is None else rows.where(F.col(BATCH) > F.timestamp_micros(F.lit(newest)))
 
 
@@ -103,13 +117,14 @@ class Warehouse:
         """The stored table of that name."""
         if name not in self._tables:
             key = _MERGE_KEYS.get(name, ())
-            self._tables[name] = StoredTable(self.spark, f"{self.root}/{name}", key)
+            mark = F.unix_micros(BATCH) if key else None
+            self._tables[name] = StoredTable(self.spark, f"{self.root}/{name}", key, mark)
         return self._tables[name]
 
     def model(self, name: str) -> DataFrame:
-        """The rows of any model in ``LAYERS``."""
+        """The rows of any model in ``LAYERS``, with each column's meaning as its comment."""
         if name in _STAGED:
-            return staging.stage(self.raw.read(_STAGED[name]), _STAGED[name])
+            return described(staging.stage(self.raw.read(_STAGED[name]), _STAGED[name]), name)
         if name in MARTS and not MARTS[name].stored:
             return self._derive(name)
         return self.table(name).read()
@@ -144,7 +159,7 @@ class Warehouse:
         """
         table, raw = self.table(entity.intermediate_model), self.raw.read(entity)
         if full or not table.exists():
-            table.replace(self.build(entity, raw))
+            table.replace(described(self.build(entity, raw), entity.intermediate_model))
         elif not (new_rows := newer_than_stored(raw, table)).isEmpty():
             stale = intermediate.is_unbanded() if remove_stale and entity in EVENTS else None
             table.merge(self.build(entity, new_rows, keep_unbanded=remove_stale), remove_if=stale)
@@ -166,7 +181,8 @@ class Warehouse:
 
     def store_age_bands(self) -> DataFrame:
         """Store the age bands and return them."""
-        return self.table(AGE_BAND_MODEL).replace(intermediate.age_band_table(self.spark))
+        bands = described(intermediate.age_band_table(self.spark), AGE_BAND_MODEL)
+        return self.table(AGE_BAND_MODEL).replace(bands)
 
     def store_marts(self) -> None:
         """Rebuild those of the ``MARTS`` that are tables."""
@@ -190,4 +206,4 @@ class Warehouse:
         return reduce(DataFrame.union, counts).toDF("model", "layer", "row_count")
 
     def _derive(self, name: str) -> DataFrame:
-        return MARTS[name].build(*map(self.model, MARTS[name].inputs))
+        return described(MARTS[name].build(*map(self.model, MARTS[name].inputs)), name)

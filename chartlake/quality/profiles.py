@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import BATCH, Entity, Kind
 from chartlake.models.staging import PARSERS, with_record_key
-from chartlake.sources.literals import literal_table
+from chartlake.sources.literals import empty_table, literal_table
+from chartlake.sources.raw import RawTables, delivered_name
 
 
 def batch_totals(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -27,6 +28,24 @@ def batch_totals(raw: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def delivered_columns(raw: RawTables) -> DataFrame:
+    """Per entity and named column that was ever delivered: how full it is, and since which batch."""
+    cells = empty_table(raw.spark, f"entity string, {BATCH} timestamp, column_name string, value string")
+    for entity in raw.delivered_entities():
+        rows = raw.read_as_delivered(entity)
+        names = [delivered_name(column) for column in rows.drop(BATCH).columns]
+        values = F.map_from_arrays(F.lit(names), F.expr(f"array(* EXCEPT ({BATCH}))"))
+        cells = cells.union(rows.select(F.lit(entity.name), BATCH, F.explode(values)))
+    named = cells.where(~F.col("column_name").isin("", BATCH))
+    return named.groupBy("entity", "column_name").agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("value_count"),
+        F.count_if(F.col("value") == "").alias("empty_count"),
+        F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("characters"),
+        F.min(F.when(F.isnotnull("value"), F.col(BATCH))).alias(f"first_{BATCH}"),
+    )
+
+
 def column_profile(tables: Mapping[Entity, DataFrame]) -> DataFrame:
     """Per raw column: rows, missing values, variety, and texts that typing would turn into null.
 

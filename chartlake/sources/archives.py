@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import io
 import lzma
+import posixpath
 import sys
 import zipfile
 import zlib
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartlake.sources.files import Batches, TaskFolder
 from chartlake.sources.folders import Folder
@@ -20,6 +22,7 @@ from chartlake.sources.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FAILED_ARCHIVE = 0
+EMPTY_ARCHIVE = -1
 
 _READ_BYTES = 1 << 20
 # What the standard library raises on content that is damaged, encrypted or no archive at all.
@@ -35,11 +38,18 @@ _UNPACKING_ERRORS = (
 )
 
 
-def list_members(archives: DataFrame) -> DataFrame:
+class _Damaged(Exception):
+    """An archive cannot be read, as opposed to a file that cannot be written."""
+
+
+def unpack_members(archives: DataFrame, entities: Collection[str], root: str) -> DataFrame:
     """One row per file in each archive, numbered from 1 in archive order.
 
-    An archive that cannot be wholly unpacked gives only one row, numbered ``FAILED_ARCHIVE``.
+    The files of the given entities are written to ``root/<archive_id>-<member_number>`` on the way,
+    so each archive is unpacked once, where it is read. One that cannot be wholly unpacked gives
+    only a row numbered ``FAILED_ARCHIVE``, and one without files a row numbered ``EMPTY_ARCHIVE``.
     """
+    uri = Folder(archives.sparkSession, root).uri
     schema = pa.schema(
         {
             "archive_id": pa.int64(),
@@ -50,12 +60,15 @@ def list_members(archives: DataFrame) -> DataFrame:
     )
 
     def task(batches: Batches) -> Batches:
+        folder = TaskFolder(uri)
         for batch in batches:
-            rows = [
-                (archive_id.as_py(), *member)
-                for archive_id, content in zip(batch["archive_id"], batch["content"])
-                for member in _verified_members(content.as_py())
-            ]
+            rows = []
+            for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["content"]):
+                try:
+                    members = list(_unpack(archive_id, content.as_py(), entities, folder))
+                except _Damaged:
+                    members = [(FAILED_ARCHIVE, None, None)]
+                rows += [(archive_id, *each) for each in members or [(EMPTY_ARCHIVE, None, None)]]
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema)
 
@@ -64,44 +77,30 @@ def list_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def extract_members(archives: DataFrame, members: DataFrame, root: str) -> None:
-    """Write each member (``archive_id``, ``member_number``) at its ``target_path`` in ``root``."""
-    uri = Folder(archives.sparkSession, root).uri
-
-    def task(batches: Batches) -> Batches:
-        folder = TaskFolder(uri)
-        for batch in batches:
-            for content, targets in zip(batch["content"], batch["targets"]):
-                with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                    files = _files(archive)
-                    for target in targets.as_py():
-                        with archive.open(files[target["member_number"] - 1]) as member:
-                            folder.write(target["target_path"], member)
-            yield batch.select(["archive_id"])
-
-    targets = members.groupBy("archive_id").agg(
-        F.collect_list(F.struct("member_number", "target_path")).alias("targets")
-    )
-    wanted = archives.select("archive_id", "content").join(targets, "archive_id")
-    wanted.mapInArrow(task, "archive_id long").write.save(format="noop", mode="append")
+def _unpack(
+    archive_id: int, content: bytes | None, entities: Collection[str], folder: TaskFolder
+) -> Iterator[tuple[int, str, int]]:
+    """Number, name and size of each file. Reading it to its end verifies its checksum."""
+    with _reading():
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+    files = (member for member in archive.infolist() if not member.filename.endswith("/"))
+    for number, member in enumerate(files, 1):
+        if posixpath.splitext(posixpath.basename(member.filename))[0].lower() in entities:
+            with folder.create(f"{archive_id}-{number}") as file:
+                size = sum(map(file.write, _parts(archive, member)))
+        else:
+            size = sum(map(len, _parts(archive, member)))
+        yield number, member.filename, size
 
 
-def _files(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [member for member in archive.infolist() if not member.filename.endswith("/")]
+def _parts(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    with _reading(), archive.open(member) as stream:
+        yield from iter(lambda: stream.read(_READ_BYTES), b"")
 
 
-def _verified_members(content: bytes | None) -> list[tuple[int, str | None, int | None]]:
-    """Number, name and size of each file. Reading it to its end verifies its checksum."""
+@contextmanager
+def _reading() -> Iterator[None]:
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return [
-                (number, member.filename, _unpacked_size(archive, member))
-                for number, member in enumerate(_files(archive), 1)
-            ]
-    except _UNPACKING_ERRORS:
-        return [(FAILED_ARCHIVE, None, None)]
-
-
-def _unpacked_size(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> int:
-    with archive.open(member) as stream:
-        return sum(map(len, iter(lambda: stream.read(_READ_BYTES), b"")))
+        yield
+    except _UNPACKING_ERRORS as error:
+        raise _Damaged from error

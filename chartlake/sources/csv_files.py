@@ -1,231 +1,105 @@
 """CSV files read as pure text, each under its own header.
 
-Commas separate fields, and LF or CRLF ends a record. In a field that starts with a double quote,
-commas and line breaks are data and ``""`` is one quote. Empty lines do not count.
-
-Spark's CSV reader does not fit: it applies one column order to all files, cannot tell that a file
-was cut off inside a quote, and cannot split a file whose fields may hold line breaks. Here files
-are cut into pieces of whole records, and the pieces are parsed by JVM expressions.
+Spark's CSV reader does the parsing. It cannot tell that a file is damaged, so each file is first
+checked in one light pass, which also finds its header and the options it has to be read with.
 """
 
 from __future__ import annotations
 
-import math
+import hashlib
+import io
+import re
 from collections.abc import Sequence
-from functools import cache
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from chartlake.functions.parsing import matches
-from chartlake.operators.partitioning import spread
-from chartlake.operators.sequences import accumulate_earlier
-from chartlake.sources.files import read_ranges
-
-PIECE_BYTES = 16 << 20
-_MIN_TASK_BYTES = 4 << 20
-_MAX_TASK_BYTES = 256 << 20
-_SLICES_PER_GROUP = 256
-
-# A quote opens a quoted field only at the start of a field; elsewhere it is plain text. All repeats
-# are possessive, so matching takes linear time and no stack however long a field is.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_OPENING_QUOTE = r'(?<![^,\n])"'
-_PLAIN_TEXT = r'[^"\r\n]++|\r(?!\n)|(?<=[^,\n])"'
-_CLOSED_RECORD = rf'(?:{_PLAIN_TEXT}|{_OPENING_QUOTE}{_IN_QUOTES}")++'
-_RECORD = rf'(?:{_PLAIN_TEXT}|{_OPENING_QUOTE}{_IN_QUOTES}(?:"|\z))++'
-_COMMA_AND_FIELD = rf',((?:"{_IN_QUOTES}")?+[^,]*+)'
+from chartlake.operators.joins import broadcast_if_small
+from chartlake.operators.partitioning import task_count
+from chartlake.sources.csv_check import CHECK_SCHEMA, check_file, write_regular
+from chartlake.sources.files import TaskFolder
+from chartlake.sources.folders import Folder
+from chartlake.workspace import new_folder
 
+# Paths that Spark takes literally: no pattern, no dots for a folder, no hidden name or one with a colon.
+_PLAIN_PATH = re.compile(r"(?:(?!\.\.?/)[^/*?{}\[\]\\]+/)*(?![._])[^/*?{}\[\]\\:]+(?i:\.csv)")
+_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
+_INSPECTED_SCHEMA = CHECK_SCHEMA.append(pa.field("location", pa.string()))
 
-def inspect_files(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Check the files (``path``, ``size``) under ``root``, as ``inspect_contents`` does."""
-    pieces = spread(_cut_into_pieces(files, root, piece_bytes), "path", "start")
-    return _inspect_pieces(read_ranges(pieces, root), files.columns)
 
+def inspect_files(files: DataFrame, root: str, only_if: Column | None = None) -> DataFrame:
+    """Add what ``check_file`` finds for each ``path`` under ``root``, and its ``location``.
 
-def inspect_contents(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each file by what a reader has to know about it.
-
-    That is its ``header`` in lower case, its ``row_count``, the ``pieces`` to read it in, and the
-    ``problem`` that makes it unreadable, if any: ``not_utf8``, ``no_header``, ``open_quote`` or
-    ``wide_record``.
+    That is where Spark can read it. The rare file whose name or quoting Spark would take for
+    something else is copied into the session's shared folder, with every field in quotes. Files
+    for which ``only_if`` does not hold are not opened, and get nulls.
     """
-    pieces = files.withColumns(
-        {
-            "start": F.lit(0).cast("long"),
-            "end": F.octet_length("content").cast("long"),
-            "content": F.expr("substr(content, if(startswith(content, '\ufeff'), 2, 1))"),
-        }
-    )
-    return _inspect_pieces(pieces, [column for column in files.columns if column != "content"])
-
-
-def readable_pieces(inspected: DataFrame) -> DataFrame:
-    """One row per piece of each readable file, as ``read_records`` takes them."""
-    exploded = inspected.where("problem IS NULL").select(
-        "*", F.posexplode("pieces").alias("piece_number", "piece")
-    )
-    pieces = exploded.selectExpr("*", "piece.*", "piece_number = 0 AS has_header")
-    return pieces.drop("pieces", "piece_number", "piece")
-
-
-def group_into_tasks(pieces: DataFrame, total_bytes: int, *together: str) -> DataFrame:
-    """Pack the pieces into tasks of equal bytes, those that agree on ``together`` side by side.
-
-    The records then need no shuffle to end up in few, well-sized files per partition.
-    """
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    task_bytes = min(max(total_bytes / cores, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    if total_bytes <= task_bytes:
-        return pieces.repartition(1)
-    placed = accumulate_earlier(
-        pieces.withColumn("bytes", F.expr("end - start")),
-        key=[],
-        order=F.struct("path", "start"),
-        slice_of=F.struct(*together, F.pmod(F.hash("path", "start"), F.lit(_SLICES_PER_GROUP))),
-        bytes_before=(F.sum, "bytes"),
-    )
-    task = F.expr(f"int(coalesce(bytes_before, 0) / {task_bytes})")
-    return placed.repartitionById(math.ceil(total_bytes / task_bytes), task).select(*pieces.columns)
-
-
-def read_records(
-    pieces: DataFrame, root: str, columns: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """One row per record: the piece's columns in ``keep``, then ``columns`` as text.
-
-    A column that the header lacks is null; a field that a short record lacks is empty.
-    """
-    wanted = pieces.withColumn("names", F.lit(list(columns))).selectExpr(
-        *dict.fromkeys((*keep, "path", "start", "end", "has_header")),
-        "size(header) AS width",
-        "transform(names, name -> int(nullif(array_position(header, name), 0) - 1)) AS positions",
-    )
-    padded = "if(size(fields) < width, concat(fields, array_repeat('', width)), fields)"
-    values = (f"get(padded, get(positions, {n}))" for n in range(len(columns)))
-    return (
-        read_ranges(wanted, root)
-        .select("*", F.posexplode(_records("content")).alias("number", "record"))
-        .where("number > 0 OR NOT has_header")
-        .withColumn("fields", _fields("record"))
-        .withColumn("padded", F.expr(padded))
-        .selectExpr(*keep, *values)
-        .toDF(*keep, *columns)
-    )
-
-
-def _records(content: str) -> Column:
-    """The texts of the records. One that leaves a quote open runs to the end."""
-    return F.regexp_extract_all(F.col(content).cast("string"), F.lit(_RECORD), 0)
-
-
-@cache
-def _fields(column: str) -> Column:
-    """The unquoted fields of the record in a column."""
-    record = F.col(column)
-    quoted = rf'(?s)\A"({_IN_QUOTES})"(.*)'
-
-    def unquote(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-        unquoted = F.concat(inside, F.regexp_extract(field, quoted, 2))
-        return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(as_written, unquote))
-    return with_quotes.otherwise(F.split(record, ","))
-
-
-def _field_count(record: Column) -> Column:
-    with_quotes = F.regexp_count(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), with_quotes).otherwise(commas + 1)
-
+    spark = files.sparkSession
+    folders = Folder(spark, root), Folder(spark, new_folder(spark, "regular_csv"))
+    (root_uri, root_path), (copy_uri, copy_path) = ((each.uri, each.path) for each in folders)
+
+    def inspect(path: str) -> dict:
+        with TaskFolder(root_uri).open(path) as file:
+            found = check_file(file)
+            if found["problem"] or found["is_regular"] and _PLAIN_PATH.fullmatch(path):
+                return found | {"location": f"{root_path}/{path}"}
+            name = f"{hashlib.sha256(path.encode()).hexdigest()}.csv"
+            file.seek(0)
+            with TaskFolder(copy_uri).create(name) as copy:
+                write_regular(file, copy)
+        return found | {"location": f"{copy_path}/{name}", "record_end": "\n"}
+
+    @F.arrow_udf(from_arrow_schema(_INSPECTED_SCHEMA))
+    def inspect_all(paths: pa.Array) -> pa.Array:
+        found = [path and inspect(path) for path in paths.to_pylist()]
+        return pa.array(found, pa.struct(_INSPECTED_SCHEMA))
+
+    wanted = F.col("path") if only_if is None else F.when(only_if, F.col("path"))
+    inspected = files.repartition(task_count(spark)).withColumn("_found", inspect_all(wanted))
+    return inspected.select(*files.columns, "_found.*")
 
-def _leaves_quote_open(text: Column) -> Column:
-    return ~matches(text, rf"(?:{_CLOSED_RECORD}|\r?\n)*+")
-
-
-def _inspect_pieces(pieces: DataFrame, file_columns: Sequence[str]) -> DataFrame:
-    parsed = pieces.select(
-        *file_columns,
-        F.struct("start", "end").alias("piece"),
-        F.is_valid_utf8(F.col("content").cast("string")).alias("is_utf8"),
-        _records("content").alias("records"),
-    )
-    measured = parsed.select(
-        *file_columns,
-        "is_utf8",
-        F.expr("if(size(records) > 0, piece, NULL) AS piece"),
-        F.size("records").alias("record_count"),
-        F.get("records", 0).alias("first_record"),
-        F.array_max(F.transform("records", _field_count)).alias("width"),
-        _leaves_quote_open(F.try_element_at("records", F.lit(-1))).alias("is_open"),
-    )
-    files = measured.groupBy(*file_columns).agg(
-        F.bool_and("is_utf8").alias("is_utf8"),
-        F.sort_array(F.collect_list("piece")).alias("pieces"),
-        (F.sum("record_count") - 1).alias("row_count"),
-        F.lower(F.min_by("first_record", "piece.start")).alias("header"),
-        F.max("width").alias("width"),
-        F.bool_or("is_open").alias("is_open"),
-    )
-    problem = """
-        CASE WHEN NOT is_utf8 THEN 'not_utf8'
-             WHEN header IS NULL THEN 'no_header'
-             WHEN is_open THEN 'open_quote'
-             WHEN width > size(header) THEN 'wide_record'
-        END AS problem"""
-    return files.withColumn("header", _fields("header")).select(
-        *file_columns, "header", "row_count", "pieces", F.expr(problem)
-    )
 
+def inspect_contents(files: DataFrame) -> DataFrame:
+    """Replace the ``content`` of each file by what ``check_file`` finds."""
 
-def _cut_into_pieces(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
-    """Cut files into byte ranges (``start``, ``end``) of whole records.
+    @F.arrow_udf(from_arrow_schema(CHECK_SCHEMA))
+    def check(contents: pa.Array) -> pa.Array:
+        found = [check_file(io.BytesIO(content.as_py())) for content in contents]
+        return pa.array(found, pa.struct(CHECK_SCHEMA))
 
-    Whether a line break ends a record depends on all quotes before it. So each block of a large
-    file is scanned, in parallel, for both cases: that it begins outside quotes or inside. A block
-    either keeps that state, flips it, or ends the same way regardless, and a window over these few
-    facts per block settles how each one really begins.
-    """
-    in_order = Window.partitionBy("path").orderBy("block")
-    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True)
-    ends_open = (F.coalesce(settled.over(in_order), F.lit(0)) + F.col("flips")) % 2 == 1
-    cuts = (
-        _scan_blocks(files, root, piece_bytes)
-        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(in_order))
-        .withColumn("ends_open", ends_open)
-        .withColumn("begins_open", F.lag("ends_open", 1, False).over(in_order))
-        .withColumn("never_closes", F.last("ends_open").over(whole_file))
-        .withColumn("start", F.expr("if(begins_open, cut_if_open, cut_if_closed)"))
-        .where("start IS NOT NULL")
-    )
-    # A quote that never closes would make the whole rest of its file one piece. The block in which
-    # it opens is enough to find the file unreadable.
-    last_end = F.expr(f"if(never_closes, block + {piece_bytes}, size)")
-    end = F.coalesce(F.lead("start").over(in_order), last_end)
-    return cuts.select(*files.columns, "start", end.alias("end"))
+    checked = files.withColumn("content", check(F.col("content").cast("binary")))
+    return checked.select("*", "content.*").drop("content")
 
 
-def _scan_blocks(files: DataFrame, root: str, piece_bytes: int) -> DataFrame:
-    """For both ways in which a block may begin: where its first record starts, and how it ends.
+def read_records(inspected: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per record of the readable files: the file's columns in ``keep``, then ``columns``.
 
-    A file of one block is given an empty range, so it is not opened.
+    ``inspected`` is a stored result of ``inspect_files``. A column that the header lacks is null; a
+    field that a short record lacks is empty. Fields are read by position and then looked up by each
+    file's header, so there are at most three scans however many layouts there are.
     """
-    blocks = files.withColumn(
-        "start", F.expr(f"explode(sequence(0, greatest(size - 1, 0), {piece_bytes}))")
-    ).withColumn("end", F.expr(f"if(size > {piece_bytes}, start + {piece_bytes}, 0)"))
-
-    # One character per byte, so that lengths are offsets even if the file is not UTF-8.
-    text = F.decode("content", "ISO-8859-1")
-    reopened = F.concat(F.lit('"'), text)
-    rest_of_record = F.regexp_substr(reopened, F.lit(rf"\A{_CLOSED_RECORD}\r?\n"))
-    return read_ranges(spread(blocks, "path", "start"), root).select(
-        *files.columns,
-        F.col("start").alias("block"),
-        F.col("content_start").alias("cut_if_closed"),
-        (F.col("content_start") + F.length(rest_of_record) - 1).alias("cut_if_open"),
-        _leaves_quote_open(text).alias("opens"),
-        _leaves_quote_open(reopened).alias("stays_open"),
+    files = inspected.where("problem IS NULL AND row_count > 0")
+    kinds = files.groupBy("record_end").agg(F.collect_list("location"), F.max(F.size("header")))
+
+    def scan(record_end: str | None, locations: list[str], width: int) -> DataFrame:
+        names = [f"field_{number}" for number in range(width)]
+        reader = inspected.sparkSession.read.schema(", ".join(f"{name} string" for name in names))
+        reader = reader.options(maxColumns=width + 1, **_OPTIONS)
+        records = reader.csv(locations, multiLine=bool(record_end), lineSep=record_end)
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return records.select(F.array(*names).alias("_fields"), location.alias("location"))
+
+    scans = [scan(*kind) for kind in kinds.collect() or [(None, [], 1)]]
+    position = "int(nullif(array_position(header, name), 0) - 1)"
+    layouts = files.withColumn("_names", F.lit(list(columns)).cast("array<string>")).selectExpr(
+        *keep,
+        "location",
+        f"transform(_names, name -> {position}) AS _at",
     )
+    records = reduce(DataFrame.union, scans).join(broadcast_if_small(layouts), "location")
+    values = (f"nvl2(_at[{n}], nvl(_fields[_at[{n}]], ''), NULL)" for n in range(len(columns)))
+    return records.selectExpr(*keep, *values).toDF(*keep, *columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE_SCHEMA = "archive_id long, feed string, fetched_at timestamp, content binary"
+BUNDLE_SCHEMA = "bundle_id long, feed string, fetched_at timestamp, content string"
 FILE_SCHEMA = "path string, modified_at timestamp, content string"
 LEDGER_SCHEMA = "feed string, ingested_at string, transformed_at string"
 
@@ -14,6 +15,11 @@ def read_source_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/source_archives.parquet")
 
 
+def read_fhir_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per FHIR bundle fetched from a feed, as JSON text."""
+    return spark.read.schema(BUNDLE_SCHEMA).parquet(f"{data_dir}/fhir_bundles.parquet")
+
+
 def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landing folder kept as a table: one row per file, with its relative path."""
     return spark.read.schema(FILE_SCHEMA).parquet(f"{data_dir}/landing_files.parquet")

@@ -1,300 +1,107 @@
-"""FHIR R4 bundles in JSON, flattened into the columns of the six raw entities.
+"""Taking FHIR R4 bundles apart into resources, and resolving the references between them.
 
-Values stay text, as in CSV deliveries. What FHIR has no place for, such as a site's revenue, is
-null, like any field that an extract lacks.
+A bundle may hold a site's whole delivery, so its entries become rows, and references are joined.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.entities import (
-    BATCH,
-    CONDITIONS,
-    ENCOUNTERS,
-    MEDICATIONS,
-    ORGANIZATIONS,
-    PATIENTS,
-    PROVIDERS,
-    Entity,
-)
+from chartlake.entities import BATCH
 from chartlake.functions.parsing import parse_time
 from chartlake.operators.joins import skew_join
-from chartlake.operators.versions import latest_per_key
-
-_LINK = "struct<reference: string>"
-_MONEY = "struct<value: string>"
-_PERIOD = "struct<start: string, end: string>"
-_CONCEPT = "struct<coding: array<struct<code: string, display: string>>, text: string>"
-_EXTENSIONS = """array<struct<
-    url: string,
-    valueAddress: struct<text: string>,
-    extension: array<struct<url: string, valueString: string, valueDecimal: string>>>>"""
-_ADDRESSES = f"""array<struct<line: array<string>, city: string, district: string, state: string,
-    postalCode: string, extension: {_EXTENSIONS}>>"""
-_NAMES = """array<struct<use: string, text: string, family: string, given: array<string>,
-    prefix: array<string>, suffix: array<string>>>"""
-
-# A resource stays JSON text until its type is known, since types give one name different shapes.
-_BUNDLE = """resourceType string, timestamp string,
-    entry array<struct<fullUrl: string, resource: string>>"""
-
-# The parts of each type of resource that are read.
-_RESOURCES = {
-    "Patient": f"""id string, birthDate string, deceasedDateTime string, gender string,
-        identifier array<struct<type: {_CONCEPT}, value: string>>, name {_NAMES},
-        maritalStatus {_CONCEPT}, address {_ADDRESSES}, extension {_EXTENSIONS}""",
-    "Organization": f"""id string, name string, address {_ADDRESSES},
-        telecom array<struct<system: string, value: string>>""",
-    "Practitioner": f"id string, name {_NAMES}, gender string, address {_ADDRESSES}",
-    "PractitionerRole": f"practitioner {_LINK}, organization {_LINK}, specialty array<{_CONCEPT}>",
-    "Encounter": f"""id string, period {_PERIOD}, subject {_LINK}, serviceProvider {_LINK},
-        participant array<struct<individual: {_LINK}>>, class struct<code: string>,
-        type array<{_CONCEPT}>, reasonCode array<{_CONCEPT}>""",
-    "Condition": f"""subject {_LINK}, encounter {_LINK}, code {_CONCEPT},
-        onsetDateTime string, abatementDateTime string""",
-    "MedicationRequest": f"""subject {_LINK}, encounter {_LINK}, authoredOn string,
-        medicationCodeableConcept {_CONCEPT}, reasonCode array<{_CONCEPT}>,
-        dispenseRequest struct<validityPeriod: {_PERIOD}>""",
-    "ExplanationOfBenefit": f"""insurer {_LINK}, prescription {_LINK},
-        item array<struct<encounter: array<{_LINK}>, unitPrice: {_MONEY}, quantity: {_MONEY}>>,
-        total array<struct<amount: {_MONEY}>>, payment struct<amount: {_MONEY}>""",
-}
-
-# FHIR's codes, and the words that CSV deliveries use for them. Other codes are kept as they are.
-GENDERS = {"male": "M", "female": "F"}
-ENCOUNTER_CLASSES = {
-    "AMB": "ambulatory",
-    "EMER": "emergency",
-    "HH": "home",
-    "IMP": "inpatient",
-    "VR": "virtual",
-}
+from chartlake.sources.raw import SOURCE
 
 UNREADABLE = "unreadable"
+ENTRY_KEY = [SOURCE, "position"]
+CONCEPT = "struct<coding: array<struct<code: string, display: string>>, text: string>"
+
+# The references that are followed, each with its path in a resource.
+_LINKS = {
+    "subject": "subject",
+    "encounter": "encounter",
+    "site": "serviceProvider",
+    "participant": "participant[0].individual",
+    "medication": "medicationReference",
+    "practitioner": "practitioner",
+    "organization": "organization",
+    "insurer": "insurer",
+    "prescription": "prescription",
+    "billed": "item[0].encounter[0]",
+}
 
 
-def bundle_entries(bundles: DataFrame, batch: datetime | None = None) -> DataFrame:
-    """One row per resource of each JSON text in the column ``bundle``, with its ``type``.
+def bundle_entries(bundles: DataFrame) -> DataFrame:
+    """One row per resource of each bundle (``_source``, ``ingested_at``, ``content``).
 
-    Without a ``batch``, each bundle's timestamp is its batch. A text that is no bundle or has no
-    batch gives one row of the type ``UNREADABLE``. Types that no entity draws on are left out.
+    Where the batch is null, the bundle's own timestamp counts. Content that is not one JSON object
+    of the type Bundle, or has no batch, gives one row of the type ``UNREADABLE``.
     """
-    batch_time = parse_time(F.col("bundle.timestamp")) if batch is None else F.lit(batch)
-    parsed = bundles.select(
-        F.md5("bundle").alias("bundle_id"), F.from_json("bundle", _BUNDLE).alias("bundle")
-    ).withColumn(BATCH, batch_time)
-    readable = f"bundle.resourceType <=> 'Bundle' AND {BATCH} IS NOT NULL"
-    entries = parsed.selectExpr(
-        "bundle_id", BATCH, f"{readable} AS readable", "bundle.entry"
-    ).selectExpr("bundle_id", BATCH, "readable", "inline_outer(if(readable, entry, NULL))")
-    return (
-        entries.selectExpr("*", "json_tuple(resource, 'resourceType', 'id') AS (type, id)")
-        .selectExpr(
-            "bundle_id",
-            BATCH,
-            f"coalesce({_local_id('fullUrl')}, id) AS entry_id",
-            f"if(readable, type, '{UNREADABLE}') AS type",
-            "resource",
-        )
-        .where(F.col("type").isin(UNREADABLE, *_RESOURCES))
-    )
-
-
-def flatten(entries: DataFrame, entity: Entity) -> DataFrame:
-    """The raw rows of one entity, one per resource of its type."""
-    rows = {
-        PATIENTS: _patients,
-        ORGANIZATIONS: _organizations,
-        PROVIDERS: _providers,
-        ENCOUNTERS: _encounters,
-        CONDITIONS: _conditions,
-        MEDICATIONS: _medications,
-    }[entity](entries)
-    return rows.to(entity.schema)
-
-
-def _patients(entries: DataFrame) -> DataFrame:
-    name = _first("r.name", "NOT x.use <=> 'maiden'")
-
-    def paper(code: str) -> str:
-        return _first("r.identifier", f"array_contains(x.type.coding.code, '{code}')") + ".value"
-
-    return _resources(
-        entries,
-        "Patient",
-        id="r.id",
-        birthdate="r.birthDate",
-        deathdate=_day("r.deceasedDateTime"),
-        ssn=paper("SS"),
-        drivers=paper("DL"),
-        passport=paper("PPN"),
-        prefix=f"array_join({name}.prefix, ' ')",
-        first=f"get({name}.given, 0)",
-        last=f"{name}.family",
-        suffix=f"array_join({name}.suffix, ' ')",
-        maiden=_first("r.name", "x.use = 'maiden'") + ".family",
-        marital=_code("r.maritalStatus"),
-        race=_extension("r", "us-core-race", "text") + ".valueString",
-        ethnicity=_extension("r", "us-core-ethnicity", "text") + ".valueString",
-        gender=_translate("r.gender", GENDERS),
-        birthplace=_extension("r", "patient-birthPlace") + ".valueAddress.text",
-        county="get(r.address, 0).district",
-        **_address(),
-    )
-
-
-def _organizations(entries: DataFrame) -> DataFrame:
-    phone = _first("r.telecom", "x.system = 'phone'") + ".value"
-    return _resources(entries, "Organization", id="r.id", name="r.name", phone=phone, **_address())
-
-
-def _providers(entries: DataFrame) -> DataFrame:
-    name = "get(r.name, 0)"
-    practitioners = _resources(
-        entries,
-        "Practitioner",
-        id="r.id",
-        name=f"coalesce({name}.text, nullif(concat_ws(' ', {name}.given, {name}.family), ''))",
-        gender=_translate("r.gender", GENDERS),
-        **_address(),
+    # Inside brackets, text after the first JSON value makes the whole malformed.
+    parsed = bundles.withColumn("values", F.expr("explode(array(try_parse_json('[' || content || ']')))"))
+    dated = parsed.withColumn(BATCH, F.coalesce(BATCH, parse_time(F.expr(_at("[0].timestamp")))))
+    is_sound = (
+        f"{_at('[0].resourceType')} <=> 'Bundle' AND {_at('[1]', 'variant')} IS NULL"
+        f" AND {BATCH} IS NOT NULL AS is_sound"
     )
-    roles = _resources(
-        entries,
-        "PractitionerRole",
-        about=_target("r.practitioner"),
-        organization=_target("r.organization"),
-        speciality=_wording("get(r.specialty, 0)"),
-    )
-    return _with_details(practitioners, roles)
-
-
-def _encounters(entries: DataFrame) -> DataFrame:
-    encounters = _resources(
-        entries,
-        "Encounter",
-        id="r.id",
-        start="r.period.start",
-        stop="r.period.end",
-        patient=_target("r.subject"),
-        organization=_target("r.serviceProvider"),
-        provider=_target("get(r.participant, 0).individual"),
-        encounterclass=_translate("r.class.code", ENCOUNTER_CLASSES),
-        **_coded("get(r.type, 0)"),
-        **_coded("get(r.reasonCode, 0)", "reason"),
+    entries = dated.selectExpr(SOURCE, BATCH, is_sound, f"{_at('[0].entry', 'array<variant>')} AS list")
+    exploded = entries.selectExpr("*", "posexplode_outer(if(is_sound, list, NULL)) AS (position, values)")
+
+    links = ", ".join(f"'{name}', {_at(f'.resource.{path}.reference')}" for name, path in _LINKS.items())
+    contained = _at(".resource.contained", f"array<struct<id: string, code: {CONCEPT}>>")
+    return exploded.selectExpr(
+        *ENTRY_KEY,
+        BATCH,
+        f"if(is_sound, {_at('.resource.resourceType')}, '{UNREADABLE}') AS type",
+        f"{_at('.fullUrl')} AS full_url",
+        f"{_at('.resource.id')} AS id",
+        f"{_at('.resource.code', CONCEPT)} AS code",
+        f"{contained} AS contained",
+        f"map_filter(map({links}), (name, text) -> text IS NOT NULL) AS links",
+        f"if(is_sound, to_json({_at('.resource', 'variant')}), '{{}}') AS resource",
+    ).where("startswith(resource, '{')")
+
+
+def resolve_links(entries: DataFrame) -> DataFrame:
+    """For each entry with references, a map ``targets`` of their ``position``, ``id`` and ``code``.
+
+    A reference, less any version, is either ``#id`` of a contained resource, or the ``fullUrl`` of
+    an entry of the same bundle, or else ends in the type and id of one. The first that fits counts.
+    One without a target has no position, and what follows its last slash or colon as its id.
+    """
+    links = entries.selectExpr(*ENTRY_KEY, "contained", "explode(links) AS (link, text)")
+    links = links.withColumn("text", F.regexp_replace("text", r"/_history/[^/]+\z", ""))
+    by_type = "if(contains(text, '/'), substring_index(text, '/', -2), NULL)"
+    sought = links.selectExpr(
+        *ENTRY_KEY,
+        "link",
+        "substring_index(substring_index(text, '/', -1), ':', -1) AS last_part",
+        "get(filter(contained, each -> '#' || each.id = text), 0) AS inside",
+        f"posexplode(if(text LIKE '#%', array(NULL), array(text, {by_type}))) AS (way, address)",
     )
-    billed = _target("get(get(r.item, 0).encounter, 0)")
-    claims = _claims(entries, about=f"if(r.prescription IS NULL, {billed}, NULL)")
-    renamed = {"base_cost": "base_encounter_cost", "totalcost": "total_claim_cost"}
-    return _with_details(encounters, claims.withColumnsRenamed(renamed))
-
-
-def _conditions(entries: DataFrame) -> DataFrame:
-    return _resources(
-        entries,
-        "Condition",
-        patient=_target("r.subject"),
-        encounter=_target("r.encounter"),
-        start=_day("r.onsetDateTime"),
-        stop=_day("r.abatementDateTime"),
-        **_coded("r.code"),
+    by_type = "if(contains(type || id, '/'), NULL, type || '/' || id)"
+    addresses = (
+        entries.selectExpr("*", f"posexplode(array(full_url, {by_type})) AS (way, address)")
+        .where("address IS NOT NULL")
+        .groupBy(SOURCE, "way", "address")
+        .agg(F.min(F.struct("position", "id", "code")).alias("entry"))
     )
-
-
-def _medications(entries: DataFrame) -> DataFrame:
-    requests = _resources(
-        entries,
-        "MedicationRequest",
-        patient=_target("r.subject"),
-        encounter=_target("r.encounter"),
-        start="coalesce(r.dispenseRequest.validityPeriod.start, r.authoredOn)",
-        stop="r.dispenseRequest.validityPeriod.end",
-        **_coded("r.medicationCodeableConcept"),
-        **_coded("get(r.reasonCode, 0)", "reason"),
+    target = """CASE WHEN entry IS NOT NULL THEN entry
+                     WHEN inside IS NOT NULL THEN struct(NULL AS position, inside.id, inside.code)
+                     ELSE struct(NULL AS position, last_part AS id, NULL AS code) END"""
+    option = F.expr(f"struct(entry IS NULL AS is_guess, way, link, {target} AS target)")
+    options = (
+        skew_join(sought, addresses, [SOURCE, "way", "address"], "left")
+        .groupBy(*ENTRY_KEY)
+        .agg(F.sort_array(F.collect_list(option)).alias("options"))
     )
-    return _with_details(requests, _claims(entries, about=_target("r.prescription")))
-
-
-def _claims(entries: DataFrame, about: str) -> DataFrame:
-    return _resources(
-        entries,
-        "ExplanationOfBenefit",
-        about=about,
-        payer=_target("r.insurer"),
-        base_cost="get(r.item, 0).unitPrice.value",
-        dispenses="get(r.item, 0).quantity.value",
-        totalcost="get(r.total, 0).amount.value",
-        payer_coverage="r.payment.amount.value",
+    best = "name -> struct(name, filter(options, each -> each.link = name)[0].target)"
+    return options.selectExpr(
+        *ENTRY_KEY, f"map_from_entries(transform(array_distinct(options.link), {best})) AS targets"
     )
 
 
-def _resources(entries: DataFrame, resource_type: str, **columns: str) -> DataFrame:
-    """The resources of one type, with columns given as SQL on the parsed resource ``r``."""
-    typed = entries.where(F.col("type") == resource_type)
-    parsed = typed.withColumn("r", F.from_json("resource", _RESOURCES[resource_type]))
-    values = (f"{term} AS `{name}`" for name, term in columns.items())
-    return parsed.selectExpr("bundle_id", "entry_id", BATCH, *values)
-
-
-def _with_details(resources: DataFrame, details: DataFrame) -> DataFrame:
-    """Add to each resource one of the ``details`` in its bundle that are ``about`` it."""
-    key = ["bundle_id", "entry_id"]
-    keyed = details.drop("entry_id", BATCH).withColumnRenamed("about", "entry_id")
-    return skew_join(resources, latest_per_key(keyed, key, order_by=[]), key, "left")
-
-
-def _address() -> dict[str, str]:
-    address = "get(r.address, 0)"
-    return {
-        "address": f"array_join({address}.line, ', ')",
-        "city": f"{address}.city",
-        "state": f"{address}.state",
-        "zip": f"{address}.postalCode",
-        "lat": _extension(address, "geolocation", "latitude") + ".valueDecimal",
-        "lon": _extension(address, "geolocation", "longitude") + ".valueDecimal",
-    }
-
-
-def _coded(concept: str, prefix: str = "") -> dict[str, str]:
-    return {f"{prefix}code": _code(concept), f"{prefix}description": _wording(concept)}
-
-
-def _code(concept: str) -> str:
-    return f"get({concept}.coding, 0).code"
-
-
-def _wording(concept: str) -> str:
-    return f"coalesce(get({concept}.coding, 0).display, {concept}.text)"
-
-
-def _first(array: str, condition: str) -> str:
-    return f"get(filter({array}, x -> {condition}), 0)"
-
-
-def _extension(element: str, *names: str) -> str:
-    """A nested extension, found at each depth by the last part of its address."""
-    for name in names:
-        element = _first(f"{element}.extension", f"substring_index(x.url, '/', -1) = '{name}'")
-    return element
-
-
-def _target(link: str) -> str:
-    return _local_id(f"{link}.reference")
-
-
-def _local_id(address: str) -> str:
-    """The id in ``urn:uuid:id``, ``[server/]Type/id`` or ``Type?identifier=system|id``."""
-    prefix = r"\A(urn:uuid:|[A-Z]\w+\?identifier=[^|]*\||(https?://.*/)?[A-Z]\w+/)"
-    return f"regexp_replace({address}, r'{prefix}', '')"
-
-
-def _day(date_time: str) -> str:
-    return f"regexp_replace({date_time}, r'(?<=^[0-9-]{{10}})T.*', '')"
-
-
-def _translate(code: str, words: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN '{key}' THEN '{word}'" for key, word in words.items())
-    return f"CASE {code} {cases} ELSE {code} END"
+def _at(path: str, kind: str = "string") -> str:
+    """What the parsed JSON in ``values`` has at a path; null if it is absent or of another shape."""
+    return f"try_variant_get(values, '${path}', '{kind}')"

@@ -1,13 +1,12 @@
 """Listing, reading and writing plain files from Spark tasks.
 
-Spark cannot write a file under a chosen name, and its readers hide names that start with a dot or
-an underscore and cannot be steered by a join. Here the files are rows of a DataFrame, so ordinary
-filters and joins decide which of them are opened at all.
+Spark cannot write a file under a chosen name, and its listings leave out empty files and names that
+start with a dot or an underscore. Here the files are rows of a DataFrame, so ordinary filters and
+joins decide which of them are opened at all.
 """
 
 from __future__ import annotations
 
-import codecs
 import io
 import posixpath
 import shutil
@@ -22,7 +21,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chartlake.operators.partitioning import spread
 from chartlake.sources.folders import Folder
@@ -34,7 +32,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _ENTRY_SCHEMA = "path string, size long"
-_BYTES_PER_BATCH = 16 << 20
 _WRITE_BUFFER_BYTES = 1 << 16
 # Path segments that would lead out of a folder, and the names they are stored under.
 _ESCAPES = {".": "%2E", "..": "%2E%2E"}
@@ -55,17 +52,6 @@ class TaskFolder:
             segments = entry.path[len(self._root) + 1 :].split("/")
             yield "/".join(_UNESCAPES.get(segment, segment) for segment in segments), entry.size
 
-    def read_lines(self, path: str, start: int, end: int) -> tuple[int, bytes]:
-        """The offset and bytes of the lines that begin at ``start`` or later and before ``end``."""
-        if start >= end:
-            return start, b""
-        with self.open(path) as file:
-            if start:
-                file.seek(start - 1)
-                start += len(file.readline()) - 1
-            lines = file.read(end - start - 1) + file.readline() if start < end else b""
-        return start, lines if start else lines.removeprefix(codecs.BOM_UTF8)
-
     def open(self, path: str) -> BinaryIO:
         """A file for reading, at any position."""
         return io.BufferedReader(self._system.open_input_file(self._full(path)))
@@ -86,16 +72,18 @@ class TaskFolder:
             yield file
         self._system.move(partial, target)
 
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file another path, whose folders are made if need be."""
+        self._system.create_dir(posixpath.dirname(self._full(new_path)))
+        self._system.move(self._full(path), self._full(new_path))
+
     def _full(self, path: str) -> str:
         segments = (_ESCAPES.get(segment, segment) for segment in path.split("/") if segment)
         return "/".join([self._root, *segments])
 
 
-def list_files(spark: SparkSession, root: str, top_level: str = "") -> DataFrame:
-    """The relative ``path`` and ``size`` of every file; subfolders are listed in parallel.
-
-    Only those entries of ``root`` are opened in whose name the pattern ``top_level`` is found.
-    """
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The relative ``path`` and ``size`` of every file; subfolders are listed in parallel."""
     uri = Folder(spark, root).uri
     schema = pa.schema({"path": pa.string(), "size": pa.int64()})
 
@@ -111,35 +99,22 @@ def list_files(spark: SparkSession, root: str, top_level: str = "") -> DataFrame
         return entries.mapInArrow(task, _ENTRY_SCHEMA)
 
     top = open_folders(literal_table(spark, [{"path": ""}], _ENTRY_SCHEMA), recursive=False)
-    wanted = top.where(F.col("path").rlike(top_level))
-    return open_folders(spread(wanted, "path"), recursive=True).where("size IS NOT NULL")
-
+    return open_folders(spread(top, "path"), recursive=True).where("size IS NOT NULL")
 
-def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
-    """Add the whole lines that begin in each byte range (``path``, ``start``, ``end``).
 
-    They are the binary ``content``, without any byte-order mark, and lie at ``content_start``.
-    """
-    uri = Folder(ranges.sparkSession, root).uri
-
-    def with_contents(rows: pa.RecordBatch, contents: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        starts, lines = zip(*contents)
-        rows = rows.append_column("content_start", pa.array(starts, pa.int64()))
-        return rows.append_column("content", pa.array(lines, pa.binary()))
+def move_files(moves: DataFrame, root: str) -> None:
+    """Move each file from the relative path in the first column to that in the second."""
+    uri = Folder(moves.sparkSession, root).uri
 
     def task(batches: Batches) -> Batches:
         folder = TaskFolder(uri)
         for batch in batches:
-            contents, held = [], 0
-            for done, wanted in enumerate(batch.select(["path", "start", "end"]).to_pylist(), 1):
-                contents.append(folder.read_lines(**wanted))
-                held += len(contents[-1][1])
-                if held >= _BYTES_PER_BATCH or done == len(batch):
-                    yield with_contents(batch[done - len(contents) : done], contents)
-                    contents, held = [], 0
-
-    schema = StructType(list(ranges.schema)).add("content_start", "long").add("content", "binary")
-    return ranges.mapInArrow(task, schema)
+            for move in batch.to_pylist():
+                folder.move(**move)
+            yield batch.select(["path"])
+
+    rows = spread(moves.toDF("path", "new_path"), "path")
+    rows.mapInArrow(task, "path string").write.save(format="noop", mode="append")
 
 
 def write_files(files: DataFrame, root: str) -> None:

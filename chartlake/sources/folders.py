@@ -4,24 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, resolved as Spark's readers and writers would resolve it."""
+    """A folder, resolved as Spark's readers and writers would resolve it, to its full ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         location = self._path_type(path)
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(location)
-
-    @property
-    def path(self) -> str:
-        """The full path, as Spark reports it for the files inside."""
-        return self._location.toString()
+        self.path: str = self._location.toString()
 
     @property
     def uri(self) -> str:
@@ -32,12 +28,27 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """The names directly inside, sorted; none if the folder does not exist."""
-        if not self._system.exists(self._location):
+        location = self._inside(subfolder)
+        if not self._system.exists(location):
             return []
-        entries = self._system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(location))
+
+    def data_files(self, subfolder: str) -> list[str]:
+        """The ``names`` that Spark's readers do not pass over."""
+        return [name for name in self.names(subfolder) if name[0] not in "._"]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._inside(name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        with closing(self._system.create(self._inside(f"{name}.partial"))) as file:
+            file.write(text.encode())
+        self.rename(f"{name}.partial", name)
 
     def has(self, name: str) -> bool:
         """Whether this relative path exists."""
@@ -51,14 +62,16 @@ class Folder:
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     @contextmanager
-    def scratch(self) -> Iterator[str]:
+    def scratch(self, prefix: str = "_scratch", keep_on_error: bool = False) -> Iterator[str]:
         """The name of a new subfolder that Spark's readers ignore; it is removed afterwards."""
-        name = f"_scratch-{uuid.uuid4().hex}"
+        name, has_failed = f"{prefix}-{uuid.uuid4().hex}", True
         self._system.mkdirs(self._inside(name))
         try:
             yield name
+            has_failed = False
         finally:
-            self._system.delete(self._inside(name), True)
+            if not (has_failed and keep_on_error):
+                self._system.delete(self._inside(name), True)
 
     def _inside(self, name: str):
         return self._path_type(f"{self.path}/{name}")

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import BATCH, ENTITIES, Entity
+from chartlake.entities import BATCH, ENTITIES, Entity, text_entity
+from chartlake.findings import Findings
 from chartlake.functions.times import format_instant
+from chartlake.operators.joins import broadcast_if_small, skew_join
 from chartlake.sources.folders import Folder
+from chartlake.workspace import set_aside
 
-# Beside the delivered columns, appended records name the piece of a file they came from.
+# Beside the delivered columns, appended records name the file or bundle they came from.
 SOURCE = "_source"
 
-_PARTITION_PREFIX = f"{BATCH}="
+_TABLE_NAME = re.compile(r"raw_(.*)\.parquet")
+_INCOMING = "_incoming"
+_ESCAPED = "_delivered_"
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,18 @@ class RawTables:
 
     def path(self, entity: Entity) -> str:
         """Where the entity's table lies."""
-        return f"{self.root}/raw_{entity.name}.parquet"
+        return f"{self.root}/raw_{quote(entity.name, safe='')}.parquet"
+
+    @property
+    def findings(self) -> Findings:
+        """What was wrong with the deliveries to these tables."""
+        return Findings(self.spark, f"{self.root}/findings")
+
+    def delivered_entities(self) -> list[Entity]:
+        """Every entity that has records here, declared or not."""
+        root = Folder(self.spark, self.root)
+        tables = filter(None, map(_TABLE_NAME.fullmatch, root.names()))
+        return [text_entity(unquote(table[1]), ()) for table in tables if root.data_files(table[0])]
 
     def before(self, instant: datetime | None) -> RawTables:
         """The tables as they were before ``instant``; None means as they are."""
@@ -47,6 +64,11 @@ class RawTables:
             return rows
         return rows.where(F.col(BATCH) < self.ingested_before)
 
+    def read_as_delivered(self, entity: Entity) -> DataFrame:
+        """All rows, with every column that any batch has brought, under its ``stored_name``."""
+        found = self.spark.read.parquet(self.path(entity), mergeSchema=True).columns
+        return self.read(text_entity(entity.name, sorted({*found} - {SOURCE, BATCH})))
+
     def create(self, entities: Iterable[Entity] = ENTITIES) -> None:
         """Make the tables exist, so that an entity nobody has delivered reads as empty."""
         for entity in entities:
@@ -58,37 +80,60 @@ class RawTables:
             self.read(entity).createOrReplaceTempView(f"raw_{entity.name}")
 
     def append(self, entity: Entity, rows: DataFrame) -> None:
-        """Add rows to the partitions of their batches, in one file per task and batch."""
-        _write_partitions(rows, self.path(entity))
+        """Add rows to the partitions of their batches, in one file per task and batch.
 
-    def sources(self, entity: Entity) -> DataFrame:
-        """The ``source`` and batch of every record."""
-        schema = f"{SOURCE} string, {BATCH} timestamp"
-        return self.spark.read.schema(schema).parquet(self.path(entity))
+        They are written to a folder that readers ignore, and moved in once Spark has marked that
+        as complete. If the moving stops, the next job that asks what the table has finishes it. So
+        the rows count either all or not at all, even where a rename is not atomic.
+        """
+        table = Folder(self.spark, self.path(entity))
+        # Folder names spell the batch in UTC, so they mean the same in every session.
+        writer = rows.withColumn(BATCH, format_instant(BATCH)).write.partitionBy(BATCH)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        with table.scratch(_INCOMING, keep_on_error=True) as incoming:
+            writer.parquet(f"{table.path}/{incoming}", mode="append", compression="snappy")
+            _move_in(table, incoming)
+
+    def not_yet_in(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """The rows whose ``_source`` and batch no record of the table has."""
+        table = Folder(self.spark, self.path(entity))
+        for name in table.names():
+            if name.startswith(_INCOMING) and table.has(f"{name}/_SUCCESS"):
+                _move_in(table, name)
+        if not table.data_files(""):
+            return rows
+        ends = rows.agg(F.min(F.unix_micros(BATCH)), F.max(F.unix_micros(BATCH))).first()
+        period = F.col(BATCH).between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in ends))
+        written = self.spark.read.schema(f"{SOURCE} string, {BATCH} timestamp").parquet(table.path)
+        present = broadcast_if_small(set_aside(written.where(period).distinct()))
+        return skew_join(rows, present, [SOURCE, BATCH], "left_anti")
 
-    def publish(self, entity: Entity, batches: DataFrame) -> None:
-        """Add whole batches, skipping those that the table already has.
+    def publish(self, entity: Entity, batches: DataFrame, source: str = "published") -> None:
+        """Add whole batches, skipping those that the table already has from this ``source``.
 
-        They are written to a folder that readers ignore and moved in one by one, so a stop never
-        leaves part of a batch visible. A large batch is spread over several tasks and files.
+        A large batch is spread over several tasks and files.
         """
-        table = Folder(self.spark, self.path(entity))
-        present = [unquote(name.removeprefix(_PARTITION_PREFIX)) for name in _partitions(table)]
-        if present:
-            known = F.split(F.lit(",".join(present)), ",").cast("array<timestamp>")
-            batches = batches.where(~F.array_contains(known, F.col(BATCH)))
-        with table.scratch() as incoming:
-            incoming_path = f"{self.path(entity)}/{incoming}"
-            _write_partitions(batches.hint("rebalance", BATCH), incoming_path)
-            for partition in _partitions(Folder(self.spark, incoming_path)):
-                table.rename(f"{incoming}/{partition}", partition)
+        new = self.not_yet_in(entity, batches.withColumn(SOURCE, F.lit(source)))
+        self.append(entity, new.hint("rebalance", BATCH))
+
+
+def stored_name(column: str) -> str:
+    """The name of a delivered column in its table, where some names are taken or impossible."""
+    is_free = column not in ("", BATCH) and not column.startswith("_")
+    return column if is_free else f"{_ESCAPED}{column}"
 
 
-def _partitions(table: Folder) -> list[str]:
-    return [name for name in table.names() if name.startswith(_PARTITION_PREFIX)]
+def delivered_name(column: str) -> str:
+    """The inverse of ``stored_name``."""
+    return column.removeprefix(_ESCAPED)
 
 
-def _write_partitions(rows: DataFrame, path: str) -> None:
-    """Folder names spell the batch in UTC, so they mean the same in every session."""
-    writer = rows.withColumn(BATCH, format_instant(BATCH)).write.option("maxRecordsPerFile", 0)
-    writer.parquet(path, mode="append", partitionBy=BATCH, compression="snappy")
+def _move_in(table: Folder, incoming: str) -> None:
+    """Move what is still in a completely written folder into the table's partitions."""
+    present = set(table.names())
+    for partition in table.data_files(incoming):
+        if partition not in present:
+            table.rename(f"{incoming}/{partition}", partition)
+            continue
+        for name in set(table.data_files(f"{incoming}/{partition}")) - set(table.names(partition)):
+            table.rename(f"{incoming}/{partition}/{name}", f"{partition}/{name}")

@@ -2,134 +2,154 @@
 
 from __future__ import annotations
 
-import re
+import json
+import posixpath
 from collections.abc import Sequence
-from functools import reduce
-from typing import Any
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartlake.operators.versions import latest_per_key, upsert
+from chartlake.operators.joins import skew_join
 from chartlake.sources.folders import Folder
+from chartlake.workspace import materialize
 
-_WRITE_NAME = re.compile(r"(?P<number>\d{9})-(?P<kind>full|changes)(?:-(?P<tag>[\w-]+))?")
-_REMOVED = "_removed"
+_COMMIT = "_commit.json"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """What a table consists of after a write."""
+
+    files: list[str]
+    schema: dict
+    high_water_mark: int | None
+    tag: str | None
 
 
 class StoredTable:
-    """A table kept as numbered Parquet folders: a full copy, then the changes made since.
+    """A table kept as Parquet files in numbered folders, one folder per write.
 
-    Every write goes to a new folder and counts once Spark has marked it with ``_SUCCESS``. A job
-    that stops therefore leaves the earlier table readable, and nothing is overwritten or deleted.
-    A merge writes only the rows it changes; after ``max_changes`` merges they are folded into a
-    new full copy. A table must have one writer at a time.
+    A write ends with a commit that lists the files which now make up the table, so a read is a
+    plain scan of them. A job that stops leaves the earlier table readable, and nothing is
+    overwritten or deleted. A table must have one writer at a time.
+
+    ``mark`` is an integer expression whose greatest value is kept with each commit.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 8
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), mark: Column | None = None
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._max_changes = max_changes
+        self._mark = mark
         self._folder = Folder(spark, path)
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_writes())
+        return self._last_commit() is not None
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned DataFrame."""
-        writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"no table has been stored in {self.path}")
-        full, *changes = map(self._read_write, writes)
-        return self._apply(full, changes)
+        commit = self._required_commit()
+        return self._scan(commit.files, commit.schema)
 
-    def greatest(self, value: Column) -> Any:
-        """The greatest ``value`` among the rows written since the last full copy, or None.
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of only those files that hold one of these keys."""
+        commit = self._required_commit()
+        files = self._files_with(keys.select(*self.key).distinct(), commit)
+        return self._scan(files, commit.schema)
 
-        Replaced rows count too, so this scans one column and joins nothing.
-        """
-        parts = [self._read_write(name).select(value) for name in self._live_writes()]
-        if not parts:
-            return None
-        values = reduce(DataFrame.union, parts).toDF("value")
-        return values.agg(F.max("value")).first()[0]
+    def high_water_mark(self) -> int | None:
+        """The greatest ``mark`` written or merged since the table was last replaced, or None."""
+        commit = self._last_commit()
+        return commit and commit.high_water_mark
 
     def last_tag(self) -> str | None:
         """The tag of the last completed write, by which a retried step sees that it is done."""
-        writes = self._live_writes()
-        return _WRITE_NAME.fullmatch(writes[-1])["tag"] if writes else None
+        commit = self._last_commit()
+        return commit and commit.tag
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._read_write(self._write(rows, "full", tag))
+        write, schema = self._next_write(), rows.schema.jsonValue()
+        files = self._write(rows, write)
+        stored = self._scan(files, schema)
+        self._commit(write, _Commit(files, schema, self._greatest_mark(stored), tag))
+        return stored
 
     def merge(
         self, rows: DataFrame, remove_if: Column | None = None, tag: str | None = None
     ) -> None:
         """Replace or add ``rows``, which must be unique by key. Null keys match each other.
 
-        A row for which ``remove_if`` holds deletes its key instead.
+        A row for which ``remove_if`` holds deletes its key instead. Of the stored rows only the
+        keys are searched, and only the files that hold an incoming key are written again. Their
+        other rows go to files of their own, so rows that no longer change come to rest.
         """
         if not self.key:
             raise ValueError(f"the table in {self.path} has no key to merge on")
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        writes = self._live_writes()
-        if not writes:
-            self._write(rows.where(~removed), "full", tag)
-        elif len(writes) <= self._max_changes:
-            self._write(rows.withColumn(_REMOVED, removed), "changes", tag)
-        else:
-            full, *changes = map(self._read_write, writes)
-            folded = self._apply(full, [*changes, rows.withColumn(_REMOVED, removed)])
-            self._write(folded, "full", tag)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to dispose of."""
-        live = self._live_writes()
-        return [f"{self.path}/{name}" for name in self._writes() if live and name < live[0]]
-
-    def _apply(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return full
-        latest = changes[0]
-        if len(changes) > 1:
-            numbered = (rows.withColumn("_write", F.lit(n)) for n, rows in enumerate(changes))
-            history = reduce(DataFrame.unionByName, numbered)
-            latest = latest_per_key(history, self.key, ["_write"]).drop("_write")
-        merged = upsert(full.withColumn(_REMOVED, F.lit(False)), latest, self.key)
-        return merged.where(~F.col(_REMOVED)).drop(_REMOVED)
+        stays = F.lit(True) if remove_if is None else ~remove_if.eqNullSafe(True)
+        before = self._last_commit()
+        if before is None:
+            self.replace(rows.where(stays), tag)
+            return
+
+        write = self._next_write()
+        rows = rows if remove_if is None else materialize(rows)
+        files = self._write(rows.where(stays), f"{write}/merged")
+        incoming = self._scan(files, before.schema) if remove_if is None else rows
+        if touched := self._files_with(incoming, before):
+            others = self._join(self._scan(touched, before.schema), incoming, "left_anti")
+            files += self._write(others, f"{write}/carried")
+        untouched = sorted(set(before.files) - set(touched))
+        marks = {before.high_water_mark, self._greatest_mark(incoming)} - {None}
+        self._commit(write, _Commit(untouched + files, before.schema, max(marks, default=None), tag))
+
+    def superseded_files(self) -> list[str]:
+        """Files that the table no longer reads, for a retention policy to dispose of."""
+        *earlier, last = [[], *(c.files for c in map(self._commit_of, self._writes()) if c)]
+        return [f"{self.path}/{file}" for file in sorted(set().union(*earlier) - set(last))]
+
+    def _files_with(self, keys: DataFrame, commit: _Commit) -> list[str]:
+        located = self._scan(commit.files, commit.schema).select(*self.key, "_metadata.file_name")
+        found = self._join(located, keys, "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in found.collect()}
+        return [file for file in commit.files if posixpath.basename(file) in names]
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return skew_join(rows, keys.select(*self.key), self.key, how, nulls_match=True)
+
+    def _scan(self, files: Sequence[str], schema: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*(f"{self.path}/{file}" for file in files))
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        rows.write.parquet(f"{self.path}/{folder}", compression="snappy")
+        return [f"{folder}/{name}" for name in self._folder.data_files(folder)]
+
+    def _greatest_mark(self, rows: DataFrame) -> int | None:
+        return None if self._mark is None else rows.agg(F.max(self._mark)).first()[0]
+
+    def _commit(self, write: str, commit: _Commit) -> None:
+        self._folder.write_text(f"{write}/{_COMMIT}", json.dumps(asdict(commit)))
 
     def _writes(self) -> list[str]:
-        return [name for name in self._folder.names() if _WRITE_NAME.fullmatch(name)]
-
-    def _live_writes(self) -> list[str]:
-        """The last completed full copy, followed by the completed changes after it."""
-        live = []
-        for name in reversed(self._writes()):
-            if self._folder.has(f"{name}/_SUCCESS"):
-                live.insert(0, name)
-                if _WRITE_NAME.fullmatch(name)["kind"] == "full":
-                    return live
-        return []
-
-    def _read_write(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(f"{self.path}/{name}")
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> str:
-        numbers = (int(_WRITE_NAME.fullmatch(name)["number"]) for name in self._writes())
-        name = f"{max(numbers, default=0) + 1:09d}-{kind}" + (f"-{tag}" if tag else "")
-        if not _WRITE_NAME.fullmatch(name):
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", compression="snappy")
-        self._schemas[name] = rows.schema
-        return name
+        return [name for name in self._folder.names() if name.isdecimal()]
+
+    def _next_write(self) -> str:
+        return f"{max(map(int, self._writes()), default=0) + 1:09d}"
+
+    def _commit_of(self, write: str) -> _Commit | None:
+        name = f"{write}/{_COMMIT}"
+        return _Commit(**json.loads(self._folder.read_text(name))) if self._folder.has(name) else None
+
+    def _last_commit(self) -> _Commit | None:
+        return next(filter(None, map(self._commit_of, reversed(self._writes()))), None)
+
+    def _required_commit(self) -> _Commit:
+        if commit := self._last_commit():
+            return commit
+        raise FileNotFoundError(f"no table has been stored in {self.path}")

@@ -13,8 +13,9 @@ from chartlake.models.marts import READMISSION_DAYS, VISIT_SERIES
 from chartlake.models.staging import stage
 from chartlake.operators.joins import skew_join
 from chartlake.operators.sequences import with_event_within
-from chartlake.sources.folders import Folder
+from chartlake.sources.growing import GrowingTable, periods_of, with_neighbours
 from chartlake.streaming.runner import catch_up
+from chartlake.workspace import materialize
 
 ALERT_HORIZON = timedelta(days=READMISSION_DAYS)
 
@@ -24,9 +25,9 @@ _VISIT = [*VISIT_SERIES, "start_at"]
 def raise_readmission_alerts(encounters: DataFrame, root: str) -> DataFrame:
     """Append one alert per visit that closely follows another, and return the alert table.
 
-    The earlier visit may arrive years later, so all visits are kept in a table. An increment
-    reconsiders only those in the weeks next to its own. Both tables take just the rows they lack,
-    which makes it harmless to repeat an increment after a stop.
+    The earlier visit may arrive years later, so all visits are kept in a table. An increment opens
+    only the periods next to its own, and there reconsiders only its own series. Both tables take
+    just the rows they lack, which makes it harmless to repeat an increment after a stop.
     """
     spark = encounters.sparkSession
     visits = (
@@ -34,27 +35,21 @@ def raise_readmission_alerts(encounters: DataFrame, root: str) -> DataFrame:
         .where(non_blank(*VISIT_SERIES) & F.isnotnull("start_at"))
         .withColumn("encounter_class", class_label("encounter_class"))
     )
-    visit_table, alert_table = f"{root}/visits", f"{root}/alerts"
-    week = F.floor(F.unix_seconds("start_at") / ALERT_HORIZON.total_seconds())
-
-    def read(table: str) -> DataFrame:
-        return spark.read.schema(visits.schema).parquet(table)
-
-    def append_missing(rows: DataFrame, table: str) -> None:
-        rows.join(read(table), _VISIT, "left_anti").write.parquet(table, mode="append")
+    seen, alerts = (
+        GrowingTable(spark, f"{root}/{name}", visits.schema, "start_at")
+        for name in ("visits", "alerts")
+    )
 
     def apply(increment: DataFrame, _: int) -> None:
-        append_missing(increment.distinct(), visit_table)
-        weeks = F.explode(F.sequence(week - 1, week + 1)).alias("week")
-        touched = increment.select(*VISIT_SERIES, weeks).distinct()
-        known = read(visit_table).withColumn("week", week)
-        nearby = skew_join(known, touched, [*VISIT_SERIES, "week"], "left_semi")
+        new = materialize(increment.distinct())
+        periods = periods_of(new, "start_at")
+        seen.add(new, periods)
+        series, around = new.select(*VISIT_SERIES).distinct(), with_neighbours(periods)
+        nearby = materialize(skew_join(seen.read(around), series, VISIT_SERIES, "left_semi"))
         flagged = with_event_within(
             nearby, VISIT_SERIES, "start_at", "start_at", -ALERT_HORIZON, "is_return"
         )
-        append_missing(flagged.where("is_return").select(*_VISIT), alert_table)
+        alerts.add(flagged.where("is_return").select(*_VISIT), around)
 
-    for table in (visit_table, alert_table):
-        Folder(spark, table).create()
     catch_up(spark, visits.writeStream.foreachBatch(apply), f"{root}/progress")
-    return read(alert_table)
+    return alerts.read()

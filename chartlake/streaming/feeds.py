@@ -1,4 +1,4 @@
-"""Append-only streams derived from raw streams, for consumers that need each fact once."""
+"""Append-only tables derived from raw streams, for consumers that need each fact once."""
 
 from __future__ import annotations
 
@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from chartlake.entities import BATCH, MEDICATIONS
 from chartlake.functions.text import class_label, non_blank
 from chartlake.models.staging import stage
+from chartlake.operators.joins import skew_join
 from chartlake.operators.versions import distinct_stream
+from chartlake.sources.growing import GrowingTable, periods_of, with_neighbours
+from chartlake.streaming.runner import catch_up
+from chartlake.workspace import materialize
 
 MAX_DELIVERY_GAP = timedelta(days=31)
 
@@ -23,39 +27,38 @@ def new_prescriptions(medications: DataFrame) -> DataFrame:
     return distinct_stream(stage(medications, MEDICATIONS, MEDICATIONS.key))
 
 
-def diagnoses_with_encounters(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
+def match_diagnoses(conditions: DataFrame, encounters: DataFrame, root: str) -> DataFrame:
     """Match delivered diagnoses and encounters whose batches lie at most 31 days apart.
 
-    Each raw stream must arrive in batch order; either may run ahead. Repeats are dropped before
-    the join, and all state expires once the slower stream has moved past it.
+    Each match is appended once to the table that is returned. A batch may arrive long after newer
+    ones, which a watermark would drop. So both kinds of row are kept in a table by batch time, of
+    which an increment opens only the periods next to its own.
     """
-    diagnoses = _distinct_in_batch_order(
-        conditions.selectExpr("encounter AS encounter_id", "code AS condition_code", BATCH),
-        key="encounter_id",
-        time="condition_ingested_at",
-    )
-    visits = _distinct_in_batch_order(
-        encounters.select("id", BATCH, class_label("encounterclass").alias("encounter_class")),
-        key="id",
-        time="encounter_ingested_at",
-    )
-    # Spark learns when state expires from an interval, but adds intervals in the session's time
-    # zone. So the interval has a day to spare, and the exact limit is stated in microseconds.
-    reach = f"INTERVAL {MAX_DELIVERY_GAP.days + 1} DAYS"
-    matching = F.expr(
-        f"""encounter_id = id
-            AND condition_ingested_at >= encounter_ingested_at - {reach}
-            AND condition_ingested_at <= encounter_ingested_at + {reach}
-            AND abs(unix_micros(condition_ingested_at) - unix_micros(encounter_ingested_at))
-                <= {MAX_DELIVERY_GAP // timedelta(microseconds=1)}"""
-    )
-    return diagnoses.join(visits, matching).drop("id")
+    spark = conditions.sparkSession
+    diagnoses = conditions.select("encounter", BATCH, F.lit(True), "code")
+    visits = encounters.select("id", BATCH, F.lit(False), class_label("encounterclass"))
+    both = diagnoses.union(visits).toDF("encounter_id", BATCH, "is_diagnosis", "detail")
+    seen = GrowingTable(spark, f"{root}/delivered", both.schema, BATCH)
+    match_schema = _matches(both, both).schema
+    matches = GrowingTable(spark, f"{root}/matches", match_schema, "condition_ingested_at")
 
+    def apply(increment: DataFrame, _: int) -> None:
+        new = materialize(increment.where(non_blank("encounter_id")).distinct())
+        periods = periods_of(new, BATCH)
+        seen.add(new, periods)
+        ids, around = new.select("encounter_id").distinct(), with_neighbours(periods)
+        nearby = materialize(skew_join(seen.read(around), ids, ["encounter_id"], "left_semi"))
+        matches.add(_matches(nearby.where("is_diagnosis"), nearby.where("NOT is_diagnosis")), around)
 
-def _distinct_in_batch_order(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """The distinct rows with a non-blank ``key``, with their batch as the event time ``time``.
+    catch_up(spark, both.writeStream.foreachBatch(apply), f"{root}/progress")
+    return matches.read()
 
-    The watermark's short delay keeps a batch open while it arrives in several increments.
-    """
-    timed = rows.where(non_blank(key)).withColumnRenamed(BATCH, time)
-    return distinct_stream(timed, watermark=(time, "1 second"))
+
+def _matches(diagnoses: DataFrame, visits: DataFrame) -> DataFrame:
+    joined = skew_join(
+        diagnoses.selectExpr("encounter_id", "detail condition_code", f"{BATCH} condition_{BATCH}"),
+        visits.selectExpr("encounter_id", f"{BATCH} encounter_{BATCH}", "detail encounter_class"),
+        ["encounter_id"],
+    )
+    gap = F.unix_micros(f"condition_{BATCH}") - F.unix_micros(f"encounter_{BATCH}")
+    return joined.where(F.abs(gap) <= MAX_DELIVERY_GAP // timedelta(microseconds=1))

@@ -44,8 +44,7 @@ def new_prescriptions(raw: RawTables, root: str) -> DataFrame:
 
 def matched_diagnoses(raw: RawTables, root: str) -> DataFrame:
     """Diagnoses with the encounters that were delivered at about the same time."""
-    matches = feeds.diagnoses_with_encounters(_stream(raw, CONDITIONS), _stream(raw, ENCOUNTERS))
-    return append_to_table(matches, root)
+    return feeds.match_diagnoses(_stream(raw, CONDITIONS), _stream(raw, ENCOUNTERS), root)
 
 
 JOBS = {

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.entities import BATCH
+from chartlake.entities import BATCH, ENTITY_NAMES, expected_names
 from chartlake.ingest.conversion import REPORT_SCHEMA, convert_files
 from chartlake.ingest.discovery import batch_files
 from chartlake.session import default_settings
@@ -14,25 +16,28 @@ from chartlake.sources.folders import Folder
 from chartlake.sources.literals import empty_table
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
-from chartlake.streaming.runner import catch_up
+from chartlake.streaming.runner import ANY_FILE_AGE, catch_up
+from chartlake.workspace import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# By default a file stream ignores files a week older than the newest it has seen.
-_ANY_FILE_AGE = "36500d"
-# Feeds whose folders a file stream skips. Those named "." and ".." are stored escaped, and seen.
-_HIDDEN_FEED = r"\A(?!\.\.?\z)[._]"
 
 
 def convert_arriving_files(
-    landing_dir: str, raw: RawTables, root: str, files_per_increment: int | None = None
+    landing_dir: str,
+    raw: RawTables,
+    root: str,
+    expected: str | Iterable[str] = ENTITY_NAMES,
+    files_per_increment: int | None = None,
 ) -> DataFrame:
     """Convert each batch file that earlier runs have not seen; return the report on all so far.
 
-    The stream only tracks which files are new. Their content is read by ``convert_files``, which
-    writes no record twice when an increment is repeated after a stop.
+    No ``expected`` entities means every entity. The stream only tracks which files are new. Their
+    content is read by ``convert_files``, which writes no record twice when an increment is repeated
+    after a stop. A file stream passes over empty files and hidden names, so a last look at the
+    folder takes those in.
     """
-    spark = raw.spark
+    spark, names = raw.spark, expected_names(expected)
     log = StoredTable(spark, f"{root}/converted_files", key=["path"])
 
     def convert(new_files: DataFrame) -> None:
@@ -43,13 +48,14 @@ def convert_arriving_files(
 
     # A file stream would otherwise start one task per new file just to look up its size.
     with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        files = batch_files(_arriving_files(spark, landing_dir, files_per_increment))
+        files = batch_files(_arriving_files(spark, landing_dir, files_per_increment), names)
         writer = files.writeStream.foreachBatch(lambda increment, _: convert(increment))
         catch_up(spark, writer, f"{root}/progress")
 
-    unstreamed = batch_files(list_files(spark, landing_dir, top_level=_HIDDEN_FEED))
+    listed = batch_files(list_files(spark, landing_dir), names)
+    unstreamed = materialize(listed.join(report(), "path", "left_anti"))
     if not unstreamed.isEmpty():
-        convert(unstreamed.join(report(), "path", "left_anti"))
+        convert(unstreamed)
     return report()
 
 
@@ -65,7 +71,7 @@ def converted_totals(report: DataFrame) -> DataFrame:
 def _arriving_files(spark: SparkSession, folder: str, per_increment: int | None) -> DataFrame:
     """A stream of the relative ``path`` and ``size`` of the files in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if per_increment:
         reader = reader.option("maxFilesPerTrigger", per_increment)
     prefix = f"{Folder(spark, folder).path}/"

@@ -22,7 +22,9 @@ def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_landing_folder(files, f"{root}/landing")
     per_increment = math.ceil(files.count() / replay.INCREMENTS)
     raw = RawTables(spark, f"{root}/raw")
-    report = landing.convert_arriving_files(f"{root}/landing", raw, root, per_increment)
+    report = landing.convert_arriving_files(
+        f"{root}/landing", raw, root, files_per_increment=per_increment
+    )
     return landing.converted_totals(report)
 
 

@@ -11,6 +11,9 @@ from chartlake.entities import Entity
 from chartlake.operators.partitioning import task_count
 from chartlake.session import default_settings
 
+# By default a file stream ignores files a week older than the newest it has seen.
+ANY_FILE_AGE = "365000d"
+
 # Applied unless the session sets them. A stream copies the settings when it starts.
 _STREAM_DEFAULTS = {
     # State lies off the heap, so it can outgrow memory.
@@ -19,8 +22,6 @@ _STREAM_DEFAULTS = {
     ),
     # Counting the rows of the state would cost a lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here emits rows merely because a watermark has moved.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _start_lock = threading.Lock()
 
@@ -28,8 +29,8 @@ _start_lock = threading.Lock()
 def read_raw_stream(
     spark: SparkSession, path: str, entity: Entity, files_per_increment: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a raw table as a stream, oldest first."""
-    reader = spark.readStream.schema(entity.schema)
+    """The Parquet files of a raw table as a stream, oldest first and however old."""
+    reader = spark.readStream.schema(entity.schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     return reader.parquet(path)

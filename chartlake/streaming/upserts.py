@@ -1,8 +1,8 @@
 """Keeping tables current from streams of versions that may arrive in any order.
 
 The stream's state holds the current raw row of each record. An increment emits the winners of the
-records it touches, so the stored table is written to but never searched, a late old version cannot
-win, and repeating an increment after a stop writes the same rows again.
+records it touches, so a late old version cannot win, and repeating an increment after a stop writes
+the same rows again.
 """
 
 from __future__ import annotations

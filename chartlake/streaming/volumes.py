@@ -23,15 +23,16 @@ def maintain_monthly_volume(encounters: DataFrame, root: str) -> DataFrame:
     """Bring the totals per class and month in ``root`` up to date, and return them.
 
     Each increment adds the encounters whose current version it changes and takes out what their
-    earlier versions had added. The totals are written first and tagged with the increment, so one
-    that is repeated after a stop is not counted twice.
+    earlier versions had added, which it reads from only the files that hold their ids. The totals
+    are written first and tagged with the increment, so one that is repeated after a stop is not
+    counted twice.
     """
     spark = encounters.sparkSession
     versions = StoredTable(spark, f"{root}/versions", key=["id"])
     totals = StoredTable(spark, f"{root}/totals")
 
     def apply(increment: DataFrame, number: int) -> None:
-        stored = versions.read() if versions.exists() else increment.limit(0)
+        stored = versions.read_around(increment) if versions.exists() else increment.limit(0)
         outcome = reconcile(stored, increment, versions.key, [BATCH])
         changes = materialize(outcome.where("NOT before <=> after"))
         tag = f"increment_{number}"

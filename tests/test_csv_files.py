@@ -1,32 +1,50 @@
 """The CSV dialect, whole and in pieces. The damaged files are made up for the tests."""
 
+import io
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartlake.sources import csv_files
+from chartlake.sources.csv_check import check_file, write_regular
 from chartlake.sources.files import list_files, write_files
+from chartlake.workspace import set_aside
 from tests import by_hand
 from tests.comparison import in_order, sorted_rows
 from tests.tables import read_folder, write_folder
 
 COLUMNS = ["a", "b", "absent"]
-
-
-def read(spark, folder: str, piece_bytes: int = csv_files.PIECE_BYTES):
-    """Each file's problem and row count, and all records."""
-    inspected = csv_files.inspect_files(list_files(spark, folder), folder, piece_bytes)
-    pieces = csv_files.readable_pieces(inspected)
-    records = csv_files.read_records(pieces, folder, COLUMNS, ["path"])
-    return {row.path: row for row in inspected.collect()}, sorted_rows(records)
+WILD = ["x", "é", " ", ",", '"', '""', "\n", "\n", "\r\n", "\r", ',"p\nq\n\nr"', '\n"\n"']
+ORDERLY = [
+    *(f"{before}{field}" for before in (",", "\n") for field in ("x", " é\\ ", "#", '""', '"a""b"')),
+    *("\r\nNA", "\n", ',"p\nq"', ',"p\r\nq"', '\n""""', ',"""x,"""'),
+]
+
+
+def read(spark, folder, files: dict):
+    """What the check finds of each file, and all records, both by the file's name without .csv."""
+    root = write_folder(folder, {f"{name}.csv": content for name, content in files.items()})
+    inspected = set_aside(csv_files.inspect_files(list_files(spark, root), root))
+    inspected = inspected.withColumn("name", F.expr("left(path, length(path) - 4)"))
+    records = csv_files.read_records(inspected, COLUMNS, ["name"])
+    return {row.name: row for row in inspected.collect()}, sorted_rows(records)
+
+
+def random_files(seed: int, atoms: list[str], count: int) -> dict[str, str]:
+    chance = random.Random(seed)
+    headers = ["a,b,c,d,e\n", '\ufeff"a\n",b,a,,\r\n', "\n\n\r\n\n\n\nb,c,d,a\n", "\ufeffa,b,c\r\n", ""]
+    return {
+        str(n): chance.choice(headers) + "".join(chance.choices(atoms, k=chance.randrange(25)))
+        for n in range(count)
+    }
 
 
 def test_values_stay_as_written(spark, tmp_path):
     content = '\ufeff"B",x,A,b\r\nNA,1, 007 \n\n"x,""y""\r\nz",,back\\slash"\r\n""\nlone\rcr'
-    _, records = read(spark, write_folder(tmp_path, {"f.csv": content}))
+    _, records = read(spark, tmp_path, {"f": content})
     values = [(" 007 ", "NA"), ('back\\slash"', 'x,"y"\r\nz'), ("", ""), ("", "lone\rcr")]
-    assert records == in_order(("f.csv", *pair, None) for pair in values)
+    assert records == in_order(("f", *pair, None) for pair in values)
 
 
 def test_unreadable_files_give_a_reason_and_no_records(spark, tmp_path):
@@ -36,51 +54,56 @@ def test_unreadable_files_give_a_reason_and_no_records(spark, tmp_path):
         "open_quote": 'a,b\n1,2\n3,"cut ""',
         "wide_record": "a,b\n1,2\n1,2,\n",
     }
-    inspected, records = read(spark, write_folder(tmp_path, files | {"empty": "", "bare": "a,b"}))
+    inspected, records = read(spark, tmp_path, files | {"empty": "", "bare": "a,b"})
     problems = {path: row.problem for path, row in inspected.items()}
     assert problems == dict(zip(files, files)) | {"empty": "no_header", "bare": None}
     assert (inspected["bare"].row_count, records) == (0, [])
 
 
 def test_very_long_fields(spark, tmp_path):
-    value = 'line "one",\n' * 50_000
+    value = 'line "one",\n' * 200_000
     content = 'a,b\n"' + value.replace('"', '""') + '",2\n'
-    _, records = read(spark, write_folder(tmp_path, {"f": content}), piece_bytes=100_000)
+    _, records = read(spark, tmp_path, {"f": content})
     assert records == [("f", value, "2", None)]
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 40, csv_files.PIECE_BYTES])
-def test_random_files_read_alike_however_they_are_cut(spark, tmp_path, piece_bytes):
-    chance = random.Random(piece_bytes)
-    atoms = ["x", "é", ",", '"', '""', "\n", "\n", "\r\n", "\r", ',"p\nq\n\nr"', '\n"\n"']
-    headers = ["a,b,c,d,e\n", '\ufeff"a\n",b,a,,\r\n', "\n\n\r\n\n\n\n\n\nb,c,d,a\n", ""]
-    files = {
-        str(n): chance.choice(headers) + "".join(chance.choices(atoms, k=chance.randrange(40)))
-        for n in range(250)
-    }
-    inspected, records = read(spark, write_folder(tmp_path, files), piece_bytes)
+@pytest.mark.parametrize("atoms", [WILD, ORDERLY], ids=["wild", "orderly"])
+def test_random_files_read_as_by_hand(spark, tmp_path, atoms):
+    files = random_files(1, atoms, 400)
+    inspected, records = read(spark, tmp_path, files)
 
     parsed = {path: rows for path, text in files.items() if (rows := by_hand.parse_csv(text))}
     counts = {path: row.row_count for path, row in inspected.items() if not row.problem}
-    assert 50 < len(parsed) < 200
+    assert 80 < len(parsed) < 380
     assert counts == {path: len(rows) - 1 for path, rows in parsed.items()}
     assert records == in_order(
         (path, *row) for path, rows in parsed.items() for row in by_hand.project(rows, COLUMNS)
     )
 
 
-def test_pieces_are_packed_into_tasks_of_equal_bytes(spark):
-    pieces = spark.range(4000).selectExpr(
-        "if(id < 400, 'giant', string(id)) AS path",
-        "id % 3 AS batch",
-        "id * 1000000 AS start",
-        "start + if(id < 400, 1000000, 100) AS end",
-    )
-    packed = csv_files.group_into_tasks(pieces, 400_360_000, "batch")
-    tasks = packed.groupBy(F.spark_partition_id()).agg(F.expr("sum(end - start) AS bytes"))
-    loads = [task.bytes for task in tasks.collect()]
-    assert sum(loads) == 400_360_000
-    assert len(loads) > 1 and max(loads) - min(loads) <= 2_000_000
+@pytest.mark.parametrize("block_bytes", [1, 7, 40])
+def test_files_are_checked_and_copied_alike_whatever_the_block_size(block_bytes):
+    for text in random_files(block_bytes, WILD, 2000).values():
+        found, rows = check_file(io.BytesIO(text.encode()), block_bytes), by_hand.parse_csv(text)
+        assert (found["problem"] is None) == (rows is not None)
+        if rows:
+            write_regular(io.BytesIO(text.encode()), copy := io.BytesIO(), block_bytes)
+            assert by_hand.parse_csv(copy.getvalue().decode()) == rows
+            assert (found["header"], found["row_count"]) == (rows[0], len(rows) - 1)
+
+
+def test_usual_files_are_read_where_they_lie_and_any_name_can_be_read(spark, tmp_path):
+    usual = {
+        "_feed/2024-01-01T00:00:00Z/lines": '\ufeffb,a\r\n"1,5",x\r\n',
+        "a b+%41é/breaks": 'a,b\nx,"1\r\n5"\n',
+        "both ends": 'a,b\r\nx,"1\n5"\r\n',
+    }
+    odd = dict.fromkeys(["_under", ".dot", "c:d", "[x]/{y,z}*", "back\\slash"], "a\nx\n")
+    inspected, records = read(spark, tmp_path, usual | odd)
+    assert {name for name, row in inspected.items() if str(tmp_path) in row.location} == set(usual)
+    assert [inspected[name].record_end for name in usual] == [None, "\n", "\r\n"]
+    values = dict(zip(usual, ["1,5", "1\r\n5", "1\n5"]))
+    assert records == in_order((name, "x", values.get(name), None) for name in usual | odd)
 
 
 def test_paths_cannot_lead_out_of_their_folder(spark, tmp_path):

@@ -1,14 +1,25 @@
 """Flattening FHIR bundles. The patient and their papers are made up for the test."""
 
 import json
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
 from chartlake.cli import main
-from chartlake.ingest.bundles import ingest_bundles, read_bundles, records_as_json
+from chartlake.entities import ENCOUNTERS, MEDICATIONS, PATIENTS, Kind, entity_named
+from chartlake.ingest.bundles import (
+    UNREADABLE_BUNDLES,
+    ingest_bundles,
+    read_bundles,
+    records_as_json,
+)
+from chartlake.ingest.queries import ingest_fhir_bundles
+from chartlake.sources.deliveries import BUNDLE_SCHEMA
 from chartlake.sources.raw import RawTables
 from tests.comparison import sorted_rows
-from tests.tables import utc, write_folder
+from tests.fhir_by_hand import Bundle
+from tests.tables import read_table, utc, write_folder
 
 DEFINITIONS = "http://hl7.org/fhir/StructureDefinition"
 
@@ -59,7 +70,7 @@ RESOURCES = {
         "type": [concept("7", "Admission")],
         "subject": link("urn:uuid:p1"),
         "participant": [{"individual": link("Practitioner/d1")}],
-        "serviceProvider": link("Organization?identifier=https://example.org/ids|o1"),
+        "serviceProvider": link("urn:uuid:o1"),
         "period": {"start": "2024-01-30T10:00:00-05:00"},
     },
     "b1": {
@@ -77,11 +88,12 @@ RESOURCES = {
         "resourceType": "MedicationRequest",
         "medicationCodeableConcept": concept("9", "Tablet"),
         "authoredOn": "2024-01-30",
+        "dispenseRequest": {"numberOfRepeatsAllowed": 2},
     },
     "b2": {
         "resourceType": "ExplanationOfBenefit",
         "prescription": link("urn:uuid:m1"),
-        "item": [{"encounter": [link("urn:uuid:e1")], "quantity": {"value": 3}}],
+        "item": [{"encounter": [link("urn:uuid:e1")]}],
         "total": [{"amount": {"value": 9999}}],
     },
     "x1": {"resourceType": "Observation", "code": concept("5")},
@@ -93,7 +105,7 @@ EXPECTED = {
     "medications": "code=9|description=Tablet|dispenses=3|totalcost=9999|start=2024-01-30",
     "organizations": "id=o1|name=Clinic|phone=555-0100",
     "patients": "id=p1|birthdate=1980-05-31|deathdate=2024-02-01|ssn=999-00-0001|prefix=Dr."
-    "|first=Jo|last=Doe|maiden=Old|gender=F|address=1 Elm Row, Unit 2"
+    "|first=Jo|last=Doe|maiden=Old|gender=F|address=1 Elm Row\nUnit 2"
     "|zip=01234|lat=42.25|lon=-71.5",
     "providers": "id=d1|organization=o1|name=Sam Roe|speciality=General Practice",
 }
@@ -123,7 +135,7 @@ def test_a_bundle_becomes_six_records_once(spark, tmp_path, caplog, one_per_file
         ]
         assert found == list(EXPECTED.items())
         assert {batch for _, batch, _ in records} == {utc("2024-03-01 02:00").replace(tzinfo=None)}
-    assert "no bundles" in caplog.text
+    assert "2 unreadable bundles" in caplog.text
 
 
 def test_undated_bundles_load_as_the_batch_that_is_named(spark, tmp_path):
@@ -132,3 +144,76 @@ def test_undated_bundles_load_as_the_batch_that_is_named(spark, tmp_path):
     assert main(["fhir", folder, raw, "--batch", "2024-07-01T02:00:00Z"], spark) == 0
     ((entity, batch, _),) = sorted_rows(records_as_json(RawTables(spark, raw)))
     assert (entity, str(batch)) == ("organizations", "2024-07-01 02:00:00")
+
+
+def load(spark, raw: RawTables, contents: dict[int, list[dict] | str | None]) -> None:
+    """Load texts, or bundles of the given entries, under their ids and all as one batch."""
+    texts = (
+        json.dumps({"resourceType": "Bundle", "entry": each}) if isinstance(each, list) else each
+        for each in contents.values()
+    )
+    rows = [(number, "feed", utc("2024-01-01"), text) for number, text in zip(contents, texts)]
+    ingest_bundles(spark.createDataFrame(rows, BUNDLE_SCHEMA), raw)
+
+
+def entry(kind: str, url: str | None = None, **elements) -> dict:
+    return {"fullUrl": url, "resource": {"resourceType": kind, **elements}}
+
+
+def test_deliveries_that_share_a_batch_all_stay_and_every_unreadable_one_is_listed(spark, tmp_path):
+    raw = RawTables(spark, f"{tmp_path}/raw")
+    landing = write_folder(tmp_path / "in", {"site/2024-01-01T00:00:00Z/patients.csv": "id\ncsv\n"})
+    main(["convert", landing, raw.root, f"{tmp_path}/ledger"], spark)
+    sound = '{"resourceType": "Bundle"}'
+    damaged = [None, "", "null", f"[{sound}]", f"{sound} x", f"{sound},{sound}", sound[:-1], "{}"]
+    load(spark, raw, {1: [entry("Patient", id="a")]})
+    for _ in range(2):
+        sites = {1: [entry("Patient", id="a")], 2: [entry("Patient", id="b")], 3: sound}
+        load(spark, raw, sites | dict(enumerate(damaged, 10)))
+    assert sorted_rows(raw.read(PATIENTS).select("id")) == [("a",), ("b",), ("csv",)]
+    listed = [name.split("#")[0] for (name,) in raw.findings.read(UNREADABLE_BUNDLES).collect()]
+    assert sorted(map(int, listed)) == list(range(10, 18))
+
+
+def test_references_are_resolved_within_their_bundle(spark, tmp_path):
+    subjects = {
+        "urn:uuid:aaa": "p1",
+        "Patient/p1/_history/2": "p1",
+        "https://example.org/Patient/p2": "p1 again",
+        "urn:uuid:nameless": None,
+        "urn:uuid:elsewhere": "elsewhere",
+    }
+    inside = [{"resourceType": "Medication", "id": "m", "code": concept("2", "Inside")}]
+    entries = [
+        *(entry("Encounter", id=text, subject=link(text)) for text in subjects),
+        entry("Patient", id="p2", name="of the wrong JSON type"),
+        entry("Patient", "urn:uuid:aaa", id="p1"),
+        entry("Patient", "urn:uuid:aaa", id="comes second"),
+        entry("Patient", "https://example.org/Patient/p2", id="p1 again"),
+        entry("Patient", "urn:uuid:nameless"),
+        entry("Medication", "urn:uuid:m", id="m", code=concept("1", "Beside")),
+        entry("MedicationRequest", medicationReference=link("Medication/m")),
+        entry("MedicationRequest", medicationReference=link("#m"), contained=inside),
+    ]
+    raw = RawTables(spark, str(tmp_path))
+    load(spark, raw, {1: entries, 2: [entry("Patient", "urn:uuid:elsewhere", id="other bundle")]})
+    assert dict(raw.read(ENCOUNTERS).select("id", "patient").collect()) == subjects
+    products = raw.read(MEDICATIONS).select("code", "description")
+    assert sorted_rows(products) == [("1", "Beside"), ("2", "Inside")]
+
+
+def test_the_sample_bundles_give_the_records_worked_out_by_hand(spark, sample_dir):
+    def comparable(name: str, batch, record: dict) -> tuple:
+        values = ((field, record.get(field.raw)) for field in entity_named(name).fields)
+        typed = (v if v is None or f.kind is not Kind.NUMBER else Decimal(v) for f, v in values)
+        return name, batch.replace(tzinfo=None), *typed
+
+    expected = Counter(
+        comparable(name, row["fetched_at"], record)
+        for row in read_table(sample_dir, "fhir_bundles")
+        for name, record in Bundle(row["content"]).records()
+    )
+    rows = sorted_rows(ingest_fhir_bundles(spark, sample_dir))
+    found = Counter(comparable(name, batch, json.loads(record)) for name, batch, record in rows)
+    assert len(expected) > 1000
+    assert list((found - expected) + (expected - found))[:6] == []

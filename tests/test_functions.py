@@ -174,12 +174,6 @@ def test_expected_entities_are_trimmed_and_lower_cased():
     assert expected_names("PATIENTS, Encounters ,") == ["encounters", "patients"]
 
 
-@pytest.mark.parametrize("names", ["", " , ", []])
-def test_an_empty_list_of_entities_is_refused(names):
-    with pytest.raises(ValueError, match="at least one"):
-        expected_names(names)
-
-
 def test_an_entity_without_a_schema_is_refused():
     with pytest.raises(ValueError, match="invoices"):
         entity_named("invoices")

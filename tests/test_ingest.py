@@ -1,17 +1,23 @@
 """Landing, conversion and the ledger. The damaged archives and files are made up for the tests."""
 
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
 from chartlake.concurrency import map_concurrently
 from chartlake.entities import ENCOUNTERS, ENTITIES, ENTITY_NAMES, PATIENTS, entity_named
-from chartlake.ingest import queries
-from chartlake.ingest.conversion import convert_new_batches
+from chartlake.ingest import landing, queries
+from chartlake.ingest.conversion import INCOMPLETE_BATCHES, UNREADABLE_FILES, convert_new_batches
 from chartlake.ingest.landing import land_archives, restore_landing_folder
-from chartlake.ingest.ledger import Ledger
-from chartlake.sources.deliveries import ARCHIVE_SCHEMA, read_landing_files, read_source_archives
+from chartlake.ingest.ledger import INVALID_ENTRIES, Ledger
+from chartlake.sources.deliveries import (
+    ARCHIVE_SCHEMA,
+    LEDGER_SCHEMA,
+    read_landing_files,
+    read_source_archives,
+)
 from chartlake.sources.raw import RawTables
 from chartlake.streaming.queries import stream_landed_files
 from tests import by_hand
@@ -65,6 +71,20 @@ def expected_conversions(data_dir):
             yield *file[:4], *outcome, (file.feed, file.batch) in recorded
 
 
+def expected_columns(data_dir):
+    rows, values = Counter(), defaultdict(list)
+    for file in landed(data_dir):
+        if file.records:
+            names = list({name.lower() for name in file.records[0]} - {"", "ingested_at"})
+            rows[file.entity] += len(file.records) - 1
+            for name, column in zip(names, zip(*by_hand.project(file.records, names))):
+                values[file.entity, name] += [(file.batch, value) for value in column]
+    for (entity, name), cells in values.items():
+        batches, texts = zip(*cells)
+        counts = len(texts), texts.count(""), sum(map(len, texts))
+        yield entity, name, rows[entity], *counts, min(batches)
+
+
 def expected_stream_totals(data_dir):
     files, rows = Counter(), Counter()
     for file in convertible(data_dir):
@@ -80,6 +100,7 @@ def expected_stream_totals(data_dir):
         (queries.read_landed_patients, expected_patients),
         (queries.landed_header_drift, expected_drift),
         (queries.convert_landed_batches, expected_conversions),
+        (queries.convert_undeclared_data, expected_columns),
         (stream_landed_files, expected_stream_totals),
     ],
 )
@@ -110,9 +131,34 @@ def test_an_archive_with_one_damaged_member_lands_nothing(spark, tmp_path):
     assert read_folder(tmp_path) == {f"{JANUARY}/patients.csv": b"id\n1\n"}
 
 
-def test_landing_refuses_to_expect_nothing(spark, awkward_dir, tmp_path):
+def test_archives_are_opened_once_and_a_late_one_overwrites_no_later_one(spark, tmp_path):
+    def land(members: dict[int, dict], expected: str = "patients") -> list[tuple]:
+        rows = [(n, "site", utc("2024-01-01"), zipped(each)) for n, each in members.items()]
+        archives = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+        report = land_archives(archives, f"{tmp_path}/landing", expected, f"{tmp_path}/log")
+        return sorted_rows(report.select("archive_id", "entity", "status"))
+
+    def file_times() -> dict:
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    fetched = {5: {"patients.csv": "five", "notes.csv": "x"}, 6: {}}
+    land(fetched)
+    fetched[4] = {"patients.csv": "four"}
+    report = [(4, "patients", "overwritten"), (5, "notes", "skipped"), (5, "patients", "landed")]
+    assert land(fetched) == report
+    assert read_folder(tmp_path / "landing") == {f"{JANUARY}/patients.csv": b"five"}
+
+    before = file_times()
+    with mock.patch.object(landing, "unpack_members", side_effect=AssertionError):
+        assert land(fetched) == report
+    assert file_times() == before
+    assert (5, "notes", "landed") in land(fetched, "patients,notes")
+
+
+@pytest.mark.parametrize("names", ["", " , ", []])
+def test_landing_refuses_to_expect_nothing(spark, awkward_dir, tmp_path, names):
     with pytest.raises(ValueError, match="at least one"):
-        land_archives(read_source_archives(spark, awkward_dir), str(tmp_path), expected=[])
+        land_archives(read_source_archives(spark, awkward_dir), str(tmp_path), expected=names)
 
 
 @pytest.fixture
@@ -169,3 +215,30 @@ def test_another_expected_entity_keeps_the_columns_of_its_headers(spark, tmp_pat
     table = spark.read.parquet(f"{tmp_path}/raw/raw_observations.parquet")
     rows = sorted_rows(table.select("code", "source", "`value (mg.)`"))
     assert rows == [("7", None, "0.50"), ("8", "lab", None)]
+
+
+def test_without_expected_entities_every_file_and_column_is_kept(tmp_path, storage):
+    _, raw, _ = storage
+    files = {
+        f"{JANUARY}/patients.csv": "Id\n1\n",
+        f"{FEBRUARY}/patients.csv": "id,Income,,ingested_at,_source\n2,9,a,b,c\n",
+        f"{FEBRUARY}/lab [new].csv": "x\n3\n",
+    }
+    write_folder(tmp_path / "landing", files)
+    convert_new_batches(*storage, expected=[])
+    assert [entity.name for entity in raw.delivered_entities()] == ["lab [new]", "patients"]
+    rows = sorted_rows(raw.read_as_delivered(PATIENTS).drop("ingested_at"))
+    assert rows == [("a", "c", "b", "2", "9"), (None, None, None, "1", None)]
+
+
+def test_every_finding_is_stored_and_the_log_tells_where(spark, tmp_path, storage, caplog):
+    _, raw, ledger = storage
+    ledger.restore(spark.createDataFrame([(f"feed {n}", "", None) for n in range(7)], LEDGER_SCHEMA))
+    files = {f"feed {n}/2024-01-01T00:00:00Z/patients.csv": 'id\n"cut' for n in range(8)}
+    write_folder(tmp_path / "landing", files)
+    for _ in range(2):
+        convert_new_batches(*storage)
+        assert ledger.findings.read(INVALID_ENTRIES).count() == 7
+        assert sorted_rows(raw.findings.read(UNREADABLE_FILES)) == [(p, "open_quote") for p in files]
+        assert raw.findings.read(INCOMPLETE_BATCHES).count() == 8
+    assert f"8 unreadable files, listed in {tmp_path}/raw/findings/" in caplog.text

@@ -2,18 +2,21 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.analytics import queries
+from chartlake.analytics import identity, queries
 from chartlake.entities import PATIENTS
 from chartlake.models import intermediate, marts
 from chartlake.models.records import Records
 from chartlake.operators.joins import skew_join
+from chartlake.operators.sequences import with_event_within
 from chartlake.plans.queries import CUTOFF
 from chartlake.plans.warehouse import Warehouse, newer_than_stored
+from chartlake.sources.growing import GrowingTable, periods_of
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from chartlake.streaming.queries import stream_encounter_enrichment
@@ -48,13 +51,13 @@ def as_if_large(configure):
 
 @pytest.fixture
 def encounters(spark) -> DataFrame:
-    """Encounters of which one patient has a third."""
+    """Encounters of which a third have the same patient, site, class and start."""
     return spark.range(60_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS encounter_id",
         "string(if(id % 3 = 0, 0, id % 5000)) AS patient_id",
         "'site' AS organization_id",
         "'Emergency' AS encounter_class",
-        "timestamp_seconds(1.6e9 + id * 999) AS start_at",
+        "timestamp_seconds(1.6e9 + if(id % 3 = 0, 0, id * 999)) AS start_at",
         "date(start_at) AS start_date",
     )
 
@@ -66,6 +69,13 @@ def patients(encounters) -> DataFrame:
     return known.selectExpr("*", "date_from_unix_date(int(patient_id)) AS birth_date")
 
 
+def assert_evenly_spread(rows: DataFrame, count: int) -> None:
+    """There are that many rows, and none of 32 tasks makes twice its share of them."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert len(tasks) == count
+    assert max(Counter(tasks).values()) < 2 * count / 32
+
+
 def test_a_hot_patient_is_salted_even_without_adaptive_execution(encounters, patients, configure):
     configure(
         {
@@ -74,11 +84,25 @@ def test_a_hot_patient_is_salted_even_without_adaptive_execution(encounters, pat
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    banded = intermediate.with_age_band(encounters, patients)
-    for rows in (banded, marts.encounter_fact(encounters)):
-        tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
-        assert len(tasks) == 60_000
-        assert max(Counter(tasks).values()) < 2 * 60_000 / 32
+    diagnoses = encounters.selectExpr(
+        "patient_id", "start_date", "encounter_id AS condition_code", "string(NULL) AS encounter_id"
+    )
+    for rows in (
+        intermediate.with_age_band(encounters, patients),
+        intermediate.with_age_band(diagnoses, patients),
+        marts.encounter_fact(encounters),
+        marts.encounter_fact(encounters, since="previous"),
+        with_event_within(encounters, ["patient_id"], "start_at", "start_at", timedelta(30), "back"),
+    ):
+        assert_evenly_spread(rows, 60_000)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_pairs_of_a_placeholder_name_come_from_all_tasks(spark):
+    patients = spark.range(2000).selectExpr(
+        "string(id) patient_id", "'No' first_name", "'Name' last_name", "date'1900-01-01' birth_date"
+    )
+    assert_evenly_spread(identity.namesakes(patients), 1_999_000)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -138,6 +162,15 @@ def test_an_incremental_load_skips_old_partitions(spark, awkward_dir, tmp_path,
     assert re.search(r"PartitionFilters: \[[^\]]*ingested_at#\d+ >", final_plan(new_rows))
 
 
+def test_a_growing_table_opens_only_the_periods_asked_for(spark, encounters, tmp_path, final_plan):
+    table = GrowingTable(spark, str(tmp_path), encounters.schema, "start_at")
+    periods = periods_of(encounters, "start_at")
+    for _ in range(2):
+        table.add(encounters, periods)
+    assert table.read().count() == 60_000
+    assert re.search(r"PartitionFilters: \[[^\]]*period#", final_plan(table.read([max(periods)])))
+
+
 def test_streamed_events_are_joined_under_adaptive_execution(spark, empty_dir, monkeypatch):
     merge, adaptive = StoredTable.merge, []
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from chartlake import workspace
 from chartlake.entities import ENCOUNTERS, PATIENTS
+from chartlake.sources.folders import Folder
 from chartlake.sources.raw import RawTables
 from chartlake.sources.stored import StoredTable
 from tests.comparison import assert_same_rows, in_order, sorted_rows
+from tests.stops import stop_at
 from tests.tables import read_folder, utc
 
 
@@ -18,23 +20,35 @@ def pairs(spark, values: dict):
     return spark.createDataFrame(list(values.items()), "k string, v int").coalesce(1)
 
 
-def test_merges_replace_add_and_remove_before_and_after_folding(spark, tmp_path):
-    table, expected = StoredTable(spark, str(tmp_path), ["k"], max_changes=2), {}
+def test_merges_replace_add_and_remove_and_can_be_repeated(spark, tmp_path):
+    table, expected = StoredTable(spark, str(tmp_path), ["k"]), {}
     merges = [
         {"a": 1, None: 1, "": 1, "never": None},
         {None: 2, "b": 2, "a": None},
         {"a": 3, "b": None},
         {None: None, "c": 4},
-        {None: 5},
+        {None: 5, "d": 5},
+        {None: 5, "d": 5},
     ]
     for changes in merges:
         table.merge(pairs(spark, changes), remove_if=F.isnull("v"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         reopened = StoredTable(spark, str(tmp_path), ["k"])
         assert sorted_rows(reopened.read()) == in_order(expected.items())
-    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
-    assert kinds == ["full", "changes", "changes", "full", "changes"]
-    assert table.superseded_folders() == [str(folder) for folder in sorted(tmp_path.iterdir())[:3]]
+
+
+def test_a_merged_table_is_a_plain_scan_that_keeps_untouched_files(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), ["k"], mark=F.col("v"))
+    (at_rest,) = table.replace(pairs(spark, {"a": 9})).inputFiles()
+    table.merge(pairs(spark, {"b": 2, "c": 2}))
+    table.merge(pairs(spark, {"c": 3}))
+    assert sorted_rows(table.read()) == [("a", 9), ("b", 2), ("c", 3)]
+    assert at_rest in table.read().inputFiles()
+    assert sorted_rows(spark.read.parquet(*table.superseded_files())) == [("b", 2), ("c", 2)]
+    assert sorted_rows(table.read_around(pairs(spark, {"b": 0}))) == [("b", 2)]
+    assert table.high_water_mark() == 9
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_a_write_that_stops_leaves_the_earlier_table(spark, tmp_path):
@@ -50,7 +64,7 @@ def test_a_write_that_stops_leaves_the_earlier_table(spark, tmp_path):
 def test_a_table_that_was_never_written(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "absent"))
     assert not table.exists()
-    assert table.greatest(F.col("v")) is None
+    assert table.high_water_mark() is None
     with pytest.raises(FileNotFoundError):
         table.read()
 
@@ -66,6 +80,22 @@ def test_published_batches_read_back_unchanged_and_are_not_doubled(spark, awkwar
     assert list(partition.glob("*.snappy.parquet"))
 
 
+def test_publishing_completes_a_batch_that_was_only_partly_moved_in(spark, awkward_dir, tmp_path):
+    rows, published = RawTables(spark, awkward_dir).read(PATIENTS), RawTables(spark, str(tmp_path))
+    published.publish(PATIENTS, rows, source="one site")
+    with stop_at(Folder, "rename", call=2):
+        published.publish(PATIENTS, rows, source="another site")
+    published.publish(PATIENTS, rows, source="another site")
+    assert_same_rows(published.read(PATIENTS), rows.union(rows))
+
+
+def test_working_tables_are_removed_after_use(spark):
+    with workspace.working_tables(spark) as store:
+        (file,) = store(pairs(spark, {"a": 1})).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).parent.exists()
+
+
 def test_a_column_that_the_files_lack_reads_as_null(spark, tmp_path):
     raw = RawTables(spark, str(tmp_path))
     raw.append(ENCOUNTERS, spark.sql("SELECT 'e' AS id, now() AS ingested_at"))

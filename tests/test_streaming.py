@@ -1,5 +1,7 @@
 """Streams end with the same rows whatever the arrival order, and wherever they were stopped."""
 
+import os
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -86,7 +88,7 @@ def test_either_stream_may_run_wholly_ahead(spark, awkward_dir, tmp_path, config
     assert_same_rows(matches, run_sql(sql.STREAM_CONDITION_ENCOUNTER_JOIN, awkward_dir))
 
 
-def test_the_jobs_follow_partitioned_raw_tables_from_empty_to_full(spark, awkward_dir, tmp_path):
+def test_the_jobs_take_in_old_batches_in_old_files_after_newer_ones(spark, awkward_dir, tmp_path):
     statements = {
         jobs.patients: sql.STREAM_PATIENT_UPSERT,
         jobs.encounters: sql.STREAM_ENCOUNTER_ENRICHMENT,
@@ -103,9 +105,13 @@ def test_the_jobs_follow_partitioned_raw_tables_from_empty_to_full(spark, awkwar
     raw.create()
     assert all(table.isEmpty() for table in run_all())
     raw.publish(PATIENTS, history.read(PATIENTS))
-    for delivered in (history.before(utc("2024-04-01")), history):
+    for delivered in ("month(ingested_at) > 3", "true"):
+        earlier_files = set(tmp_path.glob("raw/*/*/*.parquet"))
         for entity in ENTITIES:
-            raw.publish(entity, delivered.read(entity))
+            raw.publish(entity, history.read(entity).where(delivered))
+        if delivered == "true":
+            for restored in set(tmp_path.glob("raw/*/*/*.parquet")) - earlier_files:
+                os.utime(restored, (utc("2020-01-01").timestamp(),) * 2)
         tables = run_all()
     for table, statement in zip(tables, statements.values()):
         assert_same_rows(table, run_sql(statement, awkward_dir))
@@ -123,6 +129,18 @@ def test_landed_files_convert_once_even_if_late_or_interrupted(spark, tmp_path):
     assert sorted_rows(raw.read(PATIENTS).select("id")) == [("late",), ("new",), ("new",)]
 
 
+def test_files_that_a_stream_would_pass_over_are_converted_or_reported(spark, tmp_path):
+    contents = {"encounters.csv": "", "_labs.csv": "x\n1\n", "patients.csv": "id\n1\n"}
+    files = {f"site/2024-02-01T00:00:00Z/{name}": text for name, text in contents.items()}
+    job = (write_folder(tmp_path / "in", files), RawTables(spark, f"{tmp_path}/raw"), f"{tmp_path}/job")
+    report = landing.convert_arriving_files(*job, expected="encounters,_labs")
+    assert sorted_rows(report.select("entity", "status", "problem")) == [
+        ("_labs", "converted", None),
+        ("encounters", "failed", "no_header"),
+        ("patients", "unexpected", None),
+    ]
+
+
 def test_streams_leave_the_session_settings_alone(spark, newest_first, tmp_path):
     versions, before = newest_first(PATIENTS), spark.conf.getAll
     upserts.upsert_register(versions, PATIENTS, str(tmp_path))
