@@ -73,14 +73,15 @@ def pack_documents(
     """
     if capacity < 1 or max_gap < 0:
         raise ValueError("capacity must be positive, and max_gap must not be negative")
-    # As a broadcast, the encoder and the words it remembers last from one task to the next.
     definition = Path(tokenizer_path).read_text("utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end, pad = (number.to_bytes(ID_BYTES, "little") for number in (end_id, pad_id))
 
     def documents(batches: Batches) -> Iterator[Piece]:
-        state = encoder.value
-        encode = state.setdefault("encoder", Encoder(state["definition"], by_word)).encode
+        # A worker keeps its copy of a broadcast, so the encoder's words last from task to task.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], by_word)
+        encode = shared.value["encoder"].encode
         for chunk in chunks(batches, _ENCODED_BYTES_AT_ONCE):
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])):
                 yield Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + end)

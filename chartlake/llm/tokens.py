@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tokenizers
 
-from chartlake.llm.words import split_words, utf8_bytes
+from chartlake.llm.words import Ragged, hash_strings, split_words, utf8_bytes
 
-ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 650_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 48 << 20
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]{0,4})")
+# In a byte-level vocabulary, visible Latin-1 bytes stand for themselves and the others follow on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b for b in range(256)]
 
 
 class Encoder:
@@ -26,42 +32,74 @@ class Encoder:
     """
 
     def __init__(self, definition: str, by_word: bool):
-        self._definition = definition
+        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._by_word = by_word
-        self._tokenizer: tokenizers.Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _Memory()
+        self._merge = self._tokenizer.model.tokenize
+        self._ending = cache(self._whole)
+        letters = filter(_LATIN_WORD.fullmatch, map(chr, range(256)))
+        probes = [f"{letter}Word{letter}{end}" for letter in letters for end in ("", ".", ",-!)")]
+        self._has_shortcut = by_word and all(self._shortcut(p) == self._whole(p) for p in probes)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
-        if self._tokenizer is None:
-            self._tokenizer = tokenizers.Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         return self._word_by_word(texts) if self._by_word else map(self._whole, texts.to_pylist())
 
     def _whole(self, text: str | None) -> bytes:
-        ids = self._tokenizer.encode(text or "", add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        return _packed(self._tokenizer.encode(text or "", add_special_tokens=False).ids)
+
+    def _shortcut(self, word: str) -> bytes:
+        """Hand a Latin word straight to the model, which takes a third of the time.
+
+        This is used only if probes show that the tokenizer does no more to such words than
+        lower-case them and split off their punctuation.
+        """
+        if not (parts := _LATIN_WORD.fullmatch(word)):
+            return self._whole(word)
+        letters = parts[1].lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return _packed([token.id for token in self._merge(letters)]) + self._ending(parts[2])
 
     def _word_by_word(self, texts: pa.Array) -> Iterator[bytes]:
         words, offsets = split_words(texts)
-        coded = words.cast(pa.large_binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, distinct))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            for at, ids in zip(some, self._new_words([distinct[at].decode() for at in some])):
-                found[at] = self._known[distinct[at]] = ids
-
-        ids = utf8_bytes(pa.array(found, pa.large_binary()).take(coded.indices))
-        bounds = ids.offsets[offsets].tolist()
-        return (ids.values[start:end].tobytes() for start, end in zip(bounds, bounds[1:]))
-
-    def _new_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        codes, hashes = pd.factorize(hash_strings(utf8_bytes(words)), sort=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[codes] = np.arange(len(codes))
+        if self._memory.is_full():
+            self._memory = _Memory()
+        is_new = ~self._memory.knows(hashes)
+        encode = self._shortcut if self._has_shortcut else self._whole
+        self._memory.learn(hashes[is_new], map(encode, words.take(examples[is_new]).to_pylist()))
+        ids = utf8_bytes(self._memory.recall(hashes).take(codes))
+        return (row.tobytes() for row in Ragged(ids.values, ids.offsets[offsets]))
+
+
+class _Memory:
+    """The ids of words by their 64-bit hashes, which every method takes in ascending order."""
+
+    def __init__(self):
+        self._hashes = np.empty(0, np.uint64)
+        self._rows = np.empty(0, np.int32)
+        self._ids = pa.array([], pa.large_binary())
+
+    def is_full(self) -> bool:
+        return self._ids.nbytes > _REMEMBERED_BYTES
+
+    def knows(self, hashes: np.ndarray) -> np.ndarray:
+        return self._hashes.searchsorted(hashes, "right") > self._hashes.searchsorted(hashes)
+
+    def learn(self, hashes: np.ndarray, ids: Iterable[bytes]) -> None:
+        places = self._hashes.searchsorted(hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._rows = np.insert(self._rows, places, len(self._ids) + np.arange(len(hashes)))
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+
+    def recall(self, hashes: np.ndarray) -> pa.Array:
+        return self._ids.take(self._rows[self._hashes.searchsorted(hashes)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
