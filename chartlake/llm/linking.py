@@ -7,8 +7,8 @@ No group is ever expanded into all its pairs, and none is cut short:
 - The members of fuller buckets, which come of boilerplate or of large families of near copies, go
   through an exact prefix filter (Xiao et al., 2008) that lets only their rarest shingles count.
   Sets that merely share a passage drop out there.
-- Each set is first compared with one partner, the most central one, which settles most of a
-  family. After that, only sets that are still in different groups are compared.
+- Each set is first compared with the most central sets that it could link to, which settles most
+  of a family. After that, only sets that are still in different groups are compared.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import having, lacking
+from chartlake.llm.sketches import PARITY_WORDS
 from chartlake.operators.graphs import connected_components
 from chartlake.operators.joins import broadcast_if_small, salted_join, salts_for, skew_join
 from chartlake.workspace import Store
@@ -38,7 +39,7 @@ def similar_groups(
 
     Sets are linked if their Jaccard similarity is at least ``threshold``. ``sketches`` is a stored
     result of ``sketch_texts`` with a unique ``id``. ``shingles_of`` gets a stored table of ids, and
-    returns their ``shingles``.
+    returns their ``shingle_texts``.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     copies = store(_later_copies(sketches))
@@ -56,7 +57,7 @@ def similar_groups(
 
     groups = store(_groups(_confirmed(store(_first_partners(pairs, entries)), sets, ratio)))
     known = broadcast_if_small(groups)
-    open_pairs = _pairs_apart(pairs, known).union(_entries_apart(entries, known, store))
+    open_pairs = _pairs_apart(pairs, known).union(_entries_apart(entries, sets, known, ratio, store))
     links = store(_confirmed(store(open_pairs.distinct()), sets, ratio))
     if not links.isEmpty():
         groups = store(_groups(links.union(groups)))
@@ -98,44 +99,49 @@ def _rare_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Those shingles of each set that could be the rarest one it shares with a similar set.
 
     If one is, the two share no more than that shingle and the set's commoner ones. This limits the
-    size of the other set to ``reach``.
+    size of the other set to ``reach``. A set's ``centrality`` is in proportion to its cosine with
+    the sum of all sets, so it is highest for the text that a family was copied from.
     """
     postings = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     shared = postings.groupBy("key").count().where("count > 1")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "key")
     overlap = F.row_number().over(commonest_first).cast("long")
+    centrality = F.sum("count").over(Window.partitionBy("id")) / F.sqrt("size")
     ranked = skew_join(postings, shared, ["key"]).withColumns(
-        {"overlap": overlap, "rarer": F.lead("key").over(commonest_first)}
+        {"overlap": overlap, "rarer": F.lead("key").over(commonest_first), "centrality": centrality}
     )
     part, whole = ratio.as_integer_ratio()
-    return ranked.where(f"overlap * {whole} >= size * {part}L").selectExpr(
-        "key", "id", "size", "rarer", f"overlap * {part + whole} DIV {part} - size AS reach"
-    )
-
-
-def _centrality() -> Column:
-    """Highest for the set that consists most of common shingles, and then for the smallest id."""
-    return F.struct((F.col("reach") / F.col("size")).alias("room"), F.bitwise_not("id").alias("age"))
+    rare = ranked.where(f"overlap * {whole} >= size * {part}L")
+    reach = f"overlap * {part + whole} DIV {part} - size AS reach"
+    return rare.selectExpr("key", "id", "size", "rarer", "centrality", reach)
 
 
 def _promising(entries: DataFrame) -> DataFrame:
-    """The entries that could link at their key, with its ``pivot`` and number of ``salts``."""
-    keys = entries.groupBy("key").agg(
+    """The entries that could link at their key, with its number of ``salts`` and two ``pivots``.
+
+    Those are the key's most central set, and the most central one of its commonest size.
+    """
+    sizes = entries.groupBy("key", "size").agg(
+        F.max("reach").alias("reach"),
+        F.max(F.struct("centrality", "id")).alias("best"),
+        F.count("*").alias("members"),
+    )
+    keys = sizes.groupBy("key").agg(
         F.min("size").alias("other_size"),
         F.max("reach").alias("other_reach"),
-        F.max(F.struct(_centrality().alias("centrality"), "id")).alias("pivot"),
-        F.count("*").alias("members"),
+        F.array(F.max("best"), F.max_by("best", F.struct("members", "size"))).alias("pivots"),
+        F.sum("members").alias("members"),
     )
     joined = skew_join(entries, keys.where("members > 1"), ["key"]).where(_CAN_LINK)
-    return joined.select(*entries.columns, "pivot", salts_for(F.col("members")).alias("salts"))
+    return joined.select(*entries.columns, "pivots", salts_for(F.col("members")).alias("salts"))
 
 
 def _first_partners(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """One partner for each set: the best pivot of its keys, or else its earliest candidate."""
-    pivots = entries.where("id != pivot.id").select("id", "pivot")
+    """For each set: its earliest direct candidate, and the best pivot of each kind at its keys."""
+    pivots = entries.selectExpr("id", "posexplode(pivots) AS (kind, pivot)").where("id != pivot.id")
     options = pivots.unionByName(pairs, allowMissingColumns=True)
-    best = F.coalesce(F.max("pivot").getField("id"), F.min("other_id"))
-    return options.groupBy("id").agg(best.alias("other_id"))
+    best = F.coalesce(F.max("pivot").getField("id"), F.min("other_id")).alias("other_id")
+    return options.groupBy("id", "kind").agg(best).drop("kind").distinct()
 
 
 def _pairs_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -144,25 +150,36 @@ def _pairs_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.where("ours != theirs").select("id", "other_id")
 
 
-def _entries_apart(entries: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
-    """The pairs of sets from different groups that the prefix filter cannot rule out.
+def _entries_apart(
+    entries: DataFrame, sets: DataFrame, groups: DataFrame, ratio: Fraction, store: Store
+) -> DataFrame:
+    """The pairs of sets from different groups that neither prefixes nor parities can rule out.
 
-    At least one of such a pair is outside the group of the key's pivot, so only those are paired
-    with the rest. Sets with the same next rarer shingle meet at that one, and need not meet here.
+    At least one of such a pair is outside the key's largest group, so only those are paired with
+    the rest. Sets with the same next rarer shingle meet at that one, and need not meet here.
     """
-    labelled = _with_group(entries.withColumn("pivot", F.col("pivot.id")), groups, "id", "group")
-    outside = _with_group(labelled, groups, "pivot", "main").where("group != main")
-    columns = ("id", "size", "reach", "rarer", "group")
-    outsiders = store(outside.selectExpr("key", "salts", *(f"{c} AS other_{c}" for c in columns)))
-    rivals = having(labelled, outsiders.select("key")).select("key", "salts", *columns)
-    met = salted_join(rivals, outsiders, ["key"], "salts").where(
+    labelled = _with_group(entries, groups, "id", "group")
+    largest = F.max_by("group", F.struct("count", "group")).alias("main")
+    keys = labelled.groupBy("key", "group").count().groupBy("key").agg(largest, F.count("*").alias("n"))
+    unsettled = skew_join(labelled, keys.where("n > 1"), ["key"])
+    rivals = store(skew_join(unsettled, sets.select("id", "parities"), ["id"]))
+    columns = ("id", "size", "reach", "rarer", "group", "parities")
+    outsiders = rivals.where("group != main").selectExpr(
+        "key", "salts", *(f"{column} AS other_{column}" for column in columns)
+    )
+
+    part, whole = ratio.as_integer_ratio()
+    differing = " + ".join(f"bit_count(parities[{n}] ^ other_parities[{n}])" for n in range(PARITY_WORDS))
+    met = salted_join(rivals.select("key", "salts", *columns), outsiders, ["key"], "salts").where(
         f"group != other_group AND {_CAN_LINK} AND coalesce(rarer != other_rarer, true)"
+        f" AND ({differing}) * {whole + part}L <= (size + other_size) * {whole - part}L"
     )
     return met.selectExpr("greatest(id, other_id) AS id", "least(id, other_id) AS other_id")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The stored pairs whose whole sets are similar enough."""
+    sets = sets.select("id", "shingles")
     ours = having(sets, pairs.select("id"))
     theirs = having(sets.toDF("other_id", "other_shingles"), pairs.select("other_id"))
     both = skew_join(skew_join(pairs, theirs, ["other_id"]), ours, ["id"])

@@ -16,6 +16,8 @@ from chartlake.llm.words import GOLDEN, Batches, Ragged, chunks, mix, shingle_se
 
 Sketcher = Callable[[Ragged, int], np.ndarray]
 
+PARITY_WORDS = 8
+
 _EMPTY = np.iinfo(np.uint64).max
 _ROUND_SHIFT = 48
 
@@ -106,15 +108,28 @@ def sketch_texts(
 
 
 def shingle_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """For each ``id``, the whole set of its ``text`` as 64-bit hashes, ``shingles``."""
+    """For each ``id``, the whole set of its ``text`` as 64-bit hashes, ``shingles``.
+
+    Each shingle flips one bit of ``parities``. Two sets thus differ in at least as many shingles as
+    their parities differ in bits (Sandes et al., 2020).
+    """
+    bits = 64 * PARITY_WORDS
 
     def shingle(batches: Batches) -> Batches:
         for chunk in chunks(batches):
             sets = shingle_sets(chunk["text"], shingle_words)
-            lists = pa.ListArray.from_arrays(sets.offsets, sets.values.view(np.int64))
-            yield pa.record_batch({"id": chunk["id"], "shingles": lists})
+            hashes = sets.values.view(np.int64)
+            flips = np.zeros((len(sets), bits), np.uint8)
+            np.add.at(flips.reshape(-1), sets.owners() * bits + hashes % bits, np.uint8(1))
+            parities = np.packbits(flips & 1).view(np.int64)
+            lists = {
+                "shingles": pa.ListArray.from_arrays(sets.offsets, hashes),
+                "parities": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * PARITY_WORDS, parities),
+            }
+            yield pa.record_batch({"id": chunk["id"]} | lists)
 
-    return rows.select("id", "text").mapInArrow(shingle, "id long, shingles array<long>")
+    schema = "id long, shingles array<long>, parities array<long>"
+    return rows.select("id", "text").mapInArrow(shingle, schema)
 
 
 def _band_hashes(sketch: np.ndarray, banding: Banding) -> np.ndarray:
