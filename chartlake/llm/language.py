@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 _PASSAGE_CHARACTERS = 256
 # Texts are encoded in blocks, as a long one would soon match itself and ignore the dictionary.
 _BLOCK_BYTES = 4096
-# Compression level and shortest match: a quick attempt, and a thorough one for close calls.
+# Compression level and shortest match: a quick encoding, and one that is added for close calls.
 _QUICK, _THOROUGH = (3, 4), (19, 3)
 _CLOSE_CALL_BYTES = 16
 # Zstandard looks for no match in a block's last bytes, and stores a block as it is if it gains little.
@@ -37,9 +37,9 @@ def learn_dictionaries(
     docs: DataFrame,
     dictionary_bytes: int = 128 << 10,
     sample_documents: int = 1000,
-    max_languages: int = 256,
+    max_languages: int = 128,
 ) -> dict[str, bytes]:
-    """A dictionary for each non-null ``lang`` that has a text with a letter.
+    """A dictionary for each non-null ``lang`` that has a text with a letter, commonest first.
 
     It consists of random passages of up to ``sample_documents`` different texts. At most
     ``max_languages`` dictionaries reach the caller; more languages are an error.
@@ -49,18 +49,19 @@ def learn_dictionaries(
     passage = F.lit(rf"(?s).{{1,{_PASSAGE_CHARACTERS}}}\S{{0,32}}")
     with working_tables(docs.sparkSession) as store:
         usable = labelled.where(F.col("label").isNotNull() & has_letter)
-        texts = sample_per_label(usable, sample_documents, store)
-        if texts.select("label").distinct().count() > max_languages:
+        counts = usable.groupBy("label").count().orderBy(F.desc("count"), "label")
+        contents = {row.label: [] for row in counts.take(max_languages + 1)}
+        if len(contents) > max_languages:
             raise ValueError(f"the documents have more than {max_languages} languages")
+        texts = sample_per_label(usable, sample_documents, store)
         passages = texts.withColumn("text", F.explode(F.regexp_extract_all("text", passage, 0)))
         enough = 2 * dictionary_bytes // _PASSAGE_CHARACTERS
         sample = sample_per_label(passages.where(has_letter), enough, store).toArrow()
 
     sample = sample.sort_by("draw")
-    contents: dict[str, list[bytes]] = {}
     for lang, text in zip(sample["label"].to_pylist(), _spelled(sample["text"].combine_chunks())):
-        contents.setdefault(lang, []).append(text.rstrip())
-    return {lang: b"".join(contents[lang])[:dictionary_bytes].ljust(8) for lang in sorted(contents)}
+        contents[lang].append(text.rstrip())
+    return {lang: b"".join(parts)[:dictionary_bytes].ljust(8) for lang, parts in contents.items()}
 
 
 def identify_language(
@@ -109,13 +110,14 @@ class _Classifier:
     def _verdict(self, text: bytes) -> tuple[str, float, float]:
         starts = range(0, len(text), _BLOCK_BYTES)
         blocks = [text[start : start + _BLOCK_BYTES] + _PADDING for start in starts]
+        sizes = np.zeros(len(self._languages))
         for compressors in (self._quick, self._thorough):
-            sizes = [sum(len(each.compress(block)) for block in blocks) for each in compressors]
+            sizes += [sum(len(each.compress(block)) for block in blocks) for each in compressors]
             best, second, *_ = sorted([*sizes, np.inf])
             if second - best > _CLOSE_CALL_BYTES:
                 break
-        score = 1 / np.exp(best - np.array(sizes)).sum()
-        return self._languages[sizes.index(best)], score, 1 - best / second
+        score = 1 / np.exp(best - sizes).sum()
+        return self._languages[sizes.argmin()], score, 1 - best / second
 
 
 def _compressor(content: bytes, level: int, min_match: int) -> zstandard.ZstdCompressor:

@@ -15,7 +15,7 @@ def labelled(spark, rows):
 def lessons() -> list[tuple]:
     writer = Writer(1)
     rows = [(lang, writer.text(3, lang)) for lang in SYLLABLES for _ in range(20)]
-    return [*rows, *rows[:5], (None, writer.text(3)), ("digits", "12 34"), ("nothing", None)]
+    return [*rows, *rows[-5:], (None, writer.text(3)), ("digits", "12 34"), ("nothing", None)]
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,7 @@ def test_dictionaries_are_bounded_and_depend_on_the_texts_alone(spark, lessons,
     assert {lang: len(content) for lang, content in dictionaries.items()} == dict.fromkeys(
         SYLLABLES, 8192
     )
+    assert list(dictionaries) == ["south", "east", "north"]
     shuffled = labelled(spark, lessons[::-1] * 2).repartition(3)
     assert learn_dictionaries(shuffled, dictionary_bytes=8192) == dictionaries
     with pytest.raises(ValueError, match="more than 2 languages"):
