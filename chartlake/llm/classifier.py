@@ -51,7 +51,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    cost: float = 1.0,
+    cost: float = 5.0,
     sample_documents: int = 2500,
     sample_features: int = 4_000_000,
 ) -> QualityModel:
