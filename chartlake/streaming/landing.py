@@ -21,6 +21,8 @@ from chartlake.workspace import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Feeds named "." and ".." are stored escaped, and only a listing tells their real names.
+_ESCAPED_FEED = r"\A(%2E){1,2}/"
 
 
 def convert_arriving_files(
@@ -69,10 +71,11 @@ def converted_totals(report: DataFrame) -> DataFrame:
 
 
 def _arriving_files(spark: SparkSession, folder: str, per_increment: int | None) -> DataFrame:
-    """A stream of the relative ``path`` and ``size`` of the files in a folder."""
+    """A stream of the relative ``path`` of the files in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if per_increment:
         reader = reader.option("maxFilesPerTrigger", per_increment)
     prefix = f"{Folder(spark, folder).path}/"
-    return reader.load(folder).selectExpr(f"substr(path, {len(prefix) + 1}) path", "length size")
+    files = reader.load(folder).selectExpr(f"substr(path, {len(prefix) + 1}) AS path")
+    return files.where(~F.col("path").rlike(_ESCAPED_FEED))
