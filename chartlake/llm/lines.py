@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import one_row_per_id
-from chartlake.llm.ranges import indexes, let, merge_ranges, without_lines
+from chartlake.llm.ranges import indexes, later_ranges, let, merge_ranges, without_lines
 from chartlake.operators.joins import skew_join
 from chartlake.workspace import set_aside, working_tables
 
@@ -39,11 +39,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
         shared = prints.groupBy("fingerprint").count().where("count > 1")
         matched = skew_join(prints, shared.select("fingerprint"), ["fingerprint"], "left_semi")
         runs = store(matched.select("doc_id", F.inline(_extensions(min_lines))))
-
-        place = F.struct("doc_id", "start")
-        firsts = runs.groupBy("hashes").agg(F.min(place).alias("first"))
-        later = skew_join(runs, firsts, ["hashes"]).where(place != F.col("first"))
-        removed = set_aside(merge_ranges(later.select("doc_id", "start", "end")))
+        removed = set_aside(merge_ranges(later_ranges(runs, "hashes")))
     return without_lines(docs, removed)
 
 
@@ -89,7 +85,8 @@ def _extensions(min_lines: int) -> Column:
 
     def describe(run: Column) -> Column:
         start, end = run[0]["number"], run[min_lines - 1]["number"] + 1
-        return F.struct(run.getField("hash").alias("hashes"), start.alias("start"), end.alias("end"))
+        return F.struct(run["hash"].alias("hashes"), start.alias("start"), end.alias("end"))
 
     starts = indexes(F.size("around") - min_lines + 1)
-    return F.transform(F.transform(starts, lambda at: F.slice("around", at + 1, min_lines)), describe)
+    runs = F.transform(starts, lambda at: F.slice("around", at + 1, min_lines))
+    return F.transform(runs, describe)

@@ -38,7 +38,7 @@ def similar_groups(
     """For each ``id`` linked to a smaller one, directly or not: the smallest, as ``component``.
 
     Sets are linked if their Jaccard similarity is at least ``threshold``. ``sketches`` is a stored
-    result of ``sketch_texts`` with a unique ``id``. ``shingles_of`` gets a stored table of ids, and
+    result of ``sketch_batch`` with a unique ``id``. ``shingles_of`` gets a stored table of ids, and
     returns their ``shingle_texts``.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)

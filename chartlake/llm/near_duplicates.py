@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.llm import sketches
 from chartlake.llm.documents import attach, having, one_row_per_id
 from chartlake.llm.linking import similar_groups
+from chartlake.llm.words import Batches, chunks
 from chartlake.workspace import set_aside, working_tables
 
 
@@ -37,12 +38,16 @@ def group_near_duplicates(
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id.alias("id"), "text").where("id IS NOT NULL")
 
+    def sketch(batches: Batches) -> Batches:
+        sketcher = sketches.fast_similarity_sketches
+        for chunk in chunks(batches):
+            yield sketches.sketch_batch(chunk, shingle_words, sketcher, banding)
+
     def shingles_of(ids: DataFrame) -> DataFrame:
         return sketches.shingle_texts(having(texts, ids), shingle_words)
 
     with working_tables(docs.sparkSession) as store:
-        sketcher = sketches.fast_similarity_sketches
-        sketched = store(sketches.sketch_texts(texts, shingle_words, sketcher, banding))
+        sketched = store(texts.mapInArrow(sketch, f"id long, {sketches.SKETCH_SCHEMA}"))
         groups = similar_groups(sketched, shingles_of, threshold, store)
         groups = set_aside(groups.toDF("id", "component_id"))
         sizes = set_aside(sketched.selectExpr("id", "size AS n_shingles"))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import attach
+from chartlake.operators.joins import skew_join
+
+RANGE = ["doc_id", "start", "end"]
 
 _RANGES_TYPE = "array<struct<start: int, end: int>>"
 
@@ -22,6 +26,14 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def later_ranges(ranges: DataFrame, cluster: str) -> DataFrame:
+    """Of stored ranges that agree in the column ``cluster``, all but the first in the corpus."""
+    place = F.struct("doc_id", "start")
+    clusters = ranges.groupBy(cluster).agg(F.min(place).alias("first"), F.count("*").alias("size"))
+    members = skew_join(ranges, clusters.where("size > 1"), [cluster])
+    return members.where(place != F.col("first")).select(*RANGE)
+
+
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Per ``doc_id``, as ``removed``: its ranges (``start``, ``end``), joined where they touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
@@ -42,19 +54,29 @@ def with_ranges(docs: DataFrame, merged: DataFrame) -> DataFrame:
     return attach(docs, merged).withColumns({"removed": removed, "n_removed": length})
 
 
-def between_ranges(ranges: Column, size: Column, cut: Callable[[Column, Column], Column]) -> Column:
-    """``cut(position, length)``, counting from 1, of what lies before, between and after ranges."""
-    starts = F.array_prepend(ranges.getField("end"), 0)
-    ends = F.array_append(ranges.getField("start"), size)
-    return F.zip_with(starts, ends, lambda start, end: cut(start + 1, end - start))
-
-
 def without_lines(docs: DataFrame, merged: DataFrame) -> DataFrame:
     """``with_ranges`` of line numbers, and those lines deleted from ``text``."""
 
     def remaining(lines: Column) -> Column:
-        parts = between_ranges(F.col("removed"), F.size(lines), lambda at, n: F.slice(lines, at, n))
+        parts = _between_ranges(F.col("removed"), F.size(lines), partial(F.slice, lines))
         return F.array_join(F.flatten(parts), "\n")
 
     shortened = F.when(F.col("n_removed") > 0, let(F.split("text", "\n"), remaining))
     return with_ranges(docs, merged).withColumn("text", F.coalesce(shortened, "text"))
+
+
+def without_bytes(text: Column, ranges: Column) -> Column:
+    """A text without some ranges of its UTF-8 bytes, which must be sorted and apart."""
+
+    def remaining(data: Column) -> Column:
+        parts = _between_ranges(ranges, F.length(data), partial(F.substring, data))
+        return F.array_join(parts.cast("array<string>"), "")
+
+    return let(text.cast("binary"), remaining)
+
+
+def _between_ranges(ranges: Column, size: Column, cut: Callable[..., Column]) -> Column:
+    """``cut(position, length)``, counting from 1, of what lies before, between and after ranges."""
+    starts = F.array_prepend(ranges.getField("end"), 0)
+    ends = F.array_append(ranges.getField("start"), size)
+    return F.zip_with(starts, ends, lambda start, end: cut(start + 1, end - start))

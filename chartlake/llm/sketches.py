@@ -10,16 +10,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from chartlake.llm.words import GOLDEN, Batches, Ragged, chunks, mix, shingle_sets
 
 Sketcher = Callable[[Ragged, int], np.ndarray]
 
+SKETCH_SCHEMA = "size long, digest binary, buckets array<long>"
 PARITY_WORDS = 8
 
 _EMPTY = np.iinfo(np.uint64).max
-_ROUND_SHIFT = 48
+_VALUE_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,10 @@ def fast_similarity_sketches(sets: Ragged, coordinates: int) -> np.ndarray:
     for turn in range(2 * coordinates):
         hashes = mix(elements + np.uint64((turn + 1) * GOLDEN % (1 << 64)))
         if turn < coordinates:
-            bins = ((hashes >> _ROUND_SHIFT) * coordinates >> 64 - _ROUND_SHIFT).view(np.int64)
+            bins = ((hashes >> _VALUE_BITS) * coordinates >> 64 - _VALUE_BITS).view(np.int64)
         else:
             bins = turn - coordinates
-        values = hashes & (1 << _ROUND_SHIFT) - 1 | turn << _ROUND_SHIFT
+        values = hashes & (1 << _VALUE_BITS) - 1 | turn << _VALUE_BITS
         np.minimum.at(sketch.reshape(-1), np.repeat(unfilled * coordinates, sizes) + bins, values)
         is_open = sketch[unfilled].max(axis=1) == _EMPTY
         if not is_open.any():
@@ -81,30 +81,22 @@ def fast_similarity_sketches(sets: Ragged, coordinates: int) -> np.ndarray:
     return sketch
 
 
-def sketch_texts(
-    rows: DataFrame, shingle_words: int, sketcher: Sketcher, banding: Banding
-) -> DataFrame:
+def sketch_batch(
+    rows: pa.RecordBatch, shingle_words: int, sketcher: Sketcher, banding: Banding
+) -> pa.RecordBatch:
     """Replace ``text`` with the ``size`` and 128-bit ``digest`` of its set, and its ``buckets``.
 
     Rows whose set is empty are left out.
     """
-
-    def sketch(batches: Batches) -> Batches:
-        for chunk in chunks(batches):
-            sets = shingle_sets(chunk["text"], shingle_words)
-            others = chunk.drop_columns("text").filter(sets.sizes() > 0)
-            sets = Ragged(sets.values, np.unique(sets.offsets))
-            buckets = _band_hashes(sketcher(sets, banding.bands * banding.rows), banding)
-            bounds = np.arange(len(sets) + 1) * banding.bands
-            added = {
-                "size": pa.array(sets.sizes()),
-                "digest": pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
-                "buckets": pa.ListArray.from_arrays(bounds, buckets.ravel().view(np.int64)),
-            }
-            yield pa.record_batch(dict(zip(others.column_names, others.columns)) | added)
-
-    added = StructType.fromDDL("size long, digest binary, buckets array<long>")
-    return rows.mapInArrow(sketch, StructType([*rows.drop("text").schema, *added]))
+    sets = shingle_sets(rows["text"], shingle_words)
+    others = rows.drop_columns("text").filter(sets.sizes() > 0)
+    sets = Ragged(sets.values, np.unique(sets.offsets))
+    added = {
+        "size": pa.array(sets.sizes()),
+        "digest": pa.array([xxhash.xxh3_128_digest(each) for each in sets], pa.binary()),
+        "buckets": _as_lists(_band_hashes(sketcher(sets, banding.bands * banding.rows), banding)),
+    }
+    return pa.record_batch(dict(zip(others.column_names, others.columns)) | added)
 
 
 def shingle_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -121,12 +113,9 @@ def shingle_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
             hashes = sets.values.view(np.int64)
             flips = np.zeros((len(sets), bits), np.uint8)
             np.add.at(flips.reshape(-1), sets.owners() * bits + hashes % bits, np.uint8(1))
-            parities = np.packbits(flips & 1).view(np.int64)
-            lists = {
-                "shingles": pa.ListArray.from_arrays(sets.offsets, hashes),
-                "parities": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * PARITY_WORDS, parities),
-            }
-            yield pa.record_batch({"id": chunk["id"]} | lists)
+            parities = _as_lists(np.packbits(flips & 1, axis=1))
+            shingles = pa.ListArray.from_arrays(sets.offsets, hashes)
+            yield pa.record_batch({"id": chunk["id"], "shingles": shingles, "parities": parities})
 
     schema = "id long, shingles array<long>, parities array<long>"
     return rows.select("id", "text").mapInArrow(shingle, schema)
@@ -138,3 +127,9 @@ def _band_hashes(sketch: np.ndarray, banding: Banding) -> np.ndarray:
     for row in range(banding.rows):
         hashes = mix(hashes + sketch[:, row :: banding.rows])
     return hashes
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    """The bits of each row as a list of 64-bit integers."""
+    count, width = (longs := np.ascontiguousarray(matrix).view(np.int64)).shape
+    return pa.ListArray.from_arrays(np.arange(count + 1) * width, longs.ravel())

@@ -11,7 +11,7 @@ longer anchors, at last by whole windows, so no shard grows with the corpus.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import words
 from chartlake.llm.documents import having, one_row_per_id
-from chartlake.llm.ranges import between_ranges, let, merge_ranges, with_ranges
+from chartlake.llm.ranges import RANGE, let, merge_ranges, with_ranges, without_bytes
 from chartlake.llm.suffix_arrays import SuffixArray
 from chartlake.llm.words import Batches
 from chartlake.operators.joins import skew_join
@@ -30,7 +30,6 @@ from chartlake.workspace import Store, set_aside, working_tables
 
 _BLOCK_BYTES = 1 << 15
 _NARROWING = 24
-_RANGE = ["doc_id", "start", "end"]
 
 
 def remove_repeated_substrings(
@@ -57,13 +56,9 @@ def remove_repeated_substrings(
         found = _repeated_ranges(sources, min_bytes, keep_first, shard_bytes, store)
         removed = set_aside(merge_ranges(found))
 
-    def without(ranges: Column, data: Column) -> Column:
-        parts = between_ranges(ranges, F.length(data), lambda at, n: F.substring(data, at, n))
-        return F.array_join(parts.cast("array<string>"), "")
-
     is_cut = F.col("n_removed") > 0
-    kept = let(content, lambda data: without(F.col("removed"), data)).cast("binary")
-    text = let(content, lambda data: without(_whole_characters(F.col("removed"), data), data))
+    kept = without_bytes(F.col("text"), F.col("removed")).cast("binary")
+    text = without_bytes(F.col("text"), let(content, partial(_whole_characters, F.col("removed"))))
     return with_ranges(docs, removed).withColumns(
         {
             "kept": F.when(is_cut, kept).otherwise(content),
@@ -126,8 +121,7 @@ def _segments(sources: DataFrame, min_bytes: int, choices: int) -> DataFrame:
 def _anchors(data: np.ndarray, min_bytes: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of each window, by a rolling hash, and the windows that end in their anchor."""
     length, reach = min_bytes - choices + 1, _BLOCK_BYTES + min_bytes - 1
-    weights = np.cumprod(np.full(reach, words.GOLDEN, np.uint64))
-    unweights = np.cumprod(np.full(reach, pow(words.GOLDEN, -1, 1 << 64), np.uint64))
+    weights, unweights = words.rolling_weights(reach)
     byte_values = words.mix(weights[:256])
     anchors = np.empty(max(len(data) - min_bytes + 1, 0), np.uint64)
     ends_in_anchor = np.empty(len(anchors), bool)
@@ -135,10 +129,8 @@ def _anchors(data: np.ndarray, min_bytes: int, choices: int) -> tuple[np.ndarray
         block = data[start : start + reach]
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(byte_values.take(block) * weights[: len(block)], out=sums[1:])
-        least = hashes = (sums[length:] - sums[:-length]) * unweights[: len(sums) - length]
-        covered = 1
-        while step := min(covered, choices - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        hashes = (sums[length:] - sums[:-length]) * unweights[: len(sums) - length]
+        least = words.window_minima(hashes, choices)
         anchors[start : start + _BLOCK_BYTES] = least
         ends_in_anchor[start : start + _BLOCK_BYTES] = least == hashes[choices - 1 :]
     return anchors, np.flatnonzero(ends_in_anchor)
@@ -182,7 +174,7 @@ def _copies(segments: DataFrame, kinds: DataFrame, keep_first: bool) -> DataFram
     place = F.struct("doc_id", "start")
     copied = kinds.where("has_copies").select("anchor", "digest", place.alias("first"))
     copies = skew_join(segments, copied, ["anchor", "digest"])
-    return (copies.where(place != F.col("first")) if keep_first else copies).select(*_RANGE)
+    return (copies.where(place != F.col("first")) if keep_first else copies).select(*RANGE)
 
 
 def _rivals(kinds: DataFrame) -> DataFrame:
@@ -246,12 +238,13 @@ def _repeats_in_shard(shard: pa.RecordBatch, min_bytes: int, keep_first: bool) -
     if not keep_first:
         repeats[sources[lengths == min_bytes]] = True
     goes_on = repeats & np.roll(repeats, -1) & (bytes_left > min_bytes)
-    firsts, lasts = np.flatnonzero(repeats & ~np.roll(goes_on, 1)), np.flatnonzero(repeats & ~goes_on)
+    firsts = np.flatnonzero(repeats & ~np.roll(goes_on, 1))
+    lasts = np.flatnonzero(repeats & ~goes_on)
     rows = np.searchsorted(text.offsets, firsts, "right") - 1
     to_document = shard["start"].to_numpy()[rows] - text.offsets[rows]
     starts, ends = (firsts + to_document, lasts + min_bytes + to_document)
     columns = [shard["doc_id"].take(rows), starts.astype(np.int32), ends.astype(np.int32)]
-    return pa.record_batch(columns, names=_RANGE)
+    return pa.record_batch(columns, names=RANGE)
 
 
 def _whole_characters(ranges: Column, data: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from chartlake.llm.words import GOLDEN
+from chartlake.llm.words import rolling_weights
 
 Tile = tuple[int, int, int]
 
@@ -42,8 +42,7 @@ class _Tokens:
     def __init__(self, values: np.ndarray):
         self.values = values
         self.free_run = np.arange(len(values), 0, -1)
-        weights = np.cumprod(np.full(len(values), GOLDEN, np.uint64))
-        self._unweights = np.cumprod(np.full(len(values), pow(GOLDEN, -1, 1 << 64), np.uint64))
+        weights, self._unweights = rolling_weights(len(values))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * weights)])
 
     def is_free(self, start: int, length: int) -> bool:

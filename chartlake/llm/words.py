@@ -48,6 +48,11 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def as_strings(self) -> pa.Array:
+        """Rows of bytes as texts."""
+        buffers = map(pa.py_buffer, (self.offsets, self.values))
+        return pa.LargeStringArray.from_buffers(len(self), *buffers)
+
     def as_sets(self) -> Ragged:
         """Each row sorted and without repeats."""
         ordered = Ragged(self.values.copy(), self.offsets)
@@ -89,14 +94,23 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(filled, pieces.offsets.to_numpy())
 
 
+def word_starts(text: Ragged) -> Ragged:
+    """For each row of bytes, where in ``values`` the words of ``split_words`` begin."""
+    is_space = (text.values == 32) | (text.values >= 9) & (text.values <= 13)
+    follows_gap = np.append(True, is_space)
+    follows_gap[text.offsets] = True
+    starts = np.flatnonzero(follows_gap[:-1] & ~is_space)
+    return Ragged(starts, np.searchsorted(starts, text.offsets))
+
+
 def plain_text(texts: pa.Array, digits: bool = True) -> pa.Array:
     """Lower-cased, with spaces for all but letters, their accents and, if wanted, digits."""
     other_non_ascii = r"[^\x00-\x7f\pL\pM\pN]" if digits else r"[^\x00-\x7f\pL\pM]"
     text = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), other_non_ascii, " "))
     is_kept = bytes.isalnum if digits else bytes.isalpha
     table = bytes(code if code > 127 or is_kept(bytes([code])) else 32 for code in range(256))
-    buffers = map(pa.py_buffer, (text.offsets, text.values.tobytes().translate(table)))
-    return pa.LargeStringArray.from_buffers(len(text), *buffers)
+    translated = np.frombuffer(text.values.tobytes().translate(table), np.uint8)
+    return Ragged(translated, text.offsets).as_strings()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -133,16 +147,31 @@ def word_hashes(texts: pa.Array) -> Ragged:
 
 def grams(words: Ragged, length: int, whole_if_short: bool = False) -> Ragged:
     """The hash of every run of ``length`` words; a row with fewer can count as one run."""
-    count, sizes = len(words.values), words.sizes()
-    words_left = np.repeat(words.offsets[1:], sizes) - np.arange(count)
-    hashes = words.values.copy()
-    for step in range(1, min(length, count)):
-        weighted = words.values[step:] * np.uint64(pow(GOLDEN, step, 1 << 64))
-        hashes[:-step] += weighted * (words_left[:-step] > step)
-    is_whole = words_left >= length
+    sizes, starts = words.sizes(), np.arange(len(words.values))
+    ends = np.minimum(starts + length, np.repeat(words.offsets[1:], sizes))
+    weights, unweights = rolling_weights(len(starts))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.values * weights)])
+    is_whole = ends - starts == length
     if whole_if_short:
         is_whole[words.offsets[:-1][sizes > 0]] = True
-    return Ragged(mix(hashes), words.offsets).where(is_whole)
+    return Ragged(mix((sums[ends] - sums[:-1]) * unweights), words.offsets).where(is_whole)
+
+
+def rolling_weights(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each position in a Karp-Rabin hash, and its inverse.
+
+    The hash of a run is the sum of its weighted values, times the inverse at its start.
+    """
+    bases = GOLDEN, pow(GOLDEN, -1, 1 << 64)
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Ragged:

@@ -34,13 +34,6 @@ def components(sets: list[set], threshold: Fraction = Fraction(4, 5)) -> list[in
     return labels
 
 
-def without_lines(texts: list[str | None], doomed: set[tuple[int, int]]) -> list[str | None]:
-    return [
-        text and "\n".join(x for n, x in enumerate(text.split("\n")) if (doc, n) not in doomed)
-        for doc, text in enumerate(texts)
-    ]
-
-
 def without_repeated_paragraphs(texts: list[str | None], min_words: int) -> list[str | None]:
     paragraphs = {
         (doc, number): shingles(line, 5)
@@ -49,7 +42,12 @@ def without_repeated_paragraphs(texts: list[str | None], min_words: int) -> list
         if len(words(line)) >= min_words
     }
     firsts = components(list(paragraphs.values()))
-    return without_lines(texts, {place for n, place in enumerate(paragraphs) if firsts[n] != n})
+    doomed = {place for n, place in enumerate(paragraphs) if firsts[n] != n}
+    lines = [enumerate(re.split("(?<=\n)", text or "")) for text in texts]
+    return [
+        text and "".join(line for n, line in lines[doc] if (doc, n) not in doomed)
+        for doc, text in enumerate(texts)
+    ]
 
 
 def without_repeated_lines(texts: list[str | None], min_lines: int) -> list[str | None]:
@@ -61,7 +59,10 @@ def without_repeated_lines(texts: list[str | None], min_lines: int) -> list[str
             if run in seen:
                 doomed |= {(doc, n) for n in range(numbers[0], numbers[-1] + 1)}
             seen.add(run)
-    return without_lines(texts, doomed)
+    return [
+        text and "\n".join(x for n, x in enumerate(text.split("\n")) if (doc, n) not in doomed)
+        for doc, text in enumerate(texts)
+    ]
 
 
 def repeated_bytes(texts: list[str | None], length: int, keep_first: bool) -> list[tuple]:

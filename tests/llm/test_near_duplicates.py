@@ -91,6 +91,25 @@ def test_paragraphs_go_as_by_comparing_all_pairs(spark):
     writer.shuffle(lines)
     texts = ["\n".join(lines[at : at + 5]) for at in range(0, len(lines), 5)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *[writer.line(20)] * 2, *[writer.line(19)] * 2]
-    cleaned = by_id(remove_repeated_paragraphs(documents(spark, texts)), "text")
+    cleaned = by_id(remove_repeated_paragraphs(documents(spark, texts), passage_words=None), "text")
     assert cleaned == by_hand.without_repeated_paragraphs(texts, min_words=20)
     assert cleaned[-4:] == [texts[-4], "", texts[-2], texts[-1]]
+
+
+def test_a_passage_inside_other_paragraphs_goes_from_its_later_copies_only(spark):
+    writer, texts, bounds = Writer(4), [], []
+    for length in [51] * 60 + [300]:
+        passage = "".join(word + writer.choice("     \n") for word in writer.words(length, "east"))
+        for _ in range(3):
+            before = f"{writer.line(writer.randrange(200))} "
+            texts.append(before + passage + writer.line(writer.randrange(200)))
+            bounds.append((len(before.encode()), len((before + passage).encode())))
+    cleaned = remove_repeated_paragraphs(documents(spark, [*texts, *ODD_TEXTS]), min_words=1000)
+    found = by_id(cleaned, "removed", "text")
+
+    for number, ((ranges, text), (start, end)) in enumerate(zip(found, bounds)):
+        lost = len(texts[number].split()) - len(text.split())
+        assert lost >= 26 if number % 3 else lost == 0
+        assert all(start <= each.start and each.end <= end for each in ranges)
+    assert lost >= 300 - 2 * 25
+    assert [text for _, text in found[len(texts) :]] == ODD_TEXTS
