@@ -27,7 +27,7 @@ _BLOCK_BYTES = 4096
 # Compression level and shortest match: a quick encoding, and one that is added for close calls.
 _QUICK, _THOROUGH = (3, 4), (19, 3)
 _CLOSE_CALL_BYTES = 16
-# Zstandard looks for no match in a block's last bytes, and stores a block as it is if it gains little.
+# Zstandard seeks no match in a block's last bytes, and stores a block as it is if it gains little.
 _PADDING = b" " * 32
 
 _VERDICT_TYPE = "best_lang string, score double, margin double"

@@ -57,8 +57,8 @@ def similar_groups(
 
     groups = store(_groups(_confirmed(store(_first_partners(pairs, entries)), sets, ratio)))
     known = broadcast_if_small(groups)
-    open_pairs = _pairs_apart(pairs, known).union(_entries_apart(entries, sets, known, ratio, store))
-    links = store(_confirmed(store(open_pairs.distinct()), sets, ratio))
+    apart = _pairs_apart(pairs, known).union(_entries_apart(entries, sets, known, ratio, store))
+    links = store(_confirmed(store(apart.distinct()), sets, ratio))
     if not links.isEmpty():
         groups = store(_groups(links.union(groups)))
     of_copies = _with_group(copies, broadcast_if_small(groups), "other_id", "component")
@@ -67,9 +67,8 @@ def similar_groups(
 
 def _later_copies(sketches: DataFrame) -> DataFrame:
     """Each ``id`` whose set also has a smaller one, with the smallest as ``other_id``."""
-    firsts = sketches.groupBy("digest").agg(F.min("id").alias("other_id"), F.max("id").alias("last"))
-    copied = firsts.where("other_id < last").drop("last")
-    joined = skew_join(sketches.select("id", "digest"), copied, ["digest"])
+    firsts = sketches.groupBy("digest").agg(F.min("id").alias("other_id"), F.count("*").alias("n"))
+    joined = skew_join(sketches.select("id", "digest"), firsts.where("n > 1"), ["digest"])
     return joined.where("id != other_id").select("id", "other_id")
 
 
@@ -102,7 +101,7 @@ def _rare_shingles(sets: DataFrame, ratio: Fraction) -> DataFrame:
     size of the other set to ``reach``. A set's ``centrality`` is in proportion to its cosine with
     the sum of all sets, so it is highest for the text that a family was copied from.
     """
-    postings = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    postings = sets.selectExpr("id", "size(shingles) AS size", "explode(shingles) AS key")
     shared = postings.groupBy("key").count().where("count > 1")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "key")
     overlap = F.row_number().over(commonest_first).cast("long")
@@ -160,7 +159,8 @@ def _entries_apart(
     """
     labelled = _with_group(entries, groups, "id", "group")
     largest = F.max_by("group", F.struct("count", "group")).alias("main")
-    keys = labelled.groupBy("key", "group").count().groupBy("key").agg(largest, F.count("*").alias("n"))
+    group_sizes = labelled.groupBy("key", "group").count()
+    keys = group_sizes.groupBy("key").agg(largest, F.count("*").alias("n"))
     unsettled = skew_join(labelled, keys.where("n > 1"), ["key"])
     rivals = store(skew_join(unsettled, sets.select("id", "parities"), ["id"]))
     columns = ("id", "size", "reach", "rarer", "group", "parities")
@@ -169,10 +169,10 @@ def _entries_apart(
     )
 
     part, whole = ratio.as_integer_ratio()
-    differing = " + ".join(f"bit_count(parities[{n}] ^ other_parities[{n}])" for n in range(PARITY_WORDS))
+    flipped = (f"bit_count(parities[{n}] ^ other_parities[{n}])" for n in range(PARITY_WORDS))
     met = salted_join(rivals.select("key", "salts", *columns), outsiders, ["key"], "salts").where(
         f"group != other_group AND {_CAN_LINK} AND coalesce(rarer != other_rarer, true)"
-        f" AND ({differing}) * {whole + part}L <= (size + other_size) * {whole - part}L"
+        f" AND ({' + '.join(flipped)}) * {whole + part}L <= (size + other_size) * {whole - part}L"
     )
     return met.selectExpr("greatest(id, other_id) AS id", "least(id, other_id) AS other_id")
 

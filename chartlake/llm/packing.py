@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate, islice
 from pathlib import Path
 
@@ -40,7 +40,8 @@ class Piece:
 
     def part(self, start: int, end: int) -> Piece:
         """The piece between two of this one's positions."""
-        return replace(self, start=self.start + start, ids=self.ids[start * ID_BYTES : end * ID_BYTES])
+        ids = self.ids[start * ID_BYTES : end * ID_BYTES]
+        return Piece(self.doc_id, self.doc_tokens, self.start + start, ids)
 
 
 Window = list[Piece]

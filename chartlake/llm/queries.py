@@ -15,7 +15,7 @@ from chartlake.llm import warc
 from chartlake.llm.classifier import fit_quality_model, score_quality
 from chartlake.llm.decontamination import find_contamination
 from chartlake.llm.documents import is_held_out
-from chartlake.llm.language import identify_language, learn_dictionaries
+from chartlake.llm.language import UNDETERMINED, identify_language, learn_dictionaries
 from chartlake.llm.lines import remove_repeated_lines
 from chartlake.llm.near_duplicates import group_near_duplicates
 from chartlake.llm.packing import pack_documents
@@ -43,8 +43,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", is_held_out())
     identified = identify_language(docs, learn_dictionaries(docs.where("NOT held_out")))
+    rejected = f"language = '{UNDETERMINED}' AS rejected"
     return identified.selectExpr(
-        "doc_id", "held_out", "best_lang AS lang_pred", "score", "margin", "language = 'und' AS rejected"
+        "doc_id", "held_out", "best_lang AS lang_pred", "score", "margin", rejected
     )
 
 
@@ -146,7 +147,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its runs of three or more lines that occur earlier, and their lines."""
+    """Each document without its runs of three or more lines that occur earlier."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed", "text")
 

@@ -60,7 +60,7 @@ class Screening:
     """The outcome of ``screen_documents``.
 
     ``verdicts`` has a row for each input row: ``doc_id``, the counts of ``text_signals``,
-    ``base_failed``, ``kept``, ``failed_rules``, ``stratum`` and the ``key`` of its text and stratum.
+    ``base_failed``, ``kept``, ``failed_rules``, ``stratum`` and a ``key`` of text and stratum.
     ``cutoffs`` has, per ``stratum``, the ``cutoffs`` by rule (null if off), and the numbers of
     ``held_out`` good documents and of those ``rejected``. ``kept`` has the input rows that pass.
     """
@@ -88,8 +88,8 @@ def screen_documents(
 
     A stratum is a combination of values of the columns ``strata``, where null is a value. Those
     with fewer than ``min_labels`` good texts are pooled, and guaranteed only as a whole. If a
-    holdout proves nothing, only the base rules apply. ``quality`` is 1 for good and 0 for bad; other
-    labels are ignored. Copies of a text count as one observation, which is good if any of them is.
+    holdout proves nothing, only the base rules apply. ``quality`` is 1 for good and 0 for bad;
+    other labels are ignored. Copies of a text are one observation, which is good if any of them is.
     A verdict depends on text and stratum alone, whether or not the ``doc_id`` is null or repeated.
     """
     if not (0 < max_false_rejection < 1 and 0 < error_probability < 0.5):
@@ -126,7 +126,7 @@ def screen_documents(
 def binomial_tail(at_most: Column, trials: Column, chance: float) -> Column:
     """The exact probability of ``at_most`` successes, summed in logarithms so as not to underflow.
 
-    It is below a level exactly if the Clopper-Pearson upper bound at that level is below ``chance``.
+    It is below a level exactly if the Clopper-Pearson bound at that level is below ``chance``.
     """
 
     def state(term: Column, total: Column) -> Column:
@@ -160,7 +160,8 @@ def _observations(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """The different labelled texts that pass the base rules, and whether each ``proposes``."""
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     labelled = skew_join(measured.where("NOT base_failed"), known, ["doc_id"])
-    texts = labelled.groupBy("key", "stratum", "fails_at").agg(F.expr("max(quality) = 1 AS is_good"))
+    is_good = F.expr("max(quality) = 1 AS is_good")
+    texts = labelled.groupBy("key", "stratum", "fails_at").agg(is_good)
     return texts.withColumn("proposes", F.crc32("key") % _PROPOSING_ONE_IN == 0).drop("key")
 
 

@@ -51,7 +51,8 @@ class SuffixArray:
         """
         lengths, sources = np.zeros(len(self.order), np.int64), self.order.copy()
         last = len(self.order) - 1
-        for nearest in (previous_smaller(self.order), last - previous_smaller(self.order[::-1])[::-1]):
+        next_smaller = last - previous_smaller(self.order[::-1])[::-1]
+        for nearest in (previous_smaller(self.order), next_smaller):
             found = np.flatnonzero((nearest >= 0) & (nearest <= last) & (lengths < self._depth))
             earlier = self.order[nearest[found]]
             shared = self.common_prefix(self.order[found], earlier)

@@ -19,8 +19,8 @@ ID_BYTES = 4
 _REMEMBERED_BYTES = 48 << 20
 _LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]{0,4})")
 # In a byte-level vocabulary, visible Latin-1 bytes stand for themselves and the others follow on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = [256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b for b in range(256)]
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [256 + _INVISIBLE.index(b) if b in _INVISIBLE else b for b in range(256)]
 
 
 class Encoder:

@@ -65,10 +65,13 @@ def write_archives(
     def write(batches: Batches) -> Batches:
         name = f"part-{TaskContext.get().partitionId():06d}{ARCHIVE_SUFFIX}"
         parts = chunks(batches)
-        for first in parts:
-            with TaskFolder(uri).create(name) as file, gzip.GzipFile("", "w", level, file, 0) as out:
+        if (first := next(parts, None)) is not None:
+            with (
+                TaskFolder(uri).create(name) as file,
+                gzip.GzipFile("", "wb", level, file, mtime=0) as stream,
+            ):
                 for chunk in chain([first], parts):
-                    out.write(utf8_bytes(chunk["text"]).values)
+                    stream.write(utf8_bytes(chunk["text"]).values)
             yield pa.record_batch({"archive": [name]})
 
     payloads = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html").select(
@@ -188,9 +191,9 @@ def _normalise(source: TaskFolder, target: TaskFolder, path: str, level: int) ->
     report, offset = {"archive": path, "records": 0, "error": None}, 0
     # Spark's readers would pass over an index whose path has a part that starts with . or _
     index_path = re.sub(r"(^|/)(?=[._])", r"\1~", path) + INDEX_SUFFIX
-    with source.open(path) as stream, target.create(index_path) as index, target.create(path) as out:
+    with source.open(path) as file, target.create(index_path) as index, target.create(path) as out:
         try:
-            for fields, member in as_members(stream, level):
+            for fields, member in as_members(file, level):
                 entry = {
                     "archive": path,
                     "offset": offset,

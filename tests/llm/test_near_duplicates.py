@@ -63,8 +63,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, length, threshold):
 
 def test_the_threshold_itself_links_and_the_end_of_a_long_text_counts(spark):
     writer = Writer(1)
-    start = writer.line(100_000)
-    texts = ["a b c d", "a b c d e", "p q r", "p q r s", start, f"{start} {writer.line(9000, 'east')}"]
+    start, end = writer.line(100_000), writer.line(9000, "east")
+    texts = ["a b c d", "a b c d e", "p q r", "p q r s", start, f"{start} {end}"]
     grouped = group_near_duplicates(documents(spark, texts), shingle_words=1)
     assert by_id(grouped, "component_id") == [0, 0, 2, 3, 4, 5]
 

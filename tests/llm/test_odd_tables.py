@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from chartlake.concurrency import map_concurrently
 from chartlake.llm import queries, sql
+from chartlake.llm.__main__ import main
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, Writer
 
@@ -84,6 +85,11 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
     assert not any(map_concurrently(spark, lambda q: q(spark, empty_corpus).collect(), everything))
 
 
+def test_a_query_can_be_run_as_a_command(spark, odd_corpus, tmp_path):
+    main(["deduplicated_lines", odd_corpus, f"{tmp_path}/out"], spark)
+    assert pq.read_table(tmp_path / "out").column_names == ["doc_id", "n_removed", "text"]
+
+
 def test_each_filtering_stage_keeps_the_columns_and_values_it_is_given(spark, odd_corpus):
     docs = queries.read_table(spark, odd_corpus, "documents")
     given = docs.collect()

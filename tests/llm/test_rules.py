@@ -17,7 +17,7 @@ SYMBOLS = [Rule("symbols", "n_symbols", lenient=100, strict=1)]
 def screen(spark, rows, **options):
     """Screen documents given as language, label and number of symbols."""
     writer = Writer(1)
-    texts = [(n, lang, f"{writer.line(60)} {'#' * count}") for n, (lang, _, count) in enumerate(rows)]
+    texts = [(n, lang, f"{writer.line(60)} {'#' * k}") for n, (lang, _, k) in enumerate(rows)]
     docs = frame(spark, texts, doc_id="int64", lang="string", text="string")
     labels = frame(spark, enumerate(row[1] for row in rows), doc_id="int64", quality="int32")
     return screen_documents(docs, labels, rules=SYMBOLS, **options)

@@ -67,7 +67,8 @@ def test_a_damaged_archive_is_reported_and_keeps_its_sound_records(spark, tmp_pa
 
 def test_pages_come_back_and_a_revisit_holds_no_payload(spark, tmp_path):
     bodies = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", "é" * 50, "é" * 50, "y" * 99, "y" * 99]
-    rows = [(n, "http://example.org/a b\r\nX: y" if n % 2 else None, b) for n, b in enumerate(bodies)]
+    urls = [None, "http://example.org/a b\r\nX: y"]
+    rows = [(n, urls[n % 2], body) for n, body in enumerate(bodies)]
     pages = frame(spark, rows, page_id="int64", url="string", html="string")
     streams, seekable = f"{tmp_path}/streams", f"{tmp_path}/seekable"
     warc.write_archives(pages, streams, CAPTURED_AT)
