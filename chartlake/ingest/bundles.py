@@ -43,8 +43,12 @@ def ingest_bundles(bundles: DataFrame, raw: RawTables) -> None:
         entries = store(bundle_entries(named))
         unreadable = entries.where(F.col("type").eqNullSafe(UNREADABLE) & F.isnull("position"))
         raw.findings.report(UNREADABLE_BUNDLES, unreadable.select(F.col(SOURCE).alias("bundle")))
-        used = entries.where(F.col("type").isin(*RESOURCES)).select(*ENTRY_KEY, BATCH, "type", "resource")
-        resolved = store(used.join(resolve_links(entries), ENTRY_KEY, "left").sortWithinPartitions("type"))
+        used = entries.where(F.col("type").isin(*RESOURCES))
+        resolved = store(
+            used.select(*ENTRY_KEY, BATCH, "type", "resource")
+            .join(resolve_links(entries), ENTRY_KEY, "left")
+            .sortWithinPartitions("type")
+        )
 
         def load(entity: Entity) -> None:
             raw.append(entity, flatten(raw.not_yet_in(entity, resolved), entity))

@@ -110,4 +110,5 @@ def _inspect(files: DataFrame, landing_dir: str) -> DataFrame:
 
 
 def _report_unreadable(inspected: DataFrame, findings: Findings) -> None:
-    findings.report(UNREADABLE_FILES, inspected.where("status = 'failed'").select("path", "problem"))
+    failed = inspected.where("status = 'failed'")
+    findings.report(UNREADABLE_FILES, failed.select("path", "problem"))

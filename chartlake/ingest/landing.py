@@ -79,7 +79,7 @@ def _not_yet_landed(
     that no content is ever shuffled.
     """
     is_missed = F.expr("status = 'skipped'") & F.col("entity").isin(names)
-    done = earlier.groupBy("archive_id").agg(F.count_if(is_missed).alias("missed")).where("missed = 0")
+    done = earlier.groupBy("archive_id").agg(F.count_if(is_missed).alias("n")).where("n = 0")
     ids = materialize(archives.select("archive_id").join(done, "archive_id", "left_anti"))
     count, first, last = ids.selectExpr("count(*)", "min(archive_id)", "max(archive_id)").first()
     if not count:

@@ -75,7 +75,8 @@ def convert_undeclared_data(
 
     The batches before ``cutoff`` are converted first, so the tables gain columns in the second run.
     """
-    files, root = discovery.batch_files(read_landing_files(spark, data_dir)), new_folder(spark, "lake")
+    files = discovery.batch_files(read_landing_files(spark, data_dir))
+    root = new_folder(spark, "lake")
     raw, ledger = RawTables(spark, f"{root}/raw"), Ledger(spark, f"{root}/ledger")
     for arrives in (F.col(BATCH) < cutoff, F.col(BATCH) >= cutoff):
         landing.restore_landing_folder(files.where(arrives), f"{root}/landing")

@@ -83,7 +83,7 @@ def match_probabilities(patients: DataFrame) -> DataFrame:
     """Candidate pairs of patient ids, with the ``match_probability`` that they are one person.
 
     ``match_weight`` is the same as binary log odds, and ``equal_fields`` tells a clerk why. Records
-    that agree in every field are paired with the first of them, which stands for all in other pairs.
+    that agree in every field are paired with the first of them, which stands for all elsewhere.
     """
     profiles = materialize(_profiles(patients))
     compared = materialize(_compare(_candidates(profiles), profiles))
@@ -139,7 +139,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     selected = bearer_pairs(texts, shared).groupBy("id_a", "id_b").agg(F.bool_or(is_candidate))
 
     twins = skew_join(profiles, firsts, fields, nulls_match=True).where("first_id < patient_id")
-    twins = skew_join(twins, members.where(is_candidate).select("first_id"), ["first_id"], "left_semi")
+    selectable = members.where(is_candidate).select("first_id")
+    twins = skew_join(twins, selectable, ["first_id"], "left_semi")
     pairs = selected.union(twins.select("first_id", "patient_id", F.lit(True)))
     return pairs.toDF("patient_a", "patient_b", "is_candidate")
 

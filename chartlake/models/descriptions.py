@@ -55,7 +55,7 @@ _MEANINGS = {
     "stop_at": "The instant at which the {it} ended; null while it lasts, or if it is malformed.",
     "stop_date_string": "The day on which the {it} ended, as it was delivered.",
     "stop_date": "The day, in UTC, on which the {it} ended; null while it lasts.",
-    "encounter_class": "The setting of the encounter, such as inpatient; capitalized after staging.",
+    "encounter_class": "The setting of the visit, such as inpatient; capitalized after staging.",
     "encounter_code": "The code for the kind of visit.",
     "encounter_description": "The site's wording for the kind of visit.",
     "base_encounter_cost": "The list price of the encounter, before further services.",

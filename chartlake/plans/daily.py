@@ -33,7 +33,7 @@ def run_daily(
 ) -> DailyRun:
     """Land ``archives``, convert the new batches, refresh every model and run the checks.
 
-    ``root`` holds the folders ``landing``, ``landed_members``, ``raw``, ``ledger`` and ``warehouse``.
+    ``root`` holds ``landing``, ``landed_members``, ``raw``, ``ledger`` and ``warehouse``.
     Only archives and batches that earlier runs have not seen are opened. Failed archives, files and
     checks stop nothing; they are logged, and kept in ``landed_members``, the raw tables' findings
     and the warehouse's ``check_results``. Every stage can be repeated without effect, so a run that

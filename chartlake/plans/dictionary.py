@@ -1,4 +1,4 @@
-"""The data dictionary: what the warehouse's columns mean, where they come from, how full they are."""
+"""The data dictionary: what each column means, where it comes from, and how full it is."""
 
 from __future__ import annotations
 

@@ -29,8 +29,9 @@ def batch_totals(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def delivered_columns(raw: RawTables) -> DataFrame:
-    """Per entity and named column that was ever delivered: how full it is, and since which batch."""
-    cells = empty_table(raw.spark, f"entity string, {BATCH} timestamp, column_name string, value string")
+    """Per entity and named column that was ever delivered: how full it is, and since when."""
+    schema = f"entity string, {BATCH} timestamp, column_name string, value string"
+    cells = empty_table(raw.spark, schema)
     for entity in raw.delivered_entities():
         rows = raw.read_as_delivered(entity)
         names = [delivered_name(column) for column in rows.drop(BATCH).columns]

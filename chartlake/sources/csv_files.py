@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from chartlake.operators.joins import broadcast_if_small
 from chartlake.operators.partitioning import task_count
@@ -25,7 +24,7 @@ from chartlake.sources.files import TaskFolder
 from chartlake.sources.folders import Folder
 from chartlake.workspace import new_folder
 
-# Paths that Spark takes literally: no pattern, no dots for a folder, no hidden name or one with a colon.
+# Paths that Spark takes literally: no pattern, no folder of dots, no hidden name and no colon in it.
 _PLAIN_PATH = re.compile(r"(?:(?!\.\.?/)[^/*?{}\[\]\\]+/)*(?![._])[^/*?{}\[\]\\:]+(?i:\.csv)")
 _OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
 _INSPECTED_SCHEMA = CHECK_SCHEMA.append(pa.field("location", pa.string()))

@@ -39,16 +39,20 @@ def bundle_entries(bundles: DataFrame) -> DataFrame:
     of the type Bundle, or has no batch, gives one row of the type ``UNREADABLE``.
     """
     # Inside brackets, text after the first JSON value makes the whole malformed.
-    parsed = bundles.withColumn("values", F.expr("explode(array(try_parse_json('[' || content || ']')))"))
+    values = "explode(array(try_parse_json('[' || content || ']')))"
+    parsed = bundles.withColumn("values", F.expr(values))
     dated = parsed.withColumn(BATCH, F.coalesce(BATCH, parse_time(F.expr(_at("[0].timestamp")))))
     is_sound = (
         f"{_at('[0].resourceType')} <=> 'Bundle' AND {_at('[1]', 'variant')} IS NULL"
         f" AND {BATCH} IS NOT NULL AS is_sound"
     )
-    entries = dated.selectExpr(SOURCE, BATCH, is_sound, f"{_at('[0].entry', 'array<variant>')} AS list")
-    exploded = entries.selectExpr("*", "posexplode_outer(if(is_sound, list, NULL)) AS (position, values)")
+    entries = f"if(is_sound, {_at('[0].entry', 'array<variant>')}, NULL)"
+    exploded = dated.selectExpr(SOURCE, BATCH, "values", is_sound).selectExpr(
+        SOURCE, BATCH, "is_sound", f"posexplode_outer({entries}) AS (position, values)"
+    )
 
-    links = ", ".join(f"'{name}', {_at(f'.resource.{path}.reference')}" for name, path in _LINKS.items())
+    texts = {name: _at(f".resource.{path}.reference") for name, path in _LINKS.items()}
+    links = ", ".join(f"'{name}', {text}" for name, text in texts.items())
     contained = _at(".resource.contained", f"array<struct<id: string, code: {CONCEPT}>>")
     return exploded.selectExpr(
         *ENTRY_KEY,
@@ -103,5 +107,5 @@ def resolve_links(entries: DataFrame) -> DataFrame:
 
 
 def _at(path: str, kind: str = "string") -> str:
-    """What the parsed JSON in ``values`` has at a path; null if it is absent or of another shape."""
+    """What the parsed JSON in ``values`` has at a path; null if absent or of another shape."""
     return f"try_variant_get(values, '${path}', '{kind}')"

@@ -67,7 +67,7 @@ ENCOUNTER_CLASSES = {
 
 
 def flatten(entries: DataFrame, entity: Entity) -> DataFrame:
-    """The raw rows of one entity with their ``_source``, from entries that have their ``targets``."""
+    """The raw rows of one entity with their ``_source``, from entries with their ``targets``."""
     rows = {
         PATIENTS: _patients,
         ORGANIZATIONS: _organizations,
@@ -214,8 +214,12 @@ def _resources(entries: DataFrame, resource_type: str, **columns: str) -> DataFr
 def _with_details(resources: DataFrame, details: DataFrame) -> DataFrame:
     """Add to each resource the first of the ``details`` in its bundle that are ``about`` it."""
     added = details.drop(*ENTRY_KEY, BATCH, "about").columns
-    first = details.groupBy(SOURCE, "about").agg(F.min_by(F.struct(*added), "position").alias("first"))
-    return skew_join(resources, first.selectExpr(SOURCE, "about position", "first.*"), ENTRY_KEY, "left")
+    firsts = (
+        details.groupBy(SOURCE, "about")
+        .agg(F.min_by(F.struct(*added), "position").alias("first"))
+        .selectExpr(SOURCE, "about AS position", "first.*")
+    )
+    return skew_join(resources, firsts, ENTRY_KEY, "left")
 
 
 def _address() -> dict[str, str]:

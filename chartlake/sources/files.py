@@ -73,9 +73,11 @@ class TaskFolder:
         self._system.move(partial, target)
 
     def move(self, path: str, new_path: str) -> None:
-        """Give a file another path, whose folders are made if need be."""
-        self._system.create_dir(posixpath.dirname(self._full(new_path)))
-        self._system.move(self._full(path), self._full(new_path))
+        """Give a file another path, unless an earlier attempt of the task has already done so."""
+        source, target = self._system.get_file_info([self._full(path), self._full(new_path)])
+        if source.is_file or not target.is_file:
+            self._system.create_dir(posixpath.dirname(target.path))
+            self._system.move(source.path, target.path)
 
     def _full(self, path: str) -> str:
         segments = (_ESCAPES.get(segment, segment) for segment in path.split("/") if segment)

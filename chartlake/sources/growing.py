@@ -56,6 +56,6 @@ class GrowingTable:
 
     def add(self, rows: DataFrame, periods: Collection[int]) -> None:
         """Add distinct rows, all of which lie in ``periods``. Null equals null."""
-        missing = skew_join(rows, self.read(periods), self.schema.names, "left_anti", nulls_match=True)
+        missing = skew_join(rows, self.read(periods), rows.columns, "left_anti", nulls_match=True)
         placed = missing.withColumn(_PARTITION, period_of(self.time)).hint("rebalance", _PARTITION)
         placed.write.parquet(self.path, mode="append", partitionBy=_PARTITION)

@@ -103,7 +103,7 @@ class RawTables:
         if not table.data_files(""):
             return rows
         ends = rows.agg(F.min(F.unix_micros(BATCH)), F.max(F.unix_micros(BATCH))).first()
-        period = F.col(BATCH).between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in ends))
+        period = F.col(BATCH).between(*(F.timestamp_micros(F.lit(end or 0)) for end in ends))
         written = self.spark.read.schema(f"{SOURCE} string, {BATCH} timestamp").parquet(table.path)
         present = broadcast_if_small(set_aside(written.where(period).distinct()))
         return skew_join(rows, present, [SOURCE, BATCH], "left_anti")

@@ -104,9 +104,9 @@ class StoredTable:
         if touched := self._files_with(incoming, before):
             others = self._join(self._scan(touched, before.schema), incoming, "left_anti")
             files += self._write(others, f"{write}/carried")
-        untouched = sorted(set(before.files) - set(touched))
+        files += sorted(set(before.files) - set(touched))
         marks = {before.high_water_mark, self._greatest_mark(incoming)} - {None}
-        self._commit(write, _Commit(untouched + files, before.schema, max(marks, default=None), tag))
+        self._commit(write, _Commit(files, before.schema, max(marks, default=None), tag))
 
     def superseded_files(self) -> list[str]:
         """Files that the table no longer reads, for a retention policy to dispose of."""
@@ -143,8 +143,9 @@ class StoredTable:
         return f"{max(map(int, self._writes()), default=0) + 1:09d}"
 
     def _commit_of(self, write: str) -> _Commit | None:
-        name = f"{write}/{_COMMIT}"
-        return _Commit(**json.loads(self._folder.read_text(name))) if self._folder.has(name) else None
+        if not self._folder.has(f"{write}/{_COMMIT}"):
+            return None
+        return _Commit(**json.loads(self._folder.read_text(f"{write}/{_COMMIT}")))
 
     def _last_commit(self) -> _Commit | None:
         return next(filter(None, map(self._commit_of, reversed(self._writes()))), None)

@@ -39,8 +39,7 @@ def match_diagnoses(conditions: DataFrame, encounters: DataFrame, root: str) ->
     visits = encounters.select("id", BATCH, F.lit(False), class_label("encounterclass"))
     both = diagnoses.union(visits).toDF("encounter_id", BATCH, "is_diagnosis", "detail")
     seen = GrowingTable(spark, f"{root}/delivered", both.schema, BATCH)
-    match_schema = _matches(both, both).schema
-    matches = GrowingTable(spark, f"{root}/matches", match_schema, "condition_ingested_at")
+    matches = GrowingTable(spark, f"{root}/matches", _matches(both).schema, f"condition_{BATCH}")
 
     def apply(increment: DataFrame, _: int) -> None:
         new = materialize(increment.where(non_blank("encounter_id")).distinct())
@@ -48,13 +47,14 @@ def match_diagnoses(conditions: DataFrame, encounters: DataFrame, root: str) ->
         seen.add(new, periods)
         ids, around = new.select("encounter_id").distinct(), with_neighbours(periods)
         nearby = materialize(skew_join(seen.read(around), ids, ["encounter_id"], "left_semi"))
-        matches.add(_matches(nearby.where("is_diagnosis"), nearby.where("NOT is_diagnosis")), around)
+        matches.add(_matches(nearby), around)
 
     catch_up(spark, both.writeStream.foreachBatch(apply), f"{root}/progress")
     return matches.read()
 
 
-def _matches(diagnoses: DataFrame, visits: DataFrame) -> DataFrame:
+def _matches(delivered: DataFrame) -> DataFrame:
+    diagnoses, visits = delivered.where("is_diagnosis"), delivered.where("NOT is_diagnosis")
     joined = skew_join(
         diagnoses.selectExpr("encounter_id", "detail condition_code", f"{BATCH} condition_{BATCH}"),
         visits.selectExpr("encounter_id", f"{BATCH} encounter_{BATCH}", "detail encounter_class"),

@@ -88,7 +88,8 @@ class Bundle:
         for r in self.resources("Organization"):
             phone = at(first(r, "telecom", lambda x: x.get("system") == "phone"), "value")
             amounts = {n: at(extension(r, n), "valueDecimal") for n in ("revenue", "utilization")}
-            yield "organizations", self.common(r) | amounts | {"name": r.get("name"), "phone": phone}
+            own = {"name": r.get("name"), "phone": phone}
+            yield "organizations", self.common(r) | amounts | own
         for r in self.resources("Practitioner"):
             role = self.about(r, self.resources("PractitionerRole"), "practitioner")
             parts = [at(r, "name.given"), at(r, "name.family")]

@@ -95,8 +95,8 @@ def test_a_stay_covers_its_first_and_last_day_in_utc(expect):
 
 
 def test_percentiles_take_a_position_and_do_not_interpolate(expect):
-    hours = [0, 1, 1, 2, 3, 5, 8, 13, 20, 23]
-    encounters = [visit(str(n), "2024-01-01", f"2024-01-01T{h:02}:00:00") for n, h in enumerate(hours)]
+    stops = [f"2024-01-01T{hour:02}:00:00" for hour in (0, 1, 1, 2, 3, 5, 8, 13, 20, 23)]
+    encounters = [visit(str(n), "2024-01-01", stop) for n, stop in enumerate(stops)]
     encounters.append(visit("negative", "2024-01-02", "2024-01-01"))
     columns = "encounter_count mean_hours median_hours p90_hours"
     expect("length_of_stay_percentiles", columns, [(10, 7.6, 3.0, 20.0)], encounters=encounters)
@@ -174,5 +174,6 @@ def test_equally_common_wordings_go_to_the_least_and_blanks_never_win(expect):
         {"encounter": str(n), "code": code, "description": wording}
         for n, (code, wording) in enumerate(wordings)
     ]
-    columns, chosen = "code description wording_count record_count", [("1", "B", 2, 7)]
-    expect("standard_code_descriptions", columns, [*chosen, ("2", None, 0, 1)], conditions=conditions)
+    columns = "code description wording_count record_count"
+    chosen = [("1", "B", 2, 7), ("2", None, 0, 1)]
+    expect("standard_code_descriptions", columns, chosen, conditions=conditions)

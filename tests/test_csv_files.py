@@ -15,9 +15,10 @@ from tests.comparison import in_order, sorted_rows
 from tests.tables import read_folder, write_folder
 
 COLUMNS = ["a", "b", "absent"]
+HEADERS = ["a,b,c,d,e\n", '\ufeff"a\n",b,a,,\r\n', "\n\n\r\n\n\n\nb,c,d,a\n", "\ufeffa,b,c\r\n", ""]
 WILD = ["x", "é", " ", ",", '"', '""', "\n", "\n", "\r\n", "\r", ',"p\nq\n\nr"', '\n"\n"']
 ORDERLY = [
-    *(f"{before}{field}" for before in (",", "\n") for field in ("x", " é\\ ", "#", '""', '"a""b"')),
+    *(before + field for before in (",", "\n") for field in ("x", " é\\ ", "#", '""', '"a""b"')),
     *("\r\nNA", "\n", ',"p\nq"', ',"p\r\nq"', '\n""""', ',"""x,"""'),
 ]
 
@@ -33,9 +34,8 @@ def read(spark, folder, files: dict):
 
 def random_files(seed: int, atoms: list[str], count: int) -> dict[str, str]:
     chance = random.Random(seed)
-    headers = ["a,b,c,d,e\n", '\ufeff"a\n",b,a,,\r\n', "\n\n\r\n\n\n\nb,c,d,a\n", "\ufeffa,b,c\r\n", ""]
     return {
-        str(n): chance.choice(headers) + "".join(chance.choices(atoms, k=chance.randrange(25)))
+        str(n): chance.choice(HEADERS) + "".join(chance.choices(atoms, k=chance.randrange(25)))
         for n in range(count)
     }
 

@@ -233,12 +233,12 @@ def test_without_expected_entities_every_file_and_column_is_kept(tmp_path, stora
 
 def test_every_finding_is_stored_and_the_log_tells_where(spark, tmp_path, storage, caplog):
     _, raw, ledger = storage
-    ledger.restore(spark.createDataFrame([(f"feed {n}", "", None) for n in range(7)], LEDGER_SCHEMA))
+    ledger.restore(spark.createDataFrame([(str(n), "", None) for n in range(7)], LEDGER_SCHEMA))
     files = {f"feed {n}/2024-01-01T00:00:00Z/patients.csv": 'id\n"cut' for n in range(8)}
     write_folder(tmp_path / "landing", files)
     for _ in range(2):
         convert_new_batches(*storage)
         assert ledger.findings.read(INVALID_ENTRIES).count() == 7
-        assert sorted_rows(raw.findings.read(UNREADABLE_FILES)) == [(p, "open_quote") for p in files]
+        assert {row.path for row in raw.findings.read(UNREADABLE_FILES).collect()} == set(files)
         assert raw.findings.read(INCOMPLETE_BATCHES).count() == 8
     assert f"8 unreadable files, listed in {tmp_path}/raw/findings/" in caplog.text

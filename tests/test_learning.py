@@ -138,7 +138,7 @@ def test_a_duplicate_within_a_household_is_found_whatever_the_ids(spark, tmp_pat
     home = {"last": "Miller", "address": "1 Elm Row", "zip": "01234", BATCH: utc("2024-01-01")}
 
     def matches(ids: str) -> dict:
-        rows = [home | dict(id=i, first=name, birthdate=born) for i, (name, born) in zip(ids, family)]
+        rows = [home | dict(id=i, first=name, birthdate=on) for i, (name, on) in zip(ids, family)]
         data_dir = write_tables(tmp_path / ids, raw_patients=rows)
         pairs = queries.probabilistic_patient_matching(spark, data_dir).dropna().collect()
         return {frozenset(map(ids.index, pair[:2])): round(pair.match_weight, 6) for pair in pairs}

@@ -92,7 +92,7 @@ def test_a_hot_patient_is_salted_even_without_adaptive_execution(encounters, pat
         intermediate.with_age_band(diagnoses, patients),
         marts.encounter_fact(encounters),
         marts.encounter_fact(encounters, since="previous"),
-        with_event_within(encounters, ["patient_id"], "start_at", "start_at", timedelta(30), "back"),
+        with_event_within(encounters, ["patient_id"], "start_at", "start_at", timedelta(30), "hit"),
     ):
         assert_evenly_spread(rows, 60_000)
 
@@ -100,7 +100,7 @@ def test_a_hot_patient_is_salted_even_without_adaptive_execution(encounters, pat
 @pytest.mark.usefixtures("as_if_large")
 def test_the_pairs_of_a_placeholder_name_come_from_all_tasks(spark):
     patients = spark.range(2000).selectExpr(
-        "string(id) patient_id", "'No' first_name", "'Name' last_name", "date'1900-01-01' birth_date"
+        "string(id) patient_id", "'N' first_name", "'N' last_name", "date'1900-01-01' birth_date"
     )
     assert_evenly_spread(identity.namesakes(patients), 1_999_000)
 

@@ -132,8 +132,8 @@ def test_landed_files_convert_once_even_if_late_or_interrupted(spark, tmp_path):
 def test_files_that_a_stream_would_pass_over_are_converted_or_reported(spark, tmp_path):
     contents = {"encounters.csv": "", "_labs.csv": "x\n1\n", "patients.csv": "id\n1\n"}
     files = {f"site/2024-02-01T00:00:00Z/{name}": text for name, text in contents.items()}
-    job = (write_folder(tmp_path / "in", files), RawTables(spark, f"{tmp_path}/raw"), f"{tmp_path}/job")
-    report = landing.convert_arriving_files(*job, expected="encounters,_labs")
+    folder, raw = write_folder(tmp_path / "in", files), RawTables(spark, f"{tmp_path}/raw")
+    report = landing.convert_arriving_files(folder, raw, f"{tmp_path}/job", "encounters,_labs")
     assert sorted_rows(report.select("entity", "status", "problem")) == [
         ("_labs", "converted", None),
         ("encounters", "failed", "no_header"),
