@@ -138,6 +138,6 @@ def _paragraphs_at(places: DataFrame, texts: DataFrame, store: Store) -> DataFra
     """The ``id`` and ``text`` of the paragraphs at these places."""
     listed = F.collect_list(F.struct("id", "start", "end")).alias("places")
     wanted = store(places.groupBy("doc_id").agg(listed))
-    contents = having(texts, wanted.select("doc_id")).selectExpr("doc_id", "binary(text) AS content")
-    cut = "at -> struct(at.id, string(substr(content, at.start + 1, at.end - at.start)) AS text)"
+    contents = having(texts, wanted.select("doc_id")).selectExpr("doc_id", "binary(text) AS bytes")
+    cut = "at -> struct(at.id, string(substr(bytes, at.start + 1, at.end - at.start)) AS text)"
     return contents.join(wanted, "doc_id").selectExpr(f"inline(transform(places, {cut}))")

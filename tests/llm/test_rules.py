@@ -3,7 +3,6 @@
 import math
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm.rules import POOLED, Rule, binomial_tail, screen_documents
