@@ -24,7 +24,7 @@ from chartlake.sources.files import TaskFolder
 from chartlake.sources.folders import Folder
 from chartlake.workspace import new_folder
 
-# Paths that Spark takes literally: no pattern, no folder of dots, no hidden name and no colon in it.
+# Paths that Spark takes literally: no pattern, no folder of dots, no name hidden or with a colon.
 _PLAIN_PATH = re.compile(r"(?:(?!\.\.?/)[^/*?{}\[\]\\]+/)*(?![._])[^/*?{}\[\]\\:]+(?i:\.csv)")
 _OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
 _INSPECTED_SCHEMA = CHECK_SCHEMA.append(pa.field("location", pa.string()))
