@@ -99,7 +99,7 @@ def dim_medications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_patients_restricted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the current patients without identity papers, names or home address."""
+    """List the current patients without identity papers, names, or places within a county."""
     patients = Records.at(spark, data_dir).current(PATIENTS)
     return _view("dim_patients_restricted", marts.without_direct_identifiers(patients))
 

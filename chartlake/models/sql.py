@@ -238,8 +238,8 @@ DIM_MEDICATIONS = over_models("""
     SELECT DISTINCT medication_code, medication_description FROM int_patient_medications""")
 
 DIM_PATIENTS_RESTRICTED = over_models("""
-    SELECT * EXCLUDE (social_security_number, drivers_license, passport_number, first_name,
-                      last_name, maiden_name, address, lat, lon)
+    SELECT * EXCLUDE (social_security_number, drivers_license, passport_number, prefix, first_name,
+                      last_name, suffix, maiden_name, birthplace, address, city, zip_code, lat, lon)
     FROM patients""")
 
 FACT_PATIENT_ENCOUNTERS = over_models("FROM fact_patient_encounters")

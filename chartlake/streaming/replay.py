@@ -20,7 +20,8 @@ def replay_unordered(
     spark = rows.sparkSession
     rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    files = len(spark.read.schema(entity.schema).parquet(inbox).inputFiles())
+    written = spark.read.schema(entity.schema).parquet(inbox)
+    files = written.select("_metadata.file_name").distinct().count()
     return read_raw_stream(spark, inbox, entity, math.ceil(files / increments))
 
 
