@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import attach, having
@@ -94,23 +94,19 @@ def _joined_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> Data
     on their own.
     """
     counts = seeds.groupBy("seed").agg((F.count("*") > _COMMON_SEED_ITEMS).alias("is_common"))
-    covered = F.when(F.col("is_common"), F.sequence("start", F.col("start") + min_match - 1))
-    common = F.flatten(F.collect_list(covered).over(Window.partitionBy("item")))
+    marked = skew_join(seeds, counts, ["seed"])
+    covered = F.explode(F.sequence("start", F.col("start") + min_match - 1))
+    grants = marked.where("is_common").select("item", covered).distinct().groupBy("item").count()
     required = F.floor(F.col("words") * min_coverage)
-    marked = skew_join(seeds, counts, ["seed"]).withColumn("granted", _distinct_count(common))
-    can_grant = F.col("granted") < required
-    needed = required - F.when(can_grant, F.col("granted")).otherwise(0)
+    granted = F.when(F.col("count") < required, F.col("count")).otherwise(0)
     return (
-        marked.where(~(F.col("is_common") & can_grant))
-        .groupBy("seed", "item", needed.alias("needed"))
+        marked.join(grants, "item", "left")
+        .where(~F.col("is_common") | (granted == 0))
+        .groupBy("seed", "item", (required - granted).alias("needed"))
         .agg(F.count("*").alias("places"))
     )
 
 
-def _distinct_count(values: Column) -> Column:
-    return F.size(F.array_distinct(values))
-
-
 def _document_seeds(texts: DataFrame, wanted: DataFrame, min_match: int) -> DataFrame:
     """The distinct seeds of each text that pass a Bloom filter of the wanted ones."""
     enough = (4 * wanted.count()).bit_length()
