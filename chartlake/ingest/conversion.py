@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.concurrency import run_concurrently
+from chartlake.concurrency import map_concurrently, run_concurrently
 from chartlake.entities import BATCH, ENTITY_NAMES, Entity, expected_names, text_entity
 from chartlake.findings import Findings
 from chartlake.ingest.discovery import batch_files, missing_entities
 from chartlake.ingest.ledger import Ledger, with_batch_state
+from chartlake.session import brief_listings
 from chartlake.sources import csv_files
 from chartlake.sources.files import list_files
 from chartlake.sources.raw import SOURCE, RawTables, stored_name
@@ -26,6 +27,8 @@ REPORT_SCHEMA = (
 UNREADABLE_FILES = "unreadable files"
 INCOMPLETE_BATCHES = "batches that lack entities"
 
+_REPORT = ("path", "feed", BATCH, "entity", "status", "row_count", "problem")
+
 
 def read_landed(
     spark: SparkSession, landing_dir: str, entity: Entity, findings: Findings | None = None
@@ -34,7 +37,8 @@ def read_landed(
     files = batch_files(list_files(spark, landing_dir)).where(F.col("entity") == entity.name)
     inspected = _inspect(files, landing_dir)
     _report_unreadable(inspected, findings or Findings.temporary(spark))
-    return csv_files.read_records(inspected, entity.columns, keep=["path", BATCH])
+    with brief_listings(spark):
+        return csv_files.read_records(inspected, entity.columns, keep=["path", BATCH])
 
 
 def convert_new_batches(
@@ -57,15 +61,19 @@ def convert_new_batches(
     states = ["new", "passed_over"] if include_late else ["new"]
     landed = batch_files(list_files(raw.spark, landing_dir), names)
     pending = with_batch_state(landed, ledger.entries()).where(F.col("state").isin(states))
-    report = convert_files(pending, landing_dir, raw)
+    inspected = _inspect(pending, landing_dir)
 
-    batches = report.groupBy("feed", BATCH).agg(
+    batches = inspected.groupBy("feed", BATCH).agg(
         F.bool_or(F.col("status") == "converted").alias("batch_recorded"), missing_entities(names)
     )
     incomplete = batches.where("missing_entities != ''").drop("batch_recorded")
-    raw.findings.report(INCOMPLETE_BATCHES, incomplete)
+    run_concurrently(
+        raw.spark,
+        partial(_convert, inspected, raw),
+        partial(raw.findings.report, INCOMPLETE_BATCHES, incomplete),
+    )
     ledger.record(batches.where("batch_recorded"), datetime.now(UTC))
-    return report.join(batches, ["feed", BATCH]).select(*report.columns, "batch_recorded")
+    return inspected.join(batches, ["feed", BATCH]).select(*_REPORT, "batch_recorded")
 
 
 def convert_files(files: DataFrame, landing_dir: str, raw: RawTables) -> DataFrame:
@@ -76,16 +84,21 @@ def convert_files(files: DataFrame, landing_dir: str, raw: RawTables) -> DataFra
     Every record names its file, so converting again adds nothing twice.
     """
     inspected = _inspect(files, landing_dir)
+    _convert(inspected, raw)
+    return inspected.select(*_REPORT)
+
+
+def _convert(inspected: DataFrame, raw: RawTables) -> None:
     filled = inspected.where("status = 'converted' AND row_count > 0")
-    names = filled.select("entity", F.explode("header").alias("name")).distinct()
-    tables = names.groupBy("entity").agg(F.sort_array(F.collect_list("name")).alias("columns"))
-    raw.create()
-    run_concurrently(
-        raw.spark,
-        partial(_report_unreadable, inspected, raw.findings),
-        *(partial(_append, filled, raw, table) for table in tables.collect()),
-    )
-    return inspected.select("path", "feed", BATCH, "entity", "status", "row_count", "problem")
+    names = filled.select("entity", F.explode("header").alias("name"))
+    tables = names.groupBy("entity").agg(F.sort_array(F.collect_set("name")).alias("columns"))
+
+    def append_all() -> None:
+        with brief_listings(raw.spark):
+            map_concurrently(raw.spark, partial(_append, filled, raw), tables.collect())
+
+    report_unreadable = partial(_report_unreadable, inspected, raw.findings)
+    run_concurrently(raw.spark, append_all, report_unreadable, raw.create)
 
 
 def _append(inspected: DataFrame, raw: RawTables, table: Row) -> None:
@@ -99,14 +112,14 @@ def _append(inspected: DataFrame, raw: RawTables, table: Row) -> None:
 def _inspect(files: DataFrame, landing_dir: str) -> DataFrame:
     """Inspect classified files once, which also fixes the list that later steps work from."""
     is_accepted = F.col("verdict") == "accepted"
-    listed = files.select("path", "feed", BATCH, "entity", "verdict")
+    listed = files.select("path", "feed", BATCH, "entity", "verdict", "size")
     status = (
         F.when(~is_accepted, "unexpected")
         .when(F.isnull("problem"), "converted")
         .otherwise("failed")
     )
     inspected = csv_files.inspect_files(listed, landing_dir, only_if=is_accepted)
-    return set_aside(inspected.withColumn("status", status).hint("rebalance"))
+    return set_aside(inspected.withColumn("status", status))
 
 
 def _report_unreadable(inspected: DataFrame, findings: Findings) -> None:

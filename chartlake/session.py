@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +39,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def brief_listings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark looks up named files in one task per core, and not one per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: str(spark.sparkContext.defaultParallelism)})
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves unset, until the block ends."""

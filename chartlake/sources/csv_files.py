@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import hashlib
 import io
+import json
 import re
 from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartlake.operators.joins import broadcast_if_small
+from chartlake.operators.joins import BROADCAST_BYTES
 from chartlake.operators.partitioning import task_count
 from chartlake.sources.csv_check import CHECK_SCHEMA, check_file, write_regular
 from chartlake.sources.files import TaskFolder
@@ -26,7 +27,8 @@ from chartlake.workspace import new_folder
 
 # Paths that Spark takes literally: no pattern, no folder of dots, no name hidden or with a colon.
 _PLAIN_PATH = re.compile(r"(?:(?!\.\.?/)[^/*?{}\[\]\\]+/)*(?![._])[^/*?{}\[\]\\:]+(?i:\.csv)")
-_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE"}
+_MIN_TASK_BYTES = 4 << 20
+_OPENING_BYTES = 16 << 10
 _INSPECTED_SCHEMA = CHECK_SCHEMA.append(pa.field("location", pa.string()))
 
 
@@ -77,28 +79,37 @@ def inspect_contents(files: DataFrame) -> DataFrame:
 def read_records(inspected: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per record of the readable files: the file's columns in ``keep``, then ``columns``.
 
-    ``inspected`` is a stored result of ``inspect_files``. A column that the header lacks is null; a
-    field that a short record lacks is empty. Fields are read by position and then looked up by each
-    file's header, so there are at most three scans however many layouts there are.
+    ``inspected`` is a stored result of ``inspect_files`` with each file's ``size``. A column that
+    the header lacks is null; a field that a short record lacks is empty. Fields are read by
+    position and then looked up by each file's header, so three scans serve all layouts.
     """
-    files = inspected.where("problem IS NULL AND row_count > 0")
-    kinds = files.groupBy("record_end").agg(F.collect_list("location"), F.max(F.size("header")))
-
-    def scan(record_end: str | None, locations: list[str], width: int) -> DataFrame:
-        names = [f"field_{number}" for number in range(width)]
-        reader = inspected.sparkSession.read.schema(", ".join(f"{name} string" for name in names))
-        reader = reader.options(maxColumns=width + 1, **_OPTIONS)
-        records = reader.csv(locations, multiLine=bool(record_end), lineSep=record_end)
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return records.select(F.array(*names).alias("_fields"), location.alias("location"))
-
-    scans = [scan(*kind) for kind in kinds.collect() or [(None, [], 1)]]
+    spark, files = inspected.sparkSession, inspected.where("problem IS NULL AND row_count > 0")
+    listed = files.selectExpr("location", "record_end", "size", "size(header) AS width").collect()
+    width = max((file.width for file in listed), default=1)
+    scans = (
+        _scan(spark, [file.location for file in listed if file.record_end == end], end, width)
+        for end in {file.record_end for file in listed} or [None]
+    )
+    # Spark counts megabytes for opening a file, and would give every few small ones a task.
+    tasks = 1 + sum(file.size + _OPENING_BYTES for file in listed) // _MIN_TASK_BYTES
+    records = reduce(DataFrame.union, scans).coalesce(tasks)
+
     position = "int(nullif(array_position(header, name), 0) - 1)"
-    layouts = files.withColumn("_names", F.lit(list(columns)).cast("array<string>")).selectExpr(
-        *keep,
-        "location",
-        f"transform(_names, name -> {position}) AS _at",
+    names = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    layouts = files.withColumn("_names", names).selectExpr(
+        *keep, "location", f"transform(_names, name -> {position}) AS _at"
     )
-    records = reduce(DataFrame.union, scans).join(broadcast_if_small(layouts), "location")
+    if sum(2 * len(file.location) + 4 * len(columns) for file in listed) <= BROADCAST_BYTES:
+        layouts = F.broadcast(layouts)
     values = (f"nvl2(_at[{n}], nvl(_fields[_at[{n}]], ''), NULL)" for n in range(len(columns)))
-    return records.selectExpr(*keep, *values).toDF(*keep, *columns)
+    return records.join(layouts, "location").selectExpr(*keep, *values).toDF(*keep, *columns)
+
+
+def _scan(spark: SparkSession, paths: list[str], record_end: str | None, width: int) -> DataFrame:
+    """The ``_fields`` of each record, and the ``location`` of its file."""
+    names = [f"field_{number}" for number in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    reader = reader.options(header=True, escape='"', mode="PERMISSIVE", maxColumns=width + 1)
+    records = reader.csv(paths, multiLine=bool(record_end), lineSep=record_end)
+    location = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS location"
+    return records.selectExpr(f"array({', '.join(names)}) AS _fields", location)

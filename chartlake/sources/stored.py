@@ -6,11 +6,13 @@ import json
 import posixpath
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.concurrency import run_concurrently
 from chartlake.operators.joins import skew_join
 from chartlake.sources.folders import Folder
 from chartlake.workspace import materialize
@@ -101,11 +103,16 @@ class StoredTable:
         rows = rows if remove_if is None else materialize(rows)
         files = self._write(rows.where(stays), f"{write}/merged")
         incoming = self._scan(files, before.schema) if remove_if is None else rows
-        if touched := self._files_with(incoming, before):
+        touched, mark = run_concurrently(
+            self.spark,
+            partial(self._files_with, incoming, before),
+            partial(self._greatest_mark, incoming),
+        )
+        if touched:
             others = self._join(self._scan(touched, before.schema), incoming, "left_anti")
             files += self._write(others, f"{write}/carried")
         files += sorted(set(before.files) - set(touched))
-        marks = {before.high_water_mark, self._greatest_mark(incoming)} - {None}
+        marks = {before.high_water_mark, mark} - {None}
         self._commit(write, _Commit(files, before.schema, max(marks, default=None), tag))
 
     def superseded_files(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartlake.entities import BATCH, ENTITY_NAMES, expected_names
 from chartlake.ingest.conversion import REPORT_SCHEMA, convert_files
 from chartlake.ingest.discovery import batch_files
-from chartlake.session import default_settings
+from chartlake.session import brief_listings
 from chartlake.sources.files import list_files
 from chartlake.sources.folders import Folder
 from chartlake.sources.literals import empty_table
@@ -20,7 +20,6 @@ from chartlake.streaming.runner import ANY_FILE_AGE, catch_up
 from chartlake.workspace import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Feeds named "." and ".." are stored escaped, and only a listing tells their real names.
 _ESCAPED_FEED = r"\A(%2E){1,2}/"
 
@@ -48,8 +47,7 @@ def convert_arriving_files(
     def report() -> DataFrame:
         return log.read() if log.exists() else empty_table(spark, REPORT_SCHEMA)
 
-    # A file stream would otherwise start one task per new file just to look up its size.
-    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with brief_listings(spark):
         files = batch_files(_arriving_files(spark, landing_dir, files_per_increment), names)
         writer = files.writeStream.foreachBatch(lambda increment, _: convert(increment))
         catch_up(spark, writer, f"{root}/progress")
@@ -71,11 +69,11 @@ def converted_totals(report: DataFrame) -> DataFrame:
 
 
 def _arriving_files(spark: SparkSession, folder: str, per_increment: int | None) -> DataFrame:
-    """A stream of the relative ``path`` of the files in a folder."""
+    """A stream of the relative ``path`` and ``size`` of the files in a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if per_increment:
         reader = reader.option("maxFilesPerTrigger", per_increment)
     prefix = f"{Folder(spark, folder).path}/"
-    files = reader.load(folder).selectExpr(f"substr(path, {len(prefix) + 1}) AS path")
+    files = reader.load(folder).selectExpr(f"substr(path, {len(prefix) + 1}) path", "length size")
     return files.where(~F.col("path").rlike(_ESCAPED_FEED))
