@@ -7,7 +7,10 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A batch on its way to Python is held several times over, all of it outside the heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 RECOMMENDED_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
