@@ -8,8 +8,9 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.sources.folders import Folder
@@ -19,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Store = Callable[[DataFrame], DataFrame]
 
 _setup_lock = threading.Lock()
+_process_folders: dict[str, str] = {}
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,9 +38,10 @@ def set_aside(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but as a Parquet table, for many rows that are read more than once.
 
     They take less room, and each reader scans only its own columns. Spark also learns their true
-    size, whereas a checkpoint keeps the old estimate, by which it might wrongly be broadcast.
+    size, whereas a checkpoint keeps the old estimate, by which it might wrongly be broadcast. The
+    table is removed when this process ends.
     """
-    return _written(rows, new_folder(rows.sparkSession, "rows"))
+    return _written(rows, f"{_process_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -54,6 +57,18 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _process_folder(spark: SparkSession) -> str:
+    """A folder that this process makes in the shared one, and removes if it can when it ends."""
+    shared = _shared_folder(spark)
+    with _setup_lock:
+        if shared not in _process_folders:
+            folder, cleanup = Folder(spark, shared), ExitStack()
+            cleanup.enter_context(suppress(Py4JError, OSError))
+            _process_folders[shared] = f"{folder.path}/{cleanup.enter_context(folder.scratch())}"
+            atexit.register(cleanup.close)
+        return _process_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which the context is pointed at too."""
     context = spark.sparkContext
