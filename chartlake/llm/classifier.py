@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from chartlake.llm import words
 from chartlake.llm.documents import sample_per_label
-from chartlake.llm.words import Batches, Ragged
+from chartlake.llm.tasks import Batches, chunk_bounds, chunks, text_job
+from chartlake.llm.words import Ragged
 from chartlake.operators.joins import broadcast_if_small, skew_join
-from chartlake.workspace import working_tables
 
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
@@ -69,7 +69,7 @@ def fit_quality_model(
         .where("label = highest")
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         known = broadcast_if_small(store(agreed.drop("highest")))
         labelled = store(skew_join(texts, known, ["doc_id"]).drop("doc_id"))
         ratios = _log_count_ratios(labelled)
@@ -89,7 +89,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         fitted = QualityModel(*shared.value)
-        parts = [fitted.scores(texts[start:end]) for start, end in words.chunk_bounds(texts)]
+        parts = [fitted.scores(texts[start:end]) for start, end in chunk_bounds(texts)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     return docs.withColumn("score", score("text"))
@@ -165,7 +165,7 @@ def _scaled(features: Ragged, ratios: np.ndarray) -> Ragged:
 
 
 def _labelled_features(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    return ((chunk, text_features(chunk["text"])) for chunk in words.chunks(batches))
+    return ((chunk, text_features(chunk["text"])) for chunk in chunks(batches))
 
 
 def _log_count_ratios(labelled: DataFrame) -> np.ndarray:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import attach, having
+from chartlake.llm.tasks import Batches, chunks, text_job
 from chartlake.llm.tiling import greedy_tiles
-from chartlake.llm.words import Batches, Ragged, chunks, grams, plain_text, word_hashes
+from chartlake.llm.words import Ragged, grams, plain_text, word_hashes
 from chartlake.operators.joins import skew_join
-from chartlake.workspace import set_aside, working_tables
+from chartlake.workspace import set_aside
 
 _TILES_TYPE = "array<struct<item_start: int, doc_start: int, length: int>>"
 _ITEMS_PER_ROW = 256
@@ -41,7 +42,7 @@ def find_contamination(
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     texts = docs.select(F.md5("text").alias("key"), F.make_valid_utf8("text").alias("text"))
     distinct_items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         items = store(distinct_items.withColumn("item", F.monotonically_increasing_id()))
         seeds = store(_joined_seeds(store(_item_seeds(items, min_match)), min_match, min_coverage))
         hits = skew_join(_document_seeds(texts, seeds, min_match), seeds, ["seed"])

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import sample_per_label
-from chartlake.llm.words import chunk_bounds, plain_text
-from chartlake.workspace import working_tables
+from chartlake.llm.tasks import chunk_bounds, text_job
+from chartlake.llm.words import plain_text
 
 UNDETERMINED = "und"
 
@@ -47,7 +47,7 @@ def learn_dictionaries(
     has_letter = F.col("text").rlike(r"\p{L}")
     labelled = docs.select(F.col("lang").alias("label"), F.make_valid_utf8("text").alias("text"))
     passage = F.lit(rf"(?s).{{1,{_PASSAGE_CHARACTERS}}}\S{{0,32}}")
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         usable = labelled.where(F.col("label").isNotNull() & has_letter)
         counts = usable.groupBy("label").count().orderBy(F.desc("count"), "label")
         contents = {row.label: [] for row in counts.take(max_languages + 1)}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chartlake.llm import sketches
 from chartlake.llm.documents import attach, having, one_row_per_id
 from chartlake.llm.linking import similar_groups
-from chartlake.llm.words import Batches, chunks
-from chartlake.workspace import set_aside, working_tables
+from chartlake.llm.tasks import Batches, chunks, text_job
+from chartlake.workspace import set_aside
 
 
 def group_near_duplicates(
@@ -46,7 +46,7 @@ def group_near_duplicates(
     def shingles_of(ids: DataFrame) -> DataFrame:
         return sketches.shingle_texts(having(texts, ids), shingle_words)
 
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         sketched = store(texts.mapInArrow(sketch, f"id long, {sketches.SKETCH_SCHEMA}"))
         groups = similar_groups(sketched, shingles_of, threshold, store)
         groups = set_aside(groups.toDF("id", "component_id"))

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.llm.tasks import Batches, chunks
 from chartlake.llm.tokens import ID_BYTES, Encoder
-from chartlake.llm.words import Batches, chunks
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
-_ENCODED_BYTES_AT_ONCE = 4 << 20
+_ENCODED_BYTES_AT_ONCE = 2 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 

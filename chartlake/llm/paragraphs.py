@@ -18,9 +18,9 @@ from chartlake.llm import sketches, words
 from chartlake.llm.documents import having, one_row_per_id
 from chartlake.llm.linking import similar_groups
 from chartlake.llm.ranges import RANGE, later_ranges, merge_ranges, with_ranges, without_bytes
-from chartlake.llm.words import Batches
+from chartlake.llm.tasks import Batches, chunks, text_job
 from chartlake.operators.joins import broadcast_if_small, skew_join
-from chartlake.workspace import Store, set_aside, working_tables
+from chartlake.workspace import Store, set_aside
 
 _RANGE_SCHEMA = "doc_id long, start int, end int"
 
@@ -53,14 +53,14 @@ def remove_repeated_paragraphs(
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
 
     def sketch_paragraphs(batches: Batches) -> Batches:
-        for chunk in words.chunks(batches):
+        for chunk in chunks(batches):
             paragraphs = _paragraphs(chunk, min_words)
             yield sketches.sketch_batch(paragraphs, shingle_words, sketches.min_hashes, banding)
 
     def cut_blocks(batches: Batches) -> Batches:
-        return (_blocks(chunk, passage_words) for chunk in words.chunks(batches))
+        return (_blocks(chunk, passage_words) for chunk in chunks(batches))
 
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         sketched = texts.mapInArrow(sketch_paragraphs, f"{_RANGE_SCHEMA}, {sketches.SKETCH_SCHEMA}")
         sketched = store(sketched.withColumn("id", F.monotonically_increasing_id()))
         places = sketched.select("id", *RANGE)
@@ -74,7 +74,7 @@ def remove_repeated_paragraphs(
         clustered = store(skew_join(places, broadcast_if_small(members), ["id"]))
         later = set_aside(later_ranges(clustered, "component"))
 
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         if passage_words:
             blocks = texts.mapInArrow(cut_blocks, f"{_RANGE_SCHEMA}, digest long, is_echo boolean")
             later = later.union(_later_blocks(store(blocks)))

@@ -11,7 +11,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from chartlake.llm.words import GOLDEN, Batches, Ragged, chunks, mix, shingle_sets
+from chartlake.llm.tasks import Batches, chunks
+from chartlake.llm.words import GOLDEN, Ragged, mix, shingle_sets
 
 Sketcher = Callable[[Ragged, int], np.ndarray]
 

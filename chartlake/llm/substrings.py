@@ -23,10 +23,10 @@ from chartlake.llm import words
 from chartlake.llm.documents import having, one_row_per_id
 from chartlake.llm.ranges import RANGE, let, merge_ranges, with_ranges, without_bytes
 from chartlake.llm.suffix_arrays import SuffixArray
-from chartlake.llm.words import Batches
+from chartlake.llm.tasks import Batches, chunks, text_job
 from chartlake.operators.joins import skew_join
 from chartlake.operators.partitioning import spread
-from chartlake.workspace import Store, set_aside, working_tables
+from chartlake.workspace import Store, set_aside
 
 _BLOCK_BYTES = 1 << 15
 _NARROWING = 24
@@ -52,7 +52,7 @@ def remove_repeated_substrings(
     sources = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.lit(0).alias("start"), content.alias("text")
     )
-    with working_tables(docs.sparkSession) as store:
+    with text_job(docs.sparkSession) as store:
         found = _repeated_ranges(sources, min_bytes, keep_first, shard_bytes, store)
         removed = set_aside(merge_ranges(found))
 
@@ -79,7 +79,7 @@ def _repeated_ranges(
         found.append(_copies(segments, kinds, keep_first))
         rivals = store(_with_bytes(_rivals(kinds), sources, store))
         is_crowded = (F.col("load") > shard_bytes) & F.lit(choices > 1)
-        found.append(_matches(rivals.where(~is_crowded), min_bytes, keep_first, shard_bytes))
+        found.append(store(_matches(rivals.where(~is_crowded), min_bytes, keep_first, shard_bytes)))
         sources = rivals.where(is_crowded).select("doc_id", "start", "text")
         if sources.isEmpty():
             return reduce(DataFrame.union, found)
@@ -93,7 +93,7 @@ def _segments(sources: DataFrame, min_bytes: int, choices: int) -> DataFrame:
     """
 
     def cut(batches: Batches) -> Batches:
-        for chunk in words.chunks(batches):
+        for chunk in chunks(batches):
             text = words.utf8_bytes(chunk["text"])
             anchors, arrivals = _anchors(text.values, min_bytes, choices)
             rows, starts, stops = _stretches(anchors, text.offsets, min_bytes)
@@ -212,7 +212,7 @@ def _matches(segments: DataFrame, min_bytes: int, keep_first: bool, shard_bytes:
 def _shards(batches: Batches, shard_bytes: int) -> Batches:
     """Segments that are sorted by anchor, in shards of whole anchors."""
     held: list[pa.RecordBatch] = []
-    for chunk in words.chunks(batches, shard_bytes):
+    for chunk in chunks(batches, shard_bytes):
         pending = pa.concat_batches([*held, chunk])
         anchors = pending["anchor"].to_numpy()
         complete = int(anchors.searchsorted(anchors[-1]))

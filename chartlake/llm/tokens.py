@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from chartlake.llm.words import Ragged, hash_strings, split_words, utf8_bytes
 
 ID_BYTES = 4
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 _LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]{0,4})")
 # In a byte-level vocabulary, visible Latin-1 bytes stand for themselves and the others follow on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -32,12 +33,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str, by_word: bool):
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._by_word = by_word
         self._memory = _Memory()
-        self._merge = self._tokenizer.model.tokenize
+        self._merge = tokenizer.model.tokenize
+        self._whole = partial(_encoded, tokenizer)
         self._ending = cache(self._whole)
         letters = filter(_LATIN_WORD.fullmatch, map(chr, range(256)))
         probes = [f"{letter}Word{letter}{end}" for letter in letters for end in ("", ".", ",-!)")]
@@ -47,9 +49,6 @@ class Encoder:
         """The ids of each text; a null text has none."""
         return self._word_by_word(texts) if self._by_word else map(self._whole, texts.to_pylist())
 
-    def _whole(self, text: str | None) -> bytes:
-        return _packed(self._tokenizer.encode(text or "", add_special_tokens=False).ids)
-
     def _shortcut(self, word: str) -> bytes:
         """Hand a Latin word straight to the model, which takes a third of the time.
 
@@ -83,10 +82,11 @@ class _Memory:
     def __init__(self):
         self._hashes = np.empty(0, np.uint64)
         self._rows = np.empty(0, np.int32)
-        self._ids = pa.array([], pa.large_binary())
+        self._ids = bytearray()
+        self._bounds = array("q", [0])
 
     def is_full(self) -> bool:
-        return self._ids.nbytes > _REMEMBERED_BYTES
+        return len(self._ids) > _REMEMBERED_BYTES
 
     def knows(self, hashes: np.ndarray) -> np.ndarray:
         return self._hashes.searchsorted(hashes, "right") > self._hashes.searchsorted(hashes)
@@ -94,11 +94,19 @@ class _Memory:
     def learn(self, hashes: np.ndarray, ids: Iterable[bytes]) -> None:
         places = self._hashes.searchsorted(hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._rows = np.insert(self._rows, places, len(self._ids) + np.arange(len(hashes)))
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        self._rows = np.insert(self._rows, places, len(self._rows) + np.arange(len(hashes)))
+        for each in ids:
+            self._ids += each
+            self._bounds.append(len(self._ids))
 
     def recall(self, hashes: np.ndarray) -> pa.Array:
-        return self._ids.take(self._rows[self._hashes.searchsorted(hashes)])
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._ids)]
+        known = pa.Array.from_buffers(pa.large_binary(), len(self._rows), buffers)
+        return known.take(self._rows[self._hashes.searchsorted(hashes)])
+
+
+def _encoded(tokenizer: tokenizers.Tokenizer, text: str | None) -> bytes:
+    return _packed(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:

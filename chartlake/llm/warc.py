@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.documents import one_row_per_id
+from chartlake.llm.tasks import CHUNK_BYTES, Batches, chunks, text_job
 from chartlake.llm.warc_records import DAMAGE, as_members, open_member
-from chartlake.llm.words import CHUNK_BYTES, Batches, chunks, utf8_bytes
+from chartlake.llm.words import utf8_bytes
 from chartlake.operators.joins import broadcast_if_small, skew_join
 from chartlake.operators.partitioning import spread, task_count
 from chartlake.sources.files import TaskFolder, list_files
 from chartlake.sources.folders import Folder
-from chartlake.workspace import set_aside, working_tables
+from chartlake.workspace import set_aside
 
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".idx"
@@ -78,7 +79,7 @@ def write_archives(
         "page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     )
     digested = payloads.withColumn("digest", F.sha2("payload", 256))
-    with working_tables(pages.sparkSession) as store:
+    with text_job(pages.sparkSession) as store:
         eligible = digested.where(F.length("payload") >= min_revisit_bytes)
         revisits = store(_revisits(store(eligible.select("page_id", "digest"))))
         planned = skew_join(digested, broadcast_if_small(revisits), ["page_id"], "left")

@@ -11,9 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-Batches = Iterator[pa.RecordBatch]
-
-CHUNK_BYTES = 1 << 20
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
 _MIX_FIRST = 0xBF58476D1CE4E5B9
@@ -64,20 +61,6 @@ class Ragged:
         return ordered.where(is_new[:-1])
 
 
-def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about that much text each. A longer text is not divided."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // chunk_bytes
-    return pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)])
-
-
-def chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
-    """Batches cut by the size of their ``text``, so that working arrays stay small."""
-    for batch in batches:
-        for start, end in chunk_bounds(batch["text"], chunk_bytes):
-            yield batch[start:end]
-
-
 def utf8_bytes(texts: pa.Array) -> Ragged:
     """The bytes of each text."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")
