@@ -16,6 +16,7 @@ from chartlake.llm.lines import remove_repeated_lines
 from chartlake.llm.near_duplicates import group_near_duplicates
 from chartlake.llm.queries import read_table, sequence_pieces, training_sequences
 from chartlake.llm.rules import screen_documents
+from chartlake.llm.tasks import text_job
 from chartlake.workspace import set_aside, working_tables
 
 
@@ -51,7 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, a null text as an empty one, and tell where each of its pieces lies."""
-    return sequence_pieces(training_sequences(docs))
+    with text_job(spark):
+        return set_aside(sequence_pieces(training_sequences(docs)))
 
 
 STAGES = [
@@ -70,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with working_tables(spark) as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
-        return set_aside(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
