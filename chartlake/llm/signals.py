@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 def text_signals(text: Column) -> Column:
@@ -41,23 +44,42 @@ def text_signals(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a long text costs n log n steps."""
+    """Sorting puts equal windows side by side, so a long text costs n log n steps.
+
+    Plain integers sort much faster than texts. So the windows are first sorted by a short hash,
+    with their start in its low bits, and only those whose hash repeats are sorted by their words.
+    """
 
-    def window(at: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[at + ahead] for ahead in range(_WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), at.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start + ahead] for ahead in range(_WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(each: Column, at: Column) -> Column:
-            return each.words.isin(F.get(ordered, at - 1).words, F.get(ordered, at + 1).words)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1)
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def newly(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS))
+            return F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)).cast("int")
 
         return F.aggregate(F.transform(starts, newly), F.lit(0), lambda total, more: total + more)
 
-    windows = F.transform(indexes(F.size(words) - _WINDOW_WORDS + 1), window)
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    keys = F.transform(indexes(F.size(words) - _WINDOW_WORDS + 1), hashed)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda each: each.words)
+    return let(F.sort_array(repeated.start), covered)
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose leading part, by which they sort, another one has too."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+            return (leading_part(value) == before) | (leading_part(value) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
