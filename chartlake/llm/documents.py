@@ -9,6 +9,7 @@ from chartlake.operators.joins import broadcast_if_small, skew_join
 from chartlake.workspace import Store, set_aside
 
 _FOLDS = 5
+_SPARE_DRAWS = 64
 
 
 def is_held_out() -> Column:
@@ -61,11 +62,14 @@ def quoted(name: str) -> str:
 def sample_per_label(rows: DataFrame, size: int, store: Store) -> DataFrame:
     """Up to ``size`` different values of ``text`` for each ``label``, with their random ``draw``.
 
-    The sample depends on the texts alone, not on ids, order or partitioning. Each task keeps only
-    its own best draws, so a label that holds most rows is no burden.
+    The sample depends on the texts alone, not on ids, order or partitioning. Draws are uniform,
+    so a label's count tells which few of them can be among its lowest, and only those are ranked.
     """
     drawn = rows.select("label", F.xxhash64("text").alias("draw"), "text")
+    draws = store(drawn.select("label", "draw").distinct())
+    counted = skew_join(draws, broadcast_if_small(store(draws.groupBy("label").count())), ["label"])
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    ranked = drawn.select("label", "draw").distinct().withColumn("rank", rank)
-    chosen = store(ranked.where(F.col("rank") <= size).drop("rank"))
+    ranked = counted.where(expected_rank <= 2 * size + _SPARE_DRAWS).withColumn("rank", rank)
+    chosen = store(ranked.where(F.col("rank") <= size).select("label", "draw"))
     return store(having(drawn, chosen).distinct())
