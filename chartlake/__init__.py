@@ -1,3 +1,3 @@
 """Chartlake: a medical-record warehouse and its analytics, as Spark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

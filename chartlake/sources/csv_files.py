@@ -111,5 +111,6 @@ def _scan(spark: SparkSession, paths: list[str], record_end: str | None, width:
     reader = spark.read.schema(", ".join(f"{name} string" for name in names))
     reader = reader.options(header=True, escape='"', mode="PERMISSIVE", maxColumns=width + 1)
     records = reader.csv(paths, multiLine=bool(record_end), lineSep=record_end)
-    location = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS location"
+    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    location = f"if(contains(_metadata.file_path, '%'), {decoded}, _metadata.file_path) AS location"
     return records.selectExpr(f"array({', '.join(names)}) AS _fields", location)
