@@ -2,6 +2,7 @@
 
 Every few consecutive lines are hashed, and the least hash of each window becomes a fingerprint. Two
 equal runs that are long enough contain the same window, so they are sure to share a fingerprint.
+A run that is shorter than a window but has many words holds a long line, which is a fingerprint too.
 Positions with the same fingerprint are extended over the lines before and after them.
 """
 
@@ -18,8 +19,13 @@ from chartlake.workspace import set_aside, working_tables
 _WHITE_SPACE = " \t\r\f\v"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
-    """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51
+) -> DataFrame:
+    """Delete from ``text`` every long run of lines that also starts earlier.
+
+    A run is long if it has ``min_lines`` lines or ``min_words`` words, so a repeated paragraph goes
+    on its own while a repeated heading stays.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, where the
     two may overlap. Lines are compared without the white space around them. Blank lines neither
@@ -29,31 +35,38 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     ``removed`` lists the ranges of deleted lines, counted from 0, and ``n_removed`` their number.
     A null text stays null, and a text that loses all its lines becomes empty.
     """
-    if min_lines < 1 or gram_lines < 1:
-        raise ValueError("min_lines and gram_lines must be positive")
+    if min(min_lines, gram_lines, min_words) < 1:
+        raise ValueError("min_lines, gram_lines and min_words must be positive")
     gram_lines = min(gram_lines, min_lines)
     docs = one_row_per_id(docs)
-    winnowed = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines, gram_lines))
+
+    def fingerprints(lines: Column) -> Column:
+        minima = _window_minima(lines, min_lines, gram_lines)
+        return F.concat(minima, _long_lines(lines, min_lines - 1, min_words))
+
+    winnowed = let(_hashed_lines(), fingerprints)
     with working_tables(docs.sparkSession) as store:
         prints = store(docs.where("doc_id IS NOT NULL").select("doc_id", F.inline(winnowed)))
         shared = prints.groupBy("fingerprint").count().where("count > 1")
         matched = skew_join(prints, shared.select("fingerprint"), ["fingerprint"], "left_semi")
-        runs = store(matched.select("doc_id", F.inline(_extensions(min_lines))))
+        runs = store(matched.select("doc_id", F.inline(_extensions(min_lines, min_words))))
         removed = set_aside(merge_ranges(later_ranges(runs, "hashes")))
     return without_lines(docs, removed)
 
 
 def _hashed_lines() -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+    """The ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
 
     def describe(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        words = F.size(F.split(line, r"\s+")).alias("words")
+        described = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words)
+        return F.when(line != "", described)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return F.array_compact(F.transform(trimmed, describe))
 
 
-def _fingerprints(lines: Column, min_lines: int, gram_lines: int) -> Column:
+def _window_minima(lines: Column, min_lines: int, gram_lines: int) -> Column:
     """Each selected ``fingerprint``, with the lines ``around`` it that a shortest run can reach."""
     window = min_lines - gram_lines + 1
 
@@ -76,17 +89,39 @@ def _fingerprints(lines: Column, min_lines: int, gram_lines: int) -> Column:
     return let(F.transform(indexes(F.size(lines) - gram_lines + 1), gram), selected)
 
 
-def _extensions(min_lines: int) -> Column:
-    """Each way to extend a fingerprint to ``min_lines`` lines, from all upwards to all downwards.
+def _long_lines(lines: Column, max_lines: int, min_words: int) -> Column:
+    """As ``_window_minima``, for runs that have ``min_words`` words in up to ``max_lines`` lines.
+
+    Some line of such a run has at least an even share of those words.
+    """
+
+    def describe(line: Column, at: Column) -> Column:
+        first = F.greatest(at - max_lines + 1, F.lit(0))
+        around = F.slice(lines, first + 1, at + max_lines - first)
+        described = F.struct(line["hash"].alias("fingerprint"), around.alias("around"))
+        return F.when(line["words"].cast("long") * max_lines >= min_words, described)
+
+    return F.array_compact(F.transform(lines, describe))
+
+
+def _extensions(min_lines: int, min_words: int) -> Column:
+    """Each long run of up to ``min_lines`` lines around a fingerprint, upwards and downwards.
 
     Grouping these finds the earliest position that matches so far, without pairing positions. A
     longer match is a chain of overlapping extensions.
     """
 
+    def runs_of(length: Column) -> Column:
+        starts = indexes(F.size("around") - length + 1)
+        return F.transform(starts, lambda at: F.slice("around", at + 1, length))
+
+    def is_long(run: Column) -> Column:
+        words = F.aggregate(run["words"], F.lit(0), lambda total, count: total + count)
+        return (F.size(run) == min_lines) | (words >= min_words)
+
     def describe(run: Column) -> Column:
-        start, end = run[0]["number"], run[min_lines - 1]["number"] + 1
+        start, end = run[0]["number"], F.element_at(run, -1)["number"] + 1
         return F.struct(run["hash"].alias("hashes"), start.alias("start"), end.alias("end"))
 
-    starts = indexes(F.size("around") - min_lines + 1)
-    runs = F.transform(starts, lambda at: F.slice("around", at + 1, min_lines))
-    return F.transform(runs, describe)
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(min_lines)), runs_of))
+    return F.transform(F.filter(runs, is_long), describe)

@@ -50,15 +50,34 @@ def without_repeated_paragraphs(texts: list[str | None], min_words: int) -> list
     ]
 
 
-def without_repeated_lines(texts: list[str | None], min_lines: int) -> list[str | None]:
+def repeated_passages(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """For each text, the ranges of bytes in runs of that many words that also start earlier."""
+    seen, results = set(), []
+    for text in texts:
+        content = (text or "").encode().lower()
+        marks = bytearray(len(content))
+        for found in windows(list(re.finditer(rb"\S+", content)), length):
+            run, start, end = tuple(word[0] for word in found), found[0].start(), found[-1].end()
+            if run in seen:
+                marks[start:end] = b"x" * (end - start)
+            seen.add(run)
+        results.append([run.span() for run in re.finditer(b"x+", marks)])
+    return results
+
+
+def without_repeated_lines(
+    texts: list[str | None], min_lines: int, min_words: int = 51
+) -> list[str | None]:
     seen, doomed = set(), set()
     for doc, text in enumerate(texts):
         lines = [line.strip(string.whitespace) for line in (text or "").split("\n")]
-        for numbers in windows([n for n, line in enumerate(lines) if line], min_lines):
-            run = tuple(lines[n] for n in numbers)
-            if run in seen:
-                doomed |= {(doc, n) for n in range(numbers[0], numbers[-1] + 1)}
-            seen.add(run)
+        filled = [n for n, line in enumerate(lines) if line]
+        for length in range(1, min_lines + 1):
+            for numbers in windows(filled, length):
+                run = tuple(lines[n] for n in numbers)
+                if run in seen and (length == min_lines or len(words(" ".join(run))) >= min_words):
+                    doomed |= {(doc, n) for n in range(numbers[0], numbers[-1] + 1)}
+                seen.add(run)
     return [
         text and "\n".join(x for n, x in enumerate(text.split("\n")) if (doc, n) not in doomed)
         for doc, text in enumerate(texts)

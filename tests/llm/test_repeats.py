@@ -36,6 +36,24 @@ def test_a_run_goes_whole_even_if_its_fingerprint_occurs_earlier_in_another(spar
     ]
 
 
+@pytest.mark.parametrize(("min_lines", "min_words"), [(1, 5), (2, 7), (3, 10), (5, 14), (4, 1)])
+def test_a_run_of_few_lines_goes_if_it_has_enough_words(spark, min_lines, min_words):
+    writer = Writer(min_words)
+    lines = ["", "a \t b", *(writer.line(count) for count in (1, 1, 3, 4, 5, 5, 6, 9, 10, 14))]
+    texts = ["\n".join(writer.choices(lines, k=writer.randrange(9))) for _ in range(150)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS]
+    cleaned = remove_repeated_lines(documents(spark, texts), min_lines, min_words=min_words)
+    assert by_id(cleaned, "text") == by_hand.without_repeated_lines(texts, min_lines, min_words)
+
+
+def test_a_single_repeated_line_goes_from_51_words_on(spark):
+    writer = Writer(5)
+    short, long = writer.line(50), writer.line(51)
+    texts = [f"{short}\na\n{long}", f"b\n{short}\nc\n{long}\nd"]
+    cleaned = remove_repeated_lines(documents(spark, texts))
+    assert by_id(cleaned, "text") == [texts[0], f"b\n{short}\nc\nd"]
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(b"\0ab"), min_size=20, max_size=90), st.integers(1, 20))
 def test_longest_previous_factors(text, depth):
