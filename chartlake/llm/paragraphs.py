@@ -1,28 +1,25 @@
 """Removing paragraphs that nearly repeat an earlier one, by MinHash banding.
 
 A passage that is pasted into the middle of other text does not make its paragraph similar to any
-other. So texts are also cut into short blocks, which begin where a sliding window has its MinHash
-and thus at the same words in every copy of a passage. Blocks are too short to be nearly equal; a
-cluster of them consists of equal ones.
+other, so those are looked for as well, by the MinHash of a sliding window (see ``passages``).
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm import sketches, words
 from chartlake.llm.documents import having, one_row_per_id
 from chartlake.llm.linking import similar_groups
+from chartlake.llm.passages import later_passages
+from chartlake.llm.places import RANGE_SCHEMA, document_ranges, texts_at
 from chartlake.llm.ranges import RANGE, later_ranges, merge_ranges, with_ranges, without_bytes
 from chartlake.llm.tasks import Batches, chunks, text_job
 from chartlake.operators.joins import broadcast_if_small, skew_join
-from chartlake.workspace import Store, set_aside
-
-_RANGE_SCHEMA = "doc_id long, start int, end int"
+from chartlake.workspace import set_aside
 
 
 def remove_repeated_paragraphs(
@@ -34,7 +31,7 @@ def remove_repeated_paragraphs(
     max_miss: float = 1e-3,
     max_coordinates: int = 96,
 ) -> DataFrame:
-    """Delete from ``text`` all but the first paragraph, or block, of each cluster.
+    """Delete from ``text`` all but the first paragraph of each cluster, and repeated passages.
 
     A paragraph is a line with at least ``min_words`` words; shorter lines, such as headings, repeat
     for good reasons. Paragraphs are linked, within a document too, if the Jaccard similarity of
@@ -42,8 +39,8 @@ def remove_repeated_paragraphs(
     at the threshold is missed with a chance of at most ``max_miss``. A cluster is what links
     connect, and its first member is that with the least ``doc_id`` and position.
 
-    A block has half of ``passage_words`` words, rounded up; None turns blocks off. Every later copy
-    of a passage that long loses all but fewer than a block's words at either end.
+    Every run of ``passage_words`` words that also starts earlier goes too, wherever its lines
+    begin and end; None turns that off. Like shingles, runs are compared with A to Z in lower case.
 
     ``removed`` lists the deleted ranges of UTF-8 bytes, and ``n_removed`` their total length. A
     paragraph goes with the line feed after it. A null text stays null.
@@ -57,16 +54,13 @@ def remove_repeated_paragraphs(
             paragraphs = _paragraphs(chunk, min_words)
             yield sketches.sketch_batch(paragraphs, shingle_words, sketches.min_hashes, banding)
 
-    def cut_blocks(batches: Batches) -> Batches:
-        return (_blocks(chunk, passage_words) for chunk in chunks(batches))
-
     with text_job(docs.sparkSession) as store:
-        sketched = texts.mapInArrow(sketch_paragraphs, f"{_RANGE_SCHEMA}, {sketches.SKETCH_SCHEMA}")
+        sketched = texts.mapInArrow(sketch_paragraphs, f"{RANGE_SCHEMA}, {sketches.SKETCH_SCHEMA}")
         sketched = store(sketched.withColumn("id", F.monotonically_increasing_id()))
         places = sketched.select("id", *RANGE)
 
         def shingles_of(ids: DataFrame) -> DataFrame:
-            wanted = _paragraphs_at(having(places, ids), texts, store)
+            wanted = texts_at(having(places, ids), texts, store)
             return sketches.shingle_texts(wanted, shingle_words)
 
         groups = similar_groups(sketched, shingles_of, threshold, store)
@@ -76,8 +70,7 @@ def remove_repeated_paragraphs(
 
     with text_job(docs.sparkSession) as store:
         if passage_words:
-            blocks = texts.mapInArrow(cut_blocks, f"{_RANGE_SCHEMA}, digest long, is_echo boolean")
-            later = later.union(_later_blocks(store(blocks)))
+            later = later.union(later_passages(texts, passage_words, store))
         removed = set_aside(merge_ranges(later))
     shortened = F.when(F.col("n_removed") > 0, without_bytes(F.col("text"), F.col("removed")))
     return with_ranges(docs, removed).withColumn("text", F.coalesce(shortened, "text"))
@@ -88,56 +81,6 @@ def _paragraphs(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     text = words.utf8_bytes(docs["text"])
     bounds = np.union1d(text.offsets, np.flatnonzero(text.values == ord("\n")) + 1)
     lines = words.Ragged(text.values, bounds)
-    ranges = _ranges(docs, text, bounds[:-1], bounds[1:]).append_column("text", lines.as_strings())
-    return ranges.filter(words.word_starts(lines).sizes() >= min_words)
-
-
-def _blocks(docs: pa.RecordBatch, passage_words: int) -> pa.RecordBatch:
-    """The range and ``digest`` of the block with the least hash in each run of that many words.
-
-    A block ``is_echo`` if its own document has it further up.
-    """
-    length = (passage_words + 1) // 2
-    choices = passage_words - length + 1
-    text = words.utf8_bytes(docs["text"])
-    strings, offsets = words.split_words(pc.ascii_lower(docs["text"]))
-    spelled = words.utf8_bytes(strings)
-    hashes = words.grams(words.Ragged(words.hash_strings(spelled), offsets[[0, -1]]), length).values
-
-    # The low half of a key is the block's first word, so the least key tells where it lies.
-    keys = words.window_minima(hashes << 32 | np.arange(len(hashes), dtype=np.uint64), choices)
-    words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(strings))
-    firsts = keys[words_left[: len(keys)] >= passage_words].view(np.int64) & (1 << 32) - 1
-    firsts = firsts[np.diff(firsts, prepend=-1) > 0]
-
-    starts, lasts = words.word_starts(text).values, firsts + length - 1
-    ranges = _ranges(docs, text, starts[firsts], starts[lasts] + spelled.sizes()[lasts])
-    blocks = ranges.append_column("digest", pa.array(hashes[firsts].view(np.int64)))
-    is_echo = blocks.select(["doc_id", "digest"]).to_pandas().duplicated()
-    return blocks.append_column("is_echo", pa.array(is_echo))
-
-
-def _later_blocks(blocks: DataFrame) -> DataFrame:
-    """The ranges of all but the first of equal blocks."""
-    distinct = blocks.where("NOT is_echo")
-    firsts = distinct.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    later = skew_join(distinct, firsts.where("n > 1"), ["digest"]).where("doc_id > first")
-    return later.select(*RANGE).union(blocks.where("is_echo").select(*RANGE))
-
-
-def _ranges(
-    docs: pa.RecordBatch, text: words.Ragged, starts: np.ndarray, ends: np.ndarray
-) -> pa.RecordBatch:
-    """Ranges of a batch's bytes as ranges of its documents."""
-    rows = np.searchsorted(text.offsets, starts, "right") - 1
-    bounds = ((at - text.offsets[rows]).astype(np.int32) for at in (starts, ends))
-    return pa.record_batch([docs["doc_id"].take(rows), *bounds], names=RANGE)
-
-
-def _paragraphs_at(places: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """The ``id`` and ``text`` of the paragraphs at these places."""
-    listed = F.collect_list(F.struct("id", "start", "end")).alias("places")
-    wanted = store(places.groupBy("doc_id").agg(listed))
-    contents = having(texts, wanted.select("doc_id")).selectExpr("doc_id", "binary(text) AS bytes")
-    cut = "at -> struct(at.id, string(substr(bytes, at.start + 1, at.end - at.start)) AS text)"
-    return contents.join(wanted, "doc_id").selectExpr(f"inline(transform(places, {cut}))")
+    ranges = document_ranges(docs, text, bounds[:-1], bounds[1:])
+    is_paragraph = words.word_starts(lines).sizes() >= min_words
+    return ranges.append_column("text", lines.as_strings()).filter(is_paragraph)

@@ -109,7 +109,23 @@ def test_a_passage_inside_other_paragraphs_goes_from_its_later_copies_only(spark
 
     for number, ((ranges, text), (start, end)) in enumerate(zip(found, bounds)):
         lost = len(texts[number].split()) - len(text.split())
-        assert lost >= 26 if number % 3 else lost == 0
-        assert all(start <= each.start and each.end <= end for each in ranges)
-    assert lost >= 300 - 2 * 25
+        assert lost >= 51 if number % 3 else lost == 0
+        assert all(each.start <= start and end - 1 <= each.end for each in ranges)
+    assert [ranges for ranges, _ in found[: len(texts)]] == by_hand.repeated_passages(texts, 51)
     assert [text for _, text in found[len(texts) :]] == ODD_TEXTS
+
+
+@pytest.mark.parametrize("length", [1, 6, 51])
+def test_passages_go_as_by_remembering_every_window(spark, length):
+    writer = Writer(length)
+    source, too_short = writer.words(6 * length, "east"), writer.line(length - 1, "south")
+    texts = [" ".join(writer.choices("ab", k=4 * length)) for _ in range(10)]
+    texts += ["x " * 3 * length, "p q r " * length, " ".join(source * 2), "\n".join(source).upper()]
+    for _ in range(60):
+        start = writer.randrange(len(source))
+        part = " ".join(source[start : start + writer.randint(1, 2 * length)])
+        texts.append(f"{writer.line(9)} {part} {writer.line(9)} {too_short} {writer.line(9)}")
+    texts += [*texts[-5:], *ODD_TEXTS, *ODD_TEXTS]
+    writer.shuffle(texts)
+    cleaned = remove_repeated_paragraphs(documents(spark, texts), 1000, passage_words=length)
+    assert by_id(cleaned, "removed") == by_hand.repeated_passages(texts, length)
