@@ -177,3 +177,34 @@ def test_equally_common_wordings_go_to_the_least_and_blanks_never_win(expect):
     columns = "code description wording_count record_count"
     chosen = [("1", "B", 2, 7), ("2", None, 0, 1)]
     expect("standard_code_descriptions", columns, chosen, conditions=conditions)
+
+
+def test_a_pair_of_conditions_needs_five_different_patients(expect):
+    codes = {"1": "abc", "2": "abc", "3": "abc", "4": "abcc", "5": "ab", "6": "a", "7": "d"}
+    conditions = [
+        {"patient": patient, "encounter": f"{patient}-{n}", "code": code}
+        for patient, held in (codes | {"": "abc", "8": [""]}).items()
+        for n, code in enumerate(held)
+    ]
+    columns = "code_a code_b pair_patients patients_a patients_b lift"
+    expect("comorbidity_pairs", columns, [("a", "b", 5, 6, 5, 35 / 30)], conditions=conditions)
+
+
+def test_tied_patients_fill_successive_percentiles_and_a_refund_comes_last(expect):
+    costs = [("a", "4"), ("a", "2"), ("b", "2"), ("c", "2"), ("d", "-2"), ("e", "?"), ("", "99")]
+    encounters = [
+        visit(str(n), "", patient=patient, total_claim_cost=cost)
+        for n, (patient, cost) in enumerate(costs)
+    ]
+    shares = [(25, 1, 0.75), (50, 1, 1.0), (75, 1, 1.25), (100, 1, 1.0)]
+    columns = "cost_percentile patient_count cumulative_share"
+    expect("cost_concentration", columns, shares, encounters=encounters)
+
+
+def test_a_reference_is_early_only_before_the_first_batch_of_its_target(expect):
+    patients = [ADULT, ADULT | {BATCH: JULY}, {"id": "late", BATCH: JUNE}]
+    referred = ["p", "late", "P", "P", "", None]
+    conditions = [{"code": str(n), "patient": patient} for n, patient in enumerate(referred)]
+    counts = [(6, 2, 2, 1, 1), (6, 6, 0, 0, 0), *[(0, 0, 0, 0, 0)] * 6]
+    columns = "row_count blank_count orphan_count orphan_ids early_count"
+    expect("orphan_reference_report", columns, counts, patients=patients, conditions=conditions)
