@@ -19,6 +19,7 @@ from chartlake.ingest.ledger import Ledger
 from chartlake.models.records import Records
 from chartlake.plans.daily import run_daily
 from chartlake.plans.dictionary import publish_dictionary
+from chartlake.plans.erasure import erase_patients
 from chartlake.plans.research import export_extract
 from chartlake.plans.upkeep import repair_warehouse
 from chartlake.plans.warehouse import Warehouse
@@ -41,6 +42,8 @@ _OPTIONS = {
     "warehouse": {"help": "folder of the stored models"},
     "root": {"help": "folder that holds landing, raw, ledger and warehouse"},
     "destination": {"help": "folder of the released tables"},
+    "ids_file": {"help": "text file with one patient id per line"},
+    "successor": {"help": "new folder for the raw tables and the warehouse without them"},
     "secret_file": {"type": Path, "help": "file with the secret from which tokens are derived"},
     "-k": {"type": int, "default": 5, "help": "patients who must share a profile to show it"},
     "statement": {"help": "a Spark SQL statement"},
@@ -115,6 +118,12 @@ def release(spark: SparkSession, args: Namespace) -> None:
     export_extract(Records.at(spark, args.raw), args.destination, secret, args.k)
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Write new raw tables and models without some patients. The old ones are yours to retire."""
+    ids = spark.read.text(args.ids_file).toDF("patient_id")
+    _deliver(erase_patients(RawTables(spark, args.raw), ids, args.successor).audit, args.output)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on what the raw tables have gained since its last run."""
     JOBS[args.job](RawTables(spark, args.raw), args.progress)
@@ -144,6 +153,7 @@ _COMMANDS = {
     check: ("raw", "warehouse"),
     document: ("raw", "warehouse", "--output"),
     release: ("raw", "destination", "secret_file", "-k"),
+    erase: ("raw", "ids_file", "successor", "--output"),
     stream: ("job", "raw", "progress"),
     sql: ("raw", "warehouse", "statement", "--output"),
     query: ("name", "data", "--output"),

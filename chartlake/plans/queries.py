@@ -6,7 +6,7 @@ everything.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from chartlake.operators.joins import skew_join
 from chartlake.plans import research, upkeep
 from chartlake.plans.daily import run_daily
 from chartlake.plans.dictionary import publish_dictionary
+from chartlake.plans.erasure import erase_patients
 from chartlake.plans.warehouse import DIMENSIONS, Warehouse
 from chartlake.quality.suites import intermediate_checks
 from chartlake.sources.deliveries import read_source_archives
@@ -39,6 +40,7 @@ from chartlake.workspace import new_folder
 
 CUTOFF = datetime(2024, 7, 1, tzinfo=UTC)
 LATE_PERIOD = (datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 4, 1, tzinfo=UTC))
+RETAINED_SINCE = date(2023, 1, 1)
 # Known to everyone, so it serves only for trying the extract out on invented records.
 SAMPLE_SECRET = "not a secret"
 
@@ -79,6 +81,16 @@ def export_research_extract(
     )
 
 
+def erase_patient_records(
+    spark: SparkSession, data_dir: str, died_before: date = RETAINED_SINCE
+) -> DataFrame:
+    """Write a storage without the long-deceased, and count erased and kept rows per batch."""
+    records = Records.at(spark, data_dir)
+    patients = records.current(PATIENTS, "patient_id", "death_date")
+    expired = patients.where(F.col("death_date") < died_before)
+    return erase_patients(records.raw, expired, new_folder(spark, "erased")).audit
+
+
 def dim_patients(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Keep the patient dimension current by merging the latest version of each patient."""
     return _merged_dimension(Warehouse.temporary(spark, data_dir), PATIENTS, cutoff)

@@ -153,3 +153,27 @@ RESEARCH_EVENTS_WITHOUT_TOKENS = over_models(
         for kind in ("encounter", "condition", "medication")
     ),
 )
+
+ERASE_PATIENT_RECORDS = over_models(
+    """SELECT entity, ingested_at, count(*) FILTER (erased) AS erased_count,
+              count(*) FILTER (erased IS NOT TRUE) AS kept_count
+       FROM judged GROUP BY ALL""",
+    expired="SELECT patient_id FROM patients WHERE patient_id != '' AND death_date < '2023-01-01'",
+    event_rows=" UNION ALL ".join(
+        f"SELECT '{entity}' AS entity, ingested_at, patient, {encounter} AS encounter"
+        f" FROM delivered_{entity}"
+        for entity, encounter in (
+            ("encounters", "id"),
+            ("conditions", "encounter"),
+            ("medications", "encounter"),
+        )
+    ),
+    theirs="SELECT encounter FROM event_rows WHERE encounter != '' AND patient IN (FROM expired)",
+    known="SELECT id FROM delivered_patients WHERE id != ''",
+    judged="""
+        SELECT entity, ingested_at,
+               patient IN (FROM expired)
+               OR encounter IN (FROM theirs) AND coalesce(patient, '') NOT IN (FROM known) AS erased
+        FROM event_rows
+        UNION ALL SELECT 'patients', ingested_at, id IN (FROM expired) FROM delivered_patients""",
+)

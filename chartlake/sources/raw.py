@@ -23,6 +23,7 @@ SOURCE = "_source"
 
 _TABLE_NAME = re.compile(r"raw_(.*)\.parquet")
 _INCOMING = "_incoming"
+_PUBLISHED = "published"
 _ESCAPED = "_delivered_"
 
 
@@ -69,6 +70,13 @@ class RawTables:
         found = self.spark.read.parquet(self.path(entity), mergeSchema=True).columns
         return self.read(text_entity(entity.name, sorted({*found} - {SOURCE, BATCH})))
 
+    def read_with_sources(self, entity: Entity) -> DataFrame:
+        """All rows, with all that ``append`` needs to add them unchanged to another table."""
+        found = self.spark.read.parquet(self.path(entity), mergeSchema=True).columns
+        columns = dict.fromkeys(name for name in (*entity.columns, *found, SOURCE) if name != BATCH)
+        rows = self.read(text_entity(entity.name, columns))
+        return rows.withColumn(SOURCE, F.coalesce(SOURCE, F.lit(_PUBLISHED)))
+
     def create(self, entities: Iterable[Entity] = ENTITIES) -> None:
         """Make the tables exist, so that an entity nobody has delivered reads as empty."""
         for entity in entities:
@@ -108,7 +116,7 @@ class RawTables:
         present = broadcast_if_small(set_aside(written.where(period).distinct()))
         return skew_join(rows, present, [SOURCE, BATCH], "left_anti")
 
-    def publish(self, entity: Entity, batches: DataFrame, source: str = "published") -> None:
+    def publish(self, entity: Entity, batches: DataFrame, source: str = _PUBLISHED) -> None:
         """Add whole batches, skipping those that the table already has from this ``source``.
 
         A large batch is spread over several tasks and files.
