@@ -2,18 +2,20 @@
 
 Every few consecutive lines are hashed, and the least hash of each window becomes a fingerprint. Two
 equal runs that are long enough contain the same window, so they are sure to share a fingerprint.
-A run that is shorter than a window but has many words holds a long line, which is a fingerprint too.
+A run of fewer lines that has many words holds a long line, which is a fingerprint too.
 Positions with the same fingerprint are extended over the lines before and after them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.documents import one_row_per_id
+from chartlake.llm.documents import having, one_row_per_id
 from chartlake.llm.ranges import indexes, later_ranges, let, merge_ranges, without_lines
-from chartlake.operators.joins import skew_join
 from chartlake.workspace import set_aside, working_tables
 
 _WHITE_SPACE = " \t\r\f\v"
@@ -48,7 +50,7 @@ def remove_repeated_lines(
     with working_tables(docs.sparkSession) as store:
         prints = store(docs.where("doc_id IS NOT NULL").select("doc_id", F.inline(winnowed)))
         shared = prints.groupBy("fingerprint").count().where("count > 1")
-        matched = skew_join(prints, shared.select("fingerprint"), ["fingerprint"], "left_semi")
+        matched = having(prints, store(shared.select("fingerprint")))
         runs = store(matched.select("doc_id", F.inline(_extensions(min_lines, min_words))))
         removed = set_aside(merge_ranges(later_ranges(runs, "hashes")))
     return without_lines(docs, removed)
@@ -58,7 +60,7 @@ def _hashed_lines() -> Column:
     """The ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
 
     def describe(line: Column, number: Column) -> Column:
-        words = F.size(F.split(line, r"\s+")).alias("words")
+        words = _word_count(line).alias("words")
         described = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words)
         return F.when(line != "", described)
 
@@ -66,8 +68,30 @@ def _hashed_lines() -> Column:
     return F.array_compact(F.transform(trimmed, describe))
 
 
+def _word_count(line: Column) -> Column:
+    """Of a trimmed line. Most have only single spaces, and counting is cheaper than splitting."""
+    is_irregular = reduce(or_, map(line.contains, ["  ", *_WHITE_SPACE.replace(" ", "")]))
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return F.when(is_irregular, F.size(F.split(line, r"\s+"))).otherwise(spaces + 1)
+
+
+def _fingerprint(value: Column, lines: Column, at: Column, covered: int, lengths: range) -> Column:
+    """A ``fingerprint`` of the ``covered`` lines from ``at`` on, for runs of these ``lengths``.
+
+    It comes with the lines ``around`` it that such runs can reach, and its own first ``line``.
+    """
+    longest = max(lengths, default=covered)
+    first = F.greatest(at + covered - longest, F.lit(0))
+    return F.struct(
+        value.alias("fingerprint"),
+        F.slice(lines, first + 1, at + longest - first).alias("around"),
+        lines[at]["number"].alias("line"),
+        F.lit(list(lengths)).cast("array<int>").alias("lengths"),
+    )
+
+
 def _window_minima(lines: Column, min_lines: int, gram_lines: int) -> Column:
-    """Each selected ``fingerprint``, with the lines ``around`` it that a shortest run can reach."""
+    """The fingerprints of runs of ``min_lines`` lines: the least of each one's grams."""
     window = min_lines - gram_lines + 1
 
     def gram(at: Column) -> Column:
@@ -79,9 +103,7 @@ def _window_minima(lines: Column, min_lines: int, gram_lines: int) -> Column:
             return start + F.array_position(inside, F.array_min(inside)).cast("int") - 1
 
         def describe(at: Column) -> Column:
-            first = F.greatest(at - window + 1, F.lit(0))
-            around = F.slice(lines, first + 1, at + min_lines - first)
-            return F.struct(grams[at].alias("fingerprint"), around.alias("around"))
+            return _fingerprint(grams[at], lines, at, gram_lines, range(min_lines, min_lines + 1))
 
         minima = F.transform(indexes(F.size(grams) - window + 1), least)
         return F.transform(F.array_distinct(minima), describe)
@@ -90,22 +112,20 @@ def _window_minima(lines: Column, min_lines: int, gram_lines: int) -> Column:
 
 
 def _long_lines(lines: Column, max_lines: int, min_words: int) -> Column:
-    """As ``_window_minima``, for runs that have ``min_words`` words in up to ``max_lines`` lines.
+    """The fingerprints of runs that have ``min_words`` words in up to ``max_lines`` lines.
 
     Some line of such a run has at least an even share of those words.
     """
 
     def describe(line: Column, at: Column) -> Column:
-        first = F.greatest(at - max_lines + 1, F.lit(0))
-        around = F.slice(lines, first + 1, at + max_lines - first)
-        described = F.struct(line["hash"].alias("fingerprint"), around.alias("around"))
+        described = _fingerprint(line["hash"], lines, at, 1, range(1, max_lines + 1))
         return F.when(line["words"].cast("long") * max_lines >= min_words, described)
 
     return F.array_compact(F.transform(lines, describe))
 
 
 def _extensions(min_lines: int, min_words: int) -> Column:
-    """Each long run of up to ``min_lines`` lines around a fingerprint, upwards and downwards.
+    """Each way to extend a fingerprint to a long run, from all upwards to all downwards.
 
     Grouping these finds the earliest position that matches so far, without pairing positions. A
     longer match is a chain of overlapping extensions.
@@ -123,5 +143,6 @@ def _extensions(min_lines: int, min_words: int) -> Column:
         start, end = run[0]["number"], F.element_at(run, -1)["number"] + 1
         return F.struct(run["hash"].alias("hashes"), start.alias("start"), end.alias("end"))
 
-    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(min_lines)), runs_of))
-    return F.transform(F.filter(runs, is_long), describe)
+    runs = F.flatten(F.transform("lengths", runs_of))
+    wanted = F.filter(runs, lambda run: F.array_contains(run["number"], F.col("line")))
+    return F.transform(F.filter(wanted, is_long), describe)
