@@ -2,7 +2,8 @@
 
 Every few consecutive lines are hashed, and the least hash of each window becomes a fingerprint. Two
 equal runs that are long enough contain the same window, so they are sure to share a fingerprint.
-A run of fewer lines that has many words holds a long line, which is a fingerprint too.
+A run of fewer lines that has many words holds a long line, which is a fingerprint too. Where
+frequent lines are to go, every line is one, and counting the fingerprints counts its copies.
 Positions with the same fingerprint are extended over the lines before and after them.
 """
 
@@ -14,20 +15,26 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.documents import having, one_row_per_id
+from chartlake.llm.documents import one_row_per_id
 from chartlake.llm.ranges import indexes, later_ranges, let, merge_ranges, without_lines
+from chartlake.operators.joins import broadcast_if_small, skew_join
 from chartlake.workspace import set_aside, working_tables
 
 _WHITE_SPACE = " \t\r\f\v"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51
+    docs: DataFrame,
+    min_lines: int = 3,
+    gram_lines: int = 2,
+    min_words: int = 51,
+    min_copies: int | None = None,
 ) -> DataFrame:
     """Delete from ``text`` every long run of lines that also starts earlier.
 
     A run is long if it has ``min_lines`` lines or ``min_words`` words, so a repeated paragraph goes
-    on its own while a repeated heading stays.
+    on its own while a repeated heading stays. With ``min_copies``, a line that occurs that often in
+    all documents together also goes from all but its first place, however short it is.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one, where the
     two may overlap. Lines are compared without the white space around them. Blank lines neither
@@ -39,19 +46,22 @@ def remove_repeated_lines(
     """
     if min(min_lines, gram_lines, min_words) < 1:
         raise ValueError("min_lines, gram_lines and min_words must be positive")
+    if min_copies is not None and min_copies < 2:
+        raise ValueError("min_copies must be at least 2")
     gram_lines = min(gram_lines, min_lines)
     docs = one_row_per_id(docs)
 
     def fingerprints(lines: Column) -> Column:
         minima = _window_minima(lines, min_lines, gram_lines)
-        return F.concat(minima, _long_lines(lines, min_lines - 1, min_words))
+        return F.concat(minima, _long_lines(lines, min_lines - 1, 1 if min_copies else min_words))
 
     winnowed = let(_hashed_lines(), fingerprints)
     with working_tables(docs.sparkSession) as store:
         prints = store(docs.where("doc_id IS NOT NULL").select("doc_id", F.inline(winnowed)))
         shared = prints.groupBy("fingerprint").count().where("count > 1")
-        matched = having(prints, store(shared.select("fingerprint")))
-        runs = store(matched.select("doc_id", F.inline(_extensions(min_lines, min_words))))
+        matched = skew_join(prints, broadcast_if_small(store(shared)), ["fingerprint"])
+        extensions = _extensions(min_lines, min_words, min_copies)
+        runs = store(matched.select("doc_id", F.inline(extensions)))
         removed = set_aside(merge_ranges(later_ranges(runs, "hashes")))
     return without_lines(docs, removed)
 
@@ -124,11 +134,12 @@ def _long_lines(lines: Column, max_lines: int, min_words: int) -> Column:
     return F.array_compact(F.transform(lines, describe))
 
 
-def _extensions(min_lines: int, min_words: int) -> Column:
+def _extensions(min_lines: int, min_words: int, min_copies: int | None) -> Column:
     """Each way to extend a fingerprint to a long run, from all upwards to all downwards.
 
     Grouping these finds the earliest position that matches so far, without pairing positions. A
-    longer match is a chain of overlapping extensions.
+    longer match is a chain of overlapping extensions. A run of one line comes of that line's own
+    fingerprint, whose ``count`` tells whether it is frequent enough to go like a long one.
     """
 
     def runs_of(length: Column) -> Column:
@@ -137,7 +148,8 @@ def _extensions(min_lines: int, min_words: int) -> Column:
 
     def is_long(run: Column) -> Column:
         words = F.aggregate(run["words"], F.lit(0), lambda total, count: total + count)
-        return (F.size(run) == min_lines) | (words >= min_words)
+        is_frequent = (F.size(run) == 1) & (F.col("count") >= min_copies) if min_copies else False
+        return (F.size(run) == min_lines) | (words >= min_words) | is_frequent
 
     def describe(run: Column) -> Column:
         start, end = run[0]["number"], F.element_at(run, -1)["number"] + 1

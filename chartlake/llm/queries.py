@@ -147,11 +147,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its runs of three or more lines that occur earlier."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Each document without the lines that it copies from an earlier place."""
+    cleaned = without_copied_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_removed", "text")
 
 
+def without_copied_lines(docs: DataFrame) -> DataFrame:
+    """Delete every later copy of a line, unless it may well be a coincidence.
+
+    That is a line of under five words that occurs just twice, and in no repeated run of lines.
+    """
+    return remove_repeated_lines(docs, min_lines=2, gram_lines=1, min_words=5, min_copies=3)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of those that share four fifths of their four-word shingles."""
     grouped = group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)

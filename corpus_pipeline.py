@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.decontamination import find_contamination
-from chartlake.llm.lines import remove_repeated_lines
 from chartlake.llm.near_duplicates import group_near_duplicates
-from chartlake.llm.queries import read_table, sequence_pieces, training_sequences
+from chartlake.llm.queries import (
+    read_table,
+    sequence_pieces,
+    training_sequences,
+    without_copied_lines,
+)
 from chartlake.llm.rules import screen_documents
 from chartlake.llm.tasks import text_job
 from chartlake.workspace import set_aside, working_tables
@@ -26,11 +30,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and the documents that this leaves without a word.
+    """Delete later copies of lines, and the documents that this leaves without a word.
 
     ``n_chars`` follows a shortened text. Of rows that share an id, one stays.
     """
-    cleaned = remove_repeated_lines(_enclosed(docs)).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    cleaned = without_copied_lines(_enclosed(docs)).where(r"n_removed = 0 OR text RLIKE '\\S'")
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -66,8 +66,10 @@ def repeated_passages(texts: list[str | None], length: int) -> list[list[tuple[i
 
 
 def without_repeated_lines(
-    texts: list[str | None], min_lines: int, min_words: int = 51
+    texts: list[str | None], min_lines: int, min_words: int = 51, min_copies: int | None = None
 ) -> list[str | None]:
+    counts = Counter(x.strip(string.whitespace) for text in texts for x in (text or "").split("\n"))
+    frequent = {(line,) for line, count in counts.items() if min_copies and count >= min_copies}
     seen, doomed = set(), set()
     for doc, text in enumerate(texts):
         lines = [line.strip(string.whitespace) for line in (text or "").split("\n")]
@@ -75,7 +77,8 @@ def without_repeated_lines(
         for length in range(1, min_lines + 1):
             for numbers in windows(filled, length):
                 run = tuple(lines[n] for n in numbers)
-                if run in seen and (length == min_lines or len(words(" ".join(run))) >= min_words):
+                is_long = length == min_lines or len(words(" ".join(run))) >= min_words
+                if run in seen and (is_long or run in frequent):
                     doomed |= {(doc, n) for n in range(numbers[0], numbers[-1] + 1)}
                 seen.add(run)
     return [

@@ -11,7 +11,7 @@ from chartlake.concurrency import map_concurrently
 from chartlake.llm import queries, sql
 from chartlake.llm.__main__ import main
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpus import ODD_TEXTS, Writer
+from tests.llm.corpus import ODD_TEXTS, Writer, by_id
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "n_chars": "int64"},
@@ -110,6 +110,19 @@ def test_each_filtering_stage_keeps_the_columns_and_values_it_is_given(spark, od
     map_concurrently(spark, compare, expected)
 
 
+def test_footers_and_boilerplate_go_in_the_line_query_and_the_line_stage(spark, tmp_path):
+    writer = Writer(4)
+    footer, sentence, frequent, rare = "aa bb\ncc", writer.line(5), "dd", writer.line(4)
+    endings = [footer, sentence, frequent, rare, rare, footer, sentence, frequent, frequent]
+    bodies = [writer.line(30) for _ in endings]
+    texts = [f"{body}\n{ending}" for body, ending in zip(bodies, endings)]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    docs = queries.read_table(spark, folder, "documents")
+    staged = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    for cleaned in (queries.deduplicated_lines(spark, folder), staged):
+        assert by_id(cleaned, "text") == [*texts[:5], *bodies[5:]]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     writer = Writer(2)
     item, one_line = writer.line(30, "east"), writer.line(300)

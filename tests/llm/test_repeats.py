@@ -54,6 +54,16 @@ def test_a_single_repeated_line_goes_from_51_words_on(spark):
     assert by_id(cleaned, "text") == [texts[0], f"b\n{short}\nc\nd"]
 
 
+@pytest.mark.parametrize(("min_lines", "min_copies"), [(1, 3), (2, 3), (3, 5)])
+def test_a_short_line_goes_if_it_is_frequent(spark, min_lines, min_copies):
+    writer = Writer(min_lines)
+    lines = ["", " ", *(writer.line(writer.randint(1, 6)) for _ in range(200))]
+    texts = ["\n".join(writer.choices(lines, k=writer.randrange(9))) for _ in range(150)]
+    texts += [*texts[:10], *ODD_TEXTS, *ODD_TEXTS]
+    cleaned = remove_repeated_lines(documents(spark, texts), min_lines, 1, 5, min_copies)
+    assert by_id(cleaned, "text") == by_hand.without_repeated_lines(texts, min_lines, 5, min_copies)
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(b"\0ab"), min_size=20, max_size=90), st.integers(1, 20))
 def test_longest_previous_factors(text, depth):
