@@ -16,7 +16,7 @@ from chartlake.llm.documents import having, one_row_per_id
 from chartlake.llm.linking import similar_groups
 from chartlake.llm.passages import later_passages
 from chartlake.llm.places import RANGE_SCHEMA, document_ranges, texts_at
-from chartlake.llm.ranges import RANGE, later_ranges, merge_ranges, with_ranges, without_bytes
+from chartlake.llm.ranges import RANGE, merge_ranges, with_ranges, without_bytes
 from chartlake.llm.tasks import Batches, chunks, text_job
 from chartlake.operators.joins import broadcast_if_small, skew_join
 from chartlake.workspace import set_aside
@@ -30,14 +30,18 @@ def remove_repeated_paragraphs(
     threshold: float = 0.8,
     max_miss: float = 1e-3,
     max_coordinates: int = 96,
+    least_words: int | None = None,
 ) -> DataFrame:
     """Delete from ``text`` all but the first paragraph of each cluster, and repeated passages.
 
-    A paragraph is a line with at least ``min_words`` words; shorter lines, such as headings, repeat
-    for good reasons. Paragraphs are linked, within a document too, if the Jaccard similarity of
-    their sets of ``shingle_words`` words is ``threshold`` or more. No other link is made, and one
-    at the threshold is missed with a chance of at most ``max_miss``. A cluster is what links
-    connect, and its first member is that with the least ``doc_id`` and position.
+    A paragraph is a line, or a block of adjacent lines that each have under ``min_words`` words;
+    blank lines do not end a block. Either needs ``least_words`` words, by default ``min_words``.
+    If that is lower, a short line is compared both on its own and as part of its block.
+
+    Paragraphs are linked, within a document too, if the Jaccard similarity of their sets of
+    ``shingle_words`` words is ``threshold`` or more. No other link is made, and one at the
+    threshold is missed with a chance of at most ``max_miss``. A cluster is what links connect, and
+    its first member is that with the least ``doc_id`` and position.
 
     Every run of ``passage_words`` words that also starts earlier goes too, wherever its lines
     begin and end; None turns that off. Like shingles, runs are compared with A to Z in lower case.
@@ -51,7 +55,7 @@ def remove_repeated_paragraphs(
 
     def sketch_paragraphs(batches: Batches) -> Batches:
         for chunk in chunks(batches):
-            paragraphs = _paragraphs(chunk, min_words)
+            paragraphs = _paragraphs(chunk, min_words, least_words or min_words)
             yield sketches.sketch_batch(paragraphs, shingle_words, sketches.min_hashes, banding)
 
     with text_job(docs.sparkSession) as store:
@@ -66,7 +70,7 @@ def remove_repeated_paragraphs(
         groups = similar_groups(sketched, shingles_of, threshold, store)
         members = store(groups.union(groups.selectExpr("component AS id", "component").distinct()))
         clustered = store(skew_join(places, broadcast_if_small(members), ["id"]))
-        later = set_aside(later_ranges(clustered, "component"))
+        later = set_aside(_later_paragraphs(clustered))
 
     with text_job(docs.sparkSession) as store:
         if passage_words:
@@ -76,11 +80,35 @@ def remove_repeated_paragraphs(
     return with_ranges(docs, removed).withColumn("text", F.coalesce(shortened, "text"))
 
 
-def _paragraphs(docs: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """The range and the ``text`` of each line with enough words."""
+def _paragraphs(docs: pa.RecordBatch, min_words: int, least_words: int) -> pa.RecordBatch:
+    """The range and the ``text`` of each line and each block of short lines with enough words."""
     text = words.utf8_bytes(docs["text"])
     bounds = np.union1d(text.offsets, np.flatnonzero(text.values == ord("\n")) + 1)
-    lines = words.Ragged(text.values, bounds)
-    ranges = document_ranges(docs, text, bounds[:-1], bounds[1:])
-    is_paragraph = words.word_starts(lines).sizes() >= min_words
-    return ranges.append_column("text", lines.as_strings()).filter(is_paragraph)
+    sizes = words.word_starts(words.Ragged(text.values, bounds)).sizes()
+    filled = np.flatnonzero(sizes)
+    starts, ends, sizes = bounds[filled], bounds[filled + 1], sizes[filled]
+    words_before = np.append(0, np.cumsum(sizes))
+
+    def paragraphs(firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
+        is_enough = words_before[lasts + 1] - words_before[firsts] >= least_words
+        edges = starts[firsts[is_enough]], ends[lasts[is_enough]]
+        with_gaps = words.Ragged(text.values, np.append(np.column_stack(edges), len(text.values)))
+        contents = with_gaps.as_strings().take(np.arange(0, len(with_gaps), 2))
+        return document_ranges(docs, text, *edges).append_column("text", contents)
+
+    is_short, owners = sizes < min_words, np.searchsorted(text.offsets, starts, "right")
+    joins_next = is_short[:-1] & is_short[1:] & (owners[:-1] == owners[1:])
+    steps = np.diff(joins_next.astype(int), prepend=0, append=0)
+    blocks = paragraphs(np.flatnonzero(steps > 0), np.flatnonzero(steps < 0))
+    lines = np.arange(len(sizes))
+    return pa.concat_batches([paragraphs(lines, lines), blocks])
+
+
+def _later_paragraphs(clustered: DataFrame) -> DataFrame:
+    """The ranges that lie wholly after the first of their ``component``.
+
+    A block can be similar to one of its own lines, which makes neither a copy of the other.
+    """
+    firsts = clustered.groupBy("component").agg(F.min(F.struct(*RANGE)).alias("first"))
+    members = skew_join(clustered, firsts, ["component"])
+    return members.where("doc_id != first.doc_id OR start >= first.end").select(*RANGE)

@@ -71,8 +71,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs that nearly repeat an earlier one, and their number."""
-    cleaned = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Each document without the paragraphs that nearly repeat an earlier one, and their bytes.
+
+    Every line and every block of short lines that fills a shingle of five words is compared.
+    """
+    cleaned = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"), least_words=5)
     return cleaned.select("doc_id", "n_removed", "text")
 
 

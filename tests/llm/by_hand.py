@@ -6,7 +6,7 @@ import re
 import string
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -34,15 +34,31 @@ def components(sets: list[set], threshold: Fraction = Fraction(4, 5)) -> list[in
     return labels
 
 
-def without_repeated_paragraphs(texts: list[str | None], min_words: int) -> list[str | None]:
-    paragraphs = {
-        (doc, number): shingles(line, 5)
+def paragraphs(text: str | None, min_words: int, least_words: int) -> list[tuple[int, int, str]]:
+    """The first line, the last line and the text of each line and each block of short ones."""
+    lines = (text or "").split("\n")
+    filled = [n for n, line in enumerate(lines) if words(line)]
+    spans = {(n, n) for n in filled}
+    for is_short, (*numbers,) in groupby(filled, lambda n: len(words(lines[n])) < min_words):
+        if is_short:
+            spans.add((numbers[0], numbers[-1]))
+    found = [(first, last, "\n".join(lines[first : last + 1])) for first, last in sorted(spans)]
+    return [each for each in found if len(words(each[2])) >= least_words]
+
+
+def without_repeated_paragraphs(
+    texts: list[str | None], min_words: int, least_words: int | None = None
+) -> list[str | None]:
+    sets = {
+        (doc, first, last): shingles(content, 5)
         for doc, text in enumerate(texts)
-        for number, line in enumerate((text or "").split("\n"))
-        if len(words(line)) >= min_words
+        for first, last, content in paragraphs(text, min_words, least_words or min_words)
     }
-    firsts = components(list(paragraphs.values()))
-    doomed = {place for n, place in enumerate(paragraphs) if firsts[n] != n}
+    places, doomed = list(sets), set()
+    for (doc, first, last), label in zip(places, components(list(sets.values()))):
+        source_doc, _, source_last = places[label]
+        if (doc, first) > (source_doc, source_last):
+            doomed |= {(doc, n) for n in range(first, last + 1)}
     lines = [enumerate(re.split("(?<=\n)", text or "")) for text in texts]
     return [
         text and "".join(line for n, line in lines[doc] if (doc, n) not in doomed)

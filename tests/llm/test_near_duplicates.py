@@ -96,6 +96,28 @@ def test_paragraphs_go_as_by_comparing_all_pairs(spark):
     assert cleaned[-4:] == [texts[-4], "", texts[-2], texts[-1]]
 
 
+def test_a_block_of_short_lines_goes_even_with_an_edit(spark):
+    writer = Writer(5)
+    block = "\n".join(writer.line(4) for _ in range(15))
+    edited, own = block.split(" "), writer.line(30)
+    edited[22] = "changed"
+    texts = [block, f"{own}\n{' '.join(edited)}", *["a b c d e f g h\n" * 3] * 2]
+    cleaned = remove_repeated_paragraphs(documents(spark, texts))
+    assert by_id(cleaned, "text") == [block, f"{own}\n", texts[2], ""]
+
+
+def test_short_lines_go_alone_and_in_blocks_but_not_as_copies_of_themselves(spark):
+    writer = Writer(6)
+    lines = ["", " ", *(writer.line(writer.randint(1, 24), "east") for _ in range(60))]
+    texts = [f"title\n{writer.line(19)}", f"{writer.line(19)}\nend", *[writer.line(5)] * 2]
+    texts += ["\n".join(writer.choices(lines, k=writer.randrange(7))) for _ in range(80)]
+    texts += [*["a b\nc d\n\ne"] * 2, *ODD_TEXTS, *ODD_TEXTS]
+    docs = documents(spark, texts)
+    cleaned = by_id(remove_repeated_paragraphs(docs, passage_words=None, least_words=5), "text")
+    assert cleaned == by_hand.without_repeated_paragraphs(texts, min_words=20, least_words=5)
+    assert cleaned[:4] == [*texts[:3], ""]
+
+
 def test_a_passage_inside_other_paragraphs_goes_from_its_later_copies_only(spark):
     writer, texts, bounds = Writer(4), [], []
     for length in [51] * 60 + [300]:
