@@ -28,23 +28,32 @@ _FILTER_PROBE_SHIFTS = (0, 6, 12)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 5,
+    min_coverage: float = 0.5,
+    min_words: int = 25,
 ) -> DataFrame:
     """Add the items of ``benchmark`` (``item_id``, ``text``) that each document gives away.
 
     An item is given away if tiles of at least ``min_match`` words cover ``min_coverage`` of its
-    words or more. ``leaks`` lists such items with their ``coverage`` and ``tiles``, by ``item_id``;
+    words or more, or ``min_words`` of them, so that a part of a long item counts too.
+
+    ``leaks`` lists such items with their ``coverage`` and ``tiles``, by ``item_id``;
     ``contaminated`` tells whether there is one. A null or empty text on either side, or one of
     fewer than ``min_match`` words, matches nothing. Equal benchmark rows count once. The result
     depends on a document's text alone, so null and repeated ids make no difference.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     texts = docs.select(F.md5("text").alias("key"), F.make_valid_utf8("text").alias("text"))
     distinct_items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     with text_job(docs.sparkSession) as store:
         items = store(distinct_items.withColumn("item", F.monotonically_increasing_id()))
-        seeds = store(_joined_seeds(store(_item_seeds(items, min_match)), min_match, min_coverage))
+        item_seeds = store(_item_seeds(items, min_match))
+        seeds = store(_joined_seeds(item_seeds, min_match, min_coverage, min_words))
         hits = skew_join(_document_seeds(texts, seeds, min_match), seeds, ["seed"])
         # Each seed covers no more than its own words, so fewer seeds cannot be enough.
         shared = hits.groupBy("key", "item", "needed").agg(F.sum("places").alias("places"))
@@ -53,8 +62,9 @@ def find_contamination(
         tiled = _tile(skew_join(_items_by_text(pairs, items), suspects, ["key"]), min_match)
         found = skew_join(tiled, items.select("item", "item_id"), ["item"])
         leak = F.struct("item_id", "coverage", "tiles")
+        covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
         leaks = set_aside(
-            found.where(F.col("coverage") >= min_coverage)
+            found.where((F.col("coverage") >= min_coverage) | (covered >= min_words))
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
         )
@@ -87,7 +97,9 @@ def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
     return items.mapInArrow(item_seeds, "item long, words long, seed long, start long")
 
 
-def _joined_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _joined_seeds(
+    seeds: DataFrame, min_match: int, min_coverage: float, min_words: int
+) -> DataFrame:
     """The seeds to look for: their ``places`` in the item, and the words ``needed`` of them all.
 
     A phrase that many items share, such as the wording of a question, would pair them all with
@@ -98,7 +110,7 @@ def _joined_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> Data
     marked = skew_join(seeds, counts, ["seed"])
     covered = F.explode(F.sequence("start", F.col("start") + min_match - 1))
     grants = marked.where("is_common").select("item", covered).distinct().groupBy("item").count()
-    required = F.floor(F.col("words") * min_coverage)
+    required = F.least(F.floor(F.col("words") * min_coverage), F.lit(min_words))
     granted = F.when(F.col("count") < required, F.col("count")).otherwise(0)
     return (
         marked.join(grants, "item", "left")

@@ -59,5 +59,22 @@ def test_items_with_common_wording_are_found_as_by_brute_force(spark):
     assert found == list(map(covered, texts))
 
 
+def test_a_part_of_a_long_item_is_found_from_25_words_on(spark):
+    writer = Writer(4)
+    item = writer.words(250, "east")
+    scattered = [word for at in range(0, 250, 50) for word in [*item[at : at + 5], "but"]]
+    passages = [item[70:170], item[:25], scattered, item[:24], item[:10] * 4]
+    texts = [f"{writer.text(2)} {' '.join(passage)} {writer.text(1)}" for passage in passages]
+    assert leaks(spark, texts, [(7, " ".join(item))]) == [{7: 0.4}, {7: 0.1}, {7: 0.1}, {}, {}]
+
+
+def test_common_wording_counts_towards_the_25_words_of_a_long_item(spark):
+    writer = Writer(5)
+    wording = writer.words(20, "south")
+    items = [[*wording, str(n), *writer.words(79, "east")] for n in range(24)]
+    texts = [" ".join(items[3][:count]) for count in (25, 24, 20)]
+    assert leaks(spark, texts, enumerate(map(" ".join, items))) == [{3: 0.25}, {}, {}]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert leaks(spark, [Writer(3).text(1)], []) == [{}]
