@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.operators.joins import skew_join
+from chartlake.operators.joins import skew_join, within_broadcast_threshold
+from chartlake.operators.sieves import Sieve
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -32,18 +33,30 @@ def reconcile(
 ) -> DataFrame:
     """For each incoming key: its stored row ``before``, if any, and its latest row ``after``.
 
-    Both are structs of the columns outside the key, compared as in ``latest_per_key``.
+    Both are structs of the columns outside the key, compared as in ``latest_per_key``. Of many
+    incoming rows, only those that may meet another version are shuffled.
     """
     others = [column for column in incoming.columns if column not in (*key, *order_by)]
     version = F.struct(*order_by, *others)
-    keys = incoming.select(*key).distinct()
-    touched = skew_join(stored, keys, key, "left_semi", nulls_match=True)
-    both = incoming.withColumn("_stored", F.lit(False)).unionByName(
-        touched.withColumn("_stored", F.lit(True))
-    )
-    return both.groupBy(*key).agg(
-        F.max(F.when(F.col("_stored"), version)).alias("before"), F.max(version).alias("after")
-    )
+
+    def compare(old: DataFrame, new: DataFrame) -> DataFrame:
+        both = new.withColumn("_stored", F.lit(False)).unionByName(
+            old.withColumn("_stored", F.lit(True))
+        )
+        outcome = both.groupBy(*key).agg(
+            F.max(F.when(F.col("_stored"), version)).alias("before"),
+            F.max(version).alias("after"),
+            F.bool_and("_stored").alias("_untouched"),
+        )
+        return outcome.where("NOT _untouched").drop("_untouched")
+
+    keys = incoming.select(*key)
+    if within_broadcast_threshold(incoming):
+        touched = skew_join(stored, keys.distinct(), key, "left_semi", nulls_match=True)
+        return compare(touched, incoming)
+    sieve = Sieve.of_repeats(keys.union(stored.select(*key)), key)
+    alone = sieve.passed(incoming).select(*key, F.lit(None), version)
+    return compare(sieve.caught(stored), sieve.caught(incoming)).union(alone)
 
 
 def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:

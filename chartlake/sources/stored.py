@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartlake.concurrency import run_concurrently
-from chartlake.operators.joins import skew_join
+from chartlake.operators.sieves import filter_by_keys
 from chartlake.sources.folders import Folder
-from chartlake.workspace import materialize
+from chartlake.workspace import COMPACT, working_tables
 
 _COMMIT = "_commit.json"
 
@@ -61,8 +62,7 @@ class StoredTable:
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of only those files that hold one of these keys."""
         commit = self._required_commit()
-        files = self._files_with(keys.select(*self.key).distinct(), commit)
-        return self._scan(files, commit.schema)
+        return self._scan(self._files_with(keys, commit), commit.schema)
 
     def high_water_mark(self) -> int | None:
         """The greatest ``mark`` written or merged since the table was last replaced, or None."""
@@ -99,18 +99,20 @@ class StoredTable:
             self.replace(rows.where(stays), tag)
             return
 
-        write = self._next_write()
-        rows = rows if remove_if is None else materialize(rows)
-        files = self._write(rows.where(stays), f"{write}/merged")
-        incoming = self._scan(files, before.schema) if remove_if is None else rows
-        touched, mark = run_concurrently(
-            self.spark,
-            partial(self._files_with, incoming, before),
-            partial(self._greatest_mark, incoming),
-        )
-        if touched:
-            others = self._join(self._scan(touched, before.schema), incoming, "left_anti")
-            files += self._write(others, f"{write}/carried")
+        write, removes = self._next_write(), remove_if is not None
+        with working_tables(self.spark, COMPACT) if removes else nullcontext() as store:
+            rows = store(rows) if removes else rows
+            files = self._write(rows.where(stays), f"{write}/merged")
+            incoming = rows if removes else self._scan(files, before.schema)
+            touched, mark = run_concurrently(
+                self.spark,
+                partial(self._files_with, incoming, before),
+                partial(self._greatest_mark, incoming),
+            )
+            if touched:
+                stored = self._scan(touched, before.schema)
+                others = filter_by_keys(stored, incoming, self.key, "left_anti")
+                files += self._write(others, f"{write}/carried")
         files += sorted(set(before.files) - set(touched))
         marks = {before.high_water_mark, mark} - {None}
         self._commit(write, _Commit(files, before.schema, max(marks, default=None), tag))
@@ -122,19 +124,16 @@ class StoredTable:
 
     def _files_with(self, keys: DataFrame, commit: _Commit) -> list[str]:
         located = self._scan(commit.files, commit.schema).select(*self.key, "_metadata.file_name")
-        found = self._join(located, keys, "left_semi").select("file_name").distinct()
+        found = filter_by_keys(located, keys, self.key, "left_semi").select("file_name").distinct()
         names = {row.file_name for row in found.collect()}
         return [file for file in commit.files if posixpath.basename(file) in names]
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return skew_join(rows, keys.select(*self.key), self.key, how, nulls_match=True)
-
     def _scan(self, files: Sequence[str], schema: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema))
         return reader.parquet(*(f"{self.path}/{file}" for file in files))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        rows.write.parquet(f"{self.path}/{folder}", compression="snappy")
+        rows.write.parquet(f"{self.path}/{folder}", compression=COMPACT)
         return [f"{folder}/{name}" for name in self._folder.data_files(folder)]
 
     def _greatest_mark(self, rows: DataFrame) -> int | None:

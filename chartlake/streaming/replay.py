@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlake.entities import BATCH, Entity
 from chartlake.streaming.runner import read_raw_stream
+from chartlake.workspace import COMPACT
 
 INCREMENTS = 3
 
@@ -19,7 +20,7 @@ def replay_unordered(
     """Cut raw rows into files in ``inbox``, and stream those with no regard to their batches."""
     spark = rows.sparkSession
     rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, compression=COMPACT)
     written = spark.read.schema(entity.schema).parquet(inbox)
     files = written.select("_metadata.file_name").distinct().count()
     return read_raw_stream(spark, inbox, entity, math.ceil(files / increments))

@@ -12,8 +12,8 @@ from chartlake.functions.times import month_start, utc_date
 from chartlake.operators.versions import reconcile
 from chartlake.sources.literals import empty_table
 from chartlake.sources.stored import StoredTable
-from chartlake.streaming.runner import catch_up
-from chartlake.workspace import materialize
+from chartlake.streaming.runner import catch_up, in_session
+from chartlake.workspace import COMPACT, working_tables
 
 _GROUP = ("encounter_class", "month_start")
 _MEASURES = ("encounter_count", "costed_count", "total_claim_cost")
@@ -32,16 +32,20 @@ def maintain_monthly_volume(encounters: DataFrame, root: str) -> DataFrame:
     totals = StoredTable(spark, f"{root}/totals")
 
     def apply(increment: DataFrame, number: int) -> None:
+        increment = in_session(spark, increment)
         stored = versions.read_around(increment) if versions.exists() else increment.limit(0)
         outcome = reconcile(stored, increment, versions.key, [BATCH])
-        changes = materialize(outcome.where("NOT before <=> after"))
-        tag = f"increment_{number}"
+        with working_tables(spark, COMPACT) as store:
+            changes = store(outcome.where("NOT before <=> after"))
+            add_to_totals(changes, f"increment_{number}")
+            versions.merge(changes.select("id", "after.*"))
+
+    def add_to_totals(changes: DataFrame, tag: str) -> None:
         if totals.last_tag() != tag:
             terms = _signed_terms(changes)
             terms = terms.unionByName(totals.read()) if totals.exists() else terms
             summed = terms.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
             totals.replace(summed.where("encounter_count > 0"), tag)
-        versions.merge(changes.select("id", "after.*"))
 
     deciding = encounters.select(*ENCOUNTERS.columns_through("total_claim_cost"), BATCH)
     catch_up(spark, deciding.writeStream.foreachBatch(apply), f"{root}/progress")
