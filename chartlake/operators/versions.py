@@ -7,9 +7,10 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from chartlake.operators.joins import skew_join, within_broadcast_threshold
-from chartlake.operators.sieves import Sieve
+from chartlake.operators.sieves import KEY_HASH, Sieve, key_hash
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -64,7 +65,14 @@ def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Da
 
     Each has both rows as the structs ``stored`` and ``rebuilt``, and the ``action`` that turns the
     first into the second: ``insert``, ``update`` or ``delete``.
+
+    Large tables without nested columns are scanned twice: rows are first compared by 64-bit hashes,
+    and only those that differ there are joined.
     """
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in stored.schema)
+    if is_flat and stored.dtypes == rebuilt.dtypes and not within_broadcast_threshold(stored):
+        sieve = _sieve_of_changes(stored, rebuilt, key)
+        stored, rebuilt = sieve.caught(stored), sieve.caught(rebuilt)
     same_key = " AND ".join(f"stored.`{column}` <=> rebuilt.`{column}`" for column in key)
     action = (
         F.when(F.isnull("stored"), "insert").when(F.isnull("rebuilt"), "delete").otherwise("update")
@@ -82,6 +90,17 @@ def differences(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Da
     )
 
 
+def _sieve_of_changes(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> Sieve:
+    # A hash passes over nulls, so it has to be told where they are.
+    digest = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).alias("digest")
+    old, new = (
+        rows.select(key_hash(key), digest, F.lit(side).alias("side"))
+        for rows, side in ((stored, -1), (rebuilt, 1))
+    )
+    balances = old.union(new).groupBy(KEY_HASH, "digest").agg(F.sum("side").alias("balance"))
+    return Sieve(balances.where("balance != 0"), key)
+
+
 def distinct_stream(rows: DataFrame) -> DataFrame:
     """Each row of a stream the first time it is seen.
 

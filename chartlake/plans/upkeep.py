@@ -10,7 +10,7 @@ from chartlake.models import intermediate, staging
 from chartlake.operators.versions import differences, reconcile
 from chartlake.plans.warehouse import Warehouse
 from chartlake.sources.stored import StoredTable
-from chartlake.workspace import materialize
+from chartlake.workspace import COMPACT, materialize, working_tables
 
 
 def repair_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -31,7 +31,8 @@ def repair_table(warehouse: Warehouse, entity: Entity) -> DataFrame:
     """
     table = warehouse.table(entity.intermediate_model)
     rebuilt = warehouse.build(entity, warehouse.raw.read(entity))
-    found = materialize(differences(table.read(), rebuilt, table.key))
+    with working_tables(warehouse.spark, COMPACT) as store:
+        found = materialize(differences(table.read(), store(rebuilt), table.key))
     columns = (column if column in table.key else f"rebuilt.{column}" for column in rebuilt.columns)
     if not found.isEmpty():
         table.merge(found.select(*columns), remove_if=F.isnull(BATCH))
