@@ -66,7 +66,7 @@ def with_earliest_time(
     """
     narrow = rows if narrow is None else narrow
     firsts = narrow.groupBy(*key).agg(F.min(time).alias(name))
-    joined = salted_lookup(rows, firsts, key, "left", narrow.columns, narrow)
+    joined = salted_lookup(rows, firsts, key, "left", narrow.columns, narrow, grouped=True)
     return joined.withColumn(name, F.when(F.col(name) < F.col(time), F.col(name)))
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chartlake.concurrency import map_concurrently
-from chartlake.plans.warehouse import INPUTS, LAYERS, Warehouse
+from chartlake.plans.warehouse import INPUTS, LAYERS, MARTS, Warehouse
 from chartlake.sources.literals import literal_table
 
 _SCHEMA = """model string, layer string, column_name string, position int, data_type string,
@@ -34,7 +34,11 @@ def raw_sources(name: str) -> set[str]:
 
 def _entries(warehouse: Warehouse, name: str) -> list[dict]:
     rows = warehouse.model(name)
-    total, *filled = rows.selectExpr("count(*)", *(f"count(`{c}`)" for c in rows.columns)).first()
+    # Counted together, all other columns would be shuffled for the sake of the looked-up ones.
+    looked_up = MARTS[name].looked_up if name in MARTS else ()
+    total, filled = _counts(rows.drop(*looked_up))
+    if looked_up:
+        filled |= _counts(rows.select(*looked_up))[1]
     return [
         {
             "model": name,
@@ -45,7 +49,13 @@ def _entries(warehouse: Warehouse, name: str) -> list[dict]:
             "description": field.metadata["comment"],
             "source_tables": ",".join(sorted(raw_sources(name))),
             "row_count": total,
-            "null_count": total - count,
+            "null_count": total - filled[field.name],
         }
-        for position, (field, count) in enumerate(zip(rows.schema, filled), 1)
+        for position, field in enumerate(rows.schema, 1)
     ]
+
+
+def _counts(rows: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and that of the values in each column."""
+    total, *filled = rows.selectExpr("count(*)", *(f"count(`{c}`)" for c in rows.columns)).first()
+    return total, dict(zip(rows.columns, filled))

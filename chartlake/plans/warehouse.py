@@ -24,17 +24,23 @@ from chartlake.workspace import new_folder
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart that is derived whole from other models, as a view or as a stored table."""
+    """A mart that is derived whole from other models, as a view or as a stored table.
+
+    The ``looked_up`` columns come from a join that Spark drops unless one of them is read.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     stored: bool = False
+    looked_up: tuple[str, ...] = ()
 
 
 MARTS = {
     "dim_conditions": Mart(marts.condition_dimension, ("int_patient_conditions",)),
     "dim_medications": Mart(marts.medication_dimension, ("int_patient_medications",)),
-    "fact_patient_encounters": Mart(marts.encounter_fact, ("int_patient_encounters",)),
+    "fact_patient_encounters": Mart(
+        marts.encounter_fact, ("int_patient_encounters",), looked_up=("days_between_encounters",)
+    ),
     "fact_encounter_readmissions": Mart(
         marts.daily_readmissions, ("fact_patient_encounters",), stored=True
     ),
