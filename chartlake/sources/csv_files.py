@@ -1,7 +1,10 @@
 """CSV files read as pure text, each under its own header.
 
-Spark's CSV reader does the parsing. It cannot tell that a file is damaged, so each file is first
-checked in one light pass, which also finds its header and the options it has to be read with.
+Spark does the parsing. It cannot tell that a file is damaged, so each file is first checked in one
+light pass, which also finds its header and the options it has to be read with.
+
+Spark's CSV reader needs the name and status of every file on the driver, so it gets only the large
+files. Small ones, of which there may be millions, are opened by tasks and split by expressions.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import io
 import json
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +24,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartlake.operators.joins import BROADCAST_BYTES
 from chartlake.operators.partitioning import task_count
 from chartlake.sources.csv_check import CHECK_SCHEMA, check_file, write_regular
-from chartlake.sources.files import TaskFolder
+from chartlake.sources.files import Batches, TaskFolder
 from chartlake.sources.folders import Folder
 from chartlake.workspace import new_folder
 
 # Paths that Spark takes literally: no pattern, no folder of dots, no name hidden or with a colon.
 _PLAIN_PATH = re.compile(r"(?:(?!\.\.?/)[^/*?{}\[\]\\]+/)*(?![._])[^/*?{}\[\]\\:]+(?i:\.csv)")
+_SYSTEM_AND_PATH = re.compile(r"([^/]*(?://[^/]*)?/)(.*)", re.DOTALL)
+# In a regular file, quotes stand only around fields or doubled inside them.
+_RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+_SMALL_FILE_BYTES = 1 << 20
 _MIN_TASK_BYTES = 4 << 20
 _OPENING_BYTES = 16 << 10
 _INSPECTED_SCHEMA = CHECK_SCHEMA.append(pa.field("location", pa.string()))
@@ -81,28 +89,79 @@ def read_records(inspected: DataFrame, columns: Sequence[str], keep: Sequence[st
 
     ``inspected`` is a stored result of ``inspect_files`` with each file's ``size``. A column that
     the header lacks is null; a field that a short record lacks is empty. Fields are read by
-    position and then looked up by each file's header, so three scans serve all layouts.
+    position and then looked up by each file's header, so four scans serve all layouts.
     """
-    spark, files = inspected.sparkSession, inspected.where("problem IS NULL AND row_count > 0")
+    position = "int(nullif(array_position(header, name), 0) - 1)"
+    files = (
+        inspected.where("problem IS NULL AND row_count > 0")
+        .withColumn("_names", F.from_json(F.lit(json.dumps(list(columns))), "array<string>"))
+        .withColumn("_at", F.expr(f"transform(_names, name -> {position})"))
+    )
+    is_small = F.col("size") <= _SMALL_FILE_BYTES
+    small_bytes, large_files = files.agg(
+        F.sum(F.when(is_small, F.col("size") + _OPENING_BYTES)), F.count_if(~is_small)
+    ).first()
+    records = _small_records(files.where(is_small), keep, small_bytes or 0)
+    if large_files:
+        records = records.union(_large_records(files.where(~is_small), keep, len(columns)))
+    values = (
+        f"nvl2(_at[{n}], nvl(get(_fields, _at[{n}]), ''), NULL)" for n in range(len(columns))
+    )
+    return records.selectExpr(*keep, *values).toDF(*keep, *columns)
+
+
+def _small_records(files: DataFrame, keep: Sequence[str], total_bytes: int) -> DataFrame:
+    """``keep``, ``_at`` and the ``_fields`` of each record, with no path sent to the driver."""
+
+    def load(batches: Batches) -> Batches:
+        folder_of = cache(TaskFolder)
+        for batch in batches:
+            rest, texts, size = batch.drop_columns("_text"), [], 0
+            for location in batch["_text"].to_pylist():
+                system, path = _SYSTEM_AND_PATH.fullmatch(location).groups()
+                with folder_of(system).open(path) as file:
+                    texts.append(file.read().decode("utf-8-sig"))
+                size += len(texts[-1])
+                if size >= _MIN_TASK_BYTES or len(texts) == len(rest):
+                    yield rest[: len(texts)].append_column("_text", pa.array(texts))
+                    rest, texts, size = rest[len(texts) :], [], 0
+
+    tasks = min(1 + total_bytes // _MIN_TASK_BYTES, task_count(files.sparkSession))
+    located = files.selectExpr(*keep, "_at", "location AS _text").repartition(tasks)
+    lines = F.posexplode(F.regexp_extract_all("_text", F.lit(_RECORD), 0)).alias("_number", "_line")
+    records = located.mapInArrow(load, located.schema).select(*keep, "_at", lines)
+    return records.where("_number > 0").select(*keep, "_at", _split("_line").alias("_fields"))
+
+
+def _split(record: str) -> Column:
+    """The unquoted fields of a record of a regular file."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    has_quotes = F.col(record).contains('"')
+    return F.when(has_quotes, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
+def _large_records(files: DataFrame, keep: Sequence[str], column_count: int) -> DataFrame:
+    """As ``_small_records``, but by Spark's CSV reader, which can share a file among tasks."""
+    spark = files.sparkSession
     listed = files.selectExpr("location", "record_end", "size", "size(header) AS width").collect()
-    width = max((file.width for file in listed), default=1)
+    width = max(file.width for file in listed)
     scans = (
         _scan(spark, [file.location for file in listed if file.record_end == end], end, width)
-        for end in {file.record_end for file in listed} or [None]
+        for end in {file.record_end for file in listed}
     )
     # Spark counts megabytes for opening a file, and would give every few small ones a task.
     tasks = 1 + sum(file.size + _OPENING_BYTES for file in listed) // _MIN_TASK_BYTES
     records = reduce(DataFrame.union, scans).coalesce(tasks)
 
-    position = "int(nullif(array_position(header, name), 0) - 1)"
-    names = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
-    layouts = files.withColumn("_names", names).selectExpr(
-        *keep, "location", f"transform(_names, name -> {position}) AS _at"
-    )
-    if sum(2 * len(file.location) + 4 * len(columns) for file in listed) <= BROADCAST_BYTES:
+    layouts = files.select(*keep, "location", "_at")
+    if sum(2 * len(file.location) + 4 * column_count for file in listed) <= BROADCAST_BYTES:
         layouts = F.broadcast(layouts)
-    values = (f"nvl2(_at[{n}], nvl(_fields[_at[{n}]], ''), NULL)" for n in range(len(columns)))
-    return records.join(layouts, "location").selectExpr(*keep, *values).toDF(*keep, *columns)
+    return records.join(layouts, "location").select(*keep, "_at", "_fields")
 
 
 def _scan(spark: SparkSession, paths: list[str], record_end: str | None, width: int) -> DataFrame:
