@@ -13,7 +13,7 @@ from chartlake.models.records import Records
 from chartlake.sources.raw import RawTables
 from chartlake.streaming import alerts, feeds, upserts, volumes
 from chartlake.streaming.runner import append_to_table, read_raw_stream
-from chartlake.workspace import set_aside
+from chartlake.workspace import COMPACT, set_aside
 
 
 def patients(raw: RawTables, root: str) -> DataFrame:
@@ -23,7 +23,7 @@ def patients(raw: RawTables, root: str) -> DataFrame:
 
 def encounters(raw: RawTables, root: str) -> DataFrame:
     """The current encounters, each aged by the patients known when it last changed."""
-    births = set_aside(Records(raw).births())
+    births = set_aside(Records(raw).births(), COMPACT)
     return upserts.upsert_events(_stream(raw, ENCOUNTERS), births, ENCOUNTERS, root).read()
 
 

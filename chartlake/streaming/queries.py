@@ -13,7 +13,7 @@ from chartlake.sources.deliveries import read_landing_files
 from chartlake.sources.raw import RawTables
 from chartlake.streaming import alerts, feeds, jobs, landing, replay, upserts, volumes
 from chartlake.streaming.runner import append_to_table
-from chartlake.workspace import new_folder, set_aside
+from chartlake.workspace import COMPACT, new_folder, set_aside
 
 
 def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_encounter_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give streaming encounters their ages and band, and keep the encounter table current."""
     versions, root = _replay(spark, data_dir, ENCOUNTERS)
-    births = set_aside(Records.at(spark, data_dir).births())
+    births = set_aside(Records.at(spark, data_dir).births(), COMPACT)
     return upserts.upsert_events(versions, births, ENCOUNTERS, root).read()
 
 

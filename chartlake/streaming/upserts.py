@@ -15,8 +15,8 @@ from chartlake.entities import Entity
 from chartlake.models import intermediate, staging
 from chartlake.sources.literals import empty_table
 from chartlake.sources.stored import StoredTable
-from chartlake.streaming.runner import catch_up
-from chartlake.workspace import materialize
+from chartlake.streaming.runner import catch_up, in_session
+from chartlake.workspace import COMPACT, working_tables
 
 
 def upsert_register(versions: DataFrame, entity: Entity, root: str) -> StoredTable:
@@ -36,12 +36,10 @@ def upsert_events(
     table = StoredTable(versions.sparkSession, f"{root}/table", entity.merge_key)
 
     def merge(winners: DataFrame) -> None:
-        # A stateful stream's session has adaptive execution off, but the joins that follow rely on
-        # it. A union belongs to the session of its first part, here the caller's.
-        in_own_session = empty_table(table.spark, winners.schema.toDDL()).union(winners)
-        events = materialize(in_own_session)
-        banded = intermediate.with_age_band(events, patients, keep_unbanded=True)
-        table.merge(intermediate.as_model(banded, entity), remove_if=intermediate.is_unbanded())
+        with working_tables(table.spark, COMPACT) as store:
+            events = store(in_session(table.spark, winners))
+            banded = intermediate.with_age_band(events, patients, keep_unbanded=True)
+            table.merge(intermediate.as_model(banded, entity), remove_if=intermediate.is_unbanded())
 
     _keep_current(table, staging.current(versions, entity), merge, root)
     return table
