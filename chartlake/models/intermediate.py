@@ -57,14 +57,15 @@ def event_model(
 ) -> DataFrame:
     """The current encounters, diagnoses or prescriptions with ages, durations and age band.
 
-    Naming the ``columns`` needed keeps the shuffle narrow.
+    Naming the ``columns`` needed keeps the shuffle narrow. Whole rows are shuffled by their key
+    only if they may have another version.
     """
     needed = [
         name
         for name in staged_names(entity)
         if not columns or name in (*columns, *entity.key, *_ALWAYS_STAGED)
     ]
-    events, delivered = current(raw, entity, needed), stage(raw, entity, needed)
+    events, delivered = current(raw, entity, needed, sieved=not columns), stage(raw, entity, needed)
     banded = with_age_band(events, patients, keep_unbanded, delivered)
     return as_model(banded, entity, columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.age_bands import BAND_COLUMNS
 from chartlake.functions.times import days_between, month_start, utc_midnight
-from chartlake.operators.joins import skew_join
+from chartlake.operators.joins import skew_join, within_broadcast_threshold
 from chartlake.operators.sequences import with_earliest_time, with_previous_time
 
 # Encounters are returns to one another only if they agree on these columns.
@@ -106,7 +106,10 @@ def monthly_encounters(
 
 def condition_fact(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
     """Each diagnosis whose encounter is known, with the class of that encounter."""
+    # Spark underrates the ids' share of a compressed table, and would broadcast millions of them.
     classes = encounters.select("encounter_id", "encounter_class")
+    if not any(map(within_broadcast_threshold, (conditions, encounters))):
+        classes = classes.hint("merge")
     return skew_join(conditions, classes, ["encounter_id"])
 
 

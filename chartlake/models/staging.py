@@ -12,7 +12,7 @@ from chartlake.entities import BATCH, Entity, Field, Kind
 from chartlake.functions.parsing import parse_date, parse_number, parse_time
 from chartlake.functions.text import surrogate_key
 from chartlake.functions.times import utc_date
-from chartlake.operators.versions import latest_per_key
+from chartlake.operators.versions import latest_per_key, sieved_latest_per_key
 
 PARSERS = {Kind.NUMBER: parse_number, Kind.DATE: parse_date, Kind.TIME: parse_time}
 
@@ -51,14 +51,18 @@ def current_raw(raw: DataFrame, entity: Entity) -> DataFrame:
     return latest_per_key(*with_record_key(raw, entity), [BATCH]).select(*raw.columns)
 
 
-def current(raw: DataFrame, entity: Entity, columns: Sequence[str] = ()) -> DataFrame:
+def current(
+    raw: DataFrame, entity: Entity, columns: Sequence[str] = (), sieved: bool = False
+) -> DataFrame:
     """The current row of each record, with all staged columns or only the named ones.
 
-    Raw columns that cannot change the result are neither read nor shuffled.
+    Raw columns that cannot change the result are neither read nor shuffled. If ``sieved``, records
+    that were delivered only once are not shuffled either, at the price of two more scans.
     """
     needed = _fields_behind(entity, [*columns, *entity.key]) if columns else entity.fields
     deciding = raw.select(*entity.columns_through(*(field.raw for field in needed)), BATCH)
-    return stage(latest_per_key(*with_record_key(deciding, entity), [BATCH]), entity, columns)
+    latest = sieved_latest_per_key if sieved else latest_per_key
+    return stage(latest(*with_record_key(deciding, entity), [BATCH]), entity, columns)
 
 
 def _fields_behind(entity: Entity, names: Sequence[str]) -> list[Field]:

@@ -24,8 +24,20 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return latest.select(*key, "_latest.*").select(*rows.columns)
 
 
+def sieved_latest_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """``latest_per_key`` for wide rows in files: a key's only row is passed on where it lies."""
+    if rows.isStreaming or within_broadcast_threshold(rows):
+        return latest_per_key(rows, key, order_by)
+    sieve = Sieve.of_repeats(rows, key)
+    return latest_per_key(sieve.caught(rows), key, order_by).union(sieve.passed(rows))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their ``row_count``. Null equals null."""
+    if not (rows.isStreaming or within_broadcast_threshold(rows)):
+        rows = Sieve.of_repeats(rows, key).caught(rows)
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
