@@ -18,6 +18,7 @@ from chartlake.concurrency import map_concurrently
 from chartlake.entities import BATCH, ENCOUNTERS, ENTITIES, ENTITY_NAMES, EVENTS, PATIENTS, Entity
 from chartlake.functions.text import non_blank
 from chartlake.operators.joins import broadcast_if_small, skew_join
+from chartlake.operators.sieves import Sieve
 from chartlake.plans.warehouse import Warehouse
 from chartlake.sources.folders import Folder
 from chartlake.sources.raw import RawTables
@@ -88,9 +89,11 @@ class _Doomed:
         events = reduce(DataFrame.union, links).toDF("patient", "encounter")
         events = events.where(non_blank("encounter"))
         theirs = skew_join(events, patients, ["patient"], "left_semi")
-        encounters = broadcast_if_small(store(theirs.select("encounter").distinct()))
-        sharing = skew_join(events, encounters, ["encounter"], "left_semi").distinct()
-        known = raw.read(PATIENTS).where(non_blank("id")).selectExpr("id AS patient").distinct()
+        encounters = store(theirs.select("encounter").distinct())
+        nearby = Sieve.of(encounters, ["encounter"]).caught(events)
+        sharing = skew_join(nearby, encounters, ["encounter"], "left_semi").distinct()
+        known = raw.read(PATIENTS).where(non_blank("id")).selectExpr("id AS patient")
+        known = Sieve.of(sharing, ["patient"]).caught(known).distinct()
         strays = store(skew_join(sharing, known, ["patient"], "left_anti"))
         return cls(patients, broadcast_if_small(strays))
 
