@@ -1,6 +1,7 @@
 """Every query and stage on tables with nulls, repeated rows and clashing columns, and on none."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -123,6 +124,19 @@ def test_footers_and_boilerplate_go_in_the_line_query_and_the_line_stage(spark,
         assert by_id(cleaned, "text") == [*texts[:5], *bodies[5:]]
 
 
+def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(spark, tmp_path):
+    numbers = " ".join(map(str, range(1000)))
+    short, long, one_word = numbers[:399], numbers[-400:], "é" * 200
+    texts = [f"a{short}b", f"c{short}d", f"e{long}f", f"g{long}h", f"i{one_word}j{one_word}k", None]
+    kept = [*texts[:2], "ef", "gh", "ijk", ""]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    cleaned = queries.deduplicated_substrings(spark, folder)
+    assert by_id(cleaned, "n_bytes") == [401, 401, 402, 402, 803, 0]
+    assert by_id(cleaned, "n_removed") == [0, 0, 400, 400, 800, 0]
+    assert by_id(cleaned, "n_spans") == [0, 0, 1, 1, 2, 0]
+    assert by_id(cleaned, "kept_sha256") == [sha256(text.encode()).hexdigest() for text in kept]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     writer = Writer(2)
     item, one_line = writer.line(30, "east"), writer.line(300)
